@@ -55,6 +55,5 @@ def canonical_tokens(text: Column | str, preferred: Sequence[str] = ()) -> Colum
 
 def without_carriage_return(line: Column | str) -> Column:
     """`line` without the one carriage return that a Windows line end leaves behind."""
-    return F.when(
-        F.endswith(line, F.lit("\r")), F.substring(line, 1, F.length(line) - 1)
-    ).otherwise(F.col(line) if isinstance(line, str) else line)
+    shortened = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1))
+    return F.coalesce(shortened, line)

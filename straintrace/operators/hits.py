@@ -1,5 +1,7 @@
 """Choosing among the hits that an outside aligner reported."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from straintrace.functions.dna import query_name
 from straintrace.operators.ranking import first_per_group
 
 
-def attach_first_hits(kmers: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each cleaned k-mer with the first hit listed for it in its run, or nulls without one."""
-    question = ["run_id", "query_id"]
+def attach_first_hits(kmers: DataFrame, hits: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Each cleaned k-mer with the first hit listed for it in its `run`, or nulls without one."""
+    question = [*run, "query_id"]
     answers = first_per_group(hits, question, "line_no").drop("line_no", "n_rows")
     asked = kmers.withColumn("query_id", query_name("kmer"))
     return asked.join(answers, question, "left").drop("query_id")

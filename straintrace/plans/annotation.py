@@ -4,7 +4,8 @@ Its input is a top k-mer table, `<run>, top_rank, kmer, importance`. Its summary
 tab-separated folder per run: the cleaned k-mer, its importance, and the fields of its hit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, run_concurrently
 from straintrace.operators.alignment import best_alignments
@@ -12,10 +13,17 @@ from straintrace.operators.hits import attach_first_hits
 from straintrace.operators.sequence_search import best_matches, clean_kmers, skipped_kmers
 from straintrace.sources.fasta import write_fasta
 from straintrace.sources.hits import invalid_hit_lines, parse_hits
-from straintrace.sources.reports import write_csv
+from straintrace.sources.reports import read_csv, write_csv
 from straintrace.sources.store import VersionedFolder
 
 
+def read_top_kmers(spark: SparkSession, location: str, run: str = "run_id") -> DataFrame:
+    """A top k-mer table from headed CSV, with its columns found by name."""
+    return read_csv(spark, location).select(
+        run, F.col("top_rank").cast("int"), "kmer", F.col("importance").cast("double")
+    )
+
+
 def exact_hits(top: DataFrame, subjects: DataFrame) -> DataFrame:
     """The cleaned top k-mers with the place of their best exact occurrence, if any."""
     found = best_matches(clean_kmers(top), subjects)
@@ -32,14 +40,21 @@ def annotate(
         return write_summary(top, hits, folder, run)
 
 
-def annotate_from_hits(top: DataFrame, hit_lines: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the k-mers as FASTA, and a summary of what an outside aligner answered to them."""
+def annotate_from_hits(
+    top: DataFrame, hit_lines: DataFrame, output_dir: str, run: str = "run_id"
+) -> DataFrame:
+    """Publish the k-mers as FASTA, and a summary of what an outside aligner answered to them.
+
+    If `hit_lines` has no `run` column, its answers hold for every run.
+    """
     spark, top = top.sparkSession, checkpointed(top)
     queries = clean_kmers(top)
+    scope = [run] if run in hit_lines.columns else []
+    hits = attach_first_hits(queries, parse_hits(hit_lines), scope)
     with VersionedFolder(spark, output_dir).publish() as folder:
         summary, *_ = run_concurrently(
             spark,
-            lambda: write_summary(top, attach_first_hits(queries, parse_hits(hit_lines)), folder),
+            lambda: write_summary(top, hits, folder, run),
             lambda: write_fasta(queries, f"{folder}/queries"),
             lambda: write_csv(invalid_hit_lines(hit_lines), f"{folder}/unreadable_answers"),
         )

@@ -147,14 +147,13 @@ def clean_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
 
 
 def write_clean_delivery(delivery: Delivery, folder: str) -> DataFrame:
-    """The work of `clean_delivery`, in `folder`. A row's file and line stand for its `row_no`."""
+    """The work of `clean_delivery`, in `folder`."""
     parsed, sequenced = run_concurrently(
         delivery.spark,
         lambda: delivery.metadata,
         lambda: checkpointed(delivery.matrices.samples().select("cohort", "sample_id").distinct()),
     )
-    raw = parsed.rows.select(F.struct("file_name", "line_no").alias("row_no"), "*")
-    job = Cleaning(raw.drop("file_name", "line_no"), sequenced)
+    job = Cleaning(parsed.in_delivery_order(), sequenced)
     overlap = id_overlap(job.described, sequenced)
     job.write(
         folder,

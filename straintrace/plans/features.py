@@ -15,7 +15,7 @@ from straintrace.models.forest import ForestSettings
 from straintrace.operators.correlation import correlated_pairs, prune_correlated
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.identity import sample_labels
-from straintrace.operators.importance import rank_importances
+from straintrace.operators.importance import attach_sequences, rank_importances
 from straintrace.operators.matrix import (
     FeatureSpace,
     TrainingMatrix,
@@ -32,13 +32,15 @@ RANKING_FOREST = ForestSettings(n_estimators=500, max_depth=20)
 class Cohorts:
     """Clean `metadata` matched to `counts`. All targets share the work done here.
 
-    The training `vocabulary` is by default every k-mer with a training row in `counts`.
+    The training `vocabulary` is by default every k-mer with a training row in `counts`. With a
+    `catalogue`, reports and models list k-mers with their sequences.
     """
 
     metadata: DataFrame
     counts: DataFrame
     targets: Sequence[str] = TARGETS
     vocabulary: DataFrame | None = None
+    catalogue: DataFrame | None = None
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -69,6 +71,10 @@ class Cohorts:
         """The k-mers that are neither constant nor redundant."""
         return self.space(self.kmer_status.where(F.col("status") == "kept"), "kmer_id")
 
+    def with_sequences(self, kmers: DataFrame) -> DataFrame:
+        """`kmers` with their `kmer` text, if there is a catalogue."""
+        return kmers if self.catalogue is None else attach_sequences(kmers, self.catalogue)
+
     def filter_report(self) -> DataFrame:
         """How many k-mers each filter leaves."""
         return self.kmer_status.agg(

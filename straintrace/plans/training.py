@@ -1,8 +1,9 @@
 """The training job: per target, select k-mers, balance, tune, save and evaluate a forest."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,17 @@ class TrainingConfig:
     exact_neighbours: bool = True
     top_n: int = importance.TOP_N
 
+    @classmethod
+    def from_json(cls, text: str) -> "TrainingConfig":
+        """The defaults with some fields overridden, such as `{"forest": {"seed": 7}}`."""
+        try:
+            changes = json.loads(text)
+            for name in ("ranking_forest", "forest"):
+                changes[name] = replace(getattr(cls, name), **changes.get(name, {}))
+            return cls(**changes)
+        except (TypeError, ValueError) as error:
+            raise InputError(f"unusable training configuration: {error}") from error
+
 
 def select_kmers(cohorts: Cohorts, config: TrainingConfig, target: str) -> DataFrame:
     """The ranking of the varying, uncorrelated k-mers for `target`, and which are `selected`."""
@@ -71,11 +83,7 @@ def publish_selection(cohorts: Cohorts, output_dir: str, config: TrainingConfig)
 
 
 def train_models(
-    cohorts: Cohorts,
-    output_dir: str,
-    model_dir: str,
-    config: TrainingConfig,
-    catalogue: DataFrame | None = None,
+    cohorts: Cohorts, output_dir: str, model_dir: str, config: TrainingConfig
 ) -> DataFrame:
     """Train all targets side by side, each into its own subfolders; return the test predictions."""
     spark = cohorts.counts.sparkSession
@@ -83,7 +91,7 @@ def train_models(
 
     def train(target: str) -> DataFrame:
         with VersionedFolder(spark, f"{output_dir}/{target}").publish() as folder:
-            return train_target(cohorts, target, folder, f"{model_dir}/{target}", config, catalogue)
+            return train_target(cohorts, target, folder, f"{model_dir}/{target}", config)
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, train, cohorts.targets))
 
@@ -96,22 +104,11 @@ def prepare(cohorts: Cohorts) -> None:
 
 
 def train_target(
-    cohorts: Cohorts,
-    target: str,
-    folder: str,
-    model_dir: str,
-    config: TrainingConfig,
-    catalogue: DataFrame | None = None,
+    cohorts: Cohorts, target: str, folder: str, model_dir: str, config: TrainingConfig
 ) -> DataFrame:
-    """Write one target's reports to `folder` and its bundle to `model_dir`; return predictions.
-
-    With a `catalogue`, k-mers are listed with their sequences.
-    """
+    """Write one target's reports to `folder` and its bundle to `model_dir`; return predictions."""
     spark = cohorts.counts.sparkSession
 
-    def with_sequences(kmers: DataFrame) -> DataFrame:
-        return kmers if catalogue is None else importance.attach_sequences(kmers, catalogue)
-
     def named(rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select(F.lit(target).alias("target_name"), "*"))
 
@@ -124,7 +121,7 @@ def train_target(
     split, search = _tune(cohorts.examples(space, target), config)
     logger.info("%s: best settings are %s", target, search.best)
     forest, votes = fit_with_oob(split.balanced, search.best, bag_by="source_id")
-    bundle = ModelBundle(forest, space, with_sequences(cohorts.matrix.scaler))
+    bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
 
     # The winner has been fitted on these very folds already, so its stability costs no more fits.
     stability = search.trials.where(F.col("candidate_no") == search.best_no).agg(
@@ -138,13 +135,13 @@ def train_target(
         lambda: named(cohorts.predict_test(bundle, target)),
         lambda: named(bundle.importances().select("kmer_id", "importance")),
     )
-    top = with_sequences(importance.top_kmers(scores, ["target_name"], config.top_n))
+    top = cohorts.with_sequences(importance.top_kmers(scores, ["target_name"], config.top_n))
     quality = {"oob_accuracy": accuracy, **stability.first().asDict()}
     logger.info("%s: %s", target, quality)
 
     reports = {
         "kmer_filters": cohorts.filter_report(),
-        "kmer_ranking": with_sequences(ranking).orderBy("top_rank"),
+        "kmer_ranking": cohorts.with_sequences(ranking).orderBy("top_rank"),
         "top_kmers": top.orderBy("top_rank"),
         "holdout_sizes": split.scores,
         "setting_effects": setting_effects(search.candidates).drop("run_id"),

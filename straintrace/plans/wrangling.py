@@ -1,4 +1,4 @@
-"""The analyst's job: correct known misspellings and tabulate the properly typed samples."""
+"""The analyst's jobs: correct known misspellings, tabulate the typed samples, report diversity."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from straintrace import rules
 from straintrace.execution import checkpointed, run_concurrently
 from straintrace.operators import corrections, subtypes
-from straintrace.operators.cleaning import strip_columns
-from straintrace.operators.profiling import value_counts, with_count_ranks
+from straintrace.operators.cleaning import null_missing_markers, strip_columns
+from straintrace.operators.diversity import diversity_report
+from straintrace.operators.profiling import value_counts, value_percentages, with_count_ranks
 from straintrace.rules import Update
 from straintrace.sources.reports import write_reports
 from straintrace.sources.store import VersionedFolder, save_table
@@ -73,6 +74,18 @@ def wrangle(
     return extract
 
 
+def report_diversity(metadata: DataFrame, output_dir: str) -> None:
+    """Publish the diversity and the value counts of each raw field, and the domestic share."""
+    spark, rows = metadata.sparkSession, null_missing_markers(metadata)
+    reports = {
+        "diversity": diversity_report(rows, rules.TEXT_FIELDS),
+        "value_counts": value_counts(rows, rules.TEXT_FIELDS).orderBy("field_name", F.desc("n")),
+        "home_share": value_percentages(rows, rules.HOME),
+    }
+    with VersionedFolder(spark, output_dir).publish() as folder:
+        write_reports(spark, reports, folder)
+
+
 def _verified_recounts(before: DataFrame, after: DataFrame, updates: Sequence[Update]) -> DataFrame:
     recounts = checkpointed(corrections.recount(before, after, updates))
     present = recounts.where(F.col("n_after") > 0).select("field_name", "field_value")

@@ -1,6 +1,5 @@
 """The intermediate results that several queries start from, and where queries write."""
 
-import logging
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +15,10 @@ from straintrace.rules import TRAIN
 from straintrace.sources.store import VersionedFolder
 from straintrace.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new output location for one run of a query."""
-    location = scratch_dir(spark, name)
-    logger.info("writing %s to %s", name, location)
-    return location
+    return scratch_dir(spark, f"outputs/{name}")
 
 
 def publishing(spark: SparkSession, name: str) -> AbstractContextManager[str]:

@@ -6,7 +6,6 @@ from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from straintrace.rules import TEST, TRAIN
 from straintrace.sources import files
@@ -63,7 +62,7 @@ class TextDelivery(Delivery):
 
     def _lines(self, kind: Kind) -> DataFrame:
         train, test = (
-            read_lines(self.spark, location).withColumn("cohort", F.lit(cohort))
+            read_lines(self.spark, location, cohort)
             for cohort, location in zip((TRAIN, TEST), self.locations(kind), strict=True)
         )
         return train.unionByName(test)

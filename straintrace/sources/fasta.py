@@ -26,7 +26,7 @@ def read_fasta(spark: SparkSession, location: str) -> DataFrame:
 
 def read_subjects(spark: SparkSession, location: str) -> DataFrame:
     """A sequence collection, `subject_id, bases`, from a `.parquet` table or from FASTA files."""
-    if location.rstrip("/").endswith(".parquet"):
+    if files.is_parquet(location):
         return spark.read.parquet(files.require(spark, location)).select("subject_id", "bases")
     return read_fasta(spark, location).select(
         F.regexp_extract("header", r"\A>(\S*)", 1).alias("subject_id"), "bases"

@@ -28,6 +28,11 @@ def require(spark: SparkSession, location: str) -> str:
     return location
 
 
+def is_parquet(location: str) -> bool:
+    """Whether `location` is named as a Parquet table, and so is not text."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

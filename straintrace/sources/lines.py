@@ -14,8 +14,8 @@ from straintrace.sources import files
 BLOCK_LINES = 1024
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """`file_name, line_no, line_text` of the file, folder or glob at `location`."""
+def read_lines(spark: SparkSession, location: str, cohort: str = "all") -> DataFrame:
+    """The numbered lines of the file, folder or glob at `location`."""
     scanned = spark.read.text(files.require(spark, location), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     numbered = number_rows(scanned, ["file_name"], ["split_start", "read_order"], "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
+    return numbered.select("file_name", F.lit(cohort).alias("cohort"), "line_no", "line_text")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Metadata CSV files, whose columns may come in a different order in every file."""
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed
 from straintrace.functions.text import null_if_any
+from straintrace.operators.ranking import number_rows
 from straintrace.rules import MISSING_MARKERS
-from straintrace.sources.lines import data_lines, header_lines
+from straintrace.sources import files
+from straintrace.sources.lines import data_lines, header_lines, read_lines
 from straintrace.sources.reports import write_csv
 
+logger = logging.getLogger(__name__)
+
 # Table columns and their titles in a file.
 TITLES = {
     "accession": "Accession",
@@ -33,6 +38,11 @@ class MetadataFiles(NamedTuple):
     rows: DataFrame
     rejected: DataFrame
 
+    def in_delivery_order(self) -> DataFrame:
+        """`rows` with their file and line as one `row_no`, which sorts in order of delivery."""
+        ordered = self.rows.select(F.struct("file_name", "line_no").alias("row_no"), "*")
+        return ordered.drop("file_name", "line_no")
+
 
 def parse_metadata(lines: DataFrame) -> MetadataFiles:
     """Parse numbered lines into one row per accepted line, with missing markers as nulls.
@@ -75,6 +85,17 @@ def parse_metadata(lines: DataFrame) -> MetadataFiles:
     return MetadataFiles(rows, rejected.where(F.col("reason").isNotNull()))
 
 
+def read_metadata(spark: SparkSession, location: str) -> DataFrame:
+    """Raw metadata with a `row_no`, from a `.parquet` table or from CSV files."""
+    if files.is_parquet(location):
+        return spark.read.parquet(files.require(spark, location))
+    parsed = parse_metadata(read_lines(spark, location))
+    if n_rejected := parsed.rejected.count():
+        logger.warning("left out %d unreadable lines of %s", n_rejected, location)
+    numbered = number_rows(parsed.rows, [], ["file_name", "line_no"], "row_no")
+    return numbered.select("row_no", "cohort", *TITLES)
+
+
 def write_metadata(metadata: DataFrame, path: str) -> None:
     """Write one headed CSV folder per cohort, Accession first, as `parse_metadata` reads it."""
     titled = (F.col(name).alias(title) for name, title in TITLES.items())

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from straintrace.execution import map_concurrently
+from straintrace.sources import files
 
 
 def folder_name(column: str, value: str) -> str:
@@ -30,6 +31,11 @@ def write_csv(
     )
 
 
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """A headed CSV file or folder as `write_csv` writes it, with the fields in it as text."""
+    return spark.read.csv(files.require(spark, location), header=True, escape='"', multiLine=True)
+
+
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
     """Write each report as headed CSV to the subfolder of its name."""
     map_concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)

@@ -6,6 +6,7 @@ nothing is ever deleted: retiring old versions is left to the storage's retentio
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from straintrace.execution import map_concurrently
 from straintrace.operators.ranking import first_per_group
 from straintrace.sources import files
 
+logger = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _NOTES = "_NOTES.json"
 _FINISHED = "_FINISHED"
@@ -75,6 +78,7 @@ class VersionedFolder:
         files.create_text(self.spark, f"{path}/{_NOTES}", json.dumps(notes))
         yield path
         files.create_text(self.spark, f"{path}/{_FINISHED}", "")
+        logger.info("published %s", path)
 
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
