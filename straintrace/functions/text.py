@@ -5,24 +5,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
-)
 _WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
+# One anchored match, which is quicker than `btrim` with two dozen characters to try.
+_STRIPPED = r"(?s)\A\p{IsWhite_Space}*+(.*\P{IsWhite_Space}|)"
 
 
 def strip(text: Column | str) -> Column:
     """`text` without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _STRIPPED, 1)
 
 
 def fold(text: Column | str) -> Column:
-    """`text` stripped and lowercased: the form in which sample ids are matched."""
+    """`text` stripped and lowercased."""
     return F.lower(strip(text))
 
 
+def sample_key(column: str) -> Column:
+    """A folded id, the form in which samples are matched.
+
+    This runs on every count row, so ids that start and end in visible ASCII skip the pattern.
+    """
+    first, last = (F.substring(F.col(column).cast("binary"), place, 1) for place in (1, -1))
+    unpadded = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(unpadded, F.lower(column)).otherwise(fold(column))
+
+
 def normalize(text: Column | str) -> Column:
     """`text` folded, with single spaces and without one final dot. Null becomes empty."""
     spaced = F.regexp_replace(fold(F.coalesce(text, F.lit(""))), _WHITE_SPACE_RUN, " ")

@@ -1,6 +1,6 @@
 """Growing class-weighted forests with MLlib, such that the same rows give the same trees."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from math import ceil, exp, factorial
@@ -17,11 +17,14 @@ from straintrace.functions.numeric import double_array, random_bits, random_frac
 from straintrace.models.forest import Forest, ForestSettings
 from straintrace.operators.sampling import ClassSizes, class_sizes
 
-TREES_PER_FIT = 100
+TASKS_PER_FOREST = 8
+MIN_TREES_PER_FIT = 25
 ROWS_PER_PARTITION = 4_000
 CELLS_PER_PARTITION = 16_000_000
 
 _FEW_PARTITIONS = 32
+# Beside its features, MLlib keeps each row's draw count and current node for every tree.
+_CELLS_FOR_TREES = 400
 # MLlib adds the partition number to its seed, so the seeds of two fits must lie far apart.
 _SEED_STRIDE = 1 << 32
 # Weights are multiples of this, which makes their sums exact in any order.
@@ -33,7 +36,7 @@ _POISSON_CDF = list(accumulate(exp(-1) / factorial(count) for count in range(12)
 class TrainingSet:
     """Examples laid out once for any number of fits.
 
-    MLlib draws its bootstrap by position, so rows are partitioned and sorted by id alone. Each
+    MLlib draws its bootstrap by position, so rows are put in an order of their own. Each
     feature is also shifted to start at 0: MLlib skips zeros, and most k-mers are mostly absent.
     """
 
@@ -54,9 +57,11 @@ class TrainingSet:
         shifted = F.zip_with("features", double_array(floors), lambda value, floor: value - floor)
         label_no = F.array_position(F.lit(list(sizes)), F.col("label")) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
+        # Similar rows reach the same nodes, so keeping them together spares the processor's cache.
+        kin = [name for name in ("label", "source_id") if name in examples.columns]
         rows = (
-            examples.repartition(_partitions(sum(sizes.values()), len(floors)), "sample_id")
-            .sortWithinPartitions("label", "sample_id")
+            examples.repartition(_partitions(sizes, floors), "sample_id")
+            .sortWithinPartitions(*kin, "sample_id")
             .withColumn("features", array_to_vector(shifted))
             .select("*", label_no.alias("label_no", metadata=nominal))
         )
@@ -74,44 +79,57 @@ class TrainingSet:
         return F.get(double_array(weights), F.col("label_no").cast("int")) * _WEIGHT_UNIT
 
 
-def fit_forest(training: TrainingSet, settings: ForestSettings) -> Forest:
-    """A random forest with classes weighted inversely to their size."""
+def fit_forest(
+    training: TrainingSet, settings: ForestSettings, n_tasks: int = TASKS_PER_FOREST
+) -> Forest:
+    """A random forest with classes weighted inversely to their size.
+
+    A fit runs one task per partition. Where that is fewer than `n_tasks`, the trees are shared
+    among several fits that run side by side.
+    """
+    n_fits = ceil(n_tasks / _partitions(training.sizes, training.floors))
+    trees_per_fit = max(ceil(settings.n_estimators / n_fits), MIN_TREES_PER_FIT)
     rows = training.rows.withColumn("weight", training.class_weight())
-    starts = range(0, settings.n_estimators, TREES_PER_FIT)
-    return _grow(training, settings, [(start, rows) for start in starts], bootstrap=True)
+    return _grow(training, settings, trees_per_fit, lambda _: rows, bootstrap=True)
 
 
 def fit_with_oob(
-    examples: DataFrame, settings: ForestSettings, bag_by: str = "sample_id"
+    examples: DataFrame,
+    settings: ForestSettings,
+    bag_by: str = "sample_id",
+    n_draws: int | None = None,
 ) -> tuple[Forest, DataFrame]:
     """A forest, and each example's `oob_label` by the `n_trees` that never saw it.
 
-    MLlib does not reveal its bootstrap, so here every tree gets a Poisson draw made by hashing and
-    is fitted on its own. Rows with the same `bag_by` are drawn together, which keeps a sample's
-    copies from vouching for it.
+    MLlib does not reveal its bootstrap, so the Poisson draws are made here, by hashing. Each draw
+    costs a fit of its own; by default every tree gets one, and with `n_draws` the trees share that
+    many. Rows with the same `bag_by` are drawn together, so a sample's copies cannot vouch for it.
     """
     training = TrainingSet.of(examples)
-    weight = training.class_weight()
+    n_trees = settings.n_estimators
+    trees_per_draw = ceil(n_trees / (n_draws or n_trees))
+
+    def luck(first_tree: Column) -> Column:
+        return random_fraction(random_bits(settings.seed, "bootstrap", first_tree, bag_by))
 
-    def luck(tree_no: Column) -> Column:
-        return random_fraction(random_bits(settings.seed, "bootstrap", tree_no, bag_by))
+    def left_out(first_tree: Column) -> Column:
+        return luck(first_tree) < _POISSON_CDF[0]
 
-    every_tree = F.sequence(F.lit(0), F.lit(settings.n_estimators - 1))
-    bags = training.rows.select(bag_by, F.explode(every_tree).alias("tree_no"))
-    filled = bags.where(luck(F.col("tree_no")) >= _POISSON_CDF[0]).agg(F.collect_set("tree_no"))
-    # From a handful of samples a draw may come out empty; such a tree sees them all instead.
-    empty = sorted(set(range(settings.n_estimators)) - set(filled.first()[0]))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda no: no - no % trees_per_draw)
+    drawn_into = F.explode(F.filter(F.array_distinct(draws), lambda draw: ~left_out(draw)))
+    # From a handful of samples a draw may come out empty; its trees see them all instead.
+    filled = training.rows.select(drawn_into.alias("draw")).agg(F.collect_set("draw")).first()[0]
+    weight = training.class_weight()
     times = F.size(F.filter(double_array(_POISSON_CDF), lambda edge: F.col("luck") >= edge))
 
-    def draw(tree_no: int) -> DataFrame:
-        if tree_no in empty:
+    def rows_of(draw: int) -> DataFrame:
+        if draw not in filled:
             return training.rows.withColumn("weight", weight)
-        drawn = training.rows.withColumn("luck", luck(F.lit(tree_no)))
-        return drawn.where(F.col("luck") >= _POISSON_CDF[0]).withColumn("weight", weight * times)
+        drawn = training.rows.where(~left_out(F.lit(draw))).withColumn("luck", luck(F.lit(draw)))
+        return drawn.withColumn("weight", weight * times)
 
-    draws = [(tree_no, draw(tree_no)) for tree_no in range(settings.n_estimators)]
-    forest = _grow(training, settings, draws, bootstrap=False)
-    unseen = F.transform(every_tree, lambda no: (luck(no) < _POISSON_CDF[0]) & ~no.isin(empty))
+    forest = _grow(training, settings, trees_per_draw, rows_of, bootstrap=False)
+    unseen = F.transform(draws, lambda draw: left_out(draw) & draw.isin(filled))
     counted = examples.withColumn("n_trees", F.size(F.array_remove(unseen, False)))
     votes = forest.predict(counted, voters=unseen)
     return forest, votes.withColumnRenamed("predicted_label", "oob_label")
@@ -122,42 +140,42 @@ def oob_accuracy(votes: DataFrame) -> float | None:
     return votes.agg(F.avg((F.col("oob_label") == F.col("label")).cast("double"))).first()[0]
 
 
-def _partitions(n_rows: int, n_features: int) -> int:
+def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:
     """Few partitions, since each ships statistics for every node, but none of them large."""
+    n_rows = sum(sizes.values())
     for_speed = min(ceil(n_rows / ROWS_PER_PARTITION), _FEW_PARTITIONS)
-    return max(for_speed, ceil(n_rows * (n_features + TREES_PER_FIT) / CELLS_PER_PARTITION))
+    return max(for_speed, ceil(n_rows * (len(floors) + _CELLS_FOR_TREES) / CELLS_PER_PARTITION))
 
 
 def _grow(
     training: TrainingSet,
     settings: ForestSettings,
-    fits: Sequence[tuple[int, DataFrame]],
+    trees_per_fit: int,
+    rows_of: Callable[[int], DataFrame],
     bootstrap: bool,
 ) -> Forest:
-    """Run `fits`, each a first tree number and weighted rows, side by side and pool the trees."""
+    """Pool the trees of concurrent fits, each on the weighted `rows_of` its first tree number."""
     spark = training.rows.sparkSession
     folder = scratch_dir(spark, "trees")
-    ends = [start for start, _ in fits[1:]] + [settings.n_estimators]
 
-    def fit(index: int) -> int:
-        start, rows = fits[index]
+    def fit(start: int) -> int:
         model = RandomForestClassifier(
             labelCol="label_no",
             weightCol="weight",
-            numTrees=ends[index] - start,
+            numTrees=min(trees_per_fit, settings.n_estimators - start),
             maxDepth=settings.max_depth,
             featureSubsetStrategy=settings.max_features,
             minInstancesPerNode=settings.min_samples_leaf,
             maxBins=settings.max_bins,
             bootstrap=bootstrap,
             seed=settings.seed + start * _SEED_STRIDE,
-            cacheNodeIds=bootstrap,
+            cacheNodeIds=trees_per_fit > 1,
             checkpointInterval=-1,
-        ).fit(rows)
+        ).fit(rows_of(start))
         model.save(f"{folder}/from-{start}")
         return model.totalNumNodes
 
-    n_nodes = sum(map_concurrently(spark, fit, range(len(fits))))
+    n_nodes = sum(map_concurrently(spark, fit, range(0, settings.n_estimators, trees_per_fit)))
     nodes = _saved_nodes(spark.read.parquet(f"{folder}/*/data"), training.floors)
     return Forest(nodes, n_nodes, training.labels, settings)
 

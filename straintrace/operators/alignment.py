@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from straintrace.execution import checkpointed, task_count
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import first_per_group
-from straintrace.operators.sequence_search import Patterns, oriented, subject_seeds, window_step
+from straintrace.operators.sequence_search import (
+    Patterns,
+    oriented,
+    seed_key,
+    subject_seeds,
+    window_step,
+)
 
 WORD_LENGTH = 11
 MAX_EVALUE = 10.0
@@ -93,7 +99,7 @@ def _seeded_stretches(patterns: Patterns, subjects: DataFrame) -> DataFrame:
     n_words = F.length("pattern") - F.col("seed_length") + 1
     words = patterns.table.withColumn("word_at", F.explode(F.sequence(F.lit(1), n_words)))
     words = words.withColumn(
-        "seed", F.substring("pattern", F.col("word_at"), F.col("seed_length")).cast("binary")
+        "seed", seed_key(F.substring("pattern", F.col("word_at"), F.col("seed_length")))
     )
     reach = patterns.longest + BAND
     overlap = reach + BAND

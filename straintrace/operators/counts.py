@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.execution import checkpointed
-from straintrace.functions.text import fold
+from straintrace.functions.text import sample_key
 from straintrace.operators.identity import SAMPLE_KEY
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.profiling import estimate_distinct
@@ -39,7 +39,7 @@ def of_cohort(df: DataFrame, cohort: str) -> DataFrame:
 
 def sum_cells(counts: DataFrame) -> DataFrame:
     """One row per sample and k-mer with any count row; `n` may be 0."""
-    return counts.groupBy("cohort", fold("sample_id").alias("sample_id"), "kmer_id").agg(
+    return counts.groupBy("cohort", sample_key("sample_id").alias("sample_id"), "kmer_id").agg(
         F.sum(usable_count()).alias("n")
     )
 
@@ -128,11 +128,13 @@ def vocabulary_drift(counts: DataFrame) -> DataFrame:
 
 def approx_prevalence(counts: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Per cohort and k-mer its exact total and an estimate of the samples that carry it."""
-    return counts.groupBy("cohort", "kmer_id").agg(
+    # Spark sorts rows to build sketches, and sorts much faster on a leading key that varies.
+    estimates = counts.groupBy("kmer_id", "cohort").agg(
         F.sum(usable_count()).alias("total_n"),
         estimate_distinct(_carrier(), precision_bits).alias("approx_samples"),
     )
+    return estimates.select("cohort", "kmer_id", "total_n", "approx_samples")
 
 
 def _carrier() -> Column:
-    return F.when(F.col("n") > 0, fold("sample_id"))
+    return F.when(F.col("n") > 0, sample_key("sample_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.execution import checkpointed
-from straintrace.functions.text import fold
+from straintrace.functions.text import sample_key
 from straintrace.operators.ranking import first_per_group, top_per_group
 from straintrace.rules import TARGETS
 
@@ -49,7 +49,7 @@ def id_overlap(metadata: DataFrame, samples: DataFrame, n_examples: int = 5) ->
 def sample_labels(metadata: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """Per cohort and folded accession, the `targets` of its earliest row and its `n_rows`."""
     named = metadata.where(F.col("accession").isNotNull()).select(
-        "cohort", fold("accession").alias("sample_id"), "row_no", *targets
+        "cohort", sample_key("accession").alias("sample_id"), "row_no", *targets
     )
     return first_per_group(named, SAMPLE_KEY, "row_no")
 
@@ -59,7 +59,7 @@ def align_samples(metadata: DataFrame, counts: DataFrame) -> DataFrame:
     sequenced = (
         counts.groupBy(*SAMPLE_KEY)
         .count()
-        .groupBy("cohort", fold("sample_id").alias("sample_id"))
+        .groupBy("cohort", sample_key("sample_id").alias("sample_id"))
         .agg(F.sum("count").alias("n_count_rows"))
     )
     labels = sample_labels(metadata, ("country", "region"))

@@ -60,6 +60,11 @@ def skipped_kmers(kmers: DataFrame) -> DataFrame:
     return kmers.where(dna.clean_bases("kmer").isNull()).withColumn("reason", reason)
 
 
+def seed_key(bases: Column) -> Column:
+    """A seed as a number, on which Spark joins fastest. Whatever joins is then checked in full."""
+    return F.xxhash64(bases.cast("binary"))
+
+
 def window_step(overlap: int) -> int:
     """How far apart windows start, such that the overlap stays a small part of the work."""
     return max(WINDOW_BASES, 4 * overlap)
@@ -68,7 +73,7 @@ def window_step(overlap: int) -> int:
 def subject_seeds(subjects: DataFrame, seed_lengths: list[int], overlap: int) -> DataFrame:
     """Every `seed` of every `window`, with its place `at` (from 1) and the window's `offset`.
 
-    Windows and seeds are binary: a byte can be addressed directly, a character has to be sought.
+    Windows are binary: a byte can be addressed directly, while a character has to be sought.
     """
     step = window_step(overlap)
     cuts = F.lit(f"(?=(.{{1,{step + overlap}}})).{{1,{step}}}")
@@ -81,12 +86,12 @@ def subject_seeds(subjects: DataFrame, seed_lengths: list[int], overlap: int) ->
         windows.select(
             "subject_id",
             (F.col("no").cast("long") * step).alias("offset"),
-            F.col("window").cast("binary"),
+            F.coalesce("window", F.lit("")).cast("binary").alias("window"),
             F.explode(F.lit(seed_lengths)).alias("width"),
         )
         .where(n_seeds > 0)
         .withColumn("at", F.explode(F.sequence(F.lit(1), n_seeds)))
-        .withColumn("seed", F.substring("window", F.col("at"), F.col("width")))
+        .withColumn("seed", seed_key(F.substring("window", F.col("at"), F.col("width"))))
         .drop("width")
     )
 
@@ -130,7 +135,7 @@ def _matches(kmers: DataFrame, subjects: DataFrame, max_mismatches: int) -> Data
     index = patterns.table.withColumn("seed", F.left("pattern", "seed_length"))
     if max_mismatches:
         index = index.withColumn("seed", F.explode(_substitutions(F.col("seed"))))
-    index = index.select(F.col("seed").cast("binary"), "query", "strand", "pattern")
+    index = index.select(seed_key(F.col("seed")).alias("seed"), "query", "strand", "pattern")
 
     places = (
         subject_seeds(subjects, patterns.seed_lengths, overlap)

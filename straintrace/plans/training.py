@@ -35,6 +35,8 @@ class TrainingConfig:
     `forest` judges the hold-out sizes and lends its seed and bins to the search. By default the
     search's folds are cut from the balanced rows, so its scores flatter: a synthetic row may be
     scored by a forest that saw its parents. `balance_within_folds` balances after the cut instead.
+    The trees of the final forest share `bootstrap_draws`, each of which costs a fit; None gives
+    every tree its own.
     """
 
     ranking_forest: ForestSettings = RANKING_FOREST
@@ -46,6 +48,7 @@ class TrainingConfig:
     n_candidates: int = tuning.N_CANDIDATES
     n_folds: int = N_FOLDS
     balance_within_folds: bool = False
+    bootstrap_draws: int | None = 25
     exact_neighbours: bool = True
     top_n: int = importance.TOP_N
 
@@ -120,7 +123,7 @@ def train_target(
 
     split, search = _tune(cohorts.examples(space, target), config)
     logger.info("%s: best settings are %s", target, search.best)
-    forest, votes = fit_with_oob(split.balanced, search.best, bag_by="source_id")
+    forest, votes = fit_with_oob(split.balanced, search.best, "source_id", config.bootstrap_draws)
     bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
 
     # The winner has been fitted on these very folds already, so its stability costs no more fits.
@@ -163,7 +166,6 @@ def train_target(
 def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoice, tuning.Search]:
     balance = partial(rebalance, seed=config.forest.seed, exact_neighbours=config.exact_neighbours)
     split = tuning.choose_split(examples, config.forest, config.holdout_pcts, balance)
-    logger.info("split chosen")
     candidates = tuning.draw_candidates(config.forest, config.search_grid, config.n_candidates)
     if config.balance_within_folds:
         originals = split.balanced.where(F.col("sample_id") == F.col("source_id"))

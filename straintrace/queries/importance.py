@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from straintrace.execution import checkpointed
 from straintrace.operators import importance
 from straintrace.queries import inputs
-from straintrace.sources.reports import write_csv
+from straintrace.sources.reports import sorted_for_folders, write_csv
 from straintrace.sources.tables import read_table
 
 
 def cumulative_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each run's full ranking, with the running total of importance."""
     ranking = _ranking(spark, data_dir)
-    with inputs.publishing(spark, "kmer_rankings") as folder:
-        write_csv(ranking.orderBy("run_id", "top_rank"), f"{folder}/ranking", ["run_id"])
+    _publish_per_run(ranking, "kmer_ranking")
     return ranking
 
 
@@ -31,8 +30,7 @@ def select_by_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each run's ten most important k-mers with their sequences."""
     top = checkpointed(inputs.top_kmers(spark, data_dir))
-    with inputs.publishing(spark, "top_kmers") as folder:
-        write_csv(top.orderBy("run_id", "top_rank"), f"{folder}/top_kmers", ["run_id"])
+    _publish_per_run(top, "top_kmers")
     return top
 
 
@@ -43,6 +41,11 @@ def top_kmers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.carriers_by_class(inputs.cohorts(spark, data_dir).matrix, kmers, "region")
 
 
+def _publish_per_run(ranked: DataFrame, name: str) -> None:
+    with inputs.publishing(ranked.sparkSession, name) as folder:
+        write_csv(sorted_for_folders(ranked, "run_id", "top_rank"), f"{folder}/{name}", ["run_id"])
+
+
 def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = importance.rank_importances(inputs.logged_scores(spark, data_dir))
     return checkpointed(ranking.select("run_id", "kmer_id", "top_rank", "importance", "cumulative"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed
+from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import number_rows
 from straintrace.rules import ACCESSION_PREFIX
 from straintrace.sources.lines import data_lines, header_lines
@@ -30,14 +31,13 @@ class MatrixFiles:
 
     def written_cells(self) -> DataFrame:
         """`file_name, cohort, sample_id, kmer, n` of every positive count, repeats not added up."""
-        fields = self._accepted.select(
-            "file_name",
-            "cohort",
-            "samples_in_rows",
-            "labels",
-            "row_label",
-            F.posexplode(F.split("text", "\t")).alias("field_no", "field"),
-        ).where((F.col("field_no") > 0) & (F.col("field") != "0"))
+        blocks = self._shapes.select("file_name", "block", "width").join(self._layouts, "file_name")
+        fields = (
+            self._data.join(blocks.where(_fits_header()).hint("merge"), ["block", "file_name", "width"])
+            .withColumn("row_label", _row_label())
+            .select("*", F.posexplode(F.split("text", "\t")).alias("field_no", "field"))
+            .where((F.col("field_no") > 0) & (F.col("field") != "0"))
+        )
         column_label = F.get("labels", F.col("field_no") - 1)
         in_rows = F.col("samples_in_rows")
         count = F.when(F.col("field").rlike(rf"\A{_COUNT}\z"), F.col("field").try_cast("long"))
@@ -72,10 +72,10 @@ class MatrixFiles:
 
     def rejected(self) -> DataFrame:
         """`file_name, line_no, reason, text` of the lines that give no cells."""
-        reason = F.when(F.col("labels").isNull(), "no header line").when(
+        reason = F.when(F.col("n_columns").isNull(), "no header line").when(
             ~_fits_header(), "another number of fields than the header"
         )
-        return self._labelled.select("file_name", "line_no", reason.alias("reason"), "text").where(
+        return self._judged.select("file_name", "line_no", reason.alias("reason"), "text").where(
             F.col("reason").isNotNull()
         )
 
@@ -119,43 +119,38 @@ class MatrixFiles:
 
     @cached_property
     def _data(self) -> DataFrame:
-        row_label = F.substring_index("text", "\t", 1)
         n_tabs = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\t")))
+        opening = F.lower(F.substring("text", 1, len(self.sample_prefix)))
         return data_lines(self.lines).select(
             "file_name",
             "block",
             "line_no",
             "text",
-            row_label.alias("row_label"),
             n_tabs.alias("width"),
-            F.lower(row_label).startswith(self.sample_prefix.lower()).alias("names_sample"),
+            (opening == self.sample_prefix.lower()).alias("names_sample"),
         )
 
+    @cached_property
+    def _shapes(self) -> DataFrame:
+        """The widths in each block of lines, and whether a line of that width names a sample."""
+        shapes = self._data.groupBy("file_name", "block", "width")
+        return checkpointed(shapes.agg(F.bool_or("names_sample").alias("names_sample")))
+
     @cached_property
     def _layouts(self) -> DataFrame:
-        """Each file's header and orientation, once per block of lines (or once, without any)."""
-        shapes = checkpointed(
-            self._data.groupBy("file_name", "block", "width").agg(
-                F.bool_or("names_sample").alias("names_sample")
-            )
-        )
+        """Each file's header and orientation."""
+        headers = checkpointed(self._headers)
         orientations = (
-            self._headers.join(shapes, "file_name", "left")
+            headers.join(self._shapes, "file_name", "left")
             .groupBy("file_name")
-            .agg(self._orientation().alias("samples_in_rows"), F.min("block").alias("first_block"))
-        )
-        blocks = shapes.select("file_name", "block").distinct()
-        return checkpointed(
-            self._headers.join(orientations, "file_name").join(blocks, "file_name", "left")
+            .agg(self._orientation().alias("samples_in_rows"))
         )
+        return checkpointed(headers.join(orientations, "file_name"))
 
     @cached_property
-    def _labelled(self) -> DataFrame:
-        return self._data.join(self._layouts.hint("merge"), ["file_name", "block"], "left")
-
-    @cached_property
-    def _accepted(self) -> DataFrame:
-        return self._labelled.where(_fits_header())
+    def _judged(self) -> DataFrame:
+        """The data lines with their file's layout, but not with its labels, which may be many."""
+        return lookup_join(self._data, self._layouts.drop("labels"), ["file_name"], "left")
 
     def _orientation(self) -> Column:
         if self.samples_in_rows is not None:
@@ -163,13 +158,17 @@ class MatrixFiles:
         return F.count_if(_fits_header() & F.col("names_sample")) > 0
 
     def _axis(self, in_rows: Column, name: str) -> DataFrame:
-        down = self._accepted.where(in_rows).select(
-            "file_name", "cohort", F.col("line_no").alias("place"), F.col("row_label").alias(name)
+        down = self._judged.where(in_rows & _fits_header()).select(
+            "file_name", "cohort", F.col("line_no").alias("place"), _row_label().alias(name)
         )
-        across = self._layouts.where(~in_rows & F.col("block").eqNullSafe(F.col("first_block")))
-        return down.unionByName(
-            across.select("file_name", "cohort", F.posexplode("labels").alias("place", name))
+        across = self._layouts.where(~in_rows).select(
+            "file_name", "cohort", F.posexplode("labels").alias("place", name)
         )
+        return down.unionByName(across)
+
+
+def _row_label() -> Column:
+    return F.substring_index("text", "\t", 1)
 
 
 def _fits_header() -> Column:

@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from straintrace.execution import map_concurrently
+from straintrace.execution import map_concurrently, task_count
 from straintrace.sources import files
 
 
@@ -31,6 +31,11 @@ def write_csv(
     )
 
 
+def sorted_for_folders(df: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` that keeps all tasks busy: many small folders are slow to write from one."""
+    return df.repartitionByRange(task_count(df.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """A headed CSV file or folder as `write_csv` writes it, with the fields in it as text."""
     return spark.read.csv(files.require(spark, location), header=True, escape='"', multiLine=True)

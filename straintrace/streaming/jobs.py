@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed
-from straintrace.functions.text import fold
+from straintrace.functions.text import sample_key
 from straintrace.models.bundle import ModelBundle
 from straintrace.operators import cleaning, counts, evaluation
 from straintrace.operators.identity import SAMPLE_KEY
@@ -17,8 +17,8 @@ from straintrace.plans.cleaning import standardize
 from straintrace.sources.store import StoredTable
 from straintrace.streaming.live_table import LiveTable
 
-# One row of state holds the ids of a range this many bits wide.
-_ID_RANGE_BITS = 12
+# One row of state is a bitmap of 2^10 ids, in words of 2^6.
+_RANGE_BITS, _WORD_BITS = 10, 6
 
 
 def metadata_intake(metadata: DataFrame, state_dir: str) -> LiveTable:
@@ -38,8 +38,8 @@ def counts_by_year(metadata: DataFrame, state_dir: str) -> LiveTable:
 def sample_coverage(count_rows: DataFrame, state_dir: str) -> LiveTable:
     """Per sample its different batches, its different k-mers and its total count, all exact.
 
-    The ids seen are kept by range, so that no row of state grows without bound: the control
-    strain is in every batch there will ever be.
+    The ids seen are kept as one bitmap per range, so that no row of state grows without bound:
+    the control strain is in every batch there will ever be.
     """
 
     def sighting(kind: str, seen: Column, n: Column) -> Column:
@@ -50,11 +50,11 @@ def sample_coverage(count_rows: DataFrame, state_dir: str) -> LiveTable:
         sighting("kmer", F.when(F.col("n") > 0, F.col("kmer_id")), F.lit(0)),
     )
     parts = (
-        count_rows.withColumn("sample_id", fold("sample_id"))
+        count_rows.withColumn("sample_id", sample_key("sample_id"))
         .select(*SAMPLE_KEY, F.inline(sightings))
         .dropna(subset="seen")
-        .groupBy(*SAMPLE_KEY, "kind", F.shiftright("seen", _ID_RANGE_BITS).alias("id_range"))
-        .agg(F.size(F.collect_set("seen")).alias("n_seen"), F.sum("n").alias("n"))
+        .groupBy(*SAMPLE_KEY, "kind", F.shiftright("seen", _RANGE_BITS).alias("id_range"))
+        .agg(_count_in_range(F.col("seen")).alias("n_seen"), F.sum("n").alias("n"))
     )
 
     def different(kind: str) -> Column:
@@ -95,7 +95,7 @@ def score_samples(count_rows: DataFrame, bundle: ModelBundle, state_dir: str) ->
         if latest and latest.notes["batch_no"] >= batch_no:
             return
         if latest:
-            touched = rows.select("cohort", fold("sample_id").alias("sample_id")).distinct()
+            touched = rows.select("cohort", sample_key("sample_id").alias("sample_id")).distinct()
             known = table.read().join(touched, SAMPLE_KEY, "left_semi")
             earlier = counts.profile_cells(known, *SAMPLE_KEY)
             rows = rows.unionByName(earlier, allowMissingColumns=True)
@@ -104,3 +104,13 @@ def score_samples(count_rows: DataFrame, bundle: ModelBundle, state_dir: str) ->
         table.upsert(profiles.join(answers, SAMPLE_KEY), batch_no=batch_no)
 
     return LiveTable(count_rows, "append", take_in, table, state_dir)
+
+
+def _count_in_range(ids: Column) -> Column:
+    """The number of different `ids` of one range, as an aggregate of fixed size."""
+    n_words = 1 << (_RANGE_BITS - _WORD_BITS)
+    word_no = F.shiftright(ids, _WORD_BITS).bitwiseAND(n_words - 1)
+    place = ids.bitwiseAND((1 << _WORD_BITS) - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = (F.bit_or(F.when(word_no == no, bit).otherwise(0)) for no in range(n_words))
+    return sum(map(F.bit_count, words))

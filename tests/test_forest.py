@@ -72,7 +72,7 @@ def test_forest_learns_the_planted_rule(table, forest):
 
 def test_trees_do_not_depend_on_the_layout(examples, monkeypatch):
     monkeypatch.setattr("straintrace.models.fitting.ROWS_PER_PARTITION", 80)
-    monkeypatch.setattr("straintrace.models.fitting.TREES_PER_FIT", 5)
+    monkeypatch.setattr("straintrace.models.fitting.MIN_TREES_PER_FIT", 5)
     shuffled = examples.orderBy(F.desc("sample_id")).repartition(7)
     first, again = (fit_forest(TrainingSet.of(df), SETTINGS) for df in (examples, shuffled))
     assert rows(first.nodes) == rows(again.nodes)
