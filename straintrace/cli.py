@@ -6,9 +6,8 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from straintrace import rules
+from straintrace import queries, rules
 from straintrace.errors import InputError, SizeLimitError
 from straintrace.execution import scratch_dir
 from straintrace.models.bundle import ModelBundle
@@ -22,8 +21,11 @@ from straintrace.sources import files
 from straintrace.sources.count_matrix import MatrixFiles
 from straintrace.sources.delivery import Delivery, LandedDelivery, TextDelivery
 from straintrace.sources.fasta import read_subjects
+from straintrace.sources.hits import read_hit_lines
 from straintrace.sources.lines import read_lines
 from straintrace.sources.metadata_csv import read_metadata
+from straintrace.sources.reports import write_csv
+from straintrace.sources.store import VersionedFolder
 from straintrace.sources.tables import read_table, stream_table
 from straintrace.streaming import jobs
 
@@ -53,7 +55,8 @@ def clean(spark: SparkSession, args: Arguments) -> None:
 def clean_tables(spark: SparkSession, args: Arguments) -> None:
     """Clean the loaded metadata and cut it to the samples in the loaded counts."""
     metadata = read_table(spark, args.data_dir, "sample_metadata")
-    cleaning.clean_tables(metadata, read_table(spark, args.data_dir, "kmer_counts"), args.output_dir)
+    counts = read_table(spark, args.data_dir, "kmer_counts")
+    cleaning.clean_tables(metadata, counts, args.output_dir)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -92,9 +95,7 @@ def annotate(spark: SparkSession, args: Arguments) -> None:
         subjects = read_subjects(spark, args.subjects)
         annotation.annotate(top, subjects, args.output_dir, args.run_column, args.gapped)
     elif args.hits:
-        answers = read_lines(spark, args.hits).select(
-            F.format_string("%s:%012d", "file_name", "line_no").alias("line_no"), "line_text"
-        )
+        answers = read_hit_lines(spark, args.hits)
         annotation.annotate_from_hits(top, answers, args.output_dir, args.run_column)
     else:
         annotation.export_queries(top, args.output_dir)
@@ -110,6 +111,20 @@ def diversity(spark: SparkSession, args: Arguments) -> None:
     wrangling.report_diversity(read_metadata(spark, args.metadata), args.output_dir)
 
 
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL query on the views metadata, corrected, typed and subtypes; write CSV."""
+    wrangling.register_views(read_metadata(spark, args.metadata))
+    with VersionedFolder(spark, args.output_dir).publish() as folder:
+        write_csv(spark.sql(args.statement), f"{folder}/result")
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made queries on a data folder, and write its result as Parquet."""
+    result = queries.by_name()[args.name](spark, args.data_dir)
+    with VersionedFolder(spark, args.output_dir).publish() as folder:
+        result.write.parquet(f"{folder}/result")
+
+
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery into the stored sample and count tables, which start from loaded ones."""
     delivery = _delivery(spark, args)
@@ -128,7 +143,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         live = job(stream_table(spark, args.data_dir, source), args.output_dir)
     elif args.model_dir:
         arriving = of_cohort(stream_table(spark, args.data_dir, "kmer_counts"), rules.TEST)
-        live = jobs.score_samples(arriving, ModelBundle.load(spark, args.model_dir), args.output_dir)
+        bundle = ModelBundle.load(spark, args.model_dir)
+        live = jobs.score_samples(arriving, bundle, args.output_dir)
     else:
         raise InputError("live predictions need --model-dir")
     if args.every:
@@ -154,6 +170,12 @@ def parser() -> argparse.ArgumentParser:
     for name in _FILE_OPTIONS:
         delivered.add_argument(f"--{name.replace('_', '-')}", help="text file, folder or glob")
 
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("--data-dir", required=True, help="folder of Parquet tables")
+
+    described = argparse.ArgumentParser(add_help=False)
+    described.add_argument("--metadata", required=True, help="CSV, or a .parquet table")
+
     modelled = argparse.ArgumentParser(add_help=False)
     modelled.add_argument(
         "--targets", nargs="+", type=str.lower, choices=rules.TEXT_FIELDS, default=rules.TARGETS
@@ -165,7 +187,7 @@ def parser() -> argparse.ArgumentParser:
         "--subjects", required=True, help=subjects_help
     )
     command(clean, delivered)
-    command(clean_tables).add_argument("--data-dir", required=True, help="folder of Parquet tables")
+    command(clean_tables, loaded)
     command(train, delivered, modelled).add_argument(
         "--model-dir", required=True, help="folder for one model per target"
     )
@@ -182,16 +204,19 @@ def parser() -> argparse.ArgumentParser:
     source.add_argument("--hits", help="twelve-field tabular output of an outside aligner")
     sub.add_argument("--gapped", action="store_true", help="align locally instead of exactly")
 
-    for job in (wrangle, diversity):
-        command(job).add_argument("--metadata", required=True, help="CSV, or a .parquet table")
+    command(wrangle, described)
+    command(diversity, described)
+    command(sql, described).add_argument("statement")
+    command(query, loaded).add_argument(
+        "name", choices=queries.by_name(), metavar="NAME", help="one of: %(choices)s"
+    )
 
     command(merge, delivered).add_argument(
         "--loaded-dir", required=True, help="folder with sample_metadata, kmer_counts and kmers"
     )
 
-    sub = command(stream)
+    sub = command(stream, loaded)
     sub.add_argument("table", choices=[*_STREAMS, "predictions"])
-    sub.add_argument("--data-dir", required=True, help="folder of Parquet tables")
     sub.add_argument("--model-dir", help="one target's model folder, for predictions")
     sub.add_argument("--every", help="run on at this interval, such as '5 minutes'")
     return root
@@ -222,4 +247,5 @@ def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
 def _config(spark: SparkSession, args: Arguments) -> training.TrainingConfig:
     if args.config is None:
         return training.TrainingConfig()
-    return training.TrainingConfig.from_json(files.read_text(spark, files.require(spark, args.config)))
+    overrides = files.read_text(spark, files.require(spark, args.config))
+    return training.TrainingConfig.from_json(overrides)

@@ -2,8 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
-from math import ceil, exp, factorial
+from math import ceil
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.execution import checkpointed, map_concurrently, scratch_dir
-from straintrace.functions.numeric import double_array, random_bits, random_fraction, ratio_or_zero
+from straintrace.functions.numeric import double_array, ratio_or_zero
 from straintrace.models.forest import Forest, ForestSettings
 from straintrace.operators.sampling import ClassSizes, class_sizes
 
@@ -29,7 +28,8 @@ _CELLS_FOR_TREES = 400
 _SEED_STRIDE = 1 << 32
 # Weights are multiples of this, which makes their sums exact in any order.
 _WEIGHT_UNIT = 2.0**-16
-_POISSON_CDF = list(accumulate(exp(-1) / factorial(count) for count in range(12)))
+# Passes over the rows after which MLlib cuts the lineage of their places in the trees.
+_CHECKPOINT_INTERVAL = 50
 
 
 @dataclass(frozen=True)
@@ -72,11 +72,12 @@ class TrainingSet:
         rows = self.rows.where(condition)
         return replace(self, rows=rows, sizes=class_sizes(rows, "label"))
 
-    def class_weight(self) -> Column:
-        """A row's weight, inverse to the size of its class."""
+    def weighted_rows(self) -> DataFrame:
+        """The rows with a `weight` that is inverse to the size of their class."""
         even = sum(self.sizes.values()) / len(self.sizes)
-        weights = [ceil(even / self.sizes.get(name, 1) / _WEIGHT_UNIT) for name in self.labels]
-        return F.get(double_array(weights), F.col("label_no").cast("int")) * _WEIGHT_UNIT
+        units = [ceil(even / self.sizes.get(name, 1) / _WEIGHT_UNIT) for name in self.labels]
+        weight = F.get(double_array(units), F.col("label_no").cast("int")) * _WEIGHT_UNIT
+        return self.rows.withColumn("weight", weight)
 
 
 def fit_forest(
@@ -89,65 +90,11 @@ def fit_forest(
     """
     n_fits = ceil(n_tasks / _partitions(training.sizes, training.floors))
     trees_per_fit = max(ceil(settings.n_estimators / n_fits), MIN_TREES_PER_FIT)
-    rows = training.rows.withColumn("weight", training.class_weight())
-    return _grow(training, settings, trees_per_fit, lambda _: rows, bootstrap=True)
+    rows = training.weighted_rows()
+    return grow_trees(training, settings, trees_per_fit, lambda _: rows, bootstrap=True)
 
 
-def fit_with_oob(
-    examples: DataFrame,
-    settings: ForestSettings,
-    bag_by: str = "sample_id",
-    n_draws: int | None = None,
-) -> tuple[Forest, DataFrame]:
-    """A forest, and each example's `oob_label` by the `n_trees` that never saw it.
-
-    MLlib does not reveal its bootstrap, so the Poisson draws are made here, by hashing. Each draw
-    costs a fit of its own; by default every tree gets one, and with `n_draws` the trees share that
-    many. Rows with the same `bag_by` are drawn together, so a sample's copies cannot vouch for it.
-    """
-    training = TrainingSet.of(examples)
-    n_trees = settings.n_estimators
-    trees_per_draw = ceil(n_trees / (n_draws or n_trees))
-
-    def luck(first_tree: Column) -> Column:
-        return random_fraction(random_bits(settings.seed, "bootstrap", first_tree, bag_by))
-
-    def left_out(first_tree: Column) -> Column:
-        return luck(first_tree) < _POISSON_CDF[0]
-
-    draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda no: no - no % trees_per_draw)
-    drawn_into = F.explode(F.filter(F.array_distinct(draws), lambda draw: ~left_out(draw)))
-    # From a handful of samples a draw may come out empty; its trees see them all instead.
-    filled = training.rows.select(drawn_into.alias("draw")).agg(F.collect_set("draw")).first()[0]
-    weight = training.class_weight()
-    times = F.size(F.filter(double_array(_POISSON_CDF), lambda edge: F.col("luck") >= edge))
-
-    def rows_of(draw: int) -> DataFrame:
-        if draw not in filled:
-            return training.rows.withColumn("weight", weight)
-        drawn = training.rows.where(~left_out(F.lit(draw))).withColumn("luck", luck(F.lit(draw)))
-        return drawn.withColumn("weight", weight * times)
-
-    forest = _grow(training, settings, trees_per_draw, rows_of, bootstrap=False)
-    unseen = F.transform(draws, lambda draw: left_out(draw) & draw.isin(filled))
-    counted = examples.withColumn("n_trees", F.size(F.array_remove(unseen, False)))
-    votes = forest.predict(counted, voters=unseen)
-    return forest, votes.withColumnRenamed("predicted_label", "oob_label")
-
-
-def oob_accuracy(votes: DataFrame) -> float | None:
-    """The share of the non-null out-of-bag labels that are right."""
-    return votes.agg(F.avg((F.col("oob_label") == F.col("label")).cast("double"))).first()[0]
-
-
-def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:
-    """Few partitions, since each ships statistics for every node, but none of them large."""
-    n_rows = sum(sizes.values())
-    for_speed = min(ceil(n_rows / ROWS_PER_PARTITION), _FEW_PARTITIONS)
-    return max(for_speed, ceil(n_rows * (len(floors) + _CELLS_FOR_TREES) / CELLS_PER_PARTITION))
-
-
-def _grow(
+def grow_trees(
     training: TrainingSet,
     settings: ForestSettings,
     trees_per_fit: int,
@@ -170,7 +117,7 @@ def _grow(
             bootstrap=bootstrap,
             seed=settings.seed + start * _SEED_STRIDE,
             cacheNodeIds=trees_per_fit > 1,
-            checkpointInterval=-1,
+            checkpointInterval=_CHECKPOINT_INTERVAL,
         ).fit(rows_of(start))
         model.save(f"{folder}/from-{start}")
         return model.totalNumNodes
@@ -180,12 +127,20 @@ def _grow(
     return Forest(nodes, n_nodes, training.labels, settings)
 
 
+def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:
+    """Few partitions, since each ships statistics for every node, but none of them large."""
+    n_rows = sum(sizes.values())
+    for_speed = min(ceil(n_rows / ROWS_PER_PARTITION), _FEW_PARTITIONS)
+    return max(for_speed, ceil(n_rows * (len(floors) + _CELLS_FOR_TREES) / CELLS_PER_PARTITION))
+
+
 def _saved_nodes(saved: DataFrame, floors: Sequence[float]) -> DataFrame:
     """The nodes of saved MLlib forests, with thresholds shifted back to the features as given."""
     first_tree = F.regexp_extract("_metadata.file_path", r"/from-(\d+)/data/[^/]+$", 1).cast("int")
     node, split = F.col("nodeData"), F.col("nodeData.split")
     class_weights = node["impurityStats"]
     weight = F.aggregate(class_weights, F.lit(0.0), lambda total, part: total + part)
+    shares = F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight")))
     floor = F.get(double_array(floors), split["featureIndex"])
     return saved.withColumns({"tree_no": first_tree + F.col("treeID"), "weight": weight}).select(
         "tree_no",
@@ -196,5 +151,5 @@ def _saved_nodes(saved: DataFrame, floors: Sequence[float]) -> DataFrame:
         node["rightChild"].alias("right"),
         node["rawCount"].alias("n_rows"),
         (node["gain"] * F.col("weight")).alias("decrease"),
-        F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight"))).alias("shares"),
+        shares.alias("shares"),
     )

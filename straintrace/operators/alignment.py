@@ -104,8 +104,9 @@ def _seeded_stretches(patterns: Patterns, subjects: DataFrame) -> DataFrame:
     reach = patterns.longest + BAND
     overlap = reach + BAND
     around_at = F.greatest(F.col("at") - reach, F.lit(1))
+    around = F.substring("window", around_at, 2 * reach)
     places = subject_seeds(subjects, patterns.seed_lengths, overlap).select(
-        "seed", "subject_id", "offset", "at", F.substring("window", around_at, 2 * reach).alias("around")
+        "seed", "subject_id", "offset", "at", around.alias("around")
     )
 
     # A stretch belongs to the window in which it starts, and the overlap holds the rest of it.

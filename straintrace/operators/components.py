@@ -24,8 +24,8 @@ def linked_groups(kmers: DataFrame, pairs: DataFrame) -> DataFrame:
 def _collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire `high > low` links until every member points straight at its group's lowest id.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014). Each pass at least
-    halves a chain, and the number of links never grows.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). Even a long chain
+    takes only a few passes, and the number of links never grows.
     """
     links = checkpointed(links)
     while not _are_stars(links):
@@ -35,9 +35,8 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link to that end's own lowest neighbour."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     return (
-        links.join(lowest, "low", "left")
+        links.join(_lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
         .select("high", F.coalesce("lowest", "low").alias("low"))
         .distinct()
     )
@@ -45,15 +44,18 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of these."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") > F.col("lowest"), F.col("low")).otherwise(F.col("high"))
     return (
-        links.join(lowest, "high")
+        links.join(_lowest_neighbours(links), "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")

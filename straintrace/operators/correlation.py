@@ -1,35 +1,31 @@
 """Strongly correlated k-mers, found without building or shuffling a correlation matrix.
 
-Both searches propose candidate pairs and then measure those over all samples. The exact search
-proposes every true pair; the approximate one proposes nearly all, in time linear in the vocabulary.
+A first pass proposes candidate pairs and is sure to propose every true one. A second pass measures
+the candidates over all samples.
 """
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed
-from straintrace.functions.arrays import flat_values, from_matrix, owner_rows, to_matrix
-from straintrace.functions.numeric import random_bits, random_index
-from straintrace.operators.counts import profile_cells
 from straintrace.operators.joins import lookup_join
-from straintrace.operators.matrix import TrainingMatrix, standardize
-from straintrace.operators.tiles import compare_in_tiles, each_index
-from straintrace.rules import SEED
+from straintrace.operators.matrix import TrainingMatrix, z_scores
+from straintrace.operators.tiles import each_index, hashed_index
 
 THRESHOLD = 0.95
 BLOCK_KMERS = 1024
 CELLS_PER_TASK = 4_000_000
-SKETCH_WIDTH = 256
+PAIRS_PER_TASK = 100_000
 
-_DENSE_ROWS = 2048
+_DENSE_CELLS = 4_000_000
+_PAIR = ["kmer_a", "kmer_b"]
 _PAIRS = "kmer_a bigint, kmer_b bigint, correlation double"
-_MISS_RATE = 0.005
 
 
 def correlated_pairs(matrix: TrainingMatrix, threshold: float = THRESHOLD) -> DataFrame:
@@ -40,7 +36,7 @@ def correlated_pairs(matrix: TrainingMatrix, threshold: float = THRESHOLD) -> Da
     `threshold`, so a true pair must exceed at least one of them.
     """
     n_blocks = max(ceil(matrix.n_kmers / BLOCK_KMERS), 1)
-    n_chunks = max(ceil(matrix.n_cells * min(2 / n_blocks, 1) / CELLS_PER_TASK), 1)
+    n_chunks = _chunks_for(matrix.n_cells * min(2 / n_blocks, 1))
     n_samples = matrix.n_samples
     task = ["low", "high", "chunk"]
 
@@ -50,40 +46,51 @@ def correlated_pairs(matrix: TrainingMatrix, threshold: float = THRESHOLD) -> Da
     found = (
         _sample_pieces(matrix.samples, n_blocks, n_chunks)
         .groupBy(*task)
-        .cogroup(_kmer_pieces(_varying(matrix), n_blocks, n_chunks).groupBy(*task))
+        .cogroup(_kmer_pieces(matrix.varying_kmers(), n_blocks, n_chunks).groupBy(*task))
         .applyInArrow(search, _PAIRS)
     )
-    return found if n_chunks == 1 else _confirm(matrix, found, threshold)
+    return found if n_chunks == 1 else confirm_pairs(matrix, found, threshold)
 
 
-def approx_correlated_pairs(
-    matrix: TrainingMatrix, threshold: float = THRESHOLD, seed: int = SEED
-) -> DataFrame:
-    """About 99% of `correlated_pairs`, more of the stronger ones, and no other pair.
+def confirm_pairs(matrix: TrainingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The `candidates` whose correlation over all samples exceeds `threshold`.
 
-    Each k-mer's z-scores are folded into a short sketch that keeps angles (CountSketch). Only
-    sketches on the same sides of a few random planes are compared (SimHash).
+    A task adds up one batch of pairs over one chunk of samples. Only the sums are shuffled, so a
+    large family of alike k-mers does not multiply the cells.
     """
-    bits = max(ceil(log2(matrix.n_kmers / BLOCK_KMERS + 1)), 1) + 1
-    same_side = 1 - acos(threshold) / pi
-    n_bands = ceil(log(_MISS_RATE) / log(1 - same_side**bits))
-    planes = np.random.default_rng(seed).standard_normal((SKETCH_WIDTH, n_bands * bits))
-    # Six standard errors of a correlation estimated from the sketches.
-    near_enough = threshold - 6 * (1 - threshold**2) / SKETCH_WIDTH**0.5
+    pairs = candidates.select(*_PAIR).distinct()
+    for end in "ab":
+        moments = matrix.varying_kmers().toDF(f"kmer_{end}", f"mean_{end}", f"scale_{end}")
+        pairs = lookup_join(pairs, moments, [f"kmer_{end}"])
+    pairs = checkpointed(pairs)
+    n_batches = max(ceil(pairs.count() / PAIRS_PER_TASK), 1)
+    n_chunks = _chunks_for(matrix.n_cells)
+    n_samples = matrix.n_samples
 
-    def similar(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids_a, ids_b = left["kmer_id"].to_numpy(), right["kmer_id"].to_numpy()
-        estimate = to_matrix(left["sketch"]) @ to_matrix(right["sketch"]).T
-        a, b = np.nonzero((np.abs(estimate) > near_enough) & (ids_a[:, None] < ids_b))
-        return pa.table({"kmer_a": ids_a[a], "kmer_b": ids_b[b]})
+    def measure(samples: pa.Table, batch: pa.Table) -> pa.Table:
+        return _measure_pairs(samples, batch, n_samples)
 
-    banded = checkpointed(_sketches(matrix, planes, bits, seed)).select(
-        "kmer_id", "sketch", F.posexplode("buckets").alias("band", "bucket")
+    samples = matrix.samples.select(
+        each_index(n_batches).alias("batch"),
+        hashed_index("sample_id", n_chunks).alias("chunk"),
+        "total_n",
+        "kmer_ids",
+        "counts",
+    )
+    batches = pairs.select(
+        hashed_index(F.struct(*_PAIR), n_batches).alias("batch"),
+        each_index(n_chunks).alias("chunk"),
+        "*",
     )
-    candidates = compare_in_tiles(
-        banded, banded, ["band", "bucket"], "kmer_id", similar, "kmer_a bigint, kmer_b bigint"
+    total = F.sum("correlation")
+    return (
+        samples.groupBy("batch", "chunk")
+        .cogroup(batches.groupBy("batch", "chunk"))
+        .applyInArrow(measure, _PAIRS)
+        .groupBy(*_PAIR)
+        .agg(F.least(F.greatest(total, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
+        .where(F.abs("correlation") > threshold)
     )
-    return _confirm(matrix, candidates, threshold)
 
 
 def prune_correlated(matrix: TrainingMatrix, pairs: DataFrame) -> DataFrame:
@@ -97,47 +104,41 @@ def prune_correlated(matrix: TrainingMatrix, pairs: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        matrix.vocabulary.join(_varying(matrix), "kmer_id", "left")
+        matrix.vocabulary.join(matrix.varying_kmers(), "kmer_id", "left")
         .join(partners, "kmer_id", "left")
         .select("kmer_id", status.alias("status"), "correlated_with")
     )
 
 
-def _varying(matrix: TrainingMatrix) -> DataFrame:
-    return matrix.scaler.where(F.col("variance") > 0).select("kmer_id", "mean", "scale")
-
-
-def _block(kmer_id: Column, n_blocks: int) -> Column:
-    return F.pmod(F.hash(kmer_id), F.lit(n_blocks))
+def _chunks_for(n_cells: float) -> int:
+    return max(ceil(n_cells / CELLS_PER_TASK), 1)
 
 
 def _sample_pieces(samples: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
     """Every sample once per pair of blocks, with only its cells in those blocks."""
+    blocks = F.transform("kmer_ids", lambda kmer_id: hashed_index(kmer_id, n_blocks))
     by_block = F.transform(
         F.sequence(F.lit(0), F.lit(n_blocks - 1)),
-        lambda block: F.filter("cells", lambda cell: _block(cell["kmer_ids"], n_blocks) == block),
+        lambda block: F.filter("cells", lambda cell: cell["block"] == block),
     )
     low, high = F.get("by_block", "low"), F.get("by_block", "high")
+    in_tile = F.when(F.col("low") < F.col("high"), F.concat(low, high)).otherwise(low)
     return (
-        samples.withColumn("cells", F.arrays_zip("kmer_ids", "counts"))
-        .select(
-            F.pmod(F.xxhash64("sample_id"), F.lit(n_chunks)).cast("int").alias("chunk"),
-            "total_n",
-            by_block.alias("by_block"),
-        )
-        .withColumn("high", each_index(F.lit(n_blocks)))
+        samples.withColumn("cells", F.arrays_zip("kmer_ids", "counts", blocks.alias("block")))
+        .withColumns({"chunk": hashed_index("sample_id", n_chunks), "by_block": by_block})
+        .withColumn("high", each_index(n_blocks))
         .withColumn("low", each_index(F.col("high") + 1))
-        .withColumn("cells", F.when(F.col("low") < F.col("high"), F.concat(low, high)).otherwise(low))
+        .withColumn("cells", in_tile)
         .select("low", "high", "chunk", "total_n", "cells.kmer_ids", "cells.counts")
     )
 
 
 def _kmer_pieces(kmers: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
     """Every k-mer's mean and scale once per task that needs them."""
-    block = _block(F.col("kmer_id"), n_blocks)
+    block = hashed_index("kmer_id", n_blocks)
     return (
-        kmers.withColumn("partner", each_index(F.lit(n_blocks)))
-        .withColumn("chunk", each_index(F.lit(n_chunks)))
+        kmers.withColumn("partner", each_index(n_blocks))
+        .withColumn("chunk", each_index(n_chunks))
         .select(
             F.least(block, "partner").alias("low"),
             F.greatest(block, "partner").alias("high"),
@@ -151,7 +152,7 @@ def _kmer_pieces(kmers: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
 def _search_tile(
     samples: pa.Table, kmers: pa.Table, one_block: bool, n_samples: int, threshold: float
 ) -> pa.Table:
-    """The pairs whose share of the correlation in this chunk exceeds the chunk's allowance.
+    """The pairs whose part of the correlation in this chunk exceeds the chunk's allowance.
 
     Half of the allowance goes by the chunk's share of the samples and half by its share of the
     two k-mers' variance. The first keeps out pairs that are absent from the chunk, the second
@@ -161,11 +162,9 @@ def _search_tile(
     ids, means, scales = (kmers[name].to_numpy() for name in ("kmer_id", "mean", "scale"))
     n_low = len(ids) - int(kmers["in_high"].to_numpy().sum())
     low, high = slice(0, n_low), slice(0 if one_block else n_low, None)
-    places = pd.Index(ids)
     products = np.zeros((n_low, len(ids[high])))
     squares = np.zeros(len(ids))
-    for start in range(0, len(samples), _DENSE_ROWS):
-        _, scores = standardize(samples.slice(start, _DENSE_ROWS), places, means, scales)
+    for scores in _dense_slices(samples, ids, means, scales, width=len(ids)):
         products += scores[:, low].T @ scores[:, high]
         squares += np.einsum("ij,ij->j", scores, scores)
     allowance = threshold * (len(samples) / 2 + (squares[low, None] + squares[high]) / 4)
@@ -175,88 +174,29 @@ def _search_tile(
         {
             "kmer_a": np.minimum(ids[low][a], ids[high][b]),
             "kmer_b": np.maximum(ids[low][a], ids[high][b]),
-            "correlation": np.clip(products[a, b] / max(n_samples, 1), -1.0, 1.0),
+            "correlation": np.clip(products[a, b] / n_samples, -1.0, 1.0),
         }
     )
 
 
-def _sketches(matrix: TrainingMatrix, planes: np.ndarray, bits: int, seed: int) -> DataFrame:
-    """`kmer_id, sketch, buckets`: a unit vector, and one bucket per band of `bits` planes."""
-    placed = matrix.samples.withColumns(
-        {
-            "slot": random_index(random_bits(seed, "slot", "sample_id"), SKETCH_WIDTH),
-            "sign": 2 * random_index(random_bits(seed, "sign", "sample_id"), 2) - 1,
-        }
-    )
-    # The sketch of a column of ones, by which every other is centred after the fact.
-    ones = np.zeros(SKETCH_WIDTH)
-    for slot, total in placed.groupBy("slot").sum("sign").take(SKETCH_WIDTH):
-        ones[slot] = total
-    sums = (
-        profile_cells(placed, "slot", "sign")
-        .groupBy("kmer_id", "slot")
-        .agg(F.sum(F.col("sign") * F.col("abundance")).alias("total"))
-        .repartition("kmer_id")
-        .groupBy("kmer_id")
-        .agg(F.collect_list(F.struct("slot", "total")).alias("slots"))
-        .join(_varying(matrix).hint("shuffle_hash"), "kmer_id")
-        .select("kmer_id", "mean", "slots.slot", "slots.total")
+def _measure_pairs(samples: pa.Table, pairs: pa.Table, n_samples: int) -> pa.Table:
+    """This chunk's part of each pair's correlation."""
+    ends, means, scales = (
+        np.concatenate([pairs[f"{name}_a"], pairs[f"{name}_b"]])
+        for name in ("kmer", "mean", "scale")
     )
+    ids, first, column = np.unique(ends, return_index=True, return_inverse=True)
+    a, b = np.split(column, 2)
+    products = np.zeros(len(pairs))
+    for scores in _dense_slices(samples, ids, means[first], scales[first], width=len(ends)):
+        products += np.einsum("ij,ij->j", scores.take(a, axis=1), scores.take(b, axis=1))
+    return pairs.select(_PAIR).append_column("correlation", pa.array(products / n_samples))
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketch = -np.outer(batch["mean"], ones)
-            sketch[owner_rows(batch["slot"]), flat_values(batch["slot"])] += flat_values(
-                batch["total"]
-            )
-            sketch /= np.linalg.norm(sketch, axis=1, keepdims=True).clip(np.finfo(float).tiny)
-            sides = (sketch @ planes > 0).reshape(len(batch), -1, bits)
-            # Sides are taken relative to a band's first plane, so that opposites share a bucket.
-            buckets = (sides ^ sides[:, :, :1]) @ (1 << np.arange(bits))
-            yield pa.record_batch(
-                {
-                    "kmer_id": batch["kmer_id"],
-                    "sketch": from_matrix(sketch.astype(np.float32)),
-                    "buckets": from_matrix(buckets),
-                }
-            )
 
-    return sums.mapInArrow(finish, "kmer_id bigint, sketch array<float>, buckets array<bigint>")
-
-
-def _confirm(matrix: TrainingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:
-    """The candidates whose correlation over all samples exceeds `threshold`, by sparse joins."""
-    pair = ["kmer_a", "kmer_b"]
-    candidates = checkpointed(candidates.select(*pair).distinct())
-    cells = profile_cells(matrix.samples, "sample_id")
-
-    def side(df: DataFrame, suffix: str, *columns: str) -> DataFrame:
-        renamed = {"kmer_id": f"kmer_{suffix}", **{name: f"{name}_{suffix}" for name in columns}}
-        return df.withColumnsRenamed(renamed).drop("n")
-
-    firsts = lookup_join(side(cells, "a", "abundance"), candidates, ["kmer_a"])
-    seconds = lookup_join(
-        side(cells, "b", "abundance"), candidates.select("kmer_b"), ["kmer_b"], "left_semi"
-    )
-    together = (
-        firsts.join(seconds.hint("merge"), ["sample_id", "kmer_b"])
-        .groupBy(*pair)
-        .agg(
-            (F.count("*") / max(matrix.n_samples, 1)).alias("share"),
-            F.covar_pop("abundance_a", "abundance_b").alias("within"),
-            (F.avg("abundance_a") * F.avg("abundance_b")).alias("level"),
-        )
-    )
-    # Where both k-mers are in every sample, subtracting the means again would only lose digits.
-    covariance = F.when(F.col("share") == 1, F.col("within")).otherwise(
-        F.col("share") * (F.col("within") + F.col("level")) - F.col("mean_a") * F.col("mean_b")
-    )
-    correlation = covariance / (F.col("scale_a") * F.col("scale_b"))
-    return (
-        candidates.join(together, pair, "left")
-        .fillna(0.0)
-        .join(side(_varying(matrix), "a", "mean", "scale"), "kmer_a")
-        .join(side(_varying(matrix), "b", "mean", "scale"), "kmer_b")
-        .where(F.abs(correlation) > threshold)
-        .select(*pair, F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
-    )
+def _dense_slices(
+    samples: pa.Table, ids: np.ndarray, means: np.ndarray, scales: np.ndarray, width: int
+) -> Iterator[np.ndarray]:
+    """The samples' z-scores, in slices that leave room for `width` numbers per sample."""
+    places, n_rows = pd.Index(ids), ceil(_DENSE_CELLS / max(width, 1))
+    for start in range(0, len(samples), n_rows):
+        yield z_scores(samples.slice(start, n_rows), places, means, scales)[0]

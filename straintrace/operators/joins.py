@@ -4,30 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from straintrace.execution import checkpointed
 from straintrace.rules import SEED
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
 PROBE_FRACTION = 0.001
 MAX_HOT_KEYS = 10_000
 
+_BYTES_PER_ENTRY = 48
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` of narrow rows; `how` is inner, left, left_semi or left_anti.
+    """Join `rows` to a `lookup`; `how` is inner, left, left_semi or left_anti.
 
-    The lookup is counted first, so checkpoint one that is costly to compute. A small one is
+    The lookup is measured first, so checkpoint one that is costly to compute. A small one is
     broadcast and `rows` stay where they are. A large one is shuffled, with each hot key of
     `rows` dealt over as many tasks as its size calls for.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def _size_in_bytes(df: DataFrame) -> int:
+    """The measured size of `df` as a hash table; the planner's estimate may be far off."""
+    fixed = F.lit(_BYTES_PER_ENTRY + 8 * len(df.columns))
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    )
+    return df.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     # The probe only decides how work is divided: a key that it misses joins under salt 0.
     hot_keys = checkpointed(

@@ -83,6 +83,10 @@ class TrainingMatrix:
             )
         )
 
+    def varying_kmers(self) -> DataFrame:
+        """`kmer_id, mean, scale` of the k-mers that are not constant."""
+        return self.scaler.where(F.col("variance") > 0).select("kmer_id", "mean", "scale")
+
     def scaled_cells(self, *keep: str) -> DataFrame:
         """`kmer_id, scaled` of the positive cells, after the samples' `keep` columns."""
         scaler = self.scaler.select("kmer_id", "mean", "scale")
@@ -178,7 +182,7 @@ class FeatureSpace:
             for batch in batches:
                 for start in range(0, len(batch), batch_rows):
                     part = batch.slice(start, batch_rows)
-                    n_unknown, matrix = standardize(part, places, self.means, self.scales)
+                    matrix, n_unknown = z_scores(part, places, self.means, self.scales)
                     yield (
                         part.select(names)
                         .append_column("n_unknown", pa.array(n_unknown))
@@ -190,10 +194,10 @@ class FeatureSpace:
         )
 
 
-def standardize(
+def z_scores(
     profiles: pa.RecordBatch | pa.Table, kmers: pd.Index, means: np.ndarray, scales: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a task: each profile's number of cells outside `kmers`, and its z-scores in them."""
+    """Inside a task: each profile's z-scores in `kmers`, and its number of other cells."""
     rows = owner_rows(profiles["kmer_ids"])
     columns = kmers.get_indexer(flat_values(profiles["kmer_ids"]))
     abundances = 100.0 * flat_values(profiles["counts"]) / np.asarray(profiles["total_n"])[rows]
@@ -201,4 +205,4 @@ def standardize(
     columns = columns[known]
     matrix = np.tile((0.0 - means) / scales, (len(profiles), 1))
     matrix[rows[known], columns] = (abundances[known] - means[columns]) / scales[columns]
-    return np.bincount(rows[~known], minlength=len(profiles)), matrix
+    return matrix, np.bincount(rows[~known], minlength=len(profiles))

@@ -85,7 +85,8 @@ def stratified_split(
     return (
         _shuffled(df, key, label, sizes, random_bits(seed, "split", key))
         .join(F.broadcast(quotas), label)
-        .select("holdout_pct", *df.columns, "quota", (F.col("place") <= F.col("quota")).alias("held_out"))
+        .withColumn("held_out", F.col("place") <= F.col("quota"))
+        .select("holdout_pct", *df.columns, "quota", "held_out")
     )
 
 

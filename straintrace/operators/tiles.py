@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,9 +14,14 @@ from straintrace.operators.joins import lookup_join
 BLOCK_ROWS = 2048
 
 
-def each_index(count: Column) -> Column:
+def each_index(count: Column | int) -> Column:
     """A generator of one row for each number from 0 to `count` - 1, where `count` is positive."""
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
+def hashed_index(key: Column | str, count: Column | int) -> Column:
+    """The one number from 0 to `count` - 1 to which `key` belongs."""
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 
 
 def compare_in_tiles(
@@ -32,34 +37,26 @@ def compare_in_tiles(
     Rows are hashed by `key` into blocks of about `BLOCK_ROWS`, so a hot group becomes many equal
     tasks. Pairs exist only inside `search`, which returns the few that matter as `schema`.
     """
-    sides = {"left": left, "right": right}
-    marked = [rows.select(*group, F.lit(name).alias("side")) for name, rows in sides.items()]
-    n_blocks = checkpointed(
-        DataFrame.unionByName(*marked)
-        .groupBy(*group)
-        .agg(
-            *(
-                F.ceil(F.count_if(F.col("side") == name) / BLOCK_ROWS).cast("int").alias(f"_n_{name}")
-                for name in sides
-            )
-        )
-        .where((F.col("_n_left") > 0) & (F.col("_n_right") > 0))
-    )
-
-    def tiled(own: str, other: str):
-        block = F.pmod(F.xxhash64(key), F.col(f"_n_{own}")).cast("int")
-        rows = (
-            lookup_join(sides[own], n_blocks, group)
-            .withColumn(f"_{own}", block)
+
+    def count_blocks(rows: DataFrame, side: str) -> DataFrame:
+        n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+        return rows.groupBy(*group).agg(n_blocks.alias(f"_n_{side}"))
+
+    blocks = checkpointed(count_blocks(left, "left").join(count_blocks(right, "right"), [*group]))
+
+    def by_tile(rows: DataFrame, own: str, other: str) -> GroupedData:
+        tiled = (
+            lookup_join(rows, blocks, group)
+            .withColumn(f"_{own}", hashed_index(key, F.col(f"_n_{own}")))
             .withColumn(f"_{other}", each_index(F.col(f"_n_{other}")))
-            .drop("_n_left", "_n_right")
         )
         # Fresh column identities, since both sides may come from one DataFrame.
-        return rows.toDF(*rows.columns).groupBy(*group, "_left", "_right")
+        return tiled.toDF(*tiled.columns).groupBy(*group, "_left", "_right")
 
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def search_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return search(left_rows, right_rows) if len(left_rows) and len(right_rows) else nothing
 
-    return tiled("left", "right").cogroup(tiled("right", "left")).applyInArrow(search_tile, schema)
+    tiles = by_tile(left, "left", "right").cogroup(by_tile(right, "right", "left"))
+    return tiles.applyInArrow(search_tile, schema)

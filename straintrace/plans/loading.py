@@ -35,7 +35,7 @@ def count_rows(matrices: MatrixFiles, catalogue: DataFrame) -> DataFrame:
 
 
 def write_counts(matrices: MatrixFiles, folder: str) -> None:
-    """Write a catalogue of all listed `kmers`, numbered in text order, their `cells` and reports."""
+    """Write all listed `kmers`, numbered in text order, with their `cells` and `reports`."""
     spark = matrices.lines.sparkSession
     in_training = F.bool_or(F.col("cohort") == TRAIN).alias("in_training")
     listed = checkpointed(matrices.kmers().groupBy("kmer").agg(in_training))

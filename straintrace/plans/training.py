@@ -13,8 +13,8 @@ from straintrace.errors import InputError
 from straintrace.execution import checkpointed, map_concurrently, run_concurrently
 from straintrace.models import tuning
 from straintrace.models.bundle import ModelBundle
-from straintrace.models.fitting import fit_with_oob, oob_accuracy
 from straintrace.models.forest import ForestSettings
+from straintrace.models.out_of_bag import fit_with_oob, oob_accuracy
 from straintrace.operators import importance
 from straintrace.operators.balancing import rebalance
 from straintrace.operators.diversity import balance_metrics

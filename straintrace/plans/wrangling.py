@@ -40,6 +40,18 @@ def yearly_counts(samples: DataFrame) -> DataFrame:
     )
 
 
+def register_views(metadata: DataFrame) -> None:
+    """For ad hoc SQL: the raw `metadata`, `corrected`, `typed`, and `subtypes` with indicators."""
+    views = {
+        "metadata": metadata,
+        "corrected": corrected(metadata),
+        "typed": typed(metadata),
+        "subtypes": subtypes.with_indicators(corrected(metadata)),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+
+
 def store_corrected(
     metadata: DataFrame, output_dir: str, updates: Sequence[Update] = rules.CORRECTIONS
 ) -> DataFrame:

@@ -4,3 +4,33 @@ A query that also writes files puts them in a new folder under `spark.checkpoint
 the place, call the job in `straintrace.plans` or use the command line. The `*_sql` modules state
 in DuckDB SQL what the queries return, as an independent check of them.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "cleaning",
+    "surveillance",
+    "deliveries",
+    "matrix",
+    "importance",
+    "balancing",
+    "modelling",
+    "evaluation",
+    "sequences",
+    "live",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, that is, every public function of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -60,7 +60,9 @@ COUNTRY_REGION_CONFLICTS = f"""
 WITH {CLEAN}
 SELECT stage, country, count(DISTINCT region) AS n_regions,
        list_sort(list(DISTINCT region)) AS regions, count(*) AS n_rows
-FROM (SELECT 'before_merge' AS stage, * FROM described UNION ALL SELECT 'after_merge', * FROM merged)
+FROM (
+    SELECT 'before_merge' AS stage, * FROM described UNION ALL SELECT 'after_merge', * FROM merged
+)
 WHERE cohort = 'train' GROUP BY 1, 2 HAVING n_regions > 1
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, map_concurrently, run_concurrently
-from straintrace.models import fitting, tuning
+from straintrace.models import out_of_bag, tuning
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
 from straintrace.operators.trials import SETTINGS, with_fold_columns
@@ -77,9 +77,9 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training sample's region by the trees that never saw it, and their accuracy."""
-    _, votes = fitting.fit_with_oob(inputs.region_examples(spark, data_dir), ForestSettings())
+    _, votes = out_of_bag.fit_with_oob(inputs.region_examples(spark, data_dir), ForestSettings())
     votes = checkpointed(votes)
-    accuracy = F.lit(fitting.oob_accuracy(votes)).cast("double")
+    accuracy = F.lit(out_of_bag.oob_accuracy(votes)).cast("double")
     return votes.select(
         "sample_id",
         F.col("label").alias("true_label"),

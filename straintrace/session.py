@@ -8,6 +8,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Lets Spark drop this run's own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training repeats a few hundred plans, which the default of 100 would compile over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than most small queries take.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,9 +31,10 @@ class MatrixFiles:
 
     def written_cells(self) -> DataFrame:
         """`file_name, cohort, sample_id, kmer, n` of every positive count, repeats not added up."""
-        blocks = self._shapes.select("file_name", "block", "width").join(self._layouts, "file_name")
+        shape = ["block", "file_name", "width"]
+        accepted = self._shapes.select(shape).join(self._layouts, "file_name").where(_fits_header())
         fields = (
-            self._data.join(blocks.where(_fits_header()).hint("merge"), ["block", "file_name", "width"])
+            self._data.join(accepted.hint("merge"), shape)
             .withColumn("row_label", _row_label())
             .select("*", F.posexplode(F.split("text", "\t")).alias("field_no", "field"))
             .where((F.col("field_no") > 0) & (F.col("field") != "0"))

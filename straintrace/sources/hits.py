@@ -1,9 +1,11 @@
 """The twelve-field tabular output of a sequence aligner."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.functions.text import without_carriage_return
+from straintrace.operators.ranking import number_rows
+from straintrace.sources.lines import read_lines
 
 # The fields of a line in order, and what text is valid for each type.
 HIT_FIELDS = {
@@ -27,6 +29,12 @@ _PATTERNS = {
 }
 
 
+def read_hit_lines(spark: SparkSession, location: str) -> DataFrame:
+    """`line_no, line_text` of answer files, numbered through all files in order of their names."""
+    lines = read_lines(spark, location).withColumnRenamed("line_no", "place")
+    return number_rows(lines, [], ["file_name", "place"], "line_no").select("line_no", "line_text")
+
+
 def parse_hits(lines: DataFrame) -> DataFrame:
     """One typed row per valid `line_text`, after the other columns of `lines`."""
     kept = [name for name in lines.columns if name != "line_text"]

@@ -16,7 +16,7 @@ from straintrace.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 
 COUNTRIES = ["N"] * 8 + ["Wales", " Wales\t", "Portgual", "U.S.A.", "u.s.a..", "ÖLAND", "A .", "NA"]
-REGIONS = ["UK"] * 6 + ["C.\xa0 Europe", "c. europe.", "uk", " ", "#N/A", "Ünter", "𝔄sia"]
+REGIONS = ["UK"] * 6 + ["C.\xa0 Europe", "c. europe.", "uk", "\u2003", "#N/A", "Ünter", "𝔄sia"]
 STX = ["stx2a", " stx1a stx2a", "stx1a stx2c", "STX2C\tstx1a", "stx2a stx2c stx1a", "stx2d stx2d"]
 STX += ["stx2a.", "none .", "-", "NA", "nan", " NaN", ""]
 PT = ["PT8", "PT8", " PT 8", "PT21\n", "pt8", "untypable", "Unknown", "#N/A", ""]
@@ -62,7 +62,8 @@ def _sample_metadata(luck):
         accession = None if row_no % 50 == 7 else _spell(luck, number)
         places = (_pick(luck, COUNTRIES), _pick(luck, REGIONS))
         typing = (_pick(luck, STX), _pick(luck, PT))
-        yield (row_no * 3 - 50, _cohort(number), accession, *places, _pick(luck, [2014, 2019]), *typing)
+        year = _pick(luck, [2014, 2019])
+        yield (row_no * 3 - 50, _cohort(number), accession, *places, year, *typing)
 
 
 def _kmer_counts(luck):
@@ -140,9 +141,10 @@ def _subject_sequences(luck):
 
 
 def _kmer_scores(luck):
+    weights = [0.0, 1 / 64, 1 / 64, 1 / 32, 1 / 16, 1 / 8] * 3 + [NAN, INF, -1.0]
     for run_id, size in {1: 72, 2: 14, 3: 4, 7: 30}.items():
         for kmer_id in luck.sample(range(1, max(size + 1, 16) + run_id * 8), size):
-            weight = luck.choice([0.0, 1 / 64, 1 / 64, 1 / 32, 1 / 16, 1 / 8] * 3 + [NAN, INF, -1.0])
+            weight = luck.choice(weights)
             yield from [(run_id, kmer_id, _pick(luck, [weight] * 9))] * luck.choice([1, 1, 3])
     yield from [(5, kmer_id, 1 / 16) for kmer_id in range(1, 13)]
     yield from [(8, 11, 0.99), (8, 12, 0.01), (9, 1, None)]

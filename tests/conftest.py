@@ -49,7 +49,7 @@ def any_size(request, monkeypatch):
     """Runs a test twice: as it is, and with limits so low that a few rows count as large data."""
     if request.param == "large":
         limits = {
-            "operators.joins.BROADCAST_ROWS": 0,
+            "operators.joins.BROADCAST_BYTES": 0,
             "operators.joins.PROBE_FRACTION": 1.0,
             "operators.joins.ROWS_PER_SALT": 10,
             "operators.ranking.WINDOW_ROWS": 2,
@@ -57,6 +57,8 @@ def any_size(request, monkeypatch):
             "operators.sampling.DRAWS_PER_KEY": 2,
             "operators.correlation.BLOCK_KMERS": 16,
             "operators.correlation.CELLS_PER_TASK": 300,
+            "operators.correlation.PAIRS_PER_TASK": 20,
+            "operators.correlation_sketch.BUCKET_KMERS": 16,
             "operators.sequence_search.WINDOW_BASES": 1,
             "sources.lines.BLOCK_LINES": 2,
             "models.forest.NODES_PER_PASS": 40,

@@ -1,10 +1,8 @@
-"""Helpers for comparing results, reading written reports and finding the queries."""
+"""Helpers for comparing results, reading written reports and stopping jobs."""
 
 import csv
 import importlib.util
-import inspect
 import math
-import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,27 +15,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from straintrace import queries
 from straintrace.sources import files
 from straintrace.sources.tables import SCHEMAS, table_path
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every public query function by name."""
-    names = [module.name for module in pkgutil.iter_modules(queries.__path__)]
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{name}")
-        for name in names
-        if name != "inputs" and not name.endswith("_sql")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def sql_of(query: Callable) -> str | None:
     """The SQL statement beside a query, if it has one."""
     module = f"{query.__module__}_sql"

@@ -93,8 +93,8 @@ def test_synthetic_samples_do_not_depend_on_the_layout(table):
 
 
 def test_queries_on_the_sample_data(spark, medium_dir):
-    training = f"SELECT sample_id, region, features FROM ({ASSEMBLE_FEATURES}) WHERE cohort = 'train'"
-    samples = rows(run_sql(training, medium_dir))
+    training = run_sql(f"FROM ({ASSEMBLE_FEATURES}) WHERE cohort = 'train'", medium_dir)
+    samples = rows(training.select(["sample_id", "region", "features"]))
     assert_between_neighbours(rows(queries.smote(spark, medium_dir)), samples)
     found = queries.approx_class_neighbours(spark, medium_dir)
     assert_matches_sql(found, CLASS_NEIGHBOURS, medium_dir)

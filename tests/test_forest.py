@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.models import tuning
-from straintrace.models.fitting import TrainingSet, fit_forest, fit_with_oob, oob_accuracy
+from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
+from straintrace.models.out_of_bag import fit_with_oob, oob_accuracy
 from tests.support import assert_same_rows, rows
 
 EXAMPLES = "sample_id string, label string, features array<double>"

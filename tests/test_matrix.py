@@ -8,6 +8,7 @@ import pytest
 from straintrace.errors import InputError
 from straintrace.operators import correlation, counts
 from straintrace.operators.components import linked_groups
+from straintrace.operators.correlation_sketch import approx_correlated_pairs
 from straintrace.operators.identity import align_samples, sample_labels
 from straintrace.operators.matrix import FeatureSpace, cohort_profiles, training_matrix
 from straintrace.queries import matrix as queries
@@ -91,7 +92,7 @@ def test_unusable_input_fails_with_the_reason(table, count_rows):
 def test_without_samples_nothing_is_scaled_or_correlated(count_rows):
     matrix = training_matrix(count_rows([[0, 0]]))
     assert matrix.scaler.isEmpty()
-    assert correlation.approx_correlated_pairs(matrix).isEmpty()
+    assert approx_correlated_pairs(matrix).isEmpty()
     pruned = correlation.prune_correlated(matrix, correlation.correlated_pairs(matrix))
     assert rows(pruned) == [(0, "constant", None), (1, "constant", None)]
 
@@ -114,7 +115,7 @@ def assert_most_pairs_found(found, expected):
 @pytest.mark.parametrize("any_size", ["large"], indirect=True)
 @pytest.mark.usefixtures("any_size")
 def test_approximate_pairs_are_true_and_nearly_all(count_rows, dense):
-    found = correlation.approx_correlated_pairs(training_matrix(count_rows(dense)))
+    found = approx_correlated_pairs(training_matrix(count_rows(dense)))
     assert_most_pairs_found(found, strong_pairs(dense))
 
 

@@ -50,7 +50,8 @@ def test_oversampling_keeps_every_row_and_draws_evenly(samples):
     drawn = sampling.oversample(samples, "id", "label").orderBy("draw_no").collect()
     for name, size in SIZES.items():
         draws = [row for row in drawn if row.label == name]
-        assert [(row.draw_no, row.is_copy) for row in draws] == [(n, n > size) for n in range(1, 121)]
+        assert [row.draw_no for row in draws] == list(range(1, 121))
+        assert all(row.is_copy == (row.draw_no > size) for row in draws)
         assert [row.id for row in draws[:size]] == sorted({row.id for row in draws})
     copies = Counter(row.id for row in drawn if row.label == "" and row.is_copy)
     assert len(copies) == 7 and max(copies.values()) < 32
@@ -58,7 +59,12 @@ def test_oversampling_keeps_every_row_and_draws_evenly(samples):
 
 @pytest.mark.parametrize(
     "draw",
-    [sampling.stratified_split, sampling.stratified_folds, sampling.oversample, sampling.undersample],
+    [
+        sampling.stratified_split,
+        sampling.stratified_folds,
+        sampling.oversample,
+        sampling.undersample,
+    ],
 )
 def test_draws_depend_on_the_seed_and_not_on_the_layout(samples, monkeypatch, draw):
     first = rows(draw(samples, "id", "label"))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from straintrace.operators import alignment
+from straintrace.operators.alignment import GAP, MATCH, MISMATCH, best_alignments
 from straintrace.operators.sequence_search import clean_kmers, find_matches
 from straintrace.queries.sequences import align_with_gaps, sanitize_sequences
 from straintrace.queries.sequences_sql import ANNOTATE_TOP_KMERS
@@ -39,7 +39,7 @@ def brute_force_matches(kmers, subjects, allowed):
         for strand, pattern in {"+": query, "-": opposite(query)}.items() if query else ():
             for subject_id, bases in subjects.items():
                 for start in range(len(bases or "") - len(pattern) + 1):
-                    wrong = sum(a != b.upper() for a, b in zip(pattern, bases[start:], strict=False))
+                    wrong = sum(a != bases[at].upper() for at, a in enumerate(pattern, start))
                     ends = (start + 1, start + len(pattern))[:: 1 if strand == "+" else -1]
                     if wrong <= allowed:
                         yield (kmer_id, subject_id, strand, *ends, wrong)
@@ -50,7 +50,8 @@ def brute_force_matches(kmers, subjects, allowed):
 def test_matches_equal_brute_force(search, allowed):
     luck = random.Random(5)
     long = dna(luck, 700, "AAACGTacgt")
-    subjects = {"long": long, "odd": "ßa😀" + dna(luck, 150, "ATNn\nR"), "short": "A", "null": None}
+    odd = "ßa😀" + dna(luck, 150, "ATNn\nR")
+    subjects = {"long": long, "odd": odd, "short": "A", "null": None}
     kmers = [long[start : start + luck.randrange(13, 30)] for start in range(0, 690, 23)]
     kmers += [f"{kmer[:place]}N{kmer[place + 1 :]}" for place, kmer in enumerate(kmers)]
     kmers += ["A", "AAAA", "AAAA", "ACGT", "n-a-n", "12", None]
@@ -61,7 +62,7 @@ def test_matches_equal_brute_force(search, allowed):
 
 def test_an_empty_catalogue_finds_nothing(search):
     assert search(find_matches, ["7"], {"s": "ACGT"}).isEmpty()
-    assert search(alignment.best_alignments, [], {"s": "ACGT"}).isEmpty()
+    assert search(best_alignments, [], {"s": "ACGT"}).isEmpty()
 
 
 def best_local_score(pattern, bases):
@@ -69,8 +70,8 @@ def best_local_score(pattern, bases):
     for letter in pattern:
         row = [0]
         for place, base in enumerate(bases):
-            paired = above[place] + (alignment.MATCH if letter == base else alignment.MISMATCH)
-            row.append(max(0, paired, above[place + 1] + alignment.GAP, row[-1] + alignment.GAP))
+            paired = above[place] + (MATCH if letter == base else MISMATCH)
+            row.append(max(0, paired, above[place + 1] + GAP, row[-1] + GAP))
         above, best = row, max(best, *row)
     return best
 
@@ -84,12 +85,12 @@ def test_alignments_score_as_a_full_table_does(search):
         left, right = bases[start : start + 20], bases[start + luck.randrange(20, 23) : start + 45]
         kmer = left + dna(luck, luck.randrange(3)) + right
         kmers.append(luck.choice([kmer, opposite(kmer)]))
-    for hit in search(alignment.best_alignments, kmers, {"s": bases}).collect():
+    for hit in search(best_alignments, kmers, {"s": bases}).collect():
         first, last = sorted([hit.hit_start, hit.hit_end])
         turn = str if hit.hit_start < hit.hit_end else opposite
         matches = round(hit.pct_identity * hit.align_length / 100)
         gaps = hit.align_length - matches - hit.mismatches
-        score = alignment.MATCH * matches + alignment.MISMATCH * hit.mismatches + alignment.GAP * gaps
+        score = MATCH * matches + MISMATCH * hit.mismatches + GAP * gaps
         aligned_part = turn(hit.kmer[hit.query_start - 1 : hit.query_end])
         assert score == best_local_score(turn(hit.kmer), bases)
         assert score == best_local_score(aligned_part, bases[first - 1 : last])
@@ -99,7 +100,7 @@ def test_alignment_fields(search):
     left, right = "ACCGTTAGGCTAACGT", "GGATCCTTAGCAATCA"
     subjects = {"gap": f"TT{left}CC{right}TT", "other": "A" * 40}
     kmers = [left + right, "CCCC" + opposite(left).lower(), "CGCGCGCGCGCGCG"]
-    hits = search(alignment.best_alignments, kmers, subjects).orderBy("kmer_id").collect()
+    hits = search(best_alignments, kmers, subjects).orderBy("kmer_id").collect()
     assert hits[0][2:11] == ("gap", 94.118, 34, 0, 1, 1, 32, 3, 36)
     assert hits[1][2:11] == ("gap", 100.0, 16, 0, 0, 5, 20, 18, 3)
     assert hits[1].bit_score == pytest.approx(30.67, abs=0.01)
@@ -119,5 +120,5 @@ def test_every_exact_hit_is_also_a_full_alignment(spark, medium_dir):
 
 def test_catalogue_kmers_with_changed_or_missing_letters_are_aligned(spark, medium_dir):
     subjects = read_table(spark, medium_dir, "subject_sequences")
-    aligned = alignment.best_alignments(sanitize_sequences(spark, medium_dir), subjects).collect()
+    aligned = best_alignments(sanitize_sequences(spark, medium_dir), subjects).collect()
     assert any(hit.gap_opens for hit in aligned) and any(hit.mismatches for hit in aligned)

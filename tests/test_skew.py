@@ -6,8 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from straintrace import queries
 from straintrace.operators import joins, ranking
-from tests.support import all_queries, assert_matches_sql, rows, sql_of
+from tests.support import assert_matches_sql, rows, sql_of
 
 only_large = pytest.mark.parametrize("any_size", ["large"], indirect=True)
 
@@ -19,7 +20,8 @@ def test_lookup_join_equals_a_plain_join(table, how):
     facts = table(enumerate(keys), "no int, key string")
     entries = [("hot", 1), ("twice", 2), ("twice", 3), ("cold", 4), ("unused", 5), (None, 6)]
     lookup = table(entries, "key string, value int")
-    assert rows(joins.lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
+    expected = rows(facts.join(lookup, "key", how))
+    assert rows(joins.lookup_join(facts, lookup, ["key"], how)) == expected
 
 
 @pytest.mark.usefixtures("any_size")
@@ -60,5 +62,5 @@ def test_a_whole_table_is_numbered_without_a_group(table):
     ],
 )
 def test_query_matches_its_sql_when_treated_as_large(spark, awkward_dir, name):
-    query = all_queries()[name]
+    query = queries.by_name()[name]
     assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)

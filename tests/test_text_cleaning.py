@@ -21,7 +21,7 @@ def test_normal_form(table):
         "  S.   Europe. ": "s. europe",
         "a..": "a.",
         "A .": "a ",
-        "\xa0É\t　b. ": "é b",
+        "\xa0É\t\u3000b.\u2028": "é b",
         "#N/A": "#n/a",
         None: "",
     }
@@ -76,8 +76,9 @@ def test_rare_classes_at_both_limits(table):
     df = table(samples, "cohort string, region string")
 
     def classes(**options):
-        return rows(cleaning.merge_rare_classes(df, ["region"], **options).groupBy(df.columns).count())
+        merged = cleaning.merge_rare_classes(df, ["region"], **options)
+        return [row[1:] for row in rows(merged.groupBy("cohort", "region").count())]
 
-    trained = [("train", "other_region", 9), ("train", "rest", 981), ("train", "ten", 10)]
-    assert classes() == [("test", "five", 5), ("test", "other_region", 4), ("test", "rest", 91), *trained]
-    assert classes(fit_on="train") == [("test", "other_region", 9), ("test", "rest", 91), *trained]
+    trained = [("other_region", 9), ("rest", 981), ("ten", 10)]
+    assert classes() == [("five", 5), ("other_region", 4), ("rest", 91), *trained]
+    assert classes(fit_on="train") == [("other_region", 9), ("rest", 91), *trained]
