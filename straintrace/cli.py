@@ -246,6 +246,6 @@ def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
 
 def _config(spark: SparkSession, args: Arguments) -> training.TrainingConfig:
     if args.config is None:
-        return training.TrainingConfig()
+        return training.DEFAULT_CONFIG
     overrides = files.read_text(spark, files.require(spark, args.config))
     return training.TrainingConfig.from_json(overrides)

@@ -64,6 +64,9 @@ class TrainingConfig:
             raise InputError(f"unusable training configuration: {error}") from error
 
 
+DEFAULT_CONFIG = TrainingConfig()
+
+
 def select_kmers(cohorts: Cohorts, config: TrainingConfig, target: str) -> DataFrame:
     """The ranking of the varying, uncorrelated k-mers for `target`, and which are `selected`."""
     ranking = cohorts.rank_kmers(cohorts.pruned_space, target, config.ranking_forest)

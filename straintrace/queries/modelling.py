@@ -11,6 +11,7 @@ from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
 from straintrace.operators.trials import SETTINGS, with_fold_columns
 from straintrace.plans import training
+from straintrace.plans.training import DEFAULT_CONFIG, TrainingConfig
 from straintrace.plans.workflow import run_workflow
 from straintrace.queries import inputs
 from straintrace.sources.delivery import LandedDelivery
@@ -36,11 +37,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target, the varying and uncorrelated k-mers ranked by a forest, and those selected."""
-    return training.publish_selection(
-        inputs.cohorts(spark, data_dir),
-        inputs.output_dir(spark, "kmer_selection"),
-        training.TrainingConfig(),
-    )
+    output_dir = inputs.output_dir(spark, "kmer_selection")
+    return training.publish_selection(inputs.cohorts(spark, data_dir), output_dir, DEFAULT_CONFIG)
 
 
 def choose_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,21 +126,25 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def train_origin_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_origin_models(
+    spark: SparkSession, data_dir: str, config: TrainingConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Run the training job for region and country, and return its test predictions."""
     return training.train_models(
         inputs.cohorts(spark, data_dir),
         inputs.output_dir(spark, "training_reports"),
         inputs.output_dir(spark, "models"),
-        training.TrainingConfig(),
+        config,
     )
 
 
-def origin_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_workflow(
+    spark: SparkSession, data_dir: str, config: TrainingConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Run everything on the delivered files; return each model's top k-mers with their hits."""
     return run_workflow(
         LandedDelivery(spark, data_dir),
         table_path(data_dir, "subject_sequences"),
         inputs.output_dir(spark, "workflow"),
-        training.TrainingConfig(),
+        config,
     )

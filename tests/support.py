@@ -94,6 +94,11 @@ def stop_before_commit(folder: str = "") -> Iterator[None]:
             yield
 
 
+def opposite(bases: str) -> str:
+    """Upper-case `bases` as they read on the other strand."""
+    return bases[::-1].translate(str.maketrans("ACGT", "TGCA"))
+
+
 def macro_f1(pairs: Iterable[tuple[str, str]]) -> float:
     """Macro F1 of `(true, predicted)` pairs."""
     pairs = list(pairs)

@@ -10,11 +10,7 @@ from straintrace.operators.sequence_search import clean_kmers, find_matches
 from straintrace.queries.sequences import align_with_gaps, sanitize_sequences
 from straintrace.queries.sequences_sql import ANNOTATE_TOP_KMERS
 from straintrace.sources.tables import SCHEMAS, read_table
-from tests.support import rows, run_sql
-
-
-def opposite(bases):
-    return bases[::-1].translate(str.maketrans("ACGT", "TGCA"))
+from tests.support import opposite, rows, run_sql
 
 
 def dna(luck, length, letters="ACGT"):
