@@ -15,9 +15,14 @@ def strip(text: Column | str) -> Column:
     return F.regexp_extract(text, _STRIPPED, 1)
 
 
+def lowercase(text: Column | str) -> Column:
+    """`text` lowercased by Unicode's rules. Plain `lower` would follow each executor's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fold(text: Column | str) -> Column:
     """`text` stripped and lowercased."""
-    return F.lower(strip(text))
+    return lowercase(strip(text))
 
 
 def sample_key(column: str) -> Column:
@@ -27,7 +32,7 @@ def sample_key(column: str) -> Column:
     """
     first, last = (F.substring(F.col(column).cast("binary"), place, 1) for place in (1, -1))
     unpadded = first.between(b"!", b"~") & last.between(b"!", b"~")
-    return F.when(unpadded, F.lower(column)).otherwise(fold(column))
+    return F.when(unpadded, lowercase(column)).otherwise(fold(column))
 
 
 def normalize(text: Column | str) -> Column:
@@ -51,7 +56,7 @@ def recode(text: Column, replacements: Mapping[str, str]) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The lowercased words of `text`, in order and with repeats."""
-    return F.array_remove(F.split(F.lower(text), _WHITE_SPACE_RUN), "")
+    return F.array_remove(F.split(lowercase(text), _WHITE_SPACE_RUN), "")
 
 
 def canonical_tokens(text: Column | str, preferred: Sequence[str] = ()) -> Column:

@@ -16,7 +16,6 @@ from straintrace.execution import checkpointed
 from straintrace.functions.text import sample_key
 from straintrace.operators.identity import SAMPLE_KEY
 from straintrace.operators.joins import lookup_join
-from straintrace.operators.profiling import estimate_distinct
 from straintrace.rules import TEST, TRAIN
 
 MIN_KMER_SHARE = 0.05
@@ -37,6 +36,11 @@ def of_cohort(df: DataFrame, cohort: str) -> DataFrame:
     return df.where(F.col("cohort") == cohort)
 
 
+def sample_keys(counts: DataFrame) -> DataFrame:
+    """The cohort and sample of every row."""
+    return counts.select("cohort", sample_key("sample_id").alias("sample_id"))
+
+
 def sum_cells(counts: DataFrame) -> DataFrame:
     """One row per sample and k-mer with any count row; `n` may be 0."""
     return counts.groupBy("cohort", sample_key("sample_id").alias("sample_id"), "kmer_id").agg(
@@ -126,14 +130,15 @@ def vocabulary_drift(counts: DataFrame) -> DataFrame:
     )
 
 
-def approx_prevalence(counts: DataFrame, precision_bits: int = 13) -> DataFrame:
-    """Per cohort and k-mer its exact total and an estimate of the samples that carry it."""
-    # Spark sorts rows to build sketches, and sorts much faster on a leading key that varies.
-    estimates = counts.groupBy("kmer_id", "cohort").agg(
+def approx_prevalence(counts: DataFrame, error: float = 0.0125) -> DataFrame:
+    """Per cohort and k-mer its exact total, and its carriers to a relative standard `error`.
+
+    Each task sends one sketch per k-mer, however many samples it has read.
+    """
+    return counts.groupBy("cohort", "kmer_id").agg(
         F.sum(usable_count()).alias("total_n"),
-        estimate_distinct(_carrier(), precision_bits).alias("approx_samples"),
+        F.approx_count_distinct(_carrier(), error).alias("approx_samples"),
     )
-    return estimates.select("cohort", "kmer_id", "total_n", "approx_samples")
 
 
 def _carrier() -> Column:

@@ -91,26 +91,18 @@ def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     )
 
 
-def estimate_distinct(value: Column, precision_bits: int) -> Column:
-    """A HyperLogLog count of different non-null values, off by about 2^(-bits / 2) of it."""
-    # The sketch would skip empty text, so it is given hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
-
-
 def approx_distinct_counts(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), precision_bits: int = 14
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), error: float = 0.01
 ) -> DataFrame:
-    """Non-null values of each column, and an estimate of how many differ. Only sketches move."""
-    estimates = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count(name).alias("n_values"),
-            estimate_distinct(F.col(name), precision_bits).alias("approx_distinct"),
+    """Non-null values of each column, and how many differ, to a relative standard `error`."""
+    return (
+        melt(df, columns, by)
+        .groupBy(*by, "field_name")
+        .agg(
+            F.count("field_value").alias("n_values"),
+            F.approx_count_distinct("field_value", error).alias("approx_distinct"),
         )
-        for name in columns
     )
-    return df.groupBy(*by).agg(F.array(*estimates).alias("fields")).select(*by, F.inline("fields"))
 
 
 def region_conflicts(metadata: DataFrame) -> DataFrame:

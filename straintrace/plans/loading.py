@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, run_concurrently
-from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import number_rows
 from straintrace.plans.features import Cohorts
 from straintrace.rules import TRAIN
@@ -19,12 +18,11 @@ OTHER_KMERS = -(2**63)
 
 
 def count_rows(matrices: MatrixFiles, catalogue: DataFrame) -> DataFrame:
-    """`cohort, sample_id, kmer_id, n` of all cells. A text under several ids gets the lowest.
+    """`cohort, sample_id, kmer_id, n` of all positive cells.
 
     Every listed sample also gets a count of 0, so that one without any count is not lost.
     """
-    ids = checkpointed(catalogue.groupBy("kmer").agg(F.min("kmer_id").alias("kmer_id")))
-    positive = lookup_join(matrices.written_cells(), ids, ["kmer"], "left")
+    positive = matrices.identified_cells(catalogue)
     rows = positive.unionByName(matrices.samples(), allowMissingColumns=True)
     return rows.select(
         "cohort",

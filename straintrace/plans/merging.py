@@ -9,15 +9,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed, local_table, run_concurrently
-from straintrace.operators.counts import sum_cells
+from straintrace.execution import checkpointed, local_table, run_concurrently, scratch_dir
+from straintrace.operators.counts import sample_keys, sum_cells
 from straintrace.operators.identity import SAMPLE_KEY
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import first_per_group
 from straintrace.rules import DESCRIPTION_FIELDS
 from straintrace.sources.count_matrix import MatrixFiles
 from straintrace.sources.metadata_csv import MetadataFiles
-from straintrace.sources.store import StoredTable
+from straintrace.sources.store import StoredTable, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ class SampleStore:
         """Insert the samples that are new, with attachments `report` and `rejected_lines`."""
         rows = delivered.rows.withColumnRenamed("file_name", "source_file")
         offered = self._first_descriptions(rows, "source_file", "line_no")
-        new = checkpointed(offered.join(self.table.read(), self.table.keys, "left_anti"))
+        known = self.table.rows_for(rows.select(self.table.keys))
+        new = checkpointed(offered.join(known, self.table.keys, "left_anti"))
         n_offered, n_inserted = run_concurrently(self.table.spark, rows.count, new.count)
         tally = (n_inserted, n_offered - n_inserted)
         report = local_table(self.table.spark, [tally], "n_inserted bigint, n_ignored bigint")
@@ -71,7 +72,7 @@ class CountStore:
         Cells of k-mers that the catalogue lacks go to the attachment `unknown_kmers`, and
         unreadable lines to `rejected_lines`.
         """
-        merged = self.table.read_attachment("merged_files")
+        spark, merged = self.table.spark, self.table.read_attachment("merged_files")
         offered = lines.where(F.col("line_no") == 1).select("file_name")
         new_files = checkpointed(offered.join(merged, "file_name", "left_anti"))
         if new_files.isEmpty():
@@ -79,15 +80,11 @@ class CountStore:
             return
 
         matrices = MatrixFiles(lookup_join(lines, merged, ["file_name"], "left_anti"))
-        ids = checkpointed(catalogue.groupBy("kmer").agg(F.min("kmer_id").alias("kmer_id")))
+        cells = save_table(matrices.identified_cells(catalogue), scratch_dir(spark, "delivered"))
         unknown = F.col("kmer_id").isNull()
-        cells = checkpointed(
-            lookup_join(matrices.written_cells(), ids, ["kmer"], "left").withColumns(
-                {name: F.when(unknown, F.col(name)) for name in ("file_name", "kmer")}
-            )
-        )
         added = sum_cells(cells.where(~unknown)).withColumnRenamed("n", "added")
-        grown = added.join(self.table.read(), self.table.keys, "left").select(
+        stored = self.table.rows_for(sample_keys(cells))
+        grown = added.join(stored, self.table.keys, "left").select(
             *self.table.keys,
             *(
                 (F.coalesce(name, F.lit(0)) + F.col("added")).alias(name)

@@ -32,11 +32,14 @@ samples AS (
     SELECT cohort, sample_id,
            count(*) FILTER (n > 0 AND kmer_id NOT IN (FROM vocabulary)) AS n_unknown
     FROM cells WHERE cohort = 'test' GROUP BY 1, 2
+),
+vectors AS (
+    SELECT sample_id, list((coalesce(abundance, 0) - mean) / scale ORDER BY kmer_id) AS scores
+    FROM (SELECT *, unnest((SELECT list(kmer_id) FROM scaler)) AS kmer_id FROM samples)
+    JOIN scaler USING (kmer_id) LEFT JOIN abundances USING (cohort, sample_id, kmer_id) GROUP BY 1
 )
-SELECT sample_id, n_unknown,
-       list((coalesce(abundance, 0) - mean) / scale ORDER BY kmer_id) AS features
-FROM (SELECT *, unnest((SELECT list(kmer_id) FROM scaler)) AS kmer_id FROM samples)
-JOIN scaler USING (kmer_id) LEFT JOIN abundances USING (cohort, sample_id, kmer_id) GROUP BY 1, 2
+SELECT sample_id, n_unknown, coalesce(scores, []) AS features
+FROM samples LEFT JOIN vectors USING (sample_id)
 """
 
 VARIANCE_FILTER = f"""

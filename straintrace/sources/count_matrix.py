@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed
+from straintrace.functions.text import lowercase
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import number_rows
 from straintrace.rules import ACCESSION_PREFIX
@@ -50,6 +51,11 @@ class MatrixFiles:
             count.alias("n"),
         ).where(F.col("n") > 0)
 
+    def identified_cells(self, catalogue: DataFrame) -> DataFrame:
+        """`written_cells` with the lowest `kmer_id` that has exactly their text, or null."""
+        ids = checkpointed(catalogue.groupBy("kmer").agg(F.min("kmer_id").alias("kmer_id")))
+        return lookup_join(self.written_cells(), ids, ["kmer"], "left")
+
     def cells(self) -> DataFrame:
         """`written_cells` with one row per file, sample and k-mer."""
         return (
@@ -121,7 +127,7 @@ class MatrixFiles:
     @cached_property
     def _data(self) -> DataFrame:
         n_tabs = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\t")))
-        opening = F.lower(F.substring("text", 1, len(self.sample_prefix)))
+        opening = lowercase(F.substring("text", 1, len(self.sample_prefix)))
         return data_lines(self.lines).select(
             "file_name",
             "block",

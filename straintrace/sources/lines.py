@@ -7,23 +7,39 @@ on the file and a block of lines within it, which lets many tasks share one huge
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straintrace.execution import checkpointed
 from straintrace.functions.text import without_carriage_return
-from straintrace.operators.ranking import number_rows
+from straintrace.operators.joins import lookup_join
+from straintrace.operators.ranking import running_sums
 from straintrace.sources import files
 
 BLOCK_LINES = 1024
 
 
 def read_lines(spark: SparkSession, location: str, cohort: str = "all") -> DataFrame:
-    """The numbered lines of the file, folder or glob at `location`."""
-    scanned = spark.read.text(files.require(spark, location), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    """The numbered lines of the file, folder or glob at `location`.
+
+    Lines are numbered as each split is read, and then moved on by the lines of the file's earlier
+    splits. The checkpoint fixes the first numbering, and no line has to be sorted.
+    """
+    scanned = checkpointed(
+        spark.read.text(files.require(spark, location), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_no"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    split = ["file_name", "split_start"]
+    splits = scanned.groupBy(split).agg(F.count("*").alias("n"), F.max("read_no").alias("last"))
+    ends = running_sums(checkpointed(splits), ["file_name"], ["split_start"], {"end": F.col("n")})
+    shifts = checkpointed(ends.select(*split, (F.col("end") - F.col("last")).alias("shift")))
+    return lookup_join(scanned, shifts, split).select(
+        "file_name",
+        F.lit(cohort).alias("cohort"),
+        (F.col("read_no") + F.col("shift")).alias("line_no"),
+        "line_text",
     )
-    numbered = number_rows(scanned, ["file_name"], ["split_start", "read_order"], "line_no")
-    return numbered.select("file_name", F.lit(cohort).alias("cohort"), "line_no", "line_text")
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from straintrace.errors import InputError
-from straintrace.execution import map_concurrently
+from straintrace.execution import checkpointed, map_concurrently
+from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import first_per_group
 from straintrace.sources import files
 
@@ -109,6 +110,18 @@ class StoredTable:
         """The current rows. Later writes do not affect the DataFrame."""
         return self._overlay(self._layers())
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match any row of `wanted`, whose columns are some of the keys.
+
+        While few are wanted, the table is only scanned and never shuffled.
+        """
+        layers = self._layers()
+        keys = checkpointed(wanted.distinct())
+        found = lookup_join(_with_ages(layers), keys, keys.columns, "left_semi")
+        if len(layers) > 1:
+            found = first_per_group(found, self.keys, "_age")
+        return found.select(*layers[-1].columns)
+
     def read_attachment(self, name: str) -> DataFrame:
         """A table that was committed together with the current version."""
         return self.spark.read.parquet(f"{self.folder.current_path()}/{name}")
@@ -154,7 +167,11 @@ class StoredTable:
             return base
         newest = changes[0]
         if len(changes) > 1:
-            aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-            newest = first_per_group(reduce(DataFrame.unionByName, aged), self.keys, "_age")
+            newest = first_per_group(_with_ages(changes), self.keys, "_age")
         untouched = base.join(newest, self.keys, "left_anti")
         return newest.select(*base.columns).unionByName(untouched)
+
+
+def _with_ages(layers: Sequence[DataFrame]) -> DataFrame:
+    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers))
+    return reduce(DataFrame.unionByName, aged)

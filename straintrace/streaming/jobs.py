@@ -95,9 +95,7 @@ def score_samples(count_rows: DataFrame, bundle: ModelBundle, state_dir: str) ->
         if latest and latest.notes["batch_no"] >= batch_no:
             return
         if latest:
-            touched = rows.select("cohort", sample_key("sample_id").alias("sample_id")).distinct()
-            known = table.read().join(touched, SAMPLE_KEY, "left_semi")
-            earlier = counts.profile_cells(known, *SAMPLE_KEY)
+            earlier = counts.profile_cells(table.rows_for(counts.sample_keys(rows)), *SAMPLE_KEY)
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         profiles = checkpointed(counts.sample_profiles(rows))
         answers = bundle.predict(profiles).select(*SAMPLE_KEY, "predicted_label")

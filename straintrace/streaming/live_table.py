@@ -55,7 +55,7 @@ class LiveTable:
         def take_in(changed: DataFrame, _: int) -> None:
             changed = checkpointed(changed)
             stored_parts.upsert(changed)
-            table.upsert(roll_up(stored_parts.read().join(changed, list(keys), "left_semi")))
+            table.upsert(roll_up(stored_parts.rows_for(changed.select(*keys))))
 
         return cls(parts, "update", take_in, table, state_dir)
 

@@ -13,6 +13,8 @@ from tests import awkward_tables, planted_signal
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, memory="6g")
+    # Any plan that falls into a cartesian product fails its test.
+    session.conf.set("spark.sql.crossJoin.enabled", False)
     yield session
     session.stop()
 

@@ -28,6 +28,16 @@ def test_normal_form(table):
     assert column(values(table, *cases).select("no", normalize("value"))) == list(cases.values())
 
 
+def test_lowercasing_ignores_the_locale(spark, table):
+    locale = spark._jvm.com.ibm.icu.util.ULocale
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr"))
+    try:
+        assert column(values(table, "ÉIRE").select("no", normalize("value"))) == ["éire"]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_canonical_spelling_is_stable(table):
     cases = {
         "STX1A  stx2c": "stx2c stx1a",
