@@ -20,6 +20,8 @@ TASKS_PER_FOREST = 8
 MIN_TREES_PER_FIT = 25
 ROWS_PER_PARTITION = 4_000
 CELLS_PER_PARTITION = 16_000_000
+# Room in each task for the statistics of the nodes that one pass splits.
+STATISTICS_MB = 64
 
 _FEW_PARTITIONS = 32
 # Beside its features, MLlib keeps each row's draw count and current node for every tree.
@@ -117,14 +119,16 @@ def grow_trees(
             bootstrap=bootstrap,
             seed=settings.seed + start * _SEED_STRIDE,
             cacheNodeIds=trees_per_fit > 1,
+            maxMemoryInMB=STATISTICS_MB,
             checkpointInterval=_CHECKPOINT_INTERVAL,
         ).fit(rows_of(start))
         model.save(f"{folder}/from-{start}")
         return model.totalNumNodes
 
-    n_nodes = sum(map_concurrently(spark, fit, range(0, settings.n_estimators, trees_per_fit)))
-    nodes = _saved_nodes(spark.read.parquet(f"{folder}/*/data"), training.floors)
-    return Forest(nodes, n_nodes, training.labels, settings)
+    starts = range(0, settings.n_estimators, trees_per_fit)
+    n_nodes = sum(map_concurrently(spark, fit, starts))
+    saved = spark.read.parquet(*(f"{folder}/from-{start}/data" for start in starts))
+    return Forest(_saved_nodes(saved, training.floors), n_nodes, training.labels, settings)
 
 
 def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.functions.numeric import random_bits, random_fraction
@@ -18,8 +18,6 @@ logger = logging.getLogger(__name__)
 # In order of preference.
 STRATEGIES = ("smote", "oversample", "undersample")
 
-_TIE = 1e-9
-
 
 def smote(
     samples: DataFrame,
@@ -70,34 +68,27 @@ def compare_strategies(
 ) -> DataFrame:
     """Per group of class sizes `n` and `strategy`: `feasible, n_rows, score, chosen`.
 
-    What a strategy would leave follows from the sizes alone, so none is run to find out.
+    What a strategy would leave follows from the sizes alone, so none is run to find out. Each
+    makes the classes equal, which ties their scores, and so the first feasible one is chosen.
     """
     classes = class_counts.groupBy(*group).agg(
         F.count("*").alias("n_classes"), F.min("n").alias("smallest"), F.max("n").alias("largest")
     )
-    strategy, smallest, largest = F.col("strategy"), F.col("smallest"), F.col("largest")
-    lacks_neighbours = (strategy == "smote") & (smallest < largest) & (smallest <= k)
-    feasible = (F.col("n_classes") > 1) & ~lacks_neighbours
+    n_classes, smallest, largest = map(F.col, ("n_classes", "smallest", "largest"))
+
+    def can_run(name: Column) -> Column:
+        lacks_neighbours = (name == "smote") & (smallest < largest) & (smallest <= k)
+        return (n_classes > 1) & ~lacks_neighbours
+
+    strategies, strategy = F.lit(list(STRATEGIES)), F.col("strategy")
     level = F.when(strategy == "undersample", smallest).otherwise(largest)
-    options = classes.select(
-        "*", F.posexplode(F.lit(list(STRATEGIES))).alias("preference", "strategy")
-    ).withColumns(
-        {
-            "feasible": feasible,
-            "n_rows": F.when(feasible, F.col("n_classes") * level),
-            "score": F.when(feasible, even_classes_score(F.col("n_classes"))),
-        }
-    )
-    rivals = Window.partitionBy(*group)
-    leads = F.col("score") >= F.max("score").over(rivals) - _TIE
-    first_leader = F.min(F.when(F.col("leads"), F.col("preference"))).over(rivals)
-    return options.withColumn("leads", leads).select(
+    return classes.withColumn("strategy", F.explode(strategies)).select(
         *group,
-        "strategy",
-        "feasible",
-        "n_rows",
-        "score",
-        first_leader.eqNullSafe(F.col("preference")).alias("chosen"),
+        strategy,
+        can_run(strategy).alias("feasible"),
+        F.when(can_run(strategy), n_classes * level).alias("n_rows"),
+        F.when(can_run(strategy), even_classes_score(n_classes)).alias("score"),
+        strategy.eqNullSafe(F.get(F.filter(strategies, can_run), 0)).alias("chosen"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from straintrace.execution import checkpointed
 from straintrace.rules import SEED
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 128 << 20
 ROWS_PER_SALT = 1_000_000
 PROBE_FRACTION = 0.001
 MAX_HOT_KEYS = 10_000

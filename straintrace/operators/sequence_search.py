@@ -134,7 +134,7 @@ def _matches(kmers: DataFrame, subjects: DataFrame, max_mismatches: int) -> Data
     overlap = patterns.longest - 1
     index = patterns.table.withColumn("seed", F.left("pattern", "seed_length"))
     if max_mismatches:
-        index = index.withColumn("seed", F.explode(_substitutions(F.col("seed"))))
+        index = _with_substituted_seeds(index)
     index = index.select(seed_key(F.col("seed")).alias("seed"), "query", "strand", "pattern")
 
     places = (
@@ -166,12 +166,15 @@ def _matches(kmers: DataFrame, subjects: DataFrame, max_mismatches: int) -> Data
     )
 
 
-def _substitutions(seed: Column) -> Column:
-    """`seed` and every text that differs from it in one place, each once."""
-    letters = F.lit(list(dna.BASES + dna.OTHER_LETTER))
+def _with_substituted_seeds(index: DataFrame) -> DataFrame:
+    """Each row under its `seed` and under every text that differs from that in one place.
 
-    def changed_at(place: Column) -> Column:
-        return F.transform(letters, lambda letter: F.overlay(seed, letter, place))
-
-    places = F.sequence(F.lit(1), F.length(seed))
-    return F.array_distinct(F.flatten(F.transform(places, changed_at)))
+    This enlarges the small side of the join, and lets each match be found exactly once.
+    """
+    changed = F.overlay("seed", "letter", "place")
+    return (
+        index.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("seed"))))
+        .withColumn("letter", F.explode(F.lit(list(dna.BASES + dna.OTHER_LETTER))))
+        .where((changed != F.col("seed")) | (F.col("place") == 1))
+        .withColumn("seed", changed)
+    )

@@ -13,7 +13,7 @@ from straintrace.operators.hits import attach_first_hits
 from straintrace.operators.sequence_search import best_matches, clean_kmers, skipped_kmers
 from straintrace.sources.fasta import write_fasta
 from straintrace.sources.hits import invalid_hit_lines, parse_hits
-from straintrace.sources.reports import read_csv, sorted_for_folders, write_csv
+from straintrace.sources.reports import in_rank_order, read_csv, write_csv
 from straintrace.sources.store import VersionedFolder
 
 
@@ -75,7 +75,7 @@ def export_queries(kmers: DataFrame, output_dir: str) -> str:
 def write_summary(top: DataFrame, hits: DataFrame, folder: str, run: str = "run_id") -> DataFrame:
     """Write the `summary` of `hits` and the `skipped_kmers` of `top`; return the hits."""
     hits = checkpointed(hits)
-    in_order = sorted_for_folders(hits, run, "top_rank").drop("top_rank")
+    in_order = in_rank_order(hits, run).drop("top_rank")
     run_concurrently(
         top.sparkSession,
         lambda: write_csv(in_order, f"{folder}/summary", [run], sep="\t", header=False),

@@ -19,11 +19,11 @@ from straintrace.operators import importance
 from straintrace.operators.balancing import rebalance
 from straintrace.operators.diversity import balance_metrics
 from straintrace.operators.sampling import HOLDOUT_PCTS, N_FOLDS
-from straintrace.operators.trials import setting_effects, with_fold_columns
+from straintrace.operators.trials import setting_effects
 from straintrace.plans.features import RANKING_FOREST, Cohorts, label_counts
 from straintrace.plans.reporting import write_balance, write_evaluation
 from straintrace.sources.reports import write_reports
-from straintrace.sources.store import VersionedFolder
+from straintrace.sources.store import VersionedFolder, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -77,14 +77,14 @@ def select_kmers(cohorts: Cohorts, config: TrainingConfig, target: str) -> DataF
 def publish_selection(cohorts: Cohorts, output_dir: str, config: TrainingConfig) -> DataFrame:
     """Publish and return `select_kmers` of all targets, with what each filter left."""
     spark = cohorts.counts.sparkSession
-    logger.info("ranking %d k-mers", len(cohorts.pruned_space))
+    filters = cohorts.filter_report()
     rankings = map_concurrently(spark, partial(select_kmers, cohorts, config), cohorts.targets)
     reports = {
         f"{target}/kmer_ranking": ranking.orderBy("top_rank")
         for target, ranking in zip(cohorts.targets, rankings, strict=True)
     }
     with VersionedFolder(spark, output_dir).publish() as folder:
-        write_reports(spark, {"kmer_filters": cohorts.filter_report(), **reports}, folder)
+        write_reports(spark, {"kmer_filters": filters, **reports}, folder)
     return reduce(DataFrame.unionByName, rankings)
 
 
@@ -113,57 +113,95 @@ def train_target(
     cohorts: Cohorts, target: str, folder: str, model_dir: str, config: TrainingConfig
 ) -> DataFrame:
     """Write one target's reports to `folder` and its bundle to `model_dir`; return predictions."""
-    spark = cohorts.counts.sparkSession
+    tuned = TunedModel.fit(cohorts, target, config)
+    predictions, *_ = run_concurrently(
+        cohorts.counts.sparkSession,
+        lambda: tuned.evaluate(cohorts.predict_test(tuned.bundle, target), f"{folder}/test"),
+        lambda: tuned.evaluate(tuned.predict_validation(), f"{folder}/validation"),
+        lambda: tuned.report_kmers(folder, config.top_n),
+        lambda: tuned.report_tuning(folder),
+        lambda: tuned.report_balance(folder),
+        lambda: tuned.save(model_dir),
+    )
+    return predictions
 
-    def named(rows: DataFrame) -> DataFrame:
-        return checkpointed(rows.select(F.lit(target).alias("target_name"), "*"))
 
-    ranking = select_kmers(cohorts, config, target)
-    space = cohorts.space(ranking.where("selected"), "top_rank")
-    if not len(space):
-        raise InputError(f"no k-mer is selected for {target}: one holds nearly all importance")
-    logger.info("%s: selected %d k-mers", target, len(space))
+@dataclass(frozen=True)
+class TunedModel:
+    """One target's final model, with the results of each step that led to it."""
 
-    split, search = _tune(cohorts.examples(space, target), config)
-    logger.info("%s: best settings are %s", target, search.best)
-    forest, votes = fit_with_oob(split.balanced, search.best, "source_id", config.bootstrap_draws)
-    bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
+    cohorts: Cohorts
+    target: str
+    ranking: DataFrame
+    split: tuning.SplitChoice
+    search: tuning.Search
+    bundle: ModelBundle
+    oob_accuracy: float | None
 
-    # The winner has been fitted on these very folds already, so its stability costs no more fits.
-    stability = search.trials.where(F.col("candidate_no") == search.best_no).agg(
-        F.avg("macro_f1").alias("mean_macro_f1"), F.stddev_pop("macro_f1").alias("std_macro_f1")
-    )
-    validated = forest.predict(split.validation).withColumnRenamed("label", "true_label")
-    accuracy, validation, test, scores = run_concurrently(
-        spark,
-        lambda: oob_accuracy(votes),
-        lambda: named(validated),
-        lambda: named(cohorts.predict_test(bundle, target)),
-        lambda: named(bundle.importances().select("kmer_id", "importance")),
-    )
-    top = cohorts.with_sequences(importance.top_kmers(scores, ["target_name"], config.top_n))
-    quality = {"oob_accuracy": accuracy, **stability.first().asDict()}
-    logger.info("%s: %s", target, quality)
-
-    reports = {
-        "kmer_filters": cohorts.filter_report(),
-        "kmer_ranking": cohorts.with_sequences(ranking).orderBy("top_rank"),
-        "top_kmers": top.orderBy("top_rank"),
-        "holdout_sizes": split.scores,
-        "setting_effects": setting_effects(search.candidates).drop("run_id"),
-        "cross_validation": stability,
-    }
-    results = {"search_results": with_fold_columns(search.candidates).drop("run_id")}
-    run_concurrently(
-        spark,
-        lambda: bundle.save(model_dir, quality, results),
-        lambda: write_reports(spark, reports, folder),
-        lambda: top.write.parquet(f"{folder}/top_kmers_table"),
-        lambda: write_balance(_balance(cohorts, target, split), f"{folder}/balance", ["stage"]),
-        lambda: write_evaluation(validation, f"{folder}/validation"),
-        lambda: write_evaluation(test, f"{folder}/test"),
-    )
-    return test
+    @classmethod
+    def fit(cls, cohorts: Cohorts, target: str, config: TrainingConfig) -> "TunedModel":
+        """Select k-mers, choose a split, search for settings, and refit the best."""
+        ranking = select_kmers(cohorts, config, target)
+        space = cohorts.space(ranking.where("selected"), "top_rank")
+        if not len(space):
+            raise InputError(f"no k-mer is selected for {target}: one holds nearly all importance")
+        logger.info("%s: selected %d k-mers", target, len(space))
+
+        split, search = _tune(cohorts.examples(space, target), config)
+        logger.info("%s: refitting %s", target, search.best)
+        forest, votes = fit_with_oob(
+            split.balanced, search.best, bag_by="source_id", n_draws=config.bootstrap_draws
+        )
+        bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
+        return cls(cohorts, target, ranking, split, search, bundle, oob_accuracy(votes))
+
+    def predict_validation(self) -> DataFrame:
+        """`sample_id, true_label, predicted_label` of the held-out training samples."""
+        predictions = self.bundle.forest.predict(self.split.validation)
+        return predictions.withColumnRenamed("label", "true_label")
+
+    def evaluate(self, predictions: DataFrame, folder: str) -> DataFrame:
+        """Write the reports on `predictions`, and return these with their `target_name`."""
+        named = self._named(predictions)
+        write_evaluation(named, folder)
+        return named
+
+    def report_kmers(self, folder: str, top_n: int) -> None:
+        """Write what the filters left, the full ranking, and the final model's top k-mers."""
+        scores = self._named(self.bundle.importances().select("kmer_id", "importance"))
+        top = self.cohorts.with_sequences(importance.top_kmers(scores, ["target_name"], top_n))
+        reports = {
+            "kmer_filters": self.cohorts.filter_report(),
+            "kmer_ranking": self.cohorts.with_sequences(self.ranking).orderBy("top_rank"),
+            "top_kmers": save_table(top, f"{folder}/top_kmers_table").orderBy("top_rank"),
+        }
+        write_reports(self.ranking.sparkSession, reports, folder)
+
+    def report_tuning(self, folder: str) -> None:
+        """Write the scores of the hold-out sizes, of each setting, and of the winner's folds."""
+        reports = {
+            "holdout_sizes": self.split.scores.coalesce(1),
+            "setting_effects": setting_effects(self.search.candidates).drop("run_id"),
+            "cross_validation": self.search.stability(),
+        }
+        write_reports(self.ranking.sparkSession, reports, folder)
+
+    def report_balance(self, folder: str) -> None:
+        """Write the class balance of all samples, of those that are kept, and after balancing."""
+        balanced = self.split.balanced.withColumnRenamed("label", self.target)
+        after = label_counts(balanced, [self.target]).withColumn("stage", F.lit("after"))
+        before = self.cohorts.class_counts().where(F.col("target_name") == self.target)
+        metrics = balance_metrics(before.unionByName(after), ["stage"])
+        write_balance(metrics, f"{folder}/balance", ["stage"])
+
+    def save(self, model_dir: str) -> None:
+        """Store the bundle with its scores and the results of the search."""
+        scores = {"oob_accuracy": self.oob_accuracy, **self.search.stability().first().asDict()}
+        logger.info("%s: %s", self.target, scores)
+        self.bundle.save(model_dir, scores, {"search_results": self.search.results()})
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return checkpointed(rows.select(F.lit(self.target).alias("target_name"), "*"))
 
 
 def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoice, tuning.Search]:
@@ -174,9 +212,3 @@ def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoi
         originals = split.balanced.where(F.col("sample_id") == F.col("source_id"))
         return split, tuning.random_search(originals, candidates, config.n_folds, balance)
     return split, tuning.random_search(split.balanced, candidates, config.n_folds)
-
-
-def _balance(cohorts: Cohorts, target: str, split: tuning.SplitChoice) -> DataFrame:
-    balanced = split.balanced.select(F.lit("after").alias("stage"), F.col("label").alias(target))
-    counts = cohorts.class_counts().unionByName(label_counts(balanced, [target], by=["stage"]))
-    return balance_metrics(counts.where(F.col("target_name") == target), ["stage"])

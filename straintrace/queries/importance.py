@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from straintrace.execution import checkpointed
 from straintrace.operators import importance
 from straintrace.queries import inputs
-from straintrace.sources.reports import sorted_for_folders, write_csv
+from straintrace.sources.reports import in_rank_order, write_csv
 from straintrace.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def top_kmers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_per_run(ranked: DataFrame, name: str) -> None:
     with inputs.publishing(ranked.sparkSession, name) as folder:
-        write_csv(sorted_for_folders(ranked, "run_id", "top_rank"), f"{folder}/{name}", ["run_id"])
+        write_csv(in_rank_order(ranked, "run_id"), f"{folder}/{name}", ["run_id"])
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from straintrace.execution import checkpointed, map_concurrently, run_concurrent
 from straintrace.models import out_of_bag, tuning
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
-from straintrace.operators.trials import SETTINGS, with_fold_columns
+from straintrace.operators.trials import SETTINGS
 from straintrace.plans import training
 from straintrace.plans.training import DEFAULT_CONFIG, TrainingConfig
 from straintrace.plans.workflow import run_workflow
@@ -60,7 +60,7 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     search = tuning.random_search(cohorts.examples(space, "region"), candidates)
     cohorts.fit(space, "region", search.best).save(
         f"{inputs.output_dir(spark, 'models')}/region",
-        reports={"search_results": with_fold_columns(search.candidates).drop("run_id")},
+        reports={"search_results": search.results()},
     )
     return search.candidates.select(
         "candidate_no",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from straintrace.functions.dna import clean_bases
 from straintrace.operators import hits, sequence_search
 from straintrace.operators.alignment import best_alignments
 from straintrace.plans import annotation
@@ -15,8 +16,9 @@ _PLACE = ("subject_id", "strand", "hit_start", "hit_end")
 
 
 def sanitize_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's k-mers as searchable DNA: bases only, and none that is left empty."""
-    return sequence_search.clean_kmers(read_table(spark, data_dir, "kmers"))
+    """Each run's top k-mers as written, beside the `bases` that are looked up; null if none."""
+    top = inputs.top_kmers(spark, data_dir)
+    return top.select("run_id", "top_rank", "kmer", clean_bases("kmer").alias("bases"))
 
 
 def write_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +30,14 @@ def write_fasta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exact occurrence of every catalogue k-mer, on both strands."""
-    kmers = sanitize_sequences(spark, data_dir)
+    kmers = _clean_catalogue(spark, data_dir)
     matches = sequence_search.find_matches(kmers, _subjects(spark, data_dir))
     return matches.select("kmer_id", *_PLACE)
 
 
 def search_with_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue k-mer's number of matches and its best one, when one base may differ."""
-    kmers = sanitize_sequences(spark, data_dir)
+    kmers = _clean_catalogue(spark, data_dir)
     best = sequence_search.best_matches(kmers, _subjects(spark, data_dir), max_mismatches=1)
     return best.dropna(subset="n_matches").select("kmer_id", "n_matches", *_PLACE, "mismatches")
 
@@ -74,6 +76,10 @@ def annotate_from_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence_search.clean_kmers(read_table(spark, data_dir, "kmers"))
+
+
 def _subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subject_sequences")
 

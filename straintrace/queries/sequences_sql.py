@@ -10,13 +10,13 @@ _TYPED_FIELDS = ", ".join(
     for place, (name, kind) in enumerate(HIT_FIELDS.items(), start=1)
 )
 
-SANITIZE_SEQUENCES = f"SELECT kmer_id, {_BASES} AS kmer FROM kmers WHERE {_BASES} <> ''"
+_CATALOGUE = f"SELECT kmer_id, {_BASES} AS kmer FROM kmers WHERE {_BASES} <> ''"
 
 _OCCURRENCES = f"""
 patterns AS (
     SELECT kmer_id, unnest(['+', '-']) AS strand,
            unnest([upper(kmer), reverse(translate(upper(kmer), 'ACGT', 'TGCA'))]) AS pattern
-    FROM ({SANITIZE_SEQUENCES})
+    FROM ({_CATALOGUE})
 ),
 -- A match with at most one difference holds one of two pieces of the pattern unchanged.
 pieces AS (
@@ -52,8 +52,12 @@ occurrences AS (SELECT * EXCLUDE (mismatches) FROM matches WHERE mismatches = 0)
 _QUERIES = f"""{RANKING},
 queries AS (SELECT * REPLACE ({_BASES} AS kmer) FROM top_ten WHERE {_BASES} <> '')"""
 
+SANITIZE_SEQUENCES = f"""
+WITH {RANKING} SELECT run_id, top_rank, kmer, nullif({_BASES}, '') AS bases FROM top_ten
+"""
+
 WRITE_FASTA = f"""
-SELECT DISTINCT kmer AS bases, '>kmer_' || kmer AS header FROM ({SANITIZE_SEQUENCES})
+SELECT DISTINCT kmer AS bases, '>kmer_' || kmer AS header FROM ({_CATALOGUE})
 """
 
 SEARCH_SEQUENCES = f"WITH {_OCCURRENCES} SELECT * EXCLUDE (place) FROM occurrences"

@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from straintrace.execution import map_concurrently, task_count
 from straintrace.sources import files
 
+ROWS_PER_FILE = 100_000
+
 
 def folder_name(column: str, value: str) -> str:
     """The subfolder for one value of a column, escaped so that no value can leave its parent."""
@@ -31,9 +34,14 @@ def write_csv(
     )
 
 
-def sorted_for_folders(df: DataFrame, *order: Column | str) -> DataFrame:
-    """`orderBy` that keeps all tasks busy: many small folders are slow to write from one."""
-    return df.repartitionByRange(task_count(df.sparkSession), *order).sortWithinPartitions(*order)
+def in_rank_order(df: DataFrame, folder: str, rank: str = "top_rank") -> DataFrame:
+    """Lay out rankings for one subfolder each, in one file per `ROWS_PER_FILE` ranks.
+
+    Unlike `orderBy` this keeps all tasks busy; many small folders are slow to write from one.
+    """
+    file_no = F.floor(F.col(rank) / ROWS_PER_FILE)
+    spread = df.repartitionByRange(task_count(df.sparkSession), folder, file_no)
+    return spread.sortWithinPartitions(folder, rank)
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from straintrace.operators.alignment import GAP, MATCH, MISMATCH, best_alignments
 from straintrace.operators.sequence_search import clean_kmers, find_matches
-from straintrace.queries.sequences import align_with_gaps, sanitize_sequences
+from straintrace.queries.sequences import align_with_gaps
 from straintrace.queries.sequences_sql import ANNOTATE_TOP_KMERS
 from straintrace.sources.tables import SCHEMAS, read_table
 from tests.support import opposite, rows, run_sql
@@ -116,5 +116,6 @@ def test_every_exact_hit_is_also_a_full_alignment(spark, medium_dir):
 
 def test_catalogue_kmers_with_changed_or_missing_letters_are_aligned(spark, medium_dir):
     subjects = read_table(spark, medium_dir, "subject_sequences")
-    aligned = best_alignments(sanitize_sequences(spark, medium_dir), subjects).collect()
+    kmers = clean_kmers(read_table(spark, medium_dir, "kmers"))
+    aligned = best_alignments(kmers, subjects).collect()
     assert any(hit.gap_opens for hit in aligned) and any(hit.mismatches for hit in aligned)
