@@ -30,6 +30,8 @@ _CELLS_FOR_TREES = 400
 _SEED_STRIDE = 1 << 32
 # Weights are multiples of this, which makes their sums exact in any order.
 _WEIGHT_UNIT = 2.0**-16
+# The share of a feature's highest value that stands for its mere presence.
+_TRACE = 1e-6
 # Passes over the rows after which MLlib cuts the lineage of their places in the trees.
 _CHECKPOINT_INTERVAL = 50
 
@@ -38,8 +40,7 @@ _CHECKPOINT_INTERVAL = 50
 class TrainingSet:
     """Examples laid out once for any number of fits.
 
-    MLlib draws its bootstrap by position, so rows are put in an order of their own. Each
-    feature is also shifted to start at 0: MLlib skips zeros, and most k-mers are mostly absent.
+    MLlib draws its bootstrap by position, so the rows are put in an order that their ids decide.
     """
 
     rows: DataFrame
@@ -48,15 +49,14 @@ class TrainingSet:
     floors: list[float]
 
     @classmethod
-    def of(cls, examples: DataFrame) -> "TrainingSet":
-        """Lay out `examples`, which are read three times; their other columns are kept."""
+    def of(cls, examples: DataFrame, max_bins: int) -> "TrainingSet":
+        """Lay out `examples` for fits with up to `max_bins`. They are read several times."""
         sizes = class_sizes(examples, "label")
         if not sizes:
             raise InputError("there is no sample to learn from")
         if not examples.select(F.size("features")).first()[0]:
             raise InputError("there is no k-mer to learn from")
-        floors = examples.agg(Summarizer.min(array_to_vector("features"))).first()[0].tolist()
-        shifted = F.zip_with("features", double_array(floors), lambda value, floor: value - floor)
+        floors, shifted = _sparse_features(examples, max_bins)
         label_no = F.array_position(F.lit(list(sizes)), F.col("label")) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
         # Similar rows reach the same nodes, so keeping them together spares the processor's cache.
@@ -131,6 +131,23 @@ def grow_trees(
     return Forest(_saved_nodes(saved, training.floors), n_nodes, training.labels, settings)
 
 
+def _sparse_features(examples: DataFrame, max_bins: int) -> tuple[list[float], Column]:
+    """Each feature's lowest value, and the features in the form that MLlib fits fastest.
+
+    They are shifted to start at 0, as MLlib skips zeros. A k-mer whose carriers would not fill one
+    bin can only be split by its presence, so it is capped to two values and gets no idle bins.
+    """
+    floors = examples.agg(Summarizer.min(array_to_vector("features"))).first()[0].tolist()
+    shifted = F.zip_with("features", double_array(floors), lambda value, floor: value - floor)
+    summary = Summarizer.metrics("count", "numNonZeros", "max").summary(array_to_vector(shifted))
+    n_rows, carriers, highest = examples.agg(summary).first()[0]
+    caps = [
+        top * _TRACE if n * max_bins < n_rows else top
+        for n, top in zip(carriers.tolist(), highest.tolist(), strict=True)
+    ]
+    return floors, F.zip_with(shifted, double_array(caps), lambda value, cap: F.least(value, cap))
+
+
 def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:
     """Few partitions, since each ships statistics for every node, but none of them large."""
     n_rows = sum(sizes.values())

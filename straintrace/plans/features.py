@@ -99,8 +99,8 @@ class Cohorts:
 
     def fit(self, space: FeatureSpace, target: str, settings: ForestSettings) -> ModelBundle:
         """A model of `target`, fitted on all training samples."""
-        forest = fit_forest(TrainingSet.of(self.examples(space, target)), settings)
-        return ModelBundle(forest, space, self.matrix.scaler)
+        training = TrainingSet.of(self.examples(space, target), settings.max_bins)
+        return ModelBundle(fit_forest(training, settings), space, self.matrix.scaler)
 
     def rank_kmers(
         self, space: FeatureSpace, target: str, settings: ForestSettings = RANKING_FOREST

@@ -25,6 +25,10 @@ def made_up(n, seed=0):
     return [(f"s{no}", str(labels[no]), points[no].tolist()) for no in range(n)]
 
 
+def laid_out(examples):
+    return TrainingSet.of(examples, SETTINGS.max_bins)
+
+
 def accuracy(predictions):
     return np.mean([row.label == row.predicted_label for row in predictions.collect()])
 
@@ -36,7 +40,7 @@ def examples(table):
 
 @pytest.fixture(scope="module")
 def forest(examples):
-    return fit_forest(TrainingSet.of(examples), SETTINGS)
+    return fit_forest(laid_out(examples), SETTINGS)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +58,7 @@ def test_node_table_answers_and_weighs_as_mllib_does(examples, monkeypatch):
         return models[-1]
 
     monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
-    training = TrainingSet.of(examples)
+    training = laid_out(examples)
     forest = fit_forest(training, SETTINGS)
     [model] = models
     answers = model.transform(training.rows).collect()
@@ -71,11 +75,19 @@ def test_forest_learns_the_planted_rule(table, forest):
     assert sum(importances.values()) == pytest.approx(1)
 
 
+def test_a_rare_feature_is_split_by_its_presence(table):
+    carriers = [(f"c{no}", "asia", [1.0 + no]) for no in range(10)]
+    others = [(f"s{no}", "uk", [-0.2]) for no in range(190)]
+    forest = fit_forest(laid_out(table(carriers + others, EXAMPLES)), SETTINGS)
+    unseen = [("absent", "uk", [-0.2]), ("faint", "asia", [-0.19]), ("strong", "asia", [99.0])]
+    assert accuracy(forest.predict(table(unseen, EXAMPLES))) == 1
+
+
 def test_trees_do_not_depend_on_the_layout(examples, monkeypatch):
     monkeypatch.setattr("straintrace.models.fitting.ROWS_PER_PARTITION", 80)
     monkeypatch.setattr("straintrace.models.fitting.MIN_TREES_PER_FIT", 5)
     shuffled = examples.orderBy(F.desc("sample_id")).repartition(7)
-    first, again = (fit_forest(TrainingSet.of(df), SETTINGS) for df in (examples, shuffled))
+    first, again = (fit_forest(laid_out(df), SETTINGS) for df in (examples, shuffled))
     assert rows(first.nodes) == rows(again.nodes)
     assert rows(first.nodes.select("tree_no").distinct()) == [(no,) for no in range(12)]
 
@@ -148,6 +160,6 @@ def test_one_sample_makes_a_forest_and_none_is_refused(table):
     assert rows(forest.predict(lone)) == [("s", "uk", "uk")]
     assert forest.importances().isEmpty() and oob_accuracy(votes) is None
     with pytest.raises(InputError, match="no sample"):
-        TrainingSet.of(lone.limit(0))
+        laid_out(lone.limit(0))
     with pytest.raises(InputError, match="no k-mer"):
-        TrainingSet.of(table([("s", "uk", [])], EXAMPLES))
+        laid_out(table([("s", "uk", [])], EXAMPLES))
