@@ -66,6 +66,7 @@ class Forest:
             splits.groupBy("tree_no").agg(repeatable_sum(F.col("decrease")).alias("total"))
         )
         importance = repeatable_sum(F.try_divide("decrease", "total")) / max(totals.count(), 1)
+        # The totals have one row per tree, whatever the data.
         return (
             splits.join(F.broadcast(totals), "tree_no")
             .groupBy((F.col("feature") + 1).alias("feature_no"))

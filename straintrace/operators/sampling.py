@@ -2,6 +2,7 @@
 
 Rows have a unique `key` and a non-null `label`. Chance comes from hashing the key with the seed,
 so results are the same however the input is ordered or divided, and after any task retry.
+Tables of one row per class are broadcast; `class_sizes` has checked their length.
 """
 
 from collections.abc import Mapping, Sequence

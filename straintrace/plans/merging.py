@@ -84,7 +84,7 @@ class CountStore:
         unknown = F.col("kmer_id").isNull()
         added = sum_cells(cells.where(~unknown)).withColumnRenamed("n", "added")
         stored = self.table.rows_for(sample_keys(cells))
-        grown = added.join(stored, self.table.keys, "left").select(
+        grown = added.join(stored.hint("merge"), self.table.keys, "left").select(
             *self.table.keys,
             *(
                 (F.coalesce(name, F.lit(0)) + F.col("added")).alias(name)

@@ -130,23 +130,21 @@ class StoredTable:
         self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None, **notes: Any
     ) -> None:
         """Make `rows` the whole table; `attachments` and `notes` are committed with them."""
-        self._commit(rows, True, attachments or {}, notes)
+        self._commit(rows, attachments or {}, full=True, **notes)
 
     def upsert(
         self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None, **notes: Any
     ) -> None:
         """Insert `rows`, which hold each key once, in place of stored rows with the same keys."""
         layers = self._layers() if self.exists() else []
-        if 0 < len(layers) <= self.max_changes:
-            self._commit(rows, False, attachments or {}, notes)
+        if len(layers) > self.max_changes:
+            self.replace(self._overlay([checkpointed(rows), *layers]), attachments, **notes)
         else:
-            self.replace(self._overlay([rows, *layers]), attachments, **notes)
+            self._commit(rows, attachments or {}, full=not layers, **notes)
 
-    def _commit(
-        self, rows: DataFrame, full: bool, attachments: Mapping[str, DataFrame], notes: dict
-    ) -> None:
+    def _commit(self, rows: DataFrame, attachments: Mapping[str, DataFrame], **notes: Any) -> None:
         tables = {"rows": rows, **attachments}
-        with self.folder.publish(full=full, schema=rows.schema.jsonValue(), **notes) as path:
+        with self.folder.publish(schema=rows.schema.jsonValue(), **notes) as path:
             map_concurrently(
                 self.spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables
             )
@@ -167,8 +165,8 @@ class StoredTable:
             return base
         newest = changes[0]
         if len(changes) > 1:
-            newest = first_per_group(_with_ages(changes), self.keys, "_age")
-        untouched = base.join(newest, self.keys, "left_anti")
+            newest = checkpointed(first_per_group(_with_ages(changes), self.keys, "_age"))
+        untouched = lookup_join(base, newest.select(self.keys), self.keys, "left_anti")
         return newest.select(*base.columns).unionByName(untouched)
 
 
