@@ -1,4 +1,4 @@
-"""Groups of k-mers that are linked by chains of correlated pairs."""
+"""Connected components: groups of things that are linked by chains of pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from straintrace.operators.joins import lookup_join
 
 def linked_groups(kmers: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each k-mer with the lowest id in its group, `group_id`, and the `group_size`."""
-    members = _collapse_to_stars(
+    members = collapse_to_stars(
         pairs.select(F.col("kmer_b").alias("high"), F.col("kmer_a").alias("low"))
     ).select(F.col("high").alias("kmer_id"), F.col("low").alias("group_id"))
     followers = checkpointed(members.groupBy("group_id").count())
@@ -21,43 +21,24 @@ def linked_groups(kmers: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_to_stars(links: DataFrame) -> DataFrame:
+def collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire `high > low` links until every member points straight at its group's lowest id.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014). Even a long chain
-    takes only a few passes, and the number of links never grows.
+    In each pass a node takes its lowest neighbour as its parent and moves on to that parent's
+    parent, while all other links are handed up to the parents of their ends (Liu and Tarjan,
+    2019). Chains halve in every pass, the number of links never grows, and the root of a huge
+    group is met through a lookup that splits hot keys.
     """
-    links = checkpointed(links)
-    while not _are_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link to that end's own lowest neighbour."""
-    return (
-        links.join(_lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
-        .select("high", F.coalesce("lowest", "low").alias("low"))
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node and all its lower neighbours to the lowest of these."""
-    moved = F.when(F.col("low") > F.col("lowest"), F.col("low")).otherwise(F.col("high"))
-    return (
-        links.join(_lowest_neighbours(links), "high")
-        .select(moved.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
-    )
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other link."""
-    ends = links.unpivot([], ["high", "low"], "end", "node")
-    unsettled = (F.count("*") > 1) & F.bool_or(F.col("end") == "high")
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    high, low, parent, above = map(F.col, ("high", "low", "parent", "above"))
+    ends = F.when(low == parent, high).otherwise(parent), F.coalesce(above, low)
+    while True:
+        links = checkpointed(links.distinct())
+        parents = checkpointed(links.groupBy("high").agg(F.min("low").alias("parent")))
+        placed = lookup_join(
+            lookup_join(links, parents, ["high"]), parents.toDF("low", "above"), ["low"], "left"
+        )
+        if not placed.where((low != parent) | above.isNotNull()).count():
+            return links
+        links = placed.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
+            high != low
+        )
