@@ -1,7 +1,5 @@
-"""Byte-level BPE encoding and decoding, with merges ordered by a hierarchical-bitmap queue."""
+"""Byte-level BPE encoding and decoding of documents."""
 
-import struct
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -18,17 +16,14 @@ from straintrace.llm.batches import (
     from_raw_bytes,
     offsets_of,
     raw_bytes,
-    runs,
 )
 from straintrace.llm.columns import Kernel, as_text, in_slices, named
+from straintrace.llm.rank_merging import Merger
 
 # The split into pre-tokens that the published 50,000-token byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED_PRETOKENS = 1 << 18
-BYTES_AT_ONCE = 1 << 16
-LEAF_BITS = 256
-NONE = -1
 UNKNOWN_TOKEN = "\ufffd".encode()
 
 
@@ -42,8 +37,8 @@ def encode(
     repeated rows and nulls in other columns stay; an existing `token_ids` is replaced. The pattern
     must have no capturing groups.
     """
-    ids = in_slices(as_text(named(text)), partial(_encoder, ranks, pattern), "array<int>")
-    return docs.withColumn("token_ids", ids)
+    encoder = partial(_encoder, Merger(ranks), pattern)
+    return docs.withColumn("token_ids", in_slices(as_text(named(text)), encoder, "array<int>"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
@@ -55,123 +50,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids")
     return encoded.withColumn("decoded", in_slices(lists, partial(_decoder, ranks), "binary"))
 
 
-class RankQueue:
-    """Positions that wait in one bucket per merge rank.
-
-    A bit of `leaves` says that a rank has a bucket, and a bit of `root` that a leaf has a bit set.
-    Two find-first-set steps thus give the lowest rank, however many positions wait.
-    """
-
-    def __init__(self, highest_rank: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.leaves = [0] * (highest_rank // LEAF_BITS + 1)
-        self.root = 0
-        self.serving = -1
-
-    def bucket(self, rank: int) -> list[int]:
-        """The list to which positions of this rank are appended."""
-        if rank not in self.buckets:
-            leaf, bit = divmod(rank, LEAF_BITS)
-            self.buckets[rank] = []
-            self.leaves[leaf] |= 1 << bit
-            self.root |= 1 << leaf
-            self.serving = min(self.serving, rank)
-        return self.buckets[rank]
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Remove the lowest `(rank, position)` until none is left.
-
-        Positions may be added meanwhile, except to a bucket that is partly drained. Merging never
-        does that, since every pair it forms is longer than those still being served.
-        """
-        begun = set()
-        while self.root:
-            leaf = _first_set(self.root)
-            rank = self.serving = leaf * LEAF_BITS + _first_set(self.leaves[leaf])
-            bucket = self.buckets[rank]
-            if rank not in begun:
-                bucket.sort(reverse=True)
-                begun.add(rank)
-            while bucket and self.serving == rank:
-                yield rank, bucket.pop()
-            if not bucket:
-                del self.buckets[rank]
-                begun.remove(rank)
-                self.leaves[leaf] ^= 1 << rank % LEAF_BITS
-                self.root ^= (not self.leaves[leaf]) << leaf
-
-
-class Merger:
-    """Encodes pre-tokens by always merging the adjacent pair of lowest rank."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.queue = ranks, RankQueue(max(ranks.values()))
-        self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self.pair_ranks = np.full((256, 256), NONE)
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self.pair_ranks[token[0], token[1]] = rank
-
-    def encode(self, pretokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token, packed as 32-bit integers."""
-        pending = [data for data in pretokens if data and data not in self.ranks]
-        merged = {b"": b""}
-        for some in runs(list(map(len, pending)), BYTES_AT_ONCE):
-            merged.update(zip(pending[some], self._merge(pending[some]), strict=True))
-        return [
-            merged[data] if data in merged else struct.pack("i", self.ranks[data])
-            for data in pretokens
-        ]
-
-    def _merge(self, pretokens: list[bytes]) -> list[bytes]:
-        """Pre-tokens lie end to end and share the queue, so that a rank is looked up once for all.
-
-        Their symbols form a linked list over start positions. `pair_rank` has the present rank of
-        the pair that starts at each, so a queue entry with any other rank is stale.
-        """
-        data, offsets = b"".join(pretokens), offsets_of(list(map(len, pretokens)))
-        codes = np.frombuffer(data, np.uint8)
-        first_ranks = self.pair_ranks[codes, np.roll(codes, -1)]
-        first_ranks[offsets[1:] - 1] = NONE
-        self._enqueue(first_ranks)
-        at_border = np.isin(np.arange(len(data) + 1), offsets).tolist()
-        after, before = list(range(1, len(data) + 1)), list(range(-1, len(data)))
-        token, pair_rank = self.byte_ranks[codes].tolist(), first_ranks.tolist()
-        rank_of, bucket = self.ranks.get, self.queue.bucket
-        for rank, start in self.queue.drain():
-            if pair_rank[start] != rank:
-                continue
-            middle = after[start]
-            end = after[start] = after[middle]
-            before[end], token[start] = start, rank
-            token[middle] = pair_rank[middle] = pair_rank[start] = NONE
-            if not at_border[end]:
-                rank = pair_rank[start] = rank_of(data[start : after[end]], NONE)
-                if rank != NONE:
-                    bucket(rank).append(start)
-            if not at_border[start]:
-                left = before[start]
-                rank = pair_rank[left] = rank_of(data[left:end], NONE)
-                if rank != NONE:
-                    bucket(rank).append(left)
-        ids = np.array(token, np.int32)
-        alive = ids != NONE
-        return from_raw_bytes(ids[alive], ids.itemsize * offsets_of(alive)[offsets]).to_pylist()
-
-    def _enqueue(self, pair_ranks: np.ndarray) -> None:
-        order = np.argsort(pair_ranks, kind="stable")
-        ranks, firsts = np.unique(pair_ranks[order], return_index=True)
-        for rank, positions in zip(ranks.tolist(), np.split(order, firsts[1:]), strict=True):
-            if rank != NONE:
-                self.queue.bucket(rank).extend(positions.tolist())
-
-
-def _first_set(word: int) -> int:
-    return (word & -word).bit_length() - 1
-
-
-def _encoder(ranks: dict[bytes, int], pattern: str) -> Kernel:
-    merger, split, ends_match = Merger(ranks), regex.compile(pattern).findall, _match_ends(pattern)
+def _encoder(merger: Merger, pattern: str) -> Kernel:
+    split, ends_match = regex.compile(pattern).findall, _match_ends(pattern)
     known: dict[str, bytes] = {}
 
     def encode_texts(texts: pa.Array) -> pa.Array:
