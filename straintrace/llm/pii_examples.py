@@ -109,7 +109,7 @@ _HARMLESS = (
     "my account",
     "a number of",
 )
-_SPAM = (*["<W>"] * 6, "<W>.", "<W>.", "<W>,", "^", "^", "^.", "The", "Of", "At", "On", "Is")
+_SPAM = ("<W>", "<W>", "<W>.", "<W>,", "^", "^.", "The", "Of", "At", "On", "Is", "In", "By")
 _JUNK = ("!!", "...", "###", "***", "%%%", "&&&", "$$$", " |", " -", ";", ")")
 
 

@@ -136,7 +136,7 @@ class SpanTagger:
         return TokenReader(self.attribute_numbers)
 
     def tag(self, texts: pa.Array, reader: TokenReader) -> list[list[Span]]:
-        """The spans of each text. None reaches beyond its line."""
+        """The spans of each text. Each starts with a begin label and ends within its line."""
         tokens = reader.read(texts)
         line_starts, attributes = offsets_of(tokens.line_lengths), reader.attributes()
         labels = np.zeros(len(tokens.kinds) + 1, np.int64)
@@ -150,6 +150,8 @@ class SpanTagger:
         continues[line_starts] = False
         firsts = np.flatnonzero((labels > 0) & ~continues)
         lasts = np.flatnonzero((labels[:-1] > 0) & ~continues[1:])
+        begun = labels[firsts] % 2 == 1
+        firsts, lasts = firsts[begun], lasts[begun]
         found = [[] for _ in range(len(texts))]
         spans = [tokens.rows[firsts], kind[firsts], tokens.starts[firsts], tokens.ends[lasts]]
         for row, number, start, end in np.transpose(spans).tolist():

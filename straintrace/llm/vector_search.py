@@ -55,7 +55,7 @@ def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 5,
-    relaxation: float = 4.0,
+    relaxation: float = 5.0,
     key: str = "vec_id",
     vector: str = "embedding",
     block_components: int = GROUP_COMPONENTS,
