@@ -32,12 +32,14 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Undo `pack`. Each of `results` replaces the column of its name, or else is appended."""
-    pending = {name.lower(): value.alias(name) for name, value in results.items()}
+    # The results are computed first, while no column of the caller's can shadow a working one.
+    computed = packed.select("row", *(v.alias(f"_{at}") for at, v in enumerate(results.values())))
+    pending = {name.lower(): F.col(f"_{at}").alias(name) for at, name in enumerate(results)}
     columns = [
         pending.pop(name.lower(), F.col("row")[name].alias(name))
         for name in packed.schema["row"].dataType.names
     ]
-    return packed.select(*columns, *pending.values())
+    return computed.select(*columns, *pending.values())
 
 
 def in_slices(values: Column, start: Callable[[], Kernel], returns: str) -> Column:

@@ -24,7 +24,7 @@ REMEMBERED_SEGMENTS = 1 << 18
 # A token is a run of letters and digits, or any other visible character. Each line is a chain.
 _TOKEN = re.compile(r"(\s*+)([^\W_]+|\S|\Z)")
 _TOKEN_FIELDS = np.dtype([("kind", "i4"), ("gap", "i4"), ("length", "i4"), ("new_line", "i4")])
-_EDGE, _UNKNOWN = 0, 1
+_UNKNOWN, _EDGE = 0, 1
 
 
 def word_shape(token: str) -> str:
@@ -115,7 +115,7 @@ class SpanTagger:
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "SpanTagger":
         """Learn from texts with their spans. A token belongs to the last span that it overlaps."""
         names = _common_attributes([text for text, _ in examples])
-        reader = TokenReader({name: at for at, name in enumerate(names, start=_UNKNOWN + 1)})
+        reader = TokenReader({name: at for at, name in enumerate(names, start=_EDGE + 1)})
         tokens = reader.read(pa.array([text for text, _ in examples], pa.string()))
         span_kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         labels = np.zeros(len(tokens.kinds), np.int64)
