@@ -1,10 +1,13 @@
-"""Strongly correlated k-mers, found without building or shuffling a correlation matrix.
+"""Strongly correlated k-mers, found without shuffling a cell or building a correlation matrix.
 
 A first pass proposes candidate pairs and is sure to propose every true one. A second pass measures
-the candidates over all samples.
+the candidates over all samples. Both read the samples where they lie, and only pairs and their
+partial sums are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import combinations_with_replacement
 from math import ceil
 
 import numpy as np
@@ -13,80 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed
-from straintrace.operators.joins import lookup_join
-from straintrace.operators.matrix import TrainingMatrix, z_scores
-from straintrace.operators.tiles import each_index, hashed_index
+from straintrace.execution import checkpointed, task_count
+from straintrace.operators.matrix import FeatureSpace, TrainingMatrix, z_scores
+from straintrace.operators.tiles import hashed_index
 
 THRESHOLD = 0.95
 BLOCK_KMERS = 1024
 CELLS_PER_TASK = 4_000_000
-PAIRS_PER_TASK = 100_000
+PAIRS_PER_TASK = 1_000_000
 
 _DENSE_CELLS = 4_000_000
+_MAX_READERS = 64
 _PAIR = ["kmer_a", "kmer_b"]
 _PAIRS = "kmer_a bigint, kmer_b bigint, correlation double"
 
+Reader = Callable[[pa.Table], Iterator[pa.RecordBatch]]
+
 
 def correlated_pairs(matrix: TrainingMatrix, threshold: float = THRESHOLD) -> DataFrame:
     """Every `kmer_a < kmer_b` whose Pearson `correlation` exceeds `threshold` in absolute value.
 
-    K-mers are hashed into blocks and samples into chunks. A task multiplies two blocks over one
-    chunk and emits only the pairs that exceed the chunk's allowance. A pair's allowances add up to
-    `threshold`, so a true pair must exceed at least one of them.
+    A task multiplies blocks of k-mers over its own chunk of the samples, and emits only the pairs
+    that exceed the chunk's allowance. A pair's allowances add up to `threshold` however the samples
+    are divided, so a true pair must exceed at least one of them. Where there are too few chunks to
+    keep the cluster busy, several tasks read each and share out its pairs of blocks.
     """
-    n_blocks = max(ceil(matrix.n_kmers / BLOCK_KMERS), 1)
-    n_chunks = _chunks_for(matrix.n_cells * min(2 / n_blocks, 1))
-    n_samples = matrix.n_samples
-    task = ["low", "high", "chunk"]
-
-    def search(key: tuple, samples: pa.Table, kmers: pa.Table) -> pa.Table:
-        return _search_tile(samples, kmers, key[0] == key[1], n_samples, threshold)
-
-    found = (
-        _sample_pieces(matrix.samples, n_blocks, n_chunks)
-        .groupBy(*task)
-        .cogroup(_kmer_pieces(matrix.varying_kmers(), n_blocks, n_chunks).groupBy(*task))
-        .applyInArrow(search, _PAIRS)
-    )
-    return found if n_chunks == 1 else confirm_pairs(matrix, found, threshold)
+    space = FeatureSpace.of(matrix.varying_kmers(), "kmer_id")
+    blocks = [range(len(space))[at : at + BLOCK_KMERS] for at in range(0, len(space), BLOCK_KMERS)]
+    tiles = list(combinations_with_replacement(blocks, 2))
+    spare = task_count(matrix.samples.sparkSession) // _chunks_for(matrix)
+    n_readers = max(min(spare, len(tiles), _MAX_READERS), 1)
+    search = partial(_search_tiles, space, matrix.n_samples, threshold)
+    found = _read_chunks(matrix, (partial(search, tiles[no::n_readers]) for no in range(n_readers)))
+    return found if _chunks_for(matrix) == 1 else confirm_pairs(matrix, found, threshold)
 
 
 def confirm_pairs(matrix: TrainingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:
     """The `candidates` whose correlation over all samples exceeds `threshold`.
 
-    A task adds up one batch of pairs over one chunk of samples. Only the sums are shuffled, so a
-    large family of alike k-mers does not multiply the cells.
+    The pairs go to the samples, about `PAIRS_PER_TASK` at a time.
     """
-    pairs = candidates.select(*_PAIR).distinct()
-    for end in "ab":
-        moments = matrix.varying_kmers().toDF(f"kmer_{end}", f"mean_{end}", f"scale_{end}")
-        pairs = lookup_join(pairs, moments, [f"kmer_{end}"])
-    pairs = checkpointed(pairs)
+    space = FeatureSpace.of(matrix.varying_kmers(), "kmer_id")
+    pairs = checkpointed(candidates.select(*_PAIR).distinct())
     n_batches = max(ceil(pairs.count() / PAIRS_PER_TASK), 1)
-    n_chunks = _chunks_for(matrix.n_cells)
-    n_samples = matrix.n_samples
-
-    def measure(samples: pa.Table, batch: pa.Table) -> pa.Table:
-        return _measure_pairs(samples, batch, n_samples)
-
-    samples = matrix.samples.select(
-        each_index(n_batches).alias("batch"),
-        hashed_index("sample_id", n_chunks).alias("chunk"),
-        "total_n",
-        "kmer_ids",
-        "counts",
-    )
-    batches = pairs.select(
-        hashed_index(F.struct(*_PAIR), n_batches).alias("batch"),
-        each_index(n_chunks).alias("chunk"),
-        "*",
+    batch = hashed_index(F.struct(*_PAIR), n_batches)
+    readers = (
+        partial(_measure_pairs, space, matrix.n_samples, pairs.where(batch == no).toArrow())
+        for no in range(n_batches)
     )
     total = F.sum("correlation")
     return (
-        samples.groupBy("batch", "chunk")
-        .cogroup(batches.groupBy("batch", "chunk"))
-        .applyInArrow(measure, _PAIRS)
+        _read_chunks(matrix, readers)
         .groupBy(*_PAIR)
         .agg(F.least(F.greatest(total, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
         .where(F.abs("correlation") > threshold)
@@ -110,93 +90,72 @@ def prune_correlated(matrix: TrainingMatrix, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _chunks_for(n_cells: float) -> int:
-    return max(ceil(n_cells / CELLS_PER_TASK), 1)
+def _chunks_for(matrix: TrainingMatrix) -> int:
+    return max(ceil(matrix.n_cells / CELLS_PER_TASK), 1)
 
 
-def _sample_pieces(samples: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
-    """Every sample once per pair of blocks, with only its cells in those blocks."""
-    blocks = F.transform("kmer_ids", lambda kmer_id: hashed_index(kmer_id, n_blocks))
-    by_block = F.transform(
-        F.sequence(F.lit(0), F.lit(n_blocks - 1)),
-        lambda block: F.filter("cells", lambda cell: cell["block"] == block),
-    )
-    low, high = F.get("by_block", "low"), F.get("by_block", "high")
-    in_tile = F.when(F.col("low") < F.col("high"), F.concat(low, high)).otherwise(low)
-    return (
-        samples.withColumn("cells", F.arrays_zip("kmer_ids", "counts", blocks.alias("block")))
-        .withColumns({"chunk": hashed_index("sample_id", n_chunks), "by_block": by_block})
-        .withColumn("high", each_index(n_blocks))
-        .withColumn("low", each_index(F.col("high") + 1))
-        .withColumn("cells", in_tile)
-        .select("low", "high", "chunk", "total_n", "cells.kmer_ids", "cells.counts")
-    )
+def _read_chunks(matrix: TrainingMatrix, readers: Iterable[Reader]) -> DataFrame:
+    """What each reader makes of each chunk. Small partitions are read together, as one chunk."""
+    chunks = matrix.samples.select("total_n", "kmer_ids", "counts").coalesce(_chunks_for(matrix))
 
+    def read(reader: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if chunk := list(batches):
+            yield from reader(pa.Table.from_batches(chunk))
 
-def _kmer_pieces(kmers: DataFrame, n_blocks: int, n_chunks: int) -> DataFrame:
-    """Every k-mer's mean and scale once per task that needs them."""
-    block = hashed_index("kmer_id", n_blocks)
-    return (
-        kmers.withColumn("partner", each_index(n_blocks))
-        .withColumn("chunk", each_index(n_chunks))
-        .select(
-            F.least(block, "partner").alias("low"),
-            F.greatest(block, "partner").alias("high"),
-            "chunk",
-            (block > F.col("partner")).alias("in_high"),
-            *kmers.columns,
-        )
-    )
+    results = (chunks.mapInArrow(partial(read, reader), _PAIRS) for reader in readers)
+    return reduce(DataFrame.union, results)
 
 
-def _search_tile(
-    samples: pa.Table, kmers: pa.Table, one_block: bool, n_samples: int, threshold: float
-) -> pa.Table:
+def _search_tiles(
+    space: FeatureSpace,
+    n_samples: int,
+    threshold: float,
+    tiles: Sequence[tuple[range, range]],
+    samples: pa.Table,
+) -> Iterator[pa.RecordBatch]:
     """The pairs whose part of the correlation in this chunk exceeds the chunk's allowance.
 
     Half of the allowance goes by the chunk's share of the samples and half by its share of the
     two k-mers' variance. The first keeps out pairs that are absent from the chunk, the second
     rare k-mers that happen to meet in it.
     """
-    kmers = kmers.sort_by("in_high")
-    ids, means, scales = (kmers[name].to_numpy() for name in ("kmer_id", "mean", "scale"))
-    n_low = len(ids) - int(kmers["in_high"].to_numpy().sum())
-    low, high = slice(0, n_low), slice(0 if one_block else n_low, None)
-    products = np.zeros((n_low, len(ids[high])))
-    squares = np.zeros(len(ids))
-    for scores in _dense_slices(samples, ids, means, scales, width=len(ids)):
-        products += scores[:, low].T @ scores[:, high]
-        squares += np.einsum("ij,ij->j", scores, scores)
-    allowance = threshold * (len(samples) / 2 + (squares[low, None] + squares[high]) / 4)
-    strong = np.abs(products) > allowance
-    a, b = np.nonzero(np.triu(strong, 1) if one_block else strong)
-    return pa.table(
-        {
-            "kmer_a": np.minimum(ids[low][a], ids[high][b]),
-            "kmer_b": np.maximum(ids[low][a], ids[high][b]),
-            "correlation": np.clip(products[a, b] / n_samples, -1.0, 1.0),
-        }
-    )
+    for first, second in tiles:
+        columns = np.union1d(first, second)
+        low, high = slice(len(first)), slice(-len(second), None)
+        products, squares = np.zeros((len(first), len(second))), np.zeros(len(columns))
+        for scores in _dense_slices(samples, space, columns, width=len(columns)):
+            products += scores[:, low].T @ scores[:, high]
+            squares += np.einsum("ij,ij->j", scores, scores)
+        allowance = threshold * (len(samples) / 2 + (squares[low, None] + squares[high]) / 4)
+        strong = np.abs(products) > allowance
+        a, b = np.nonzero(np.triu(strong, 1) if first == second else strong)
+        yield pa.record_batch(
+            {
+                "kmer_a": space.kmer_ids[first.start + a],
+                "kmer_b": space.kmer_ids[second.start + b],
+                "correlation": np.clip(products[a, b] / n_samples, -1.0, 1.0),
+            }
+        )
 
 
-def _measure_pairs(samples: pa.Table, pairs: pa.Table, n_samples: int) -> pa.Table:
+def _measure_pairs(
+    space: FeatureSpace, n_samples: int, pairs: pa.Table, samples: pa.Table
+) -> Iterator[pa.RecordBatch]:
     """This chunk's part of each pair's correlation."""
-    ends, means, scales = (
-        np.concatenate([pairs[f"{name}_a"], pairs[f"{name}_b"]])
-        for name in ("kmer", "mean", "scale")
-    )
-    ids, first, column = np.unique(ends, return_index=True, return_inverse=True)
-    a, b = np.split(column, 2)
+    ends = np.searchsorted(space.kmer_ids, np.concatenate([pairs[name] for name in _PAIR]))
+    columns, column_of = np.unique(ends, return_inverse=True)
+    a, b = np.split(column_of, 2)
     products = np.zeros(len(pairs))
-    for scores in _dense_slices(samples, ids, means[first], scales[first], width=len(ends)):
+    for scores in _dense_slices(samples, space, columns, width=len(ends)):
         products += np.einsum("ij,ij->j", scores.take(a, axis=1), scores.take(b, axis=1))
-    return pairs.select(_PAIR).append_column("correlation", pa.array(products / n_samples))
+    yield from pairs.append_column("correlation", pa.array(products / n_samples)).to_batches()
 
 
 def _dense_slices(
-    samples: pa.Table, ids: np.ndarray, means: np.ndarray, scales: np.ndarray, width: int
+    samples: pa.Table, space: FeatureSpace, columns: np.ndarray, width: int
 ) -> Iterator[np.ndarray]:
-    """The samples' z-scores, in slices that leave room for `width` numbers per sample."""
-    places, n_rows = pd.Index(ids), ceil(_DENSE_CELLS / max(width, 1))
+    """The samples' z-scores in `columns`, in slices with room for `width` numbers per sample."""
+    places, n_rows = pd.Index(space.kmer_ids[columns]), ceil(_DENSE_CELLS / max(width, 1))
     for start in range(0, len(samples), n_rows):
-        yield z_scores(samples.slice(start, n_rows), places, means, scales)[0]
+        part = samples.slice(start, n_rows)
+        yield z_scores(part, places, space.means[columns], space.scales[columns])[0]
