@@ -5,7 +5,7 @@ are aligned, by Smith-Waterman on whole Arrow batches.
 """
 
 from collections.abc import Iterator
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,14 @@ from straintrace.operators.sequence_search import (
 
 WORD_LENGTH = 11
 MAX_EVALUE = 10.0
-# How far gaps may shift an alignment from the diagonal of its seed word.
-BAND = 8
 
 # The usual scores for highly similar DNA (match 1, mismatch -2, gap position -2.5), doubled to
 # whole numbers, and the Karlin-Altschul constants of the undoubled scores.
 MATCH, MISMATCH, GAP = 2, -4, -5
 _LAMBDA, _K = 1.28, 0.46
+# Gap positions per pattern base beyond which even a full match scores below zero. No alignment can
+# stray further than that from the diagonal of its seed word.
+_MAX_DRIFT = MATCH / -GAP
 
 _CELLS_PER_BATCH = 4_000_000
 _TRACE = (
@@ -101,8 +102,10 @@ def _seeded_stretches(patterns: Patterns, subjects: DataFrame) -> DataFrame:
     words = words.withColumn(
         "seed", seed_key(F.substring("pattern", F.col("word_at"), F.col("seed_length")))
     )
-    reach = patterns.longest + BAND
-    overlap = reach + BAND
+    margin = F.ceil(F.length("pattern") * _MAX_DRIFT).cast("int")
+    widest_margin = ceil(patterns.longest * _MAX_DRIFT)
+    reach = patterns.longest + widest_margin
+    overlap = reach + widest_margin
     around_at = F.greatest(F.col("at") - reach, F.lit(1))
     around = F.substring("window", around_at, 2 * reach)
     places = subject_seeds(subjects, patterns.seed_lengths, overlap).select(
@@ -110,10 +113,10 @@ def _seeded_stretches(patterns: Patterns, subjects: DataFrame) -> DataFrame:
     )
 
     # A stretch belongs to the window in which it starts, and the overlap holds the rest of it.
-    wanted = F.col("at") - F.col("word_at") + 1 - BAND
+    wanted = F.col("at") - F.col("word_at") + 1 - margin
     owned = ((wanted >= 1) | (F.col("offset") == 0)) & (wanted <= window_step(overlap))
     start = F.greatest(wanted, F.lit(1))
-    length = wanted + F.length("pattern") + 2 * BAND - start
+    length = wanted + F.length("pattern") + 2 * margin - start
     return (
         lookup_join(places, words, ["seed"])
         .where(owned)
@@ -136,7 +139,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         while len(batch):
             longest = len(batch["pattern"][0].as_py())
-            size = max(_CELLS_PER_BATCH // (longest * (longest + 2 * BAND)), 1)
+            size = ceil(_CELLS_PER_BATCH / (longest**2 * (1 + 2 * _MAX_DRIFT)))
             part, batch = batch.slice(0, size), batch.slice(min(size, len(batch)))
             trace = _align(_padded(part["pattern"], b"<"), _padded(part["stretch"], b">"))
             for name in _TRACE:

@@ -5,6 +5,7 @@ is lost at a cut. Every position is looked up once per seed length, however many
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ WINDOW_BASES = 4096
 
 # Queries of at least the shorter length share one seed length, which is at most the longer.
 _SHARED_SEED_RANGE = (12, 20)
+# To allow a mismatch, a seed is looked up with each of this many blocks left out in turn.
+_SEED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def window_step(overlap: int) -> int:
 
 
 def subject_seeds(subjects: DataFrame, seed_lengths: list[int], overlap: int) -> DataFrame:
-    """Every `seed` of every `window`, with its place `at` (from 1) and the window's `offset`.
+    """Every `seed` of every `window`, with its `width`, its place `at` (from 1) and the `offset`.
 
     Windows are binary: a byte can be addressed directly, while a character has to be sought.
     """
@@ -92,7 +95,6 @@ def subject_seeds(subjects: DataFrame, seed_lengths: list[int], overlap: int) ->
         .where(n_seeds > 0)
         .withColumn("at", F.explode(F.sequence(F.lit(1), n_seeds)))
         .withColumn("seed", seed_key(F.substring("window", F.col("at"), F.col("width"))))
-        .drop("width")
     )
 
 
@@ -132,32 +134,35 @@ def _matches(kmers: DataFrame, subjects: DataFrame, max_mismatches: int) -> Data
         raise ValueError("max_mismatches must be 0 or 1; use local alignment for looser matches")
     patterns = Patterns.of(kmers, _SHARED_SEED_RANGE)
     overlap = patterns.longest - 1
-    index = patterns.table.withColumn("seed", F.left("pattern", "seed_length"))
-    if max_mismatches:
-        index = _with_substituted_seeds(index)
-    index = index.select(seed_key(F.col("seed")).alias("seed"), "query", "strand", "pattern")
-
+    index = patterns.table.select(
+        "strand", "pattern", _seed_keys(F.col("pattern"), F.col("seed_length"), max_mismatches)
+    )
     places = (
         subject_seeds(subjects, patterns.seed_lengths, overlap)
         .where(F.col("at") <= window_step(overlap))
+        .withColumn("ahead", F.substring("window", F.col("at"), patterns.longest))
         .select(
-            "seed",
             "subject_id",
             (F.col("offset") + F.col("at")).alias("first"),
-            F.substring("window", F.col("at"), patterns.longest).alias("ahead"),
+            "ahead",
+            "width",
+            _seed_keys(F.col("ahead"), F.col("width"), max_mismatches),
         )
     )
     length = F.length("pattern")
     stretch = F.substring("ahead", 1, length).cast("string")
-    # Between texts of equal length, a single edit can only be a substitution.
     mismatches = F.when(stretch == F.col("pattern"), 0)
     if max_mismatches:
-        mismatches = mismatches.otherwise(F.levenshtein(stretch, "pattern", 1))
+        # A seed without the mismatch is found under every block, and counts under the first.
+        counts = (F.col("block") == 0) | (F.left(stretch, "width") != F.left("pattern", "width"))
+        # Between texts of equal length, a single edit can only be a substitution.
+        mismatches = F.when(counts, F.levenshtein(stretch, "pattern", 1))
+    forward = F.when(F.col("strand") == "+", F.col("pattern"))
     return (
-        lookup_join(places, index, ["seed"])
+        lookup_join(places, index.drop("block"), ["seed"])
         .where((F.length("ahead") >= length) & (mismatches >= 0))
         .select(
-            "query",
+            forward.otherwise(dna.reverse_complement("pattern")).alias("query"),
             "subject_id",
             "strand",
             *oriented(F.col("first"), F.col("first") + length - 1, "hit_start", "hit_end"),
@@ -166,15 +171,21 @@ def _matches(kmers: DataFrame, subjects: DataFrame, max_mismatches: int) -> Data
     )
 
 
-def _with_substituted_seeds(index: DataFrame) -> DataFrame:
-    """Each row under its `seed` and under every text that differs from that in one place.
+def _seed_keys(bases: Column, width: Column, max_mismatches: int) -> Column:
+    """A generator of `block, seed`: the keys under which the first `width` bases are looked up.
 
-    This enlarges the small side of the join, and lets each match be found exactly once.
+    Seeds that differ in one place agree once the block with that place is left out.
     """
-    changed = F.overlay("seed", "letter", "place")
-    return (
-        index.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("seed"))))
-        .withColumn("letter", F.explode(F.lit(list(dna.BASES + dna.OTHER_LETTER))))
-        .where((changed != F.col("seed")) | (F.col("place") == 1))
-        .withColumn("seed", changed)
-    )
+    bases = bases.cast("binary")
+    keys = [seed_key(F.substring(bases, 1, width))]
+    if max_mismatches:
+        cuts = [(width * no / _SEED_BLOCKS).cast("int") for no in range(_SEED_BLOCKS + 1)]
+        keys = [
+            F.xxhash64(
+                width * _SEED_BLOCKS + no,
+                F.substring(bases, 1, start),
+                F.substring(bases, end + 1, width - end),
+            )
+            for no, (start, end) in enumerate(pairwise(cuts))
+        ]
+    return F.posexplode(F.array(*keys)).alias("block", "seed")

@@ -92,6 +92,19 @@ def test_alignments_score_as_a_full_table_does(search):
         assert score == best_local_score(aligned_part, bases[first - 1 : last])
 
 
+def test_long_insertions_are_bridged_by_one_gap(search):
+    luck, sizes = random.Random(4), (8, 9, 12, 19)
+    kmers = [dna(luck, 100) for _ in sizes]
+    subjects = {
+        f"s{size}": dna(luck, 80) + kmer[:50] + "N" * size + kmer[50:] + dna(luck, 80)
+        for size, kmer in zip(sizes, kmers, strict=True)
+    }
+    hits = search(best_alignments, kmers, subjects).orderBy("kmer_id").collect()
+    for size, hit in zip(sizes, hits, strict=True):
+        assert (hit.align_length, hit.mismatches, hit.gap_opens) == (100 + size, 0, 1)
+        assert 100 * MATCH + size * GAP == best_local_score(hit.kmer, subjects[hit.subject_id])
+
+
 def test_alignment_fields(search):
     left, right = "ACCGTTAGGCTAACGT", "GGATCCTTAGCAATCA"
     subjects = {"gap": f"TT{left}CC{right}TT", "other": "A" * 40}
