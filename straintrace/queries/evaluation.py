@@ -35,7 +35,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return which origins each run mistakes for which, as counts and as shares."""
     cells = checkpointed(evaluation.confusion_matrix(_predictions(spark, data_dir), _MODEL))
     with inputs.publishing(spark, "confusion_matrices") as folder:
-        write_confusion_grids(cells, folder)
+        write_confusion_grids(cells, f"{folder}/matrices")
     return cells
 
 

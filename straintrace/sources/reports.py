@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.execution import map_concurrently, task_count
@@ -12,9 +12,19 @@ from straintrace.sources import files
 ROWS_PER_FILE = 100_000
 
 
-def folder_name(column: str, value: str) -> str:
-    """The subfolder for one value of a column, escaped so that no value can leave its parent."""
-    return f"{column}={quote(value, safe='')}"
+def folder_name(value: str) -> str:
+    """The subfolder for a value, escaped so that no value can leave its parent."""
+    return quote(value, safe="").replace(".", "%2E")
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of strings as one CSV record, quoted as `write_csv` does. Null is an empty field."""
+
+    def quoted(field: Column) -> Column:
+        enclosed = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+        return F.when(field.rlike(r'[",\r\n]|\A\z'), enclosed).otherwise(field)
+
+    return F.array_join(F.transform(fields, quoted), ",", "")
 
 
 def write_csv(
