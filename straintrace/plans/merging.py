@@ -9,15 +9,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed, local_table, run_concurrently, scratch_dir
-from straintrace.operators.counts import sample_keys, sum_cells
+from straintrace.execution import checkpointed, local_table, run_concurrently
+from straintrace.operators.counts import sum_cells
 from straintrace.operators.identity import SAMPLE_KEY
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import first_per_group
 from straintrace.rules import DESCRIPTION_FIELDS
 from straintrace.sources.count_matrix import MatrixFiles
 from straintrace.sources.metadata_csv import MetadataFiles
-from straintrace.sources.store import StoredTable, save_table
+from straintrace.sources.store import StoredTable, VersionedFolder, write_tables
 
 logger = logging.getLogger(__name__)
 
@@ -52,18 +52,22 @@ class SampleStore:
 
 
 class CountStore:
-    """One positive count `n` per sample and k-mer, of which `delivered_n` came from files."""
+    """One positive count `n` per sample and k-mer, of which `delivered_n` came from files.
+
+    Counts add up, so a merge only appends what was delivered and never reads a stored cell.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, root, [*SAMPLE_KEY, "kmer_id"])
+        self.spark, self.folder = spark, VersionedFolder(spark, root)
 
     def initialize(self, counts: DataFrame) -> None:
         """Start from loaded counts, unless the table exists already."""
-        if not self.table.exists():
+        if self.folder.latest() is None:
             cells = sum_cells(counts.where(F.col("n") > 0))
-            no_files = local_table(self.table.spark, [], "file_name string")
-            self.table.replace(
-                cells.withColumn("delivered_n", F.lit(0).cast("long")), {"merged_files": no_files}
+            self._commit(
+                full=True,
+                cells=cells.withColumn("delivered_n", F.lit(0).cast("long")),
+                merged_files=local_table(self.spark, [], "file_name string"),
             )
 
     def merge(self, lines: DataFrame, catalogue: DataFrame) -> None:
@@ -72,7 +76,7 @@ class CountStore:
         Cells of k-mers that the catalogue lacks go to the attachment `unknown_kmers`, and
         unreadable lines to `rejected_lines`.
         """
-        spark, merged = self.table.spark, self.table.read_attachment("merged_files")
+        merged = self.read_attachment("merged_files")
         offered = lines.where(F.col("line_no") == 1).select("file_name")
         new_files = checkpointed(offered.join(merged, "file_name", "left_anti"))
         if new_files.isEmpty():
@@ -80,28 +84,40 @@ class CountStore:
             return
 
         matrices = MatrixFiles(lookup_join(lines, merged, ["file_name"], "left_anti"))
-        cells = save_table(matrices.identified_cells(catalogue), scratch_dir(spark, "delivered"))
-        unknown = F.col("kmer_id").isNull()
-        added = sum_cells(cells.where(~unknown)).withColumnRenamed("n", "added")
-        stored = self.table.rows_for(sample_keys(cells))
-        grown = added.join(stored.hint("merge"), self.table.keys, "left").select(
-            *self.table.keys,
-            *(
-                (F.coalesce(name, F.lit(0)) + F.col("added")).alias(name)
-                for name in ("n", "delivered_n")
-            ),
+        cells, unknown = matrices.identified_cells(catalogue), F.col("kmer_id").isNull()
+        self._commit(
+            full=False,
+            cells=sum_cells(cells.where(~unknown)).withColumn("delivered_n", F.col("n")),
+            merged_files=merged.unionByName(new_files),
+            unknown_kmers=cells.where(unknown).drop("kmer_id"),
+            rejected_lines=matrices.rejected(),
         )
-        attachments = {
-            "merged_files": merged.unionByName(new_files),
-            "unknown_kmers": cells.where(unknown).drop("kmer_id"),
-            "rejected_lines": matrices.rejected(),
-        }
-        self.table.upsert(grown, attachments)
+
+    def compact(self) -> None:
+        """Store the sums as one version, after which the earlier ones may be retired."""
+        self._commit(full=True, cells=self.read(), merged_files=self.read_attachment("merged_files"))
+
+    def read(self) -> DataFrame:
+        """The current cells."""
+        parts = []
+        for version in self.folder.history():
+            parts.append(f"{version.path}/cells")
+            if version.notes["full"]:
+                break
+        return (
+            self.spark.read.parquet(*parts)
+            .groupBy(*SAMPLE_KEY, "kmer_id")
+            .agg(F.sum("n").alias("n"), F.sum("delivered_n").alias("delivered_n"))
+        )
+
+    def read_attachment(self, name: str) -> DataFrame:
+        """A table that was committed together with the current version."""
+        return self.spark.read.parquet(f"{self.folder.current_path()}/{name}")
 
     def sample_totals(self) -> DataFrame:
         """Per stored sample its cells, their sum and the delivered part of that."""
         return (
-            self.table.read()
+            self.read()
             .groupBy(*SAMPLE_KEY)
             .agg(
                 F.count("*").alias("n_kmers"),
@@ -109,3 +125,7 @@ class CountStore:
                 F.sum("delivered_n").alias("delivered_n"),
             )
         )
+
+    def _commit(self, full: bool, **tables: DataFrame) -> None:
+        with self.folder.publish(full=full) as path:
+            write_tables(self.spark, tables, path)

@@ -15,11 +15,18 @@ _SETTINGS = {
     # Recording the Python call site of every column costs more than most small queries take.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A stream's state grows with the samples, so jobs keep it on disk and log only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def job_session(name: str) -> SparkSession:
     """A session whose master, memory and partition count are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_SETTINGS | _STATE_STORE).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "12g") -> SparkSession:

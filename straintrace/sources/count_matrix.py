@@ -31,25 +31,34 @@ class MatrixFiles:
     samples_in_rows: bool | None = None
 
     def written_cells(self) -> DataFrame:
-        """`file_name, cohort, sample_id, kmer, n` of every positive count, repeats not added up."""
-        shape = ["block", "file_name", "width"]
-        accepted = self._shapes.select(shape).join(self._layouts, "file_name").where(_fits_header())
-        fields = (
-            self._data.join(accepted.hint("merge"), shape)
-            .withColumn("row_label", _row_label())
+        """`file_name, cohort, sample_id, kmer, n` of every positive count, repeats not added up.
+
+        Lines are split and rid of their zeros where they are read. Each count then looks up its
+        own column, so no line is shuffled and a wide file is shared by many tasks.
+        """
+        count = F.when(F.col("field").rlike(rf"\A{_COUNT}\z"), F.col("field").try_cast("long"))
+        positive = (
+            self._data.select("file_name", "width", _row_label().alias("row_label"), "text")
             .select("*", F.posexplode(F.split("text", "\t")).alias("field_no", "field"))
             .where((F.col("field_no") > 0) & (F.col("field") != "0"))
+            .select("file_name", "width", "field_no", "row_label", count.alias("n"))
+            .where(F.col("n") > 0)
         )
-        column_label = F.get("labels", F.col("field_no") - 1)
-        in_rows = F.col("samples_in_rows")
-        count = F.when(F.col("field").rlike(rf"\A{_COUNT}\z"), F.col("field").try_cast("long"))
-        return fields.select(
+        columns = self._layouts.select(
+            "file_name",
+            "cohort",
+            "samples_in_rows",
+            F.col("n_columns").alias("width"),
+            F.posexplode("labels").alias("field_no", "column_label"),
+        ).withColumn("field_no", F.col("field_no") + 1)
+        in_rows, down, across = map(F.col, ("samples_in_rows", "row_label", "column_label"))
+        return lookup_join(positive, columns, ["file_name", "width", "field_no"]).select(
             "file_name",
             "cohort",
-            F.when(in_rows, F.col("row_label")).otherwise(column_label).alias("sample_id"),
-            F.when(in_rows, column_label).otherwise(F.col("row_label")).alias("kmer"),
-            count.alias("n"),
-        ).where(F.col("n") > 0)
+            F.when(in_rows, down).otherwise(across).alias("sample_id"),
+            F.when(in_rows, across).otherwise(down).alias("kmer"),
+            "n",
+        )
 
     def identified_cells(self, catalogue: DataFrame) -> DataFrame:
         """`written_cells` with the lowest `kmer_id` that has exactly their text, or null."""
@@ -130,25 +139,21 @@ class MatrixFiles:
         opening = lowercase(F.substring("text", 1, len(self.sample_prefix)))
         return data_lines(self.lines).select(
             "file_name",
-            "block",
             "line_no",
             "text",
             n_tabs.alias("width"),
             (opening == self.sample_prefix.lower()).alias("names_sample"),
         )
 
-    @cached_property
-    def _shapes(self) -> DataFrame:
-        """The widths in each block of lines, and whether a line of that width names a sample."""
-        shapes = self._data.groupBy("file_name", "block", "width")
-        return checkpointed(shapes.agg(F.bool_or("names_sample").alias("names_sample")))
-
     @cached_property
     def _layouts(self) -> DataFrame:
         """Each file's header and orientation."""
         headers = checkpointed(self._headers)
+        shapes = self._data.groupBy("file_name", "width").agg(
+            F.bool_or("names_sample").alias("names_sample")
+        )
         orientations = (
-            headers.join(self._shapes, "file_name", "left")
+            headers.join(shapes, "file_name", "left")
             .groupBy("file_name")
             .agg(self._orientation().alias("samples_in_rows"))
         )

@@ -1,5 +1,6 @@
 """Small-file and listing calls on any file system that Spark can read. Nothing here deletes."""
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +29,15 @@ def require(spark: SparkSession, location: str) -> str:
     return location
 
 
+def root_depth(spark: SparkSession, location: str) -> int:
+    """How many folders deep the files at `location`, which may be a glob, are sure to lie."""
+    file_system, path = _resolve(spark, location)
+    path = file_system.makeQualified(path)
+    while re.search(r"[*?\[{]", path.toUri().getPath()) or not file_system.isDirectory(path):
+        path = path.getParent()
+    return path.depth()
+
+
 def is_parquet(location: str) -> bool:
     """Whether `location` is named as a Parquet table, and so is not text."""
     return location.rstrip("/").endswith(".parquet")

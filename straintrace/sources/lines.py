@@ -1,7 +1,7 @@
 """Delivered text files as numbered lines: `file_name, cohort, line_no, line_text`.
 
-Every file has a header of its own, so the parsers join each line to its file's header. They join
-on the file and a block of lines within it, which lets many tasks share one huge file.
+Every file has a header of its own. A parser that joins whole lines to it does so on the file and a
+block of lines within it, which lets many tasks share one huge file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,17 @@ BLOCK_LINES = 1024
 def read_lines(spark: SparkSession, location: str, cohort: str = "all") -> DataFrame:
     """The numbered lines of the file, folder or glob at `location`.
 
+    A file is named by its cohort and its path below `location`, so the same delivery has the same
+    names wherever it lies.
+
     Lines are numbered as each split is read, and then moved on by the lines of the file's earlier
     splits. The checkpoint fixes the first numbering, and no line has to be sorted.
     """
+    depth = files.root_depth(spark, files.require(spark, location))
+    below = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
     scanned = checkpointed(
-        spark.read.text(files.require(spark, location), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
+        spark.read.text(location, lineSep="\n").select(
+            F.concat(F.lit(cohort), below).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_no"),
             F.col("value").alias("line_text"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,9 @@ from straintrace.sources import files
 
 logger = logging.getLogger(__name__)
 
+N_PARTS = 4096
+
+_PART = "_part"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _NOTES = "_NOTES.json"
 _FINISHED = "_FINISHED"
@@ -37,6 +40,11 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as Parquet to the subfolder of its name."""
+    map_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished output, with the notes its writer left."""
@@ -46,16 +54,16 @@ class Version:
     notes: dict[str, Any]
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """An output location with one writer at a time; its newest finished version is current."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._highest_seen = 0
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest(), 0, -1):
             path = self._path(number)
             if files.exists(self.spark, f"{path}/{_FINISHED}"):
                 notes = json.loads(files.read_text(self.spark, f"{path}/{_NOTES}"))
@@ -75,15 +83,22 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[str]:
         """Yield an empty folder, which becomes current if the block ends without an error."""
-        path = self._path(max(self._numbers(), default=0) + 1)
+        path = self._path(self._highest() + 1)
         files.create_text(self.spark, f"{path}/{_NOTES}", json.dumps(notes))
         yield path
         files.create_text(self.spark, f"{path}/{_FINISHED}", "")
         logger.info("published %s", path)
 
-    def _numbers(self) -> list[int]:
-        names = files.child_names(self.spark, self.root)
-        return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
+    def _highest(self) -> int:
+        """The last version begun. The folder is listed once, and then only looked ahead in."""
+        if not (self._highest_seen and files.exists(self.spark, self._path(self._highest_seen))):
+            names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.root))
+            self._highest_seen = max((int(name[1]) for name in names if name), default=0)
+        number = self._highest_seen
+        while files.exists(self.spark, self._path(number + 1)):
+            number += 1
+        self._highest_seen = number
+        return number
 
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
@@ -92,14 +107,23 @@ class VersionedFolder:
 class StoredTable:
     """A Parquet table with one row per non-null key, kept in a `VersionedFolder`.
 
-    An upsert writes only the changed rows, which readers lay over the last full copy. After
-    `max_changes` such versions the next upsert writes a full copy again.
+    An upsert writes only the changed rows, which readers lay over the earlier ones. After
+    `max_changes` such layers the next upsert folds in those of comparable size, so a large table is
+    rewritten only once its changes have grown to match it. Files are sorted by a hash of the keys
+    `found_by`, which lets Parquet's statistics skip what `rows_for` does not ask for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        found_by: Sequence[str] = (),
+        max_changes: int = 16,
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
-        self.keys = list(keys)
+        self.keys, self.found_by = list(keys), list(found_by or keys)
         self.max_changes = max_changes
 
     def exists(self) -> bool:
@@ -108,16 +132,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the DataFrame."""
-        return self._overlay(self._layers())
+        return self._overlay([rows.drop(_PART) for rows in self._layers().values()])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match any row of `wanted`, whose columns are some of the keys.
-
-        While few are wanted, the table is only scanned and never shuffled.
-        """
-        layers = self._layers()
-        keys = checkpointed(wanted.distinct())
-        found = lookup_join(_with_ages(layers), keys, keys.columns, "left_semi")
+        """The current rows that agree with any row of `wanted` in the keys `found_by`."""
+        keys = checkpointed(wanted.select(self.found_by).distinct())
+        parts = keys.agg(F.collect_set(self._part())).first()[0]
+        touched = f"{_PART} IN ({', '.join(map(str, parts)) or 'NULL'})"
+        layers = [rows.where(touched).drop(_PART) for rows in self._layers().values()]
+        found = lookup_join(_with_ages(layers), keys, self.found_by, "left_semi")
         if len(layers) > 1:
             found = first_per_group(found, self.keys, "_age")
         return found.select(*layers[-1].columns)
@@ -130,34 +153,45 @@ class StoredTable:
         self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None, **notes: Any
     ) -> None:
         """Make `rows` the whole table; `attachments` and `notes` are committed with them."""
-        self._commit(rows, attachments or {}, full=True, **notes)
+        self._commit(rows, attachments or {}, [], **notes)
 
     def upsert(
         self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None, **notes: Any
     ) -> None:
         """Insert `rows`, which hold each key once, in place of stored rows with the same keys."""
-        layers = self._layers() if self.exists() else []
-        if len(layers) > self.max_changes:
-            self.replace(self._overlay([checkpointed(rows), *layers]), attachments, **notes)
-        else:
-            self._commit(rows, attachments or {}, full=not layers, **notes)
-
-    def _commit(self, rows: DataFrame, attachments: Mapping[str, DataFrame], **notes: Any) -> None:
-        tables = {"rows": rows, **attachments}
-        with self.folder.publish(schema=rows.schema.jsonValue(), **notes) as path:
-            map_concurrently(
-                self.spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables
-            )
-
-    def _layers(self) -> list[DataFrame]:
-        """The change sets, newest first, and then the full copy under them."""
-        layers = []
-        for version in self.folder.history():
-            schema = StructType.fromJson(version.notes["schema"])
-            layers.append(self.spark.read.schema(schema).parquet(f"{version.path}/rows"))
-            if version.notes["full"]:
-                return layers
-        raise InputError(f"no stored table in {self.folder.root}")
+        under = self._layers() if self.exists() else {}
+        if len(under) > self.max_changes:
+            folded = [checkpointed(rows)]
+            n_folded = folded[0].count()
+            for name in list(under):
+                n_rows = under[name].count()
+                if len(under) <= self.max_changes and n_rows > 2 * n_folded:
+                    break
+                folded.append(under.pop(name).drop(_PART))
+                n_folded += n_rows
+            rows = self._overlay(folded)
+        self._commit(rows, attachments or {}, list(under), **notes)
+
+    def _commit(
+        self, rows: DataFrame, attachments: Mapping[str, DataFrame], under: list[str], **notes: Any
+    ) -> None:
+        tables = {"rows": rows.withColumn(_PART, self._part()).sortWithinPartitions(_PART)}
+        tables |= attachments
+        notes |= {"schema": tables["rows"].schema.jsonValue(), "under": under, "full": not under}
+        with self.folder.publish(**notes) as path:
+            write_tables(self.spark, tables, path)
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash(*self.found_by or [F.lit(0)]), F.lit(N_PARTS))
+
+    def _layers(self) -> dict[str, DataFrame]:
+        """The versions that make up the current rows, by name, newest first."""
+        latest = self.folder.latest()
+        if latest is None:
+            raise InputError(f"no stored table in {self.folder.root}")
+        reader = self.spark.read.schema(StructType.fromJson(latest.notes["schema"]))
+        names = [latest.path.rpartition("/")[2], *latest.notes["under"]]
+        return {name: reader.parquet(f"{self.folder.root}/{name}/rows") for name in names}
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         *changes, base = layers

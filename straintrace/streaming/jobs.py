@@ -1,7 +1,7 @@
 """Live versions of the batch jobs, built from the same operators.
 
 None sets a watermark: a sample may be described or sequenced again years later, and no row is too
-late. State grows with the samples, so at scale run them with the RocksDB state store.
+late. State grows with the samples, so `job_session` keeps it in RocksDB and not on the heap.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from straintrace.execution import checkpointed
+from straintrace.execution import checkpointed, local_table
 from straintrace.sources.store import StoredTable
 
 
@@ -49,7 +49,7 @@ class LiveTable:
         This stands in for a second aggregation, which a stream cannot have without a watermark.
         """
         spark = parts.sparkSession
-        stored_parts = StoredTable(spark, f"{state_dir}/parts", [*keys, *part_keys])
+        stored_parts = StoredTable(spark, f"{state_dir}/parts", [*keys, *part_keys], keys)
         table = StoredTable(spark, f"{state_dir}/table", keys)
 
         def take_in(changed: DataFrame, _: int) -> None:
@@ -72,4 +72,7 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Take in all rows that have arrived since the last run, and return the table."""
         self.start(availableNow=True).awaitTermination()
+        if not self.table.exists():
+            # Nothing has arrived yet; an empty batch before the first gives the table its columns.
+            self.take_in(local_table(self.table.spark, [], self.stream.schema.toDDL()), -1)
         return self.table.read()

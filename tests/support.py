@@ -70,6 +70,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans of `df` hand on when it is collected."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(no)) for no in range(node.children().size()))
+
+    fresh = df.select("*")
+    fresh.collect()
+    return scanned(fresh._jdf.queryExecution().executedPlan())
+
+
 def read_report(folder: Path | str, header: bool = True, sep: str = ",") -> list:
     """The records of a CSV folder in file order: dictionaries, or lists if it has no header."""
     records = []

@@ -6,10 +6,11 @@ from straintrace.errors import InputError
 from straintrace.plans.merging import CountStore, SampleStore
 from straintrace.queries import deliveries_sql
 from straintrace.sources import files
+from straintrace.sources.lines import read_lines
 from straintrace.sources.metadata_csv import parse_metadata
 from straintrace.sources.store import StoredTable, VersionedFolder
-from straintrace.sources.tables import read_table
-from tests.support import assert_matches_sql, rows, stop_before_commit
+from straintrace.sources.tables import SCHEMAS, read_table
+from tests.support import assert_matches_sql, rows, rows_scanned, stop_before_commit
 
 
 def test_a_stopped_writer_leaves_the_earlier_version_current(spark, tmp_path):
@@ -39,6 +40,34 @@ def test_upserts_overlay_each_other_until_a_full_copy_is_due(spark, table, tmp_p
     assert full == [4, 1]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ["id"], max_changes=2)
+    stored.replace(spark.range(1_000_000, numPartitions=1))
+    for key in range(5):
+        stored.upsert(spark.range(key, key + 1))
+    assert [version.number for version in stored.folder.history() if version.notes["full"]] == [1]
+    found = stored.rows_for(spark.range(3, 4))
+    assert rows(found) == [(3,)] and rows_scanned(found) < 50_000
+    assert stored.read().count() == 1_000_000
+
+
+def test_a_merge_reads_no_stored_cell_and_knows_a_file_in_any_folder(spark, table, tmp_path):
+    store, catalogue = CountStore(spark, str(tmp_path / "s")), table([(7, "AC")], SCHEMAS["kmers"])
+    store.initialize(table([("SRR1", "test", 0, 7, 2)], SCHEMAS["kmer_counts"]))
+    intact = {path: path.read_bytes() for path in tmp_path.glob("s/v000001/cells/part-*")}
+    for path in intact:
+        path.write_bytes(b"spoilt by the test, so that reading it would fail")
+    for folder, location in {"a": "a", "b": "b/m1.tsv", "c d": "c d/*.tsv"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "m1.tsv").write_text("kmer\tSRR1\nAC\t5\n")
+        store.merge(read_lines(spark, str(tmp_path / location), "test"), catalogue)
+    for path, content in intact.items():
+        path.write_bytes(content)
+    store.compact()
+    assert rows(store.read()) == [("test", "srr1", 7, 7, 5)]
+    assert rows(store.read_attachment("merged_files")) == [("test/m1.tsv",)]
+
+
 def test_descriptions_merge_the_same_in_steps_after_a_stop_and_again(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "metadata_lines")
     everything = parse_metadata(lines)
@@ -63,7 +92,7 @@ def test_no_matrix_is_added_twice(spark, awkward_dir, tmp_path):
     store = CountStore(spark, str(tmp_path))
     store.initialize(read_table(spark, awkward_dir, "kmer_counts"))
     store.merge(lines.where("file_name = 'wide.tsv'"), catalogue)
-    unknown = store.table.read_attachment("unknown_kmers").select("file_name", "kmer").distinct()
+    unknown = store.read_attachment("unknown_kmers").select("file_name", "kmer").distinct()
     assert rows(unknown) == [("wide.tsv", "TTTT")]
     with stop_before_commit():
         store.merge(lines, catalogue)

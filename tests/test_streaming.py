@@ -55,6 +55,20 @@ def test_live_table_equals_the_batch_result(spark, awkward_dir, tmp_path, job, n
     assert_matches_sql(deliver_in_parts(spark, awkward_dir, name, job, tmp_path), sql, awkward_dir)
 
 
+def test_an_empty_landing_folder_gives_an_empty_table_that_later_fills(spark, awkward_dir, tmp_path):
+    landing = Path(table_path(str(tmp_path), "kmer_counts"))
+    landing.mkdir()
+
+    def caught_up():
+        arriving = stream_table(spark, str(tmp_path), "kmer_counts")
+        return jobs.sample_coverage(arriving, str(tmp_path / "state")).catch_up()
+
+    assert caught_up().select("sample_id", "n_kmers").isEmpty()
+    for part in Path(table_path(awkward_dir, "kmer_counts")).iterdir():
+        (landing / part.name).write_bytes(part.read_bytes())
+    assert_matches_sql(caught_up(), live_sql.STREAM_SAMPLE_COVERAGE, awkward_dir)
+
+
 def test_live_predictions_equal_the_batch_ones(spark, awkward_dir, tmp_path):
     cohorts, space = inputs.selected_features(spark, awkward_dir)
     bundle = cohorts.fit(space, "region", ForestSettings(n_estimators=10, max_depth=6))
