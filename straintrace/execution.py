@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,6 +42,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/straintrace/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new `scratch_dir` for the block, and remove it afterwards."""
+    folder = scratch_dir(spark, name)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_dir(df.sparkSession)

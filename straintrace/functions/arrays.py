@@ -1,11 +1,21 @@
-"""Conversions between Arrow list columns and NumPy arrays, for use inside tasks."""
+"""Conversions between Arrow list or vector columns and NumPy arrays, for use inside tasks."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 ListColumn = pa.Array | pa.ChunkedArray
 
+DENSE_ROWS = 1024
+_SPARSE = 0
+
 
 def flat_values(lists: ListColumn) -> np.ndarray:
     """The elements of all lists, end to end."""
@@ -18,12 +28,67 @@ def owner_rows(lists: ListColumn) -> np.ndarray:
 
 
 def to_matrix(vectors: ListColumn) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix."""
-    values = flat_values(vectors)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    """Lists, or MLlib vectors, of equal length as the rows of a matrix."""
+    if not pa.types.is_struct(vectors.type):
+        values = flat_values(vectors)
+        return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    kind, size, indices, values = (pc.struct_field(vectors, at) for at in range(4))
+    sparse = np.asarray(kind) == _SPARSE
+    if not sparse.any():
+        return to_matrix(values)
+    matrix = np.zeros((len(vectors), pc.max(size).as_py()))
+    matrix[~sparse] = flat_values(values.filter(~sparse)).reshape((~sparse).sum(), matrix.shape[1])
+    indices = indices.filter(sparse)
+    rows = np.flatnonzero(sparse)[owner_rows(indices)]
+    matrix[rows, flat_values(indices)] = flat_values(values.filter(sparse))
+    return matrix
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix as sparse MLlib vectors."""
+    rows, columns = np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+    fields = to_arrow_type(VectorUDT()).fields
+    parts = [
+        np.full(len(matrix), _SPARSE, np.int8),
+        np.full(len(matrix), matrix.shape[1], np.int32),
+        pa.ListArray.from_arrays(offsets, columns.astype(np.int32), fields[2].type),
+        pa.ListArray.from_arrays(offsets, matrix[rows, columns], fields[3].type),
+    ]
+    return pa.StructArray.from_arrays(parts, fields=fields)
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = DENSE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that are small enough to be made dense."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
+def has_vectors(df: DataFrame) -> bool:
+    """Whether `features` holds MLlib vectors, and not arrays."""
+    return isinstance(df.schema["features"].dataType, VectorUDT)
+
+
+def with_vectors(df: DataFrame) -> DataFrame:
+    """`df` with its `features` as MLlib vectors."""
+    return df if has_vectors(df) else df.withColumn("features", array_to_vector("features"))
+
+
+def map_vectors(df: DataFrame, inputs: Sequence[str], combine: Callable) -> DataFrame:
+    """Set `features` to sparse vectors of the matrix that `combine` makes of a slice of rows.
+
+    The `inputs` are dropped, and `features` comes last.
+    """
+    others = df.drop(*inputs).schema
+    names = others.names
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            yield part.select(names).append_column("features", sparse_vectors(combine(part)))
+
+    return df.mapInArrow(combined, StructType([*others, StructField("features", VectorUDT())]))

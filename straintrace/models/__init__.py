@@ -1,4 +1,5 @@
 """Random forests on MLlib: fitting, tuning, scoring and storing them.
 
-Examples are `sample_id, label, features` rows with a unique id and a dense array of doubles.
+Examples are `sample_id, label, features` rows with a unique id. The jobs keep `features` as sparse
+MLlib vectors; arrays of doubles work too.
 """

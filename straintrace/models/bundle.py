@@ -4,9 +4,10 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from straintrace.execution import run_concurrently
+from straintrace.execution import map_concurrently, run_concurrently
 from straintrace.models.forest import Forest, ForestSettings
 from straintrace.operators.matrix import FeatureSpace
 from straintrace.sources import files
@@ -24,7 +25,7 @@ class ModelBundle:
 
     def predict(self, profiles: DataFrame) -> DataFrame:
         """Replace each profile's cells by its `predicted_label`."""
-        return self.forest.predict(self.space.vectors(profiles).drop("n_unknown"))
+        return self.forest.predict(self.space.sparse_vectors(profiles))
 
     def importances(self) -> DataFrame:
         """`feature_no, kmer_id, mean, scale, importance` of every k-mer that the forest reads."""
@@ -47,7 +48,7 @@ class ModelBundle:
         spark, forest = self.scaler.sparkSession, self.forest
         model = {
             "labels": forest.labels,
-            "n_nodes": forest.n_nodes,
+            "n_models": len(forest.models),
             "settings": asdict(forest.settings),
         }
         summary = {**model["settings"], "n_kmers": len(self.space), **(scores or {})}
@@ -57,7 +58,7 @@ class ModelBundle:
             files.create_text(spark, f"{folder}/summary.txt", "".join(lines))
             run_concurrently(
                 spark,
-                lambda: forest.nodes.write.parquet(f"{folder}/forest"),
+                lambda: forest.save(f"{folder}/forest"),
                 lambda: self.space.table(spark).coalesce(1).write.parquet(f"{folder}/kmers"),
                 lambda: self.scaler.write.parquet(f"{folder}/scaler"),
                 lambda: write_reports(spark, reports or {}, folder),
@@ -68,9 +69,8 @@ class ModelBundle:
         """The current bundle in `model_dir`. It needs none of the training tables."""
         folder = VersionedFolder(spark, model_dir).current_path()
         model = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        nodes, kmers, scaler = (
-            spark.read.parquet(f"{folder}/{name}") for name in ("forest", "kmers", "scaler")
-        )
-        settings = ForestSettings(**model["settings"])
-        forest = Forest(nodes, model["n_nodes"], model["labels"], settings)
+        kmers, scaler = (spark.read.parquet(f"{folder}/{name}") for name in ("kmers", "scaler"))
+        parts = [f"{folder}/forest/{no}" for no in range(model["n_models"])]
+        models = map_concurrently(spark, RandomForestClassificationModel.load, parts)
+        forest = Forest(models, model["labels"], ForestSettings(**model["settings"]))
         return cls(forest, FeatureSpace.of(kmers, "feature_no"), scaler)

@@ -1,25 +1,30 @@
 """Growing class-weighted forests with MLlib, such that the same rows give the same trees."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import time
+from dataclasses import dataclass
 from math import ceil
+from threading import BoundedSemaphore
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.execution import checkpointed, map_concurrently, scratch_dir
-from straintrace.functions.numeric import double_array, ratio_or_zero
+from straintrace.execution import checkpointed, map_concurrently
+from straintrace.models.binning import binned
 from straintrace.models.forest import Forest, ForestSettings
-from straintrace.operators.sampling import ClassSizes, class_sizes
-
+from straintrace.operators.sampling import (
+    class_sizes,
+    draw_by_class,
+    even_quotas,
+    with_class_numbers,
+)
+
+CONCURRENT_FITS = 8
 TASKS_PER_FOREST = 8
 MIN_TREES_PER_FIT = 25
-ROWS_PER_PARTITION = 4_000
-CELLS_PER_PARTITION = 16_000_000
+ROWS_PER_PARTITION = 10_000
+CELLS_PER_PARTITION = 32_000_000
 # Room in each task for the statistics of the nodes that one pass splits.
 STATISTICS_MB = 64
 
@@ -30,85 +35,77 @@ _CELLS_FOR_TREES = 400
 _SEED_STRIDE = 1 << 32
 # Weights are multiples of this, which makes their sums exact in any order.
 _WEIGHT_UNIT = 2.0**-16
-# The share of a feature's highest value that stands for its mere presence.
-_TRACE = 1e-6
 # Passes over the rows after which MLlib cuts the lineage of their places in the trees.
 _CHECKPOINT_INTERVAL = 50
 
+_fit_slots = BoundedSemaphore(CONCURRENT_FITS)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples laid out once for any number of fits.
+    """The rows of a fit, drawn, weighted, binned and laid out once for any number of forests.
 
     MLlib draws its bootstrap by position, so the rows are put in an order that their ids decide.
     """
 
     rows: DataFrame
     labels: list[str]
-    sizes: ClassSizes
-    floors: list[float]
+    n_examples: int
+    n_partitions: int
 
     @classmethod
-    def of(cls, examples: DataFrame, max_bins: int) -> "TrainingSet":
-        """Lay out `examples` for fits with up to `max_bins`. They are read several times."""
+    def of(cls, examples: DataFrame, settings: ForestSettings) -> "TrainingSet":
+        """Lay out at most `settings.max_rows` of the `examples`, which are read several times.
+
+        Each class weighs the same in total, however many of its rows are drawn.
+        """
         sizes = class_sizes(examples, "label")
         if not sizes:
             raise InputError("there is no sample to learn from")
-        if not examples.select(F.size("features")).first()[0]:
+        width = len(examples.select("features").first()[0])
+        if not width:
             raise InputError("there is no k-mer to learn from")
-        floors, shifted = _sparse_features(examples, max_bins)
+        quotas = even_quotas(sizes, settings.max_rows)
+        n_rows = sum(quotas.values())
+        units = {name: ceil(n_rows / len(quotas) / n / _WEIGHT_UNIT) for name, n in quotas.items()}
+        drawn = draw_by_class(examples, "sample_id", "label", sizes, quotas, settings.seed)
+        rounded = binned(
+            with_class_numbers(drawn, "label", units=units),
+            width,
+            sum(units[name] * n for name, n in quotas.items()),
+            settings.max_bins,
+        )
         label_no = F.array_position(F.lit(list(sizes)), F.col("label")) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
         # Similar rows reach the same nodes, so keeping them together spares the processor's cache.
         kin = [name for name in ("label", "source_id") if name in examples.columns]
+        n_partitions = _partitions(n_rows, width)
         rows = (
-            examples.repartition(_partitions(sizes, floors), "sample_id")
+            rounded.repartition(n_partitions, "sample_id")
             .sortWithinPartitions(*kin, "sample_id")
-            .withColumn("features", array_to_vector(shifted))
-            .select("*", label_no.alias("label_no", metadata=nominal))
+            .select(
+                "sample_id",
+                "features",
+                label_no.alias("label_no", metadata=nominal),
+                (F.col("units") * _WEIGHT_UNIT).alias("weight"),
+            )
         )
-        return cls(checkpointed(rows), list(sizes), sizes, floors)
-
-    def where(self, condition: Column) -> "TrainingSet":
-        """The examples that meet `condition`, in the same layout."""
-        rows = self.rows.where(condition)
-        return replace(self, rows=rows, sizes=class_sizes(rows, "label"))
-
-    def weighted_rows(self) -> DataFrame:
-        """The rows with a `weight` that is inverse to the size of their class."""
-        even = sum(self.sizes.values()) / len(self.sizes)
-        units = [ceil(even / self.sizes.get(name, 1) / _WEIGHT_UNIT) for name in self.labels]
-        weight = F.get(double_array(units), F.col("label_no").cast("int")) * _WEIGHT_UNIT
-        return self.rows.withColumn("weight", weight)
+        return cls(checkpointed(rows), list(sizes), sum(sizes.values()), n_partitions)
 
 
 def fit_forest(
     training: TrainingSet, settings: ForestSettings, n_tasks: int = TASKS_PER_FOREST
 ) -> Forest:
-    """A random forest with classes weighted inversely to their size.
+    """A random forest in which every tree has a bootstrap draw of its own.
 
     A fit runs one task per partition. Where that is fewer than `n_tasks`, the trees are shared
-    among several fits that run side by side.
+    among several fits. At most `CONCURRENT_FITS` run at once, however their callers are nested.
     """
-    n_fits = ceil(n_tasks / _partitions(training.sizes, training.floors))
+    n_fits = ceil(n_tasks / training.n_partitions)
     trees_per_fit = max(ceil(settings.n_estimators / n_fits), MIN_TREES_PER_FIT)
-    rows = training.weighted_rows()
-    return grow_trees(training, settings, trees_per_fit, lambda _: rows, bootstrap=True)
 
-
-def grow_trees(
-    training: TrainingSet,
-    settings: ForestSettings,
-    trees_per_fit: int,
-    rows_of: Callable[[int], DataFrame],
-    bootstrap: bool,
-) -> Forest:
-    """Pool the trees of concurrent fits, each on the weighted `rows_of` its first tree number."""
-    spark = training.rows.sparkSession
-    folder = scratch_dir(spark, "trees")
-
-    def fit(start: int) -> int:
-        model = RandomForestClassifier(
+    def fit(start: int) -> tuple[RandomForestClassificationModel, float]:
+        estimator = RandomForestClassifier(
             labelCol="label_no",
             weightCol="weight",
             numTrees=min(trees_per_fit, settings.n_estimators - start),
@@ -116,61 +113,21 @@ def grow_trees(
             featureSubsetStrategy=settings.max_features,
             minInstancesPerNode=settings.min_samples_leaf,
             maxBins=settings.max_bins,
-            bootstrap=bootstrap,
             seed=settings.seed + start * _SEED_STRIDE,
-            cacheNodeIds=trees_per_fit > 1,
+            cacheNodeIds=True,
             maxMemoryInMB=STATISTICS_MB,
             checkpointInterval=_CHECKPOINT_INTERVAL,
-        ).fit(rows_of(start))
-        model.save(f"{folder}/from-{start}")
-        return model.totalNumNodes
+        )
+        with _fit_slots:
+            started = time.perf_counter()
+            return estimator.fit(training.rows), time.perf_counter() - started
 
     starts = range(0, settings.n_estimators, trees_per_fit)
-    n_nodes = sum(map_concurrently(spark, fit, starts))
-    saved = spark.read.parquet(*(f"{folder}/from-{start}/data" for start in starts))
-    return Forest(_saved_nodes(saved, training.floors), n_nodes, training.labels, settings)
-
+    models, seconds = zip(*map_concurrently(training.rows.sparkSession, fit, starts), strict=True)
+    return Forest(models, training.labels, settings, sum(seconds))
 
-def _sparse_features(examples: DataFrame, max_bins: int) -> tuple[list[float], Column]:
-    """Each feature's lowest value, and the features in the form that MLlib fits fastest.
 
-    They are shifted to start at 0, as MLlib skips zeros. A k-mer whose carriers would not fill one
-    bin can only be split by its presence, so it is capped to two values and gets no idle bins.
-    """
-    floors = examples.agg(Summarizer.min(array_to_vector("features"))).first()[0].tolist()
-    shifted = F.zip_with("features", double_array(floors), lambda value, floor: value - floor)
-    summary = Summarizer.metrics("count", "numNonZeros", "max").summary(array_to_vector(shifted))
-    n_rows, carriers, highest = examples.agg(summary).first()[0]
-    caps = [
-        top * _TRACE if n * max_bins < n_rows else top
-        for n, top in zip(carriers.tolist(), highest.tolist(), strict=True)
-    ]
-    return floors, F.zip_with(shifted, double_array(caps), lambda value, cap: F.least(value, cap))
-
-
-def _partitions(sizes: ClassSizes, floors: Sequence[float]) -> int:
+def _partitions(n_rows: int, width: int) -> int:
     """Few partitions, since each ships statistics for every node, but none of them large."""
-    n_rows = sum(sizes.values())
     for_speed = min(ceil(n_rows / ROWS_PER_PARTITION), _FEW_PARTITIONS)
-    return max(for_speed, ceil(n_rows * (len(floors) + _CELLS_FOR_TREES) / CELLS_PER_PARTITION))
-
-
-def _saved_nodes(saved: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """The nodes of saved MLlib forests, with thresholds shifted back to the features as given."""
-    first_tree = F.regexp_extract("_metadata.file_path", r"/from-(\d+)/data/[^/]+$", 1).cast("int")
-    node, split = F.col("nodeData"), F.col("nodeData.split")
-    class_weights = node["impurityStats"]
-    weight = F.aggregate(class_weights, F.lit(0.0), lambda total, part: total + part)
-    shares = F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight")))
-    floor = F.get(double_array(floors), split["featureIndex"])
-    return saved.withColumns({"tree_no": first_tree + F.col("treeID"), "weight": weight}).select(
-        "tree_no",
-        node["id"].alias("node_no"),
-        split["featureIndex"].alias("feature"),
-        (F.get(split["leftCategoriesOrThreshold"], 0) + floor).alias("threshold"),
-        node["leftChild"].alias("left"),
-        node["rightChild"].alias("right"),
-        node["rawCount"].alias("n_rows"),
-        (node["gain"] * F.col("weight")).alias("decrease"),
-        shares.alias("shares"),
-    )
+    return max(for_speed, ceil(n_rows * (width + _CELLS_FOR_TREES) / CELLS_PER_PARTITION))

@@ -1,36 +1,37 @@
-"""A fitted forest as a table of nodes, and the scoring of samples with it.
+"""A fitted forest, and the scoring of samples with it.
 
-Holding MLlib's trees as a table gives what its model class cannot: votes by a subset of the trees
-(out-of-bag scores) and votes by trees cut short (a smaller depth, a least node size to split).
+MLlib scores in the JVM. It cannot let only some trees vote (out-of-bag scores) or stop at small
+nodes (`min_samples_split`); for those two the trees are read as a table of nodes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from math import ceil
+from functools import cached_property, partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed
-from straintrace.functions.arrays import from_matrix, to_matrix
-from straintrace.functions.numeric import repeatable_sum
+from straintrace.execution import checkpointed, local_table, map_concurrently, temporary_dir
+from straintrace.functions.arrays import from_matrix, in_parts, to_matrix, with_vectors
+from straintrace.functions.numeric import ratio_or_zero, repeatable_sum
 from straintrace.rules import SEED
 
-NODES_PER_PASS = 2_000_000
-_ROWS_PER_WALK = 1024
-
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    `max_features` is "sqrt", "log2" or a share such as "0.3". `max_bins` is the number of ranges
-    into which MLlib cuts a feature. A k-mer tells by being present or absent, so a few suffice,
-    and more make a fit several times slower.
+    `max_features` is "sqrt", "log2" or a share such as "0.3". Node sizes count bootstrap repeats.
+    `max_bins` is the number of quantiles at which a feature can be split.
+
+    `max_rows` bounds the labelled rows of one fit, and with them the size of the model. More rows
+    than that are drawn from by class with a seeded hash, the largest classes giving way first.
+    Scoring and all reports still cover every row.
     """
 
     n_estimators: int = 100
@@ -38,107 +39,135 @@ class ForestSettings:
     max_features: str = "sqrt"
     min_samples_split: int = 2
     min_samples_leaf: int = 1
-    max_bins: int = 4
+    max_bins: int = 32
+    max_rows: int = 10_000
     seed: int = SEED
 
+    @property
+    def stops_early(self) -> bool:
+        """Whether `min_samples_split` forbids any split that `min_samples_leaf` allows."""
+        return self.min_samples_split > 2 * self.min_samples_leaf
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that vote on sorted `labels`.
+    """MLlib models whose trees vote together on sorted `labels`."""
 
-    `nodes` has `tree_no, node_no, feature, threshold, left, right, n_rows, decrease, shares`. A
-    tree's nodes are numbered from 0 at its root, and a leaf has `left` -1.
-    """
-
-    nodes: DataFrame
-    n_nodes: int
+    models: Sequence[RandomForestClassificationModel]
     labels: list[str]
     settings: ForestSettings
+    fit_seconds: float | None = None
 
-    def importances(self) -> DataFrame:
-        """Per `feature_no` (from 1) in any split, its mean share of a tree's impurity decrease."""
-        splits = self.nodes.where(
-            (F.col("left") >= 0)
-            & (F.col("decrease") > 0)
-            & (F.col("n_rows") >= self.settings.min_samples_split)
-        )
-        totals = checkpointed(
-            splits.groupBy("tree_no").agg(repeatable_sum(F.col("decrease")).alias("total"))
-        )
-        importance = repeatable_sum(F.try_divide("decrease", "total")) / max(totals.count(), 1)
-        # The totals have one row per tree, whatever the data.
-        return (
-            splits.join(F.broadcast(totals), "tree_no")
-            .groupBy((F.col("feature") + 1).alias("feature_no"))
-            .agg(importance.alias("importance"))
+    def save(self, folder: str) -> None:
+        """Write the models to numbered subfolders of a new `folder`."""
+        numbers = range(len(self.models))
+        map_concurrently(
+            SparkSession.active(), lambda no: self.models[no].save(f"{folder}/{no}"), numbers
         )
 
-    def predict(
-        self, rows: DataFrame, cut_to: ForestSettings | None = None, voters: Column | None = None
-    ) -> DataFrame:
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """`tree_no, node_no, feature, threshold, left, right, n_rows, decrease, shares`.
+
+        A tree's nodes are numbered from 0 at its root. A leaf has `left` -1, and so has a node
+        with fewer rows than `min_samples_split`.
+        """
+        spark = SparkSession.active()
+        firsts = accumulate((model.getNumTrees for model in self.models[:-1]), initial=0)
+        with temporary_dir(spark, "trees") as folder:
+            self.save(folder)
+            parts = (
+                _saved_nodes(spark.read.parquet(f"{folder}/{no}/data"), first, self.settings)
+                for no, first in enumerate(firsts)
+            )
+            return checkpointed(reduce(DataFrame.union, parts))
+
+    def importances(self) -> DataFrame:
+        """Per `feature_no` (from 1) in any split, its mean share of a tree's impurity decrease."""
+        if self.settings.stops_early:
+            return _importances(self.nodes)
+        pooled = sum(m.featureImportances.toArray() * m.getNumTrees for m in self.models).tolist()
+        total = sum(pooled)
+        shares = [(no, value / total) for no, value in enumerate(pooled, start=1) if value > 0]
+        return local_table(SparkSession.active(), shares, "feature_no int, importance double")
+
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by the `predicted_label` with the highest mean probability.
 
-        Ties go to the lowest label. With `cut_to`, the answer is that of the smaller forest within
-        this one. `voters` holds a boolean per tree; a row on which no tree may vote gets null.
+        Ties go to the lowest label. If the rows have `voters`, a boolean per tree, only those trees
+        count, and a row on which none may vote gets null.
         """
-        tallied = rows.withColumn("votes", F.array_repeat(F.lit(0.0), len(self.labels)))
-        if voters is not None:
-            tallied = tallied.withColumn("voters", voters)
-        *earlier, last = self._tree_batches
-        for trees in earlier:
-            tallied = checkpointed(self._vote(tallied, trees, cut_to, keep=tallied))
-        tallied = self._vote(tallied, last, cut_to, keep=tallied.drop("features", "voters"))
+        tallied = with_vectors(rows).withColumn("votes", F.lit([0.0] * len(self.labels)))
+        result = tallied.drop("features", "voters")
+        if self.settings.stops_early or "voters" in rows.columns:
+            walk = partial(_votes, self._node_table, self.settings.max_depth, result.columns)
+            tallied = tallied.mapInArrow(walk, result.schema)
+        else:
+            votes = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
+            for model in self.models:
+                tallied = model.transform(tallied).withColumn("votes", votes).select(tallied.columns)
         most = F.array_max("votes")
         winner = F.element_at(F.lit(self.labels), F.array_position("votes", most).cast("int"))
-        return tallied.withColumn("predicted_label", F.when(most > 0, winner)).drop("votes")
+        return tallied.select(
+            *result.drop("votes").columns, F.when(most > 0, winner).alias("predicted_label")
+        )
 
     @cached_property
-    def _tree_batches(self) -> list[Broadcast]:
-        """The trees in broadcasts of about `NODES_PER_PASS`; each takes one pass over the rows."""
-        n_batches = min(ceil(self.n_nodes / NODES_PER_PASS), self.settings.n_estimators)
-        context = self.nodes.sparkSession.sparkContext
-        return [
-            context.broadcast(
-                self.nodes.where(F.col("tree_no") % n_batches == batch)
-                .drop("decrease")
-                .toArrow()
-                .sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-            )
-            for batch in range(n_batches)
-        ]
+    def _node_table(self) -> pa.Table:
+        """All nodes in one piece. A tree has at most twice `max_rows` of them."""
+        nodes = self.nodes.drop("n_rows", "decrease").toArrow()
+        return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+
+def _saved_nodes(saved: DataFrame, first_tree: int, settings: ForestSettings) -> DataFrame:
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    class_weights = node["impurityStats"]
+    weight = F.aggregate(class_weights, F.lit(0.0), lambda total, part: total + part)
+    may_split = node["rawCount"] >= settings.min_samples_split
+    return saved.withColumn("weight", weight).select(
+        (first_tree + F.col("treeID")).alias("tree_no"),
+        node["id"].alias("node_no"),
+        split["featureIndex"].alias("feature"),
+        F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
+        F.when(may_split, node["leftChild"]).otherwise(-1).alias("left"),
+        node["rightChild"].alias("right"),
+        node["rawCount"].alias("n_rows"),
+        (node["gain"] * F.col("weight")).alias("decrease"),
+        F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight"))).alias("shares"),
+    )
+
 
-    def _vote(
-        self, rows: DataFrame, trees: Broadcast, cut_to: ForestSettings | None, keep: DataFrame
-    ) -> DataFrame:
-        add_votes = partial(_add_votes, trees, cut_to or self.settings, keep.columns)
-        return rows.mapInArrow(add_votes, keep.schema)
+def _importances(nodes: DataFrame) -> DataFrame:
+    splits = nodes.where((F.col("left") >= 0) & (F.col("decrease") > 0))
+    totals = checkpointed(
+        splits.groupBy("tree_no").agg(repeatable_sum(F.col("decrease")).alias("total"))
+    )
+    importance = repeatable_sum(F.try_divide("decrease", "total")) / max(totals.count(), 1)
+    # The totals have one row per tree, whatever the data.
+    return (
+        splits.join(F.broadcast(totals), "tree_no")
+        .groupBy((F.col("feature") + 1).alias("feature_no"))
+        .agg(importance.alias("importance"))
+    )
 
 
-def _add_votes(
-    trees: Broadcast, settings: ForestSettings, keep: list[str], batches: Iterator[pa.RecordBatch]
+def _votes(
+    nodes: pa.Table, depth: int, keep: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Walk all rows down all trees at once, a level at a time. A leaf leads to itself."""
-    nodes = trees.value
-    tree_no, node_no, feature, threshold, left, right, n_rows = (
-        nodes[name].to_numpy()
-        for name in ("tree_no", "node_no", "feature", "threshold", "left", "right", "n_rows")
+    node_no, feature, threshold, left, right = (
+        nodes[name].to_numpy() for name in ("node_no", "feature", "threshold", "left", "right")
     )
-    shares = to_matrix(nodes["shares"])
-    own = np.arange(len(nodes))
-    splits = (left >= 0) & (n_rows >= settings.min_samples_split)
+    shares, own, splits = to_matrix(nodes["shares"]), np.arange(len(nodes)), left >= 0
     left, right = (np.where(splits, own - node_no + child, own) for child in (left, right))
-    roots = own[(node_no == 0) & (tree_no < settings.n_estimators)]
-
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_WALK):
-            part = batch.slice(start, _ROWS_PER_WALK)
-            features = to_matrix(part["features"])
-            at = np.tile(roots, (len(part), 1))
-            for _ in range(settings.max_depth):
-                values = np.take_along_axis(features, feature[at], axis=1)
-                at = np.where(values <= threshold[at], left[at], right[at])
-            ballots = shares[at]
-            if "voters" in part.column_names:
-                ballots *= to_matrix(part["voters"])[:, tree_no[roots], None]
-            votes = from_matrix(to_matrix(part["votes"]) + ballots.sum(axis=1))
-            yield pa.record_batch({name: votes if name == "votes" else part[name] for name in keep})
+    for part in in_parts(batches):
+        features = to_matrix(part["features"])
+        at = np.tile(own[node_no == 0], (len(part), 1))
+        for _ in range(depth):
+            values = np.take_along_axis(features, feature[at], axis=1)
+            at = np.where(values <= threshold[at], left[at], right[at])
+        ballots = shares[at]
+        if "voters" in part.column_names:
+            ballots *= to_matrix(part["voters"])[:, :, None]
+        votes = from_matrix(ballots.sum(axis=1))
+        yield pa.record_batch({name: votes if name == "votes" else part[name] for name in keep})

@@ -3,9 +3,12 @@
 import logging
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from straintrace.functions.arrays import has_vectors, map_vectors, to_matrix
 from straintrace.functions.numeric import random_bits, random_fraction
 from straintrace.operators.diversity import even_classes_score
 from straintrace.operators.neighbours import N_NEIGHBOURS, approx_nearest_in_class, nearest_in_class
@@ -55,12 +58,15 @@ def smote(
         ends = growing.select(F.col("sample_id").alias(f"{end}_id"), F.col("features").alias(end))
         segments = segments.join(ends.hint("merge"), f"{end}_id")
 
-    between = F.zip_with("base", "neighbour", lambda a, b: a + F.col("gap") * (b - a))
-    return (
+    draws = (
         draw_places(segments, label, {name: sizes[name] * k for name in missing}, missing, seed)
         .withColumn("gap", random_fraction(random_bits(seed, "gap", label, "draw_no")))
-        .select(label, "draw_no", "base_id", "neighbour_id", "gap", between.alias("features"))
+        .select(label, "draw_no", "base_id", "neighbour_id", "gap", "base", "neighbour")
     )
+    if has_vectors(samples):
+        return map_vectors(draws, ["base", "neighbour"], _between)
+    between = F.zip_with("base", "neighbour", lambda a, b: a + F.col("gap") * (b - a))
+    return draws.withColumn("features", between).drop("base", "neighbour")
 
 
 def compare_strategies(
@@ -92,6 +98,11 @@ def compare_strategies(
     )
 
 
+def strategies_for(examples: DataFrame) -> DataFrame:
+    """`compare_strategies` for the classes in the `label` column of `examples`."""
+    return compare_strategies(examples.groupBy("label").agg(F.count("*").alias("n")), [])
+
+
 def rebalance(
     examples: DataFrame,
     strategy: str | None = None,
@@ -104,8 +115,7 @@ def rebalance(
     strategy is feasible, the rows stay as they are.
     """
     if strategy is None:
-        counts = examples.groupBy("label").agg(F.count("*").alias("n"))
-        best = compare_strategies(counts, []).where("chosen").first()
+        best = strategies_for(examples).where("chosen").first()
         strategy = best and best.strategy
     elif strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
@@ -123,3 +133,8 @@ def rebalance(
     if strategy == "undersample":
         return undersample(own, "sample_id", "label", seed).select(*own.columns)
     return own
+
+
+def _between(draws: pa.RecordBatch) -> np.ndarray:
+    base, neighbour = to_matrix(draws["base"]), to_matrix(draws["neighbour"])
+    return base + draws["gap"].to_numpy()[:, None] * (neighbour - base)

@@ -7,12 +7,14 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError, SizeLimitError
 from straintrace.execution import checkpointed, map_concurrently
-from straintrace.functions.arrays import flat_values, from_matrix, owner_rows
+from straintrace.functions.arrays import flat_values, from_matrix, in_parts, map_vectors, owner_rows
+from straintrace.functions.numeric import double_array
 from straintrace.operators.counts import (
     MIN_KMER_SHARE,
     of_cohort,
@@ -179,20 +181,37 @@ class FeatureSpace:
 
         def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = pd.Index(self.kmer_ids)
-            for batch in batches:
-                for start in range(0, len(batch), batch_rows):
-                    part = batch.slice(start, batch_rows)
-                    matrix, n_unknown = z_scores(part, places, self.means, self.scales)
-                    yield (
-                        part.select(names)
-                        .append_column("n_unknown", pa.array(n_unknown))
-                        .append_column("features", from_matrix(matrix))
-                    )
+            for part in in_parts(batches, batch_rows):
+                matrix, n_unknown = z_scores(part, places, self.means, self.scales)
+                yield (
+                    part.select(names)
+                    .append_column("n_unknown", pa.array(n_unknown))
+                    .append_column("features", from_matrix(matrix))
+                )
 
         return profiles.mapInArrow(
             densify, f"{others.toDDL()}, n_unknown bigint, features array<double>"
         )
 
+    def sparse_vectors(self, profiles: DataFrame) -> DataFrame:
+        """Replace each profile's cells by `features` that are scaled but not centred.
+
+        Absent k-mers stay 0, so the vectors are sparse. The shift from `vectors` is the same for
+        all samples, and changes no distance and no tree.
+        """
+
+        def scaled(part: pa.RecordBatch) -> np.ndarray:
+            return z_scores(part, pd.Index(self.kmer_ids), np.zeros(len(self)), self.scales)[0]
+
+        return map_vectors(profiles, ["kmer_ids", "counts"], scaled)
+
+    def centred(self, rows: DataFrame) -> DataFrame:
+        """Turn the `features` of `sparse_vectors` into those of `vectors`."""
+        shift = double_array((self.means / self.scales).tolist())
+        return rows.withColumn(
+            "features", F.zip_with(vector_to_array("features"), shift, lambda x, mean: x - mean)
+        )
+
 
 def z_scores(
     profiles: pa.RecordBatch | pa.Table, kmers: pd.Index, means: np.ndarray, scales: np.ndarray

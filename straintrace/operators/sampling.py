@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.execution import collect_bounded, local_table, task_count
+from straintrace.execution import checkpointed, collect_bounded, local_table, task_count
 from straintrace.functions.numeric import random_bits, random_index
+from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import number_rows
 from straintrace.operators.tiles import each_index
 from straintrace.rules import SEED
@@ -69,6 +70,28 @@ def holdout_quotas(sizes: ClassSizes, holdout_pct: int) -> dict[str, int]:
     return quotas
 
 
+def even_quotas(sizes: ClassSizes, limit: int) -> dict[str, int]:
+    """Share at most `limit` rows among the classes as evenly as their sizes allow."""
+    if limit < len(sizes):
+        raise InputError(f"{limit} rows cannot represent {len(sizes)} classes")
+    quotas = {}
+    for name in sorted(sizes, key=lambda name: (sizes[name], name)):
+        quotas[name] = min(sizes[name], limit // (len(sizes) - len(quotas)))
+        limit -= quotas[name]
+    return {name: quotas[name] for name in sizes}
+
+
+def draw_by_class(
+    df: DataFrame, key: str, label: str, sizes: ClassSizes, quotas: ClassSizes, seed: int = SEED
+) -> DataFrame:
+    """Each class's quota of rows, drawn without replacement."""
+    if quotas == sizes:
+        return df
+    shuffled = _shuffled(df.select(key, label), key, label, sizes, random_bits(seed, "quota", key))
+    drawn = with_class_numbers(shuffled, label, quota=quotas).where(F.col("place") <= F.col("quota"))
+    return lookup_join(df, checkpointed(drawn.select(key)), [key], "left_semi")
+
+
 def stratified_split(
     df: DataFrame,
     key: str,
@@ -120,7 +143,7 @@ def oversample(df: DataFrame, key: str, label: str, seed: int = SEED) -> DataFra
     """Each class's own rows by key, then random copies up to the size of the largest class."""
     sizes = class_sizes(df, label)
     largest = max(sizes.values(), default=0)
-    own = number_rows(df, [label], [key], "place", largest)
+    own = _numbered(df, key, label, sizes, [key])
     missing = {name: largest - size for name, size in sizes.items() if size < largest}
     copies = with_class_numbers(draw_places(own, label, sizes, missing, seed), label, size=sizes)
     return own.select(
@@ -154,4 +177,15 @@ def draw_places(
 
 def _shuffled(df: DataFrame, key: str, label: str, sizes: ClassSizes, luck: Column) -> DataFrame:
     """Add each row's `place`, from 1, in a random order of its class."""
-    return number_rows(df, [label], [luck, key], "place", max(sizes.values(), default=0))
+    return _numbered(df, key, label, sizes, [luck, key])
+
+
+def _numbered(
+    df: DataFrame, key: str, label: str, sizes: ClassSizes, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's `place` in its class. Only keys are ranked; other columns are joined back."""
+    largest = max(sizes.values(), default=0)
+    places = number_rows(df.select(key, label), [label], order, "place", largest)
+    if len(df.columns) > 2:
+        places = lookup_join(df, checkpointed(places.drop(label)), [key])
+    return places.select(*df.columns, "place")

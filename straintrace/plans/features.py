@@ -1,10 +1,10 @@
 """From clean metadata and counts to model input, and the choice of the k-mers in it."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
@@ -13,6 +13,7 @@ from straintrace.models.bundle import ModelBundle
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.correlation import correlated_pairs, prune_correlated
+from straintrace.operators.correlation_sketch import approx_correlated_pairs
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.identity import sample_labels
 from straintrace.operators.importance import attach_sequences, rank_importances
@@ -33,7 +34,8 @@ class Cohorts:
     """Clean `metadata` matched to `counts`. All targets share the work done here.
 
     The training `vocabulary` is by default every k-mer with a training row in `counts`. With a
-    `catalogue`, reports and models list k-mers with their sequences.
+    `catalogue`, reports and models list k-mers with their sequences. Reports call a target by its
+    column's name, unless `titles` has another.
     """
 
     metadata: DataFrame
@@ -41,11 +43,14 @@ class Cohorts:
     targets: Sequence[str] = TARGETS
     vocabulary: DataFrame | None = None
     catalogue: DataFrame | None = None
+    titles: Mapping[str, str] = field(default_factory=dict)
+    exact_correlations: bool = True
 
     @cached_property
     def labels(self) -> DataFrame:
-        """The targets of every described sample."""
-        return sample_labels(self.metadata, self.targets).drop("row_no", "n_rows")
+        """The targets of every described sample that has them all."""
+        labels = sample_labels(self.metadata, self.targets).drop("row_no", "n_rows")
+        return labels.dropna(subset=list(self.targets))
 
     @cached_property
     def matrix(self) -> TrainingMatrix:
@@ -64,13 +69,18 @@ class Cohorts:
     def kmer_status(self) -> DataFrame:
         """Whether each training k-mer is constant, correlated with an earlier one, or kept."""
         matrix = self.matrix.require_samples()
-        return checkpointed(prune_correlated(matrix, correlated_pairs(matrix)))
+        find_pairs = correlated_pairs if self.exact_correlations else approx_correlated_pairs
+        return checkpointed(prune_correlated(matrix, find_pairs(matrix)))
 
     @cached_property
     def pruned_space(self) -> FeatureSpace:
         """The k-mers that are neither constant nor redundant."""
         return self.space(self.kmer_status.where(F.col("status") == "kept"), "kmer_id")
 
+    def title(self, target: str) -> Column:
+        """The `target_name` column of a target's reports."""
+        return F.lit(self.titles.get(target, target)).alias("target_name")
+
     def with_sequences(self, kmers: DataFrame) -> DataFrame:
         """`kmers` with their `kmer` text, if there is a catalogue."""
         return kmers if self.catalogue is None else attach_sequences(kmers, self.catalogue)
@@ -93,13 +103,13 @@ class Cohorts:
         return space.vectors(profiles).select("cohort", "sample_id", *self.targets, "features")
 
     def examples(self, space: FeatureSpace, target: str) -> DataFrame:
-        """The training samples as `sample_id, label, features`."""
-        vectors = space.vectors(self.matrix.samples)
+        """The training samples as `sample_id, label, features`, sparse and stored once."""
+        vectors = space.sparse_vectors(self.matrix.samples)
         return checkpointed(vectors.select("sample_id", F.col(target).alias("label"), "features"))
 
     def fit(self, space: FeatureSpace, target: str, settings: ForestSettings) -> ModelBundle:
         """A model of `target`, fitted on all training samples."""
-        training = TrainingSet.of(self.examples(space, target), settings.max_bins)
+        training = TrainingSet.of(self.examples(space, target), settings)
         return ModelBundle(fit_forest(training, settings), space, self.matrix.scaler)
 
     def rank_kmers(
@@ -107,7 +117,7 @@ class Cohorts:
     ) -> DataFrame:
         """`target_name, kmer_id, importance, top_rank, cumulative` by a forest on `space`."""
         scores = self.fit(space, target, settings).importances()
-        named = scores.select(F.lit(target).alias("target_name"), "kmer_id", "importance")
+        named = scores.select(self.title(target), "kmer_id", "importance")
         return rank_importances(named, ["target_name"])
 
     def predict_test(self, bundle: ModelBundle, target: str) -> DataFrame:

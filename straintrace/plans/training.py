@@ -32,11 +32,11 @@ logger = logging.getLogger(__name__)
 class TrainingConfig:
     """The sizes of a training run.
 
-    `forest` judges the hold-out sizes and lends its seed and bins to the search. By default the
-    search's folds are cut from the balanced rows, so its scores flatter: a synthetic row may be
+    `forest` judges the hold-out sizes and lends its seed, bins and bound on rows to the search. By
+    default its folds are cut from the balanced rows, so its scores flatter: a synthetic row may be
     scored by a forest that saw its parents. `balance_within_folds` balances after the cut instead.
-    The trees of the final forest share `bootstrap_draws`, each of which costs a fit; None gives
-    every tree its own.
+    Turning `exact_neighbours` or `exact_correlations` off trades a few misses for searches that
+    are not quadratic in the class size or in the vocabulary.
     """
 
     ranking_forest: ForestSettings = RANKING_FOREST
@@ -48,8 +48,8 @@ class TrainingConfig:
     n_candidates: int = tuning.N_CANDIDATES
     n_folds: int = N_FOLDS
     balance_within_folds: bool = False
-    bootstrap_draws: int | None = 25
     exact_neighbours: bool = True
+    exact_correlations: bool = True
     top_n: int = importance.TOP_N
 
     @classmethod
@@ -76,7 +76,7 @@ def select_kmers(cohorts: Cohorts, config: TrainingConfig, target: str) -> DataF
 
 def publish_selection(cohorts: Cohorts, output_dir: str, config: TrainingConfig) -> DataFrame:
     """Publish and return `select_kmers` of all targets, with what each filter left."""
-    spark = cohorts.counts.sparkSession
+    spark, cohorts = cohorts.counts.sparkSession, configured(cohorts, config)
     filters = cohorts.filter_report()
     rankings = map_concurrently(spark, partial(select_kmers, cohorts, config), cohorts.targets)
     reports = {
@@ -92,16 +92,21 @@ def train_models(
     cohorts: Cohorts, output_dir: str, model_dir: str, config: TrainingConfig
 ) -> DataFrame:
     """Train all targets side by side, each into its own subfolders; return the test predictions."""
-    spark = cohorts.counts.sparkSession
+    spark, cohorts = cohorts.counts.sparkSession, configured(cohorts, config)
     prepare(cohorts)
 
     def train(target: str) -> DataFrame:
         with VersionedFolder(spark, f"{output_dir}/{target}").publish() as folder:
-            return train_target(cohorts, target, folder, f"{model_dir}/{target}", config)
+            return train_target(cohorts, target, folder, f"{model_dir}/{target}", config).test
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, train, cohorts.targets))
 
 
+def configured(cohorts: Cohorts, config: TrainingConfig) -> Cohorts:
+    """`cohorts`, set to prune its k-mers as `config` asks."""
+    return replace(cohorts, exact_correlations=config.exact_correlations)
+
+
 def prepare(cohorts: Cohorts) -> None:
     """Do the work that all targets share, and fail before any fit if a cohort has no samples."""
     run_concurrently(
@@ -111,19 +116,28 @@ def prepare(cohorts: Cohorts) -> None:
 
 def train_target(
     cohorts: Cohorts, target: str, folder: str, model_dir: str, config: TrainingConfig
-) -> DataFrame:
-    """Write one target's reports to `folder` and its bundle to `model_dir`; return predictions."""
+) -> "Outcome":
+    """Write one target's reports to `folder` and its bundle to `model_dir`."""
     tuned = TunedModel.fit(cohorts, target, config)
-    predictions, *_ = run_concurrently(
+    validation, test, *_ = run_concurrently(
         cohorts.counts.sparkSession,
-        lambda: tuned.evaluate(cohorts.predict_test(tuned.bundle, target), f"{folder}/test"),
         lambda: tuned.evaluate(tuned.predict_validation(), f"{folder}/validation"),
+        lambda: tuned.evaluate(cohorts.predict_test(tuned.bundle, target), f"{folder}/test"),
         lambda: tuned.report_kmers(folder, config.top_n),
         lambda: tuned.report_tuning(folder),
         lambda: tuned.report_balance(folder),
         lambda: tuned.save(model_dir),
     )
-    return predictions
+    return Outcome(tuned.split, validation, test)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The split that training chose, and the final model's predictions."""
+
+    split: tuning.SplitChoice
+    validation: DataFrame
+    test: DataFrame
 
 
 @dataclass(frozen=True)
@@ -149,9 +163,7 @@ class TunedModel:
 
         split, search = _tune(cohorts.examples(space, target), config)
         logger.info("%s: refitting %s", target, search.best)
-        forest, votes = fit_with_oob(
-            split.balanced, search.best, bag_by="source_id", n_draws=config.bootstrap_draws
-        )
+        forest, votes = fit_with_oob(split.balanced, search.best)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
         return cls(cohorts, target, ranking, split, search, bundle, oob_accuracy(votes))
 
@@ -178,9 +190,10 @@ class TunedModel:
         write_reports(self.ranking.sparkSession, reports, folder)
 
     def report_tuning(self, folder: str) -> None:
-        """Write the scores of the hold-out sizes, of each setting, and of the winner's folds."""
+        """Write the scores of hold-out sizes, balancing strategies, settings and final folds."""
         reports = {
             "holdout_sizes": self.split.scores.coalesce(1),
+            "balancing": self.split.strategies.repartition(1),
             "setting_effects": setting_effects(self.search.candidates).drop("run_id"),
             "cross_validation": self.search.stability(),
         }
@@ -201,7 +214,7 @@ class TunedModel:
         self.bundle.save(model_dir, scores, {"search_results": self.search.results()})
 
     def _named(self, rows: DataFrame) -> DataFrame:
-        return checkpointed(rows.select(F.lit(self.target).alias("target_name"), "*"))
+        return checkpointed(rows.select(self.cohorts.title(self.target), "*"))
 
 
 def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoice, tuning.Search]:

@@ -93,7 +93,9 @@ def approx_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic samples that grow each region of six or more samples to the largest."""
-    return balancing.smote(_vectors(spark, data_dir), "region")
+    cohorts, space = inputs.selected_features(spark, data_dir)
+    samples = cohorts.examples(space, "region").withColumnRenamed("label", "region")
+    return space.centred(balancing.smote(samples, "region"))
 
 
 def _regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,14 +25,25 @@ def table(spark):
     return partial(local_table, spark)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +74,7 @@ def any_size(request, monkeypatch):
             "operators.correlation_sketch.BUCKET_KMERS": 16,
             "operators.sequence_search.WINDOW_BASES": 1,
             "sources.lines.BLOCK_LINES": 2,
-            "models.forest.NODES_PER_PASS": 40,
+            "operators.neighbours.CELL_ROWS": 8,
         }
         for name, value in limits.items():
             monkeypatch.setattr(f"straintrace.{name}", value)

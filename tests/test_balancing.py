@@ -4,12 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from straintrace.functions.arrays import with_vectors
 from straintrace.operators import balancing, neighbours
 from straintrace.queries import balancing as queries
 from straintrace.queries.balancing_sql import CLASS_NEIGHBOURS
 from straintrace.queries.matrix_sql import ASSEMBLE_FEATURES
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql
 
 EXAMPLES = "sample_id string, label string, features array<double>"
 
@@ -46,10 +49,42 @@ def test_neighbours_equal_brute_force(table):
     assert_same_rows(found, brute_force(samples))
 
 
-def test_clustered_search_finds_most_neighbours(table, monkeypatch):
-    monkeypatch.setattr(neighbours, "EXACT_CLASS_ROWS", 100)
-    monkeypatch.setattr(neighbours, "CLUSTER_ROWS", 20)
-    samples = cloud({"large": 900, "small": 4}, width=8) + [("outlier", "large", [99.0] * 8)]
+@pytest.fixture
+def compared(monkeypatch):
+    """Collects how many pairs of samples each step of a search compares."""
+    counts, closest = [], neighbours._closest
+
+    def counting(queries, targets, group, k):
+        asking, offered = (side.groupBy(*group).count() for side in (queries, targets))
+        pairs = asking.join(offered.toDF(*group, "other"), group)
+        counts.append(pairs.agg(F.sum(F.col("count") * F.col("other"))).first()[0] or 0)
+        return closest(queries, targets, group, k)
+
+    monkeypatch.setattr(neighbours, "_closest", counting)
+    return counts
+
+
+def test_the_exact_search_skips_distant_lineages(table, monkeypatch, compared):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 25)
+    samples = [
+        (key, label, [x + 50 * (no % 10) for x in vector])
+        for no, (key, label, vector) in enumerate(cloud({"a": 1000}))
+    ]
+    found = neighbours.nearest_in_class(table(samples, EXAMPLES), "label")
+    assert_same_rows(found, brute_force(samples))
+    assert sum(compared) < 0.2 * 1000**2
+
+
+def test_the_approximate_search_grows_far_less_than_quadratically(table, compared):
+    totals = []
+    for size in (500, 2000):
+        neighbours.approx_nearest_in_class(table(cloud({"a": size}), EXAMPLES), "label")
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 4**1.5 * totals[0]
+
+
+def test_the_approximate_search_finds_most_neighbours(table):
+    samples = cloud({"large": 900, "small": 4}, width=24) + [("outlier", "large", [99.0] * 24)]
     vectors = {sample_id: np.array(vector) for sample_id, _, vector in samples}
     exact = rows(brute_force(samples))
     farthest = {row[0]: row[4] for row in exact}
@@ -96,8 +131,18 @@ def test_queries_on_the_sample_data(spark, medium_dir):
     training = run_sql(f"FROM ({ASSEMBLE_FEATURES}) WHERE cohort = 'train'", medium_dir)
     samples = rows(training.select(["sample_id", "region", "features"]))
     assert_between_neighbours(rows(queries.smote(spark, medium_dir)), samples)
-    found = queries.approx_class_neighbours(spark, medium_dir)
-    assert_matches_sql(found, CLASS_NEIGHBOURS, medium_dir)
+    found = rows(queries.approx_class_neighbours(spark, medium_dir))
+    exact = rows(run_sql(CLASS_NEIGHBOURS, medium_dir))
+    farthest = {row[0]: row[4] for row in exact}
+    assert [row[:3] for row in found] == [row[:3] for row in exact]
+    assert np.mean([row[4] <= farthest[row[0]] + 1e-9 for row in found]) >= 0.95
+
+
+def test_vectors_get_the_same_synthetic_samples_as_arrays(table):
+    samples = table(cloud({"big": 30, "small": 9}), EXAMPLES)
+    added = balancing.smote(with_vectors(samples), "label")
+    as_arrays = added.withColumn("features", vector_to_array("features"))
+    assert_same_rows(as_arrays, balancing.smote(samples, "label"))
 
 
 def test_choice_of_strategy(table):

@@ -1,17 +1,17 @@
 """Forests on made-up examples in which the first two features decide the label."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.models import tuning
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
-from straintrace.models.out_of_bag import fit_with_oob, oob_accuracy
+from straintrace.models.out_of_bag import bootstrap_draws, fit_with_oob, oob_accuracy
 from tests.support import assert_same_rows, rows
 
 EXAMPLES = "sample_id string, label string, features array<double>"
@@ -26,7 +26,7 @@ def made_up(n, seed=0):
 
 
 def laid_out(examples):
-    return TrainingSet.of(examples, SETTINGS.max_bins)
+    return TrainingSet.of(examples, SETTINGS)
 
 
 def accuracy(predictions):
@@ -49,23 +49,11 @@ def noise(table):
     return table([(key, "ab"[int(key[1:]) % 2], x) for key, _, x in made_up(200)], EXAMPLES)
 
 
-@pytest.mark.usefixtures("any_size")
-def test_node_table_answers_and_weighs_as_mllib_does(examples, monkeypatch):
-    models, fit = [], RandomForestClassifier.fit
-
-    def recording_fit(estimator, data):
-        models.append(fit(estimator, data))
-        return models[-1]
-
-    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
-    training = laid_out(examples)
-    forest = fit_forest(training, SETTINGS)
-    [model] = models
-    answers = model.transform(training.rows).collect()
-    assert rows(forest.predict(examples).drop("label")) == rows(
-        (row.sample_id, forest.labels[int(row.prediction)]) for row in answers
-    )
-    assert_same_rows(forest.importances(), enumerate(model.featureImportances.values.tolist(), 1))
+def test_node_table_answers_and_weighs_as_mllib_does(examples, forest, monkeypatch):
+    answers, importances = rows(forest.predict(examples)), rows(forest.importances())
+    monkeypatch.setattr(ForestSettings, "stops_early", True)
+    assert rows(forest.predict(examples)) == answers
+    assert_same_rows(forest.importances(), importances)
 
 
 def test_forest_learns_the_planted_rule(table, forest):
@@ -75,12 +63,38 @@ def test_forest_learns_the_planted_rule(table, forest):
     assert sum(importances.values()) == pytest.approx(1)
 
 
-def test_a_rare_feature_is_split_by_its_presence(table):
-    carriers = [(f"c{no}", "asia", [1.0 + no]) for no in range(10)]
-    others = [(f"s{no}", "uk", [-0.2]) for no in range(190)]
-    forest = fit_forest(laid_out(table(carriers + others, EXAMPLES)), SETTINGS)
-    unseen = [("absent", "uk", [-0.2]), ("faint", "asia", [-0.19]), ("strong", "asia", [99.0])]
-    assert accuracy(forest.predict(table(unseen, EXAMPLES))) == 1
+@pytest.mark.parametrize("n_others", [800, 9000])
+def test_the_abundance_of_a_rare_kmer_tells_two_small_classes_apart(table, n_others):
+    def drawn(seed):
+        luck = np.random.default_rng(seed)
+        samples = [(f"f{no}", "faint", [luck.uniform(1, 2)]) for no in range(100)]
+        samples += [(f"s{no}", "strong", [luck.uniform(10, 11)]) for no in range(100)]
+        return table(samples + [(f"u{no}", "uk", [0.0]) for no in range(n_others)], EXAMPLES)
+
+    forest = fit_forest(TrainingSet.of(drawn(0), ForestSettings()), ForestSettings())
+    assert accuracy(forest.predict(drawn(1))) == 1
+
+
+def test_the_bound_on_rows_spares_small_classes_and_every_row_is_still_scored(examples):
+    bounded, truth = replace(SETTINGS, max_rows=200), {row[0]: row[1] for row in made_up(300)}
+    drawn = {row.sample_id for row in TrainingSet.of(examples, bounded).rows.collect()}
+    assert len(drawn) == 200 and Counter(truth[key] for key in truth.keys() - drawn) == {"uk": 100}
+    votes = fit_with_oob(examples, bounded)[1].collect()
+    assert len(votes) == 300
+    assert {row.n_trees for row in votes if row.sample_id not in drawn} == {SETTINGS.n_estimators}
+
+
+def test_every_tree_has_a_draw_of_its_own(examples, monkeypatch):
+    monkeypatch.setattr("straintrace.models.fitting.ROWS_PER_PARTITION", 80)
+    monkeypatch.setattr("straintrace.models.fitting.MIN_TREES_PER_FIT", 5)
+    training = laid_out(examples)
+    forest = fit_forest(training, SETTINGS)
+    fitted = bootstrap_draws(training, forest).join(training.rows, "sample_id").collect()
+    draws = np.array([row.draws for row in fitted])
+    assert len(np.unique(draws, axis=1).T) == SETTINGS.n_estimators
+    by_class = draws.T @ [row.weight * np.eye(3)[int(row.label_no)] for row in fitted]
+    roots = rows(forest.nodes.where("node_no = 0").select("tree_no", "shares"))
+    assert np.allclose([shares for _, shares in roots], by_class / by_class.sum(axis=1)[:, None])
 
 
 def test_trees_do_not_depend_on_the_layout(examples, monkeypatch):
@@ -93,7 +107,7 @@ def test_trees_do_not_depend_on_the_layout(examples, monkeypatch):
 
 
 def test_a_cut_forest_answers_as_a_plain_walk_does(forest, examples):
-    cut = replace(SETTINGS, n_estimators=5, max_depth=3, min_samples_split=110)
+    cut = replace(SETTINGS, min_samples_split=130)
     nodes = {(node.tree_no, node.node_no): node for node in forest.nodes.collect()}
 
     def shares(tree_no, features):
@@ -105,10 +119,11 @@ def test_a_cut_forest_answers_as_a_plain_walk_does(forest, examples):
         return np.array(node.shares)
 
     expected = [
-        (key, label, forest.labels[sum(shares(no, x) for no in range(5)).argmax()])
+        (key, label, forest.labels[sum(shares(no, x) for no in range(12)).argmax()])
         for key, label, x in made_up(300)
     ]
-    assert rows(forest.predict(examples, cut)) == rows(expected) != rows(forest.predict(examples))
+    answers = replace(forest, settings=cut).predict(examples)
+    assert rows(answers) == rows(expected) != rows(forest.predict(examples))
 
 
 def test_out_of_bag_votes_come_only_from_trees_that_never_saw_the_row(noise):
@@ -147,6 +162,8 @@ def test_search_prefers_the_first_of_the_settings_that_can_learn(examples):
     search = tuning.random_search(examples, [stump, SETTINGS, SETTINGS], n_folds=2)
     assert rows(search.candidates.select("candidate_no", "score_rank")) == [(0, 3), (1, 1), (2, 1)]
     assert (search.best_no, search.best) == (1, SETTINGS)
+    trials = search.trials.collect()
+    assert len({row.fit_seconds for row in trials}) == len({row.score_seconds for row in trials}) == 6
 
 
 def test_candidates_are_different_and_repeatable():

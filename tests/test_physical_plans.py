@@ -1,9 +1,20 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
+from straintrace.execution import local_table
+from straintrace.models.forest import ForestSettings
+from straintrace.models.tuning import fit_and_predict
+from straintrace.operators import correlation, sampling
 from straintrace.operators.counts import of_cohort, sample_profiles
+from straintrace.operators.matrix import training_matrix
+from straintrace.operators.sequence_search import find_matches
 from straintrace.queries import cleaning, inputs, sequences, surveillance
+from straintrace.sources.count_matrix import MatrixFiles
+from straintrace.sources.tables import SCHEMAS, read_table
 
 
 def plan(df, capsys):
@@ -16,6 +27,11 @@ def operators(df, capsys):
     return re.findall(r"^\(\d+\) (\w+)", plan(df, capsys), re.MULTILINE)
 
 
+def shuffled_columns(df, capsys):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan(df, capsys), re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def test_cohort_filter_and_column_choice_reach_the_scan(spark, small_dir, capsys):
     text = plan(sample_profiles(of_cohort(inputs.counts(spark, small_dir), "train")), capsys)
     assert "EqualTo(cohort,train)" in text and "batch_id" not in text
@@ -39,6 +55,48 @@ def test_each_task_sends_only_its_own_top_ten(spark, small_dir, capsys):
     )
 
 
+def test_a_wide_matrix_is_spread_without_shuffling_its_lines(spark, capsys, monkeypatch):
+    monkeypatch.setattr("straintrace.operators.joins.BROADCAST_BYTES", 0)
+    header = "\t".join(["kmer", *(f"SRR{no}" for no in range(15_000))])
+    lines = [("f", "train", 1, header), ("f", "train", 2, "ACGT" + "\t0\t3\t4" * 5000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cells = MatrixFiles(local_table(session, lines, SCHEMAS["matrix_lines"])).written_cells()
+    assert not shuffled_columns(cells, capsys) & {"text", "line_text", "labels"}
+    per_task = [row[1] for row in cells.groupBy(F.spark_partition_id()).sum("n").collect()]
+    assert sum(per_task) == 35_000 > 4 * max(per_task)
+
+
+def test_a_large_catalogue_is_searched_without_shuffling_positions(spark, table, small_dir, capsys):
+    luck = random.Random(0)
+    kmers = [(no, "".join(luck.choices("ACGT", k=luck.randint(20, 100)))) for no in range(30_000)]
+    subjects = read_table(spark, small_dir, "subject_sequences")
+    found = find_matches(table(kmers, SCHEMAS["kmers"]), subjects, max_mismatches=1)
+    assert not shuffled_columns(found, capsys) & {"seed", "ahead"}
+
+
+def test_the_pair_search_shuffles_only_pairs(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(correlation, "CELLS_PER_TASK", 5000)
+    monkeypatch.setattr(correlation, "checkpointed", lambda df: stages.append(df) or df)
+    stages = []
+    stages.append(correlation.correlated_pairs(training_matrix(inputs.counts(spark, small_dir))))
+    assert len(stages) == 2
+    for stage in stages:
+        assert shuffled_columns(stage, capsys) <= {"kmer_a", "kmer_b", "sum"}
+
+
+def test_no_vector_is_ranked_and_scoring_stays_in_the_jvm(spark, small_dir, capsys, monkeypatch):
+    ranked, number_rows = [], sampling.number_rows
+    monkeypatch.setattr(
+        sampling, "number_rows", lambda df, *rest: ranked.append(df.columns) or number_rows(df, *rest)
+    )
+    settings = ForestSettings(n_estimators=3, max_rows=30)
+    predictions = fit_and_predict(inputs.region_examples(spark, small_dir), settings, 20)
+    assert ranked == [["sample_id", "label"]] * 2
+    assert not {"Exchange", "MapInArrow"} & set(operators(predictions, capsys))
+
+
 def test_exact_search_joins_by_hash_and_stays_in_the_jvm(spark, small_dir, capsys):
     names = operators(sequences.search_sequences(spark, small_dir), capsys)
     assert {name for name in names if "Join" in name} == {"BroadcastHashJoin"}
