@@ -15,6 +15,7 @@ from straintrace.operators.counts import of_cohort
 from straintrace.plans import annotation, cleaning, loading, prediction, training, wrangling
 from straintrace.plans.features import Cohorts
 from straintrace.plans.merging import CountStore, SampleStore
+from straintrace.plans.named_targets import train_named_targets
 from straintrace.plans.workflow import run_workflow
 from straintrace.session import job_session
 from straintrace.sources import files
@@ -23,7 +24,7 @@ from straintrace.sources.delivery import Delivery, LandedDelivery, TextDelivery
 from straintrace.sources.fasta import read_subjects
 from straintrace.sources.hits import read_hit_lines
 from straintrace.sources.lines import read_lines
-from straintrace.sources.metadata_csv import read_metadata
+from straintrace.sources.metadata_csv import parse_metadata, read_metadata
 from straintrace.sources.reports import write_csv
 from straintrace.sources.store import VersionedFolder
 from straintrace.sources.tables import read_table, stream_table
@@ -44,12 +45,12 @@ _STREAMS = {
 def workflow(spark: SparkSession, args: Arguments) -> None:
     """Clean, train and annotate a delivery, resuming after the last finished stage."""
     delivery, config = _delivery(spark, args), _config(spark, args)
-    run_workflow(delivery, args.subjects, args.output_dir, config, args.targets)
+    run_workflow(delivery, args.subjects, args.output_dir, config, args.targets, args.gapped)
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean delivered metadata and cut it to the samples in the delivered matrices."""
-    cleaning.clean_delivery(_delivery(spark, args), args.output_dir)
+    cleaning.clean_delivery(_delivery(spark, args), args.output_dir, args.keep_extra_columns)
 
 
 def clean_tables(spark: SparkSession, args: Arguments) -> None:
@@ -77,6 +78,15 @@ def train(spark: SparkSession, args: Arguments) -> None:
     training.train_models(cohorts, args.output_dir, args.model_dir, config)
 
 
+def train_columns(spark: SparkSession, args: Arguments) -> None:
+    """Clean a delivery and learn any of its columns, such as Year, from the k-mers."""
+    delivery, config = _delivery(spark, args), _config(spark, args)
+    reports = f"{args.output_dir}/reports"
+    summary = train_named_targets(delivery, args.columns, reports, args.model_dir, config)
+    with VersionedFolder(spark, f"{args.output_dir}/summary").publish() as folder:
+        write_csv(summary.coalesce(1), f"{folder}/targets")
+
+
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Predict the origin of the samples in count matrices or a count table with a saved model."""
     bundle = ModelBundle.load(spark, args.model_dir)
@@ -84,8 +94,9 @@ def predict(spark: SparkSession, args: Arguments) -> None:
         counts = spark.read.parquet(files.require(spark, args.counts))
         prediction.predict_counts(bundle, counts, args.output_dir)
     else:
-        lines = read_lines(spark, args.counts, rules.TEST)
-        prediction.predict_matrices(bundle, MatrixFiles(lines), args.output_dir)
+        matrices = MatrixFiles(read_lines(spark, args.counts, rules.TEST))
+        metadata = args.metadata and parse_metadata(read_lines(spark, args.metadata, rules.TEST))
+        prediction.predict_matrices(bundle, matrices, args.output_dir, metadata, args.target)
 
 
 def annotate(spark: SparkSession, args: Arguments) -> None:
@@ -134,6 +145,8 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     counts = CountStore(spark, f"{args.output_dir}/counts")
     counts.initialize(read_table(spark, args.loaded_dir, "kmer_counts"))
     counts.merge(delivery.matrices.lines, read_table(spark, args.loaded_dir, "kmers"))
+    if args.compact:
+        counts.compact()
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -176,33 +189,44 @@ def parser() -> argparse.ArgumentParser:
     described = argparse.ArgumentParser(add_help=False)
     described.add_argument("--metadata", required=True, help="CSV, or a .parquet table")
 
-    modelled = argparse.ArgumentParser(add_help=False)
+    configured = argparse.ArgumentParser(add_help=False)
+    configured.add_argument("--config", help="JSON file that overrides fields of TrainingConfig")
+
+    modelled = argparse.ArgumentParser(add_help=False, parents=[configured])
     modelled.add_argument(
         "--targets", nargs="+", type=str.lower, choices=rules.TEXT_FIELDS, default=rules.TARGETS
     )
-    modelled.add_argument("--config", help="JSON file that overrides fields of TrainingConfig")
 
     subjects_help = "sequence collection: FASTA, or a .parquet table"
-    command(workflow, delivered, modelled).add_argument(
-        "--subjects", required=True, help=subjects_help
+    gapped_help = "align locally, with identity, e-value and bit score, instead of exactly"
+    sub = command(workflow, delivered, modelled)
+    sub.add_argument("--subjects", required=True, help=subjects_help)
+    sub.add_argument("--gapped", action="store_true", help=gapped_help)
+
+    command(clean, delivered).add_argument(
+        "--keep-extra-columns", action="store_true", help="also publish all further columns"
     )
-    command(clean, delivered)
     command(clean_tables, loaded)
-    command(train, delivered, modelled).add_argument(
-        "--model-dir", required=True, help="folder for one model per target"
-    )
+
+    models_help = "folder for one model per target"
+    command(train, delivered, modelled).add_argument("--model-dir", required=True, help=models_help)
+    sub = command(train_columns, delivered, configured)
+    sub.add_argument("--columns", nargs="+", required=True, help="header names, exactly as written")
+    sub.add_argument("--model-dir", required=True, help=models_help)
 
     sub = command(predict)
     sub.add_argument("--model-dir", required=True, help="one target's model folder")
     sub.add_argument("--counts", required=True, help="TSV matrices, or a .parquet count table")
+    sub.add_argument("--metadata", help="CSV that describes the matrices' samples, for comparison")
+    sub.add_argument("--target", type=str.lower, choices=rules.TEXT_FIELDS, default="region")
 
     sub = command(annotate)
-    sub.add_argument("--top-kmers", required=True, help="CSV with top_rank, kmer and importance")
+    sub.add_argument("--top-kmers", required=True, help="CSV with kmer and importance")
     sub.add_argument("--run-column", default="target_name", help="column that names the model")
     source = sub.add_mutually_exclusive_group()
     source.add_argument("--subjects", help=subjects_help)
     source.add_argument("--hits", help="twelve-field tabular output of an outside aligner")
-    sub.add_argument("--gapped", action="store_true", help="align locally instead of exactly")
+    sub.add_argument("--gapped", action="store_true", help=gapped_help)
 
     command(wrangle, described)
     command(diversity, described)
@@ -211,9 +235,11 @@ def parser() -> argparse.ArgumentParser:
         "name", choices=queries.by_name(), metavar="NAME", help="one of: %(choices)s"
     )
 
-    command(merge, delivered).add_argument(
+    sub = command(merge, delivered)
+    sub.add_argument(
         "--loaded-dir", required=True, help="folder with sample_metadata, kmer_counts and kmers"
     )
+    sub.add_argument("--compact", action="store_true", help="then store the counts as one version")
 
     sub = command(stream, loaded)
     sub.add_argument("table", choices=[*_STREAMS, "predictions"])

@@ -7,9 +7,11 @@ tab-separated folder per run: the cleaned k-mer, its importance, and the fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straintrace.errors import InputError
 from straintrace.execution import checkpointed, run_concurrently
 from straintrace.operators.alignment import best_alignments
 from straintrace.operators.hits import attach_first_hits
+from straintrace.operators.ranking import number_rows
 from straintrace.operators.sequence_search import best_matches, clean_kmers, skipped_kmers
 from straintrace.sources.fasta import write_fasta
 from straintrace.sources.hits import invalid_hit_lines, parse_hits
@@ -18,10 +20,28 @@ from straintrace.sources.store import VersionedFolder
 
 
 def read_top_kmers(spark: SparkSession, location: str, run: str = "run_id") -> DataFrame:
-    """A top k-mer table from headed CSV, with its columns found by name."""
-    return read_csv(spark, location).select(
-        run, F.col("top_rank").cast("int"), "kmer", F.col("importance").cast("double")
-    )
+    """A top k-mer table from headed CSV.
+
+    Columns are found by name; without `kmer` and `importance` these are the first two. Without a
+    `run` column all rows form the run "all", and without `top_rank` they rank by importance.
+    """
+    top = read_csv(spark, location)
+    titles = {title.lower() for title in top.columns}
+    if not {"kmer", "importance"} <= titles:
+        if len(titles) < 2:
+            raise InputError(f"{location} needs a k-mer column and an importance column")
+        top = top.toDF("kmer", "importance", *top.columns[2:])
+    top = top.withColumn("importance", F.col("importance").try_cast("double"))
+    if run.lower() not in titles:
+        top = top.withColumn(run, F.lit("all"))
+    if "top_rank" not in titles:
+        top = number_rows(top, [run], [F.desc("importance"), "kmer"], "top_rank")
+    return top.select(run, F.col("top_rank").cast("int"), "kmer", "importance")
+
+
+def find_hits(top: DataFrame, subjects: DataFrame, gapped: bool) -> DataFrame:
+    """`exact_hits`, or if `gapped` the best local alignments with identity, e-value and bits."""
+    return best_alignments(clean_kmers(top), subjects) if gapped else exact_hits(top, subjects)
 
 
 def exact_hits(top: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -35,7 +55,7 @@ def annotate(
 ) -> DataFrame:
     """Look the k-mers up in `subjects`, exactly or by local alignment, and publish the summary."""
     top = checkpointed(top)
-    hits = best_alignments(clean_kmers(top), subjects) if gapped else exact_hits(top, subjects)
+    hits = find_hits(top, subjects, gapped)
     with VersionedFolder(top.sparkSession, output_dir).publish() as folder:
         return write_summary(top, hits, folder, run)
 

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from straintrace import rules
-from straintrace.execution import checkpointed, run_concurrently
+from straintrace.execution import checkpointed, collect_bounded, run_concurrently
 from straintrace.operators import cleaning, profiling
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.identity import id_overlap
+from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import top_per_group
 from straintrace.sources.delivery import Delivery
-from straintrace.sources.metadata_csv import write_metadata
+from straintrace.sources.metadata_csv import MetadataFiles, write_metadata, write_wide_metadata
 from straintrace.sources.reports import write_reports
-from straintrace.sources.store import VersionedFolder
+from straintrace.sources.store import VersionedFolder, save_table
 
 STAGES = ("normalized", "stx", "pt", "repeats", "rare_classes", "matrix")
+MAX_COLUMNS = 20_000
 
 
 def standardize(metadata: DataFrame) -> DataFrame:
@@ -140,21 +142,46 @@ def clean_tables(metadata: DataFrame, counts: DataFrame, output_dir: str) -> Dat
     return job.clean
 
 
-def clean_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
-    """Clean delivered metadata files, and publish the result with its reports and rejects."""
+def clean_delivery(delivery: Delivery, output_dir: str, keep_extra: bool = False) -> DataFrame:
+    """Clean delivered metadata files, and publish the result with its reports and rejects.
+
+    With `keep_extra`, the rows get a map of `extras`, and are also published with all their columns
+    in the subfolder `all_columns`.
+    """
     with VersionedFolder(delivery.spark, output_dir).publish() as folder:
-        return write_clean_delivery(delivery, folder).drop("row_no")
+        clean = write_clean_delivery(delivery, folder)
+        if keep_extra:
+            clean = _write_all_columns(clean, delivery.metadata, f"{folder}/all_columns")
+    return clean.drop("row_no")
 
 
-def write_clean_delivery(delivery: Delivery, folder: str) -> DataFrame:
-    """The work of `clean_delivery`, in `folder`."""
+def delivery_cleaning(delivery: Delivery) -> Cleaning:
+    """The cleaning stages of delivered metadata, cut to the samples of the delivered matrices."""
     parsed, sequenced = run_concurrently(
         delivery.spark,
         lambda: delivery.metadata,
         lambda: checkpointed(delivery.matrices.samples().select("cohort", "sample_id").distinct()),
     )
-    job = Cleaning(parsed.in_delivery_order(), sequenced)
-    overlap = id_overlap(job.described, sequenced)
+    return Cleaning(parsed.in_delivery_order(), sequenced)
+
+
+def extra_fields(clean: DataFrame, parsed: MetadataFiles) -> DataFrame:
+    """Each clean row once per extra column of its cohort, with `field_name, field_value`.
+
+    The value comes from the row's own line and is normalised, so a missing one is empty.
+    """
+    values = parsed.extra_values.select(
+        F.struct("file_name", "line_no").alias("row_no"), "field_name", "field_value"
+    )
+    slots = lookup_join(clean, checkpointed(parsed.extra_columns()), ["cohort"])
+    filled = slots.join(values, ["row_no", "field_name"], "left")
+    return cleaning.normalize_text(filled, ["field_value"])
+
+
+def write_clean_delivery(delivery: Delivery, folder: str) -> DataFrame:
+    """Write the usual columns of a cleaned delivery, and its reports, to `folder`."""
+    job, parsed = delivery_cleaning(delivery), delivery.metadata
+    overlap = id_overlap(job.described, job.sequenced)
     job.write(
         folder,
         rejected_lines=parsed.rejected,
@@ -165,6 +192,24 @@ def write_clean_delivery(delivery: Delivery, folder: str) -> DataFrame:
     return job.clean
 
 
+def _write_all_columns(clean: DataFrame, parsed: MetadataFiles, folder: str) -> DataFrame:
+    spark, fields = clean.sparkSession, checkpointed(extra_fields(clean, parsed))
+    entries = F.collect_list(F.struct("field_name", "field_value"))
+    extras = fields.groupBy("row_no").agg(F.map_from_entries(entries).alias("extras"))
+    table = save_table(clean.join(extras, "row_no", "left"), f"{folder}/table")
+
+    titles = {cohort: [] for cohort in (rules.TRAIN, rules.TEST)}
+    for cohort, title in sorted(collect_bounded(parsed.extra_columns(), MAX_COLUMNS, "columns")):
+        titles.setdefault(cohort, []).append(title)
+    write_wide_metadata(spark, f"{folder}/table", titles, f"{folder}/csv")
+
+    missing = fields.groupBy("cohort", "field_name").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("field_value") == "").alias("n_missing")
+    )
+    write_reports(spark, {"missing_values": missing}, folder)
+    return table
+
+
 def _by_stage(**stages: DataFrame) -> DataFrame:
     named = (rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
     return reduce(DataFrame.unionByName, named)

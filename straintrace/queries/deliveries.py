@@ -1,13 +1,15 @@
 """Reading, checking, cleaning and merging delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from straintrace.execution import map_concurrently, run_concurrently
+from straintrace.execution import run_concurrently
 from straintrace.plans.cleaning import clean_delivery
 from straintrace.plans.merging import CountStore, SampleStore
 from straintrace.queries import inputs
 from straintrace.sources.delivery import LandedDelivery
 from straintrace.sources.reports import write_csv
+from straintrace.sources.store import write_tables
 from straintrace.sources.tables import read_table
 
 
@@ -28,7 +30,7 @@ def read_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "rejected_lines": matrices.rejected(),
     }
     with inputs.publishing(spark, "count_matrices") as folder:
-        map_concurrently(spark, lambda name: lists[name].write.parquet(f"{folder}/{name}"), lists)
+        write_tables(spark, lists, folder)
     return matrices.cells()
 
 
@@ -48,6 +50,13 @@ def clean_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_delivery(LandedDelivery(spark, data_dir), output_dir)
 
 
+def clean_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job with all columns; return each sample's value in each further column."""
+    output_dir = inputs.output_dir(spark, "clean_extra_columns")
+    clean = clean_delivery(LandedDelivery(spark, data_dir), output_dir, keep_extra=True)
+    return clean.select("cohort", "accession", F.explode("extras").alias("field_name", "field_value"))
+
+
 def merge_metadata_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sample table after the delivered descriptions of new samples have joined it."""
     store = SampleStore(spark, inputs.output_dir(spark, "sample_store"))

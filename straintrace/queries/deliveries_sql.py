@@ -1,6 +1,13 @@
 """What the queries on delivered files return, in DuckDB SQL."""
 
-from straintrace.queries.inputs_sql import cleaning_stages, fold, replacing, unless_missing
+from straintrace.queries.inputs_sql import (
+    cleaning_stages,
+    fold,
+    normalize,
+    quoted,
+    replacing,
+    unless_missing,
+)
 from straintrace.rules import TEXT_FIELDS
 from straintrace.sources.metadata_csv import TITLES
 
@@ -107,6 +114,23 @@ numbered AS (
 SELECT * EXCLUDE (row_no) FROM clean
 """
 
+CLEAN_EXTRA_COLUMNS = f"""
+WITH {_METADATA}, {_MATRICES},
+placed AS (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_no, * FROM delivered),
+numbered AS (SELECT * EXCLUDE (file_name, line_no) FROM placed),
+{cleaning_stages("numbered", "matrix_ids")},
+titled AS (FROM csv WHERE line_no = 1 AND list_contains(fields, 'Accession')),
+names AS (SELECT DISTINCT cohort, unnest(fields) AS field_name FROM titled),
+written_values AS (
+    SELECT clean.cohort, clean.accession, field_name,
+           line.fields[list_position(titled.fields, field_name)] AS field_value
+    FROM clean JOIN names USING (cohort) JOIN placed USING (row_no)
+    JOIN csv line USING (file_name, line_no) JOIN titled USING (file_name)
+    WHERE field_name NOT IN ('', {quoted(TITLES.values())})
+)
+SELECT * REPLACE ({normalize(unless_missing("field_value"))} AS field_value) FROM written_values
+"""
+
 MERGE_METADATA_DELIVERIES = f"""
 WITH {_METADATA}
 SELECT cohort, accession, country, region, sample_year, stx, pt, file_name AS source_file

@@ -1,5 +1,6 @@
 """Training, tuning, storing and using the origin models."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from straintrace.models import out_of_bag, tuning
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
 from straintrace.operators.trials import SETTINGS
-from straintrace.plans import training
+from straintrace.plans import named_targets, prediction, training
 from straintrace.plans.training import DEFAULT_CONFIG, TrainingConfig
 from straintrace.plans.workflow import run_workflow
 from straintrace.queries import inputs
@@ -126,6 +127,33 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def predict_delivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region of every sample in the delivered matrices, by a saved model, beside the true one."""
+    cohorts, space = inputs.selected_features(spark, data_dir)
+    fitted = cohorts.fit(space, "region", ForestSettings())
+    named = attach_sequences(fitted.scaler, read_table(spark, data_dir, "kmers"))
+    delivery = LandedDelivery(spark, data_dir)
+    return prediction.predict_matrices(
+        inputs.stored_and_loaded(replace(fitted, scaler=named), "region"),
+        delivery.matrices,
+        inputs.output_dir(spark, "predictions"),
+        delivery.metadata,
+    )
+
+
+def train_named_targets(
+    spark: SparkSession, data_dir: str, config: TrainingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Learn the toxin profile and the year from the delivered files, and say how that went."""
+    return named_targets.train_named_targets(
+        LandedDelivery(spark, data_dir),
+        ["Stx", "Year"],
+        inputs.output_dir(spark, "training_reports"),
+        inputs.output_dir(spark, "models"),
+        config,
+    )
+
+
 def train_origin_models(
     spark: SparkSession, data_dir: str, config: TrainingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Metadata CSV files, whose columns may come in a different order in every file."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from straintrace.operators.ranking import number_rows
 from straintrace.rules import MISSING_MARKERS
 from straintrace.sources import files
 from straintrace.sources.lines import data_lines, header_lines, read_lines
-from straintrace.sources.reports import write_csv
+from straintrace.sources.reports import folder_name, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -33,10 +34,20 @@ _FIELD_AND_COMMA = rf'\G({_QUOTED}[^,]*+|(?!")[^,]*+),'
 
 
 class MetadataFiles(NamedTuple):
-    """Typed `rows`, and the lines set aside as `rejected` with the reason."""
+    """Typed `rows`, and the lines set aside as `rejected` with the reason.
+
+    `columns` has each `cohort, field_name` in the header of an accepted file. `extra_values` has
+    `file_name, line_no, field_name, field_value` for the columns that `rows` leaves out.
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    columns: DataFrame
+    extra_values: DataFrame
+
+    def extra_columns(self) -> DataFrame:
+        """The `columns` beyond the usual ones."""
+        return self.columns.where(~F.col("field_name").isin(*TITLES.values()))
 
     def in_delivery_order(self) -> DataFrame:
         """`rows` with their file and line as one `row_no`, which sorts in order of delivery."""
@@ -59,8 +70,15 @@ def parse_metadata(lines: DataFrame) -> MetadataFiles:
         .when(_has_unclosed_quote(), "unclosed quote")
         .when(F.size("fields") > F.col("width"), "more fields than the header")
     )
+    extras = F.transform(
+        F.array_except("titles", F.lit([*TITLES.values(), ""])),
+        lambda title: F.struct(
+            title.alias("field_name"),
+            _unquote(F.get("fields", _index_of(title))).alias("field_value"),
+        ),
+    )
     parsed = checkpointed(
-        data.join(blocks.drop("text").hint("merge"), ["file_name", "block"], "left")
+        data.join(blocks.drop("cohort", "text").hint("merge"), ["file_name", "block"], "left")
         .withColumn("reason", reason)
         .select(
             "file_name",
@@ -69,12 +87,13 @@ def parse_metadata(lines: DataFrame) -> MetadataFiles:
             "reason",
             F.when(F.col("reason").isNotNull(), F.col("text")).alias("text"),
             *(_unquote(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in TITLES),
+            extras.alias("extras"),
         )
     )
+    accepted = parsed.where(F.col("reason").isNull())
     year = F.regexp_extract("sample_year", r"\A *([0-9]{1,9}) *\z", 1).try_cast("int")
     rows = (
-        parsed.where(F.col("reason").isNull())
-        .drop("reason", "text")
+        accepted.drop("reason", "text", "extras")
         .withColumns({name: null_if_any(F.col(name), MISSING_MARKERS) for name in TITLES})
         .withColumn("sample_year", year)
     )
@@ -82,7 +101,16 @@ def parse_metadata(lines: DataFrame) -> MetadataFiles:
         "file_name", F.lit(1).alias("line_no"), F.col("refusal").alias("reason"), "text"
     )
     rejected = parsed.select(*refused.columns).unionByName(refused)
-    return MetadataFiles(rows, rejected.where(F.col("reason").isNotNull()))
+    columns = headers.where(F.col("refusal").isNull()).select(
+        "cohort", F.explode(F.array_remove("titles", "")).alias("field_name")
+    )
+    extra_values = accepted.select("file_name", "line_no", F.inline("extras"))
+    return MetadataFiles(
+        rows,
+        rejected.where(F.col("reason").isNotNull()),
+        columns.distinct(),
+        extra_values.withColumn("field_value", null_if_any(F.col("field_value"), MISSING_MARKERS)),
+    )
 
 
 def read_metadata(spark: SparkSession, location: str) -> DataFrame:
@@ -102,9 +130,21 @@ def write_metadata(metadata: DataFrame, path: str) -> None:
     write_csv(metadata.select("cohort", *titled), path, folders=["cohort"])
 
 
+def write_wide_metadata(
+    spark: SparkSession, table: str, extra_columns: Mapping[str, Sequence[str]], path: str
+) -> None:
+    """`write_metadata` for a Parquet `table` with a map of `extras`, adding each cohort's own."""
+    # Titles may differ in case alone, which only a case-sensitive session will write.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", True)
+    for cohort, titles in extra_columns.items():
+        rows = session.read.parquet(table).where(F.col("cohort") == cohort)
+        wide = rows.select(*TITLES, *(F.col("extras")[title] for title in titles))
+        write_csv(wide.toDF(*TITLES.values(), *titles), f"{path}/cohort={folder_name(cohort)}")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file its `width`, the index of each known column (-1 if absent) and any `refusal`."""
-    titles = F.transform("fields", _unquote)
+    """Per file its `titles` and `width`, the index of each usual column, and any `refusal`."""
     refusal = F.when(_has_unclosed_quote(), "unclosed quote in the header").when(
         F.col("accession_at") < 0, "no Accession column"
     )
@@ -112,17 +152,18 @@ def _headers(lines: DataFrame) -> DataFrame:
         header_lines(lines)
         .withColumn("text", F.regexp_replace("text", "\\A\ufeff", ""))
         .withColumn("fields", _fields(F.col("text")))
-        .withColumns(
-            {
-                f"{name}_at": (F.array_position(titles, title) - 1).cast("int")
-                for name, title in TITLES.items()
-            }
-        )
+        .withColumn("titles", F.transform("fields", _unquote))
+        .withColumns({f"{name}_at": _index_of(F.lit(title)) for name, title in TITLES.items()})
         .withColumns({"width": F.size("fields"), "refusal": refusal})
-        .drop("cohort", "fields")
+        .drop("fields")
     )
 
 
+def _index_of(title: Column) -> Column:
+    """Where a header first has `title`, from 0; -1 if nowhere."""
+    return (F.array_position("titles", title) - 1).cast("int")
+
+
 def _fields(text: Column) -> Column:
     """The fields of a line, still quoted, up to the first whose quote is never closed."""
     return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
