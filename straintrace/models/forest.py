@@ -105,7 +105,8 @@ class Forest:
         else:
             votes = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
             for model in self.models:
-                tallied = model.transform(tallied).withColumn("votes", votes).select(tallied.columns)
+                voted = model.transform(tallied).withColumn("votes", votes)
+                tallied = voted.select(tallied.columns)
         most = F.array_max("votes")
         winner = F.element_at(F.lit(self.labels), F.array_position("votes", most).cast("int"))
         return tallied.select(
@@ -123,6 +124,7 @@ def _saved_nodes(saved: DataFrame, first_tree: int, settings: ForestSettings) ->
     node, split = F.col("nodeData"), F.col("nodeData.split")
     class_weights = node["impurityStats"]
     weight = F.aggregate(class_weights, F.lit(0.0), lambda total, part: total + part)
+    shares = F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight")))
     may_split = node["rawCount"] >= settings.min_samples_split
     return saved.withColumn("weight", weight).select(
         (first_tree + F.col("treeID")).alias("tree_no"),
@@ -133,7 +135,7 @@ def _saved_nodes(saved: DataFrame, first_tree: int, settings: ForestSettings) ->
         node["rightChild"].alias("right"),
         node["rawCount"].alias("n_rows"),
         (node["gain"] * F.col("weight")).alias("decrease"),
-        F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight"))).alias("shares"),
+        shares.alias("shares"),
     )
 
 

@@ -88,7 +88,7 @@ def draw_by_class(
     if quotas == sizes:
         return df
     shuffled = _shuffled(df.select(key, label), key, label, sizes, random_bits(seed, "quota", key))
-    drawn = with_class_numbers(shuffled, label, quota=quotas).where(F.col("place") <= F.col("quota"))
+    drawn = with_class_numbers(shuffled, label, quota=quotas).where("place <= quota")
     return lookup_join(df, checkpointed(drawn.select(key)), [key], "left_semi")
 
 

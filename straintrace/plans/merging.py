@@ -95,7 +95,8 @@ class CountStore:
 
     def compact(self) -> None:
         """Store the sums as one version, after which the earlier ones may be retired."""
-        self._commit(full=True, cells=self.read(), merged_files=self.read_attachment("merged_files"))
+        merged = self.read_attachment("merged_files")
+        self._commit(full=True, cells=self.read(), merged_files=merged)
 
     def read(self) -> DataFrame:
         """The current cells."""

@@ -66,8 +66,8 @@ def _require_columns(parsed: MetadataFiles, headers: Sequence[str]) -> None:
     if TITLES["accession"] in headers or len({name.lower() for name in headers}) < len(headers):
         raise InputError("targets must differ in more than case, and Accession cannot be one")
     for cohort in (TRAIN, TEST):
-        found = of_cohort(parsed.columns, cohort).where(F.col("field_name").isin(*headers)).collect()
-        if missing := set(headers) - {row.field_name for row in found}:
+        found = of_cohort(parsed.columns, cohort).where(F.col("field_name").isin(*headers))
+        if missing := set(headers) - {row.field_name for row in found.collect()}:
             raise InputError(f"the {cohort} metadata has no column {', '.join(sorted(missing))}")
 
 
@@ -83,7 +83,8 @@ def _labelled(clean: DataFrame, parsed: MetadataFiles, header: str) -> DataFrame
 def _summary(cohorts: Cohorts, outcome: training.Outcome) -> tuple:
     holdout_pct = outcome.split.scores.where("chosen").first().holdout_pct
     chosen = outcome.split.strategies.where(F.col("chosen") & (F.col("holdout_pct") == holdout_pct))
-    validation, test = (model_scores(rows, []).first() for rows in (outcome.validation, outcome.test))
+    validation = model_scores(outcome.validation, []).first()
+    test = model_scores(outcome.test, []).first()
     return (
         cohorts.matrix.n_samples,
         len(class_sizes(cohorts.matrix.samples, _TARGET)),

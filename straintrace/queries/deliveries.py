@@ -54,7 +54,8 @@ def clean_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job with all columns; return each sample's value in each further column."""
     output_dir = inputs.output_dir(spark, "clean_extra_columns")
     clean = clean_delivery(LandedDelivery(spark, data_dir), output_dir, keep_extra=True)
-    return clean.select("cohort", "accession", F.explode("extras").alias("field_name", "field_value"))
+    fields = F.explode("extras").alias("field_name", "field_value")
+    return clean.select("cohort", "accession", fields)
 
 
 def merge_metadata_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_delivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region of every sample in the delivered matrices, by a saved model, beside the true one."""
+    """Each delivered sample's region as a saved model predicts it, beside the true one."""
     cohorts, space = inputs.selected_features(spark, data_dir)
     fitted = cohorts.fit(space, "region", ForestSettings())
     named = attach_sequences(fitted.scaler, read_table(spark, data_dir, "kmers"))

@@ -163,7 +163,7 @@ def test_search_prefers_the_first_of_the_settings_that_can_learn(examples):
     assert rows(search.candidates.select("candidate_no", "score_rank")) == [(0, 3), (1, 1), (2, 1)]
     assert (search.best_no, search.best) == (1, SETTINGS)
     trials = search.trials.collect()
-    assert len({row.fit_seconds for row in trials}) == len({row.score_seconds for row in trials}) == 6
+    assert len({row[name] for row in trials for name in ("fit_seconds", "score_seconds")}) == 12
 
 
 def test_candidates_are_different_and_repeatable():

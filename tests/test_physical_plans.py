@@ -88,9 +88,12 @@ def test_the_pair_search_shuffles_only_pairs(spark, small_dir, capsys, monkeypat
 
 def test_no_vector_is_ranked_and_scoring_stays_in_the_jvm(spark, small_dir, capsys, monkeypatch):
     ranked, number_rows = [], sampling.number_rows
-    monkeypatch.setattr(
-        sampling, "number_rows", lambda df, *rest: ranked.append(df.columns) or number_rows(df, *rest)
-    )
+
+    def recording(df, *others):
+        ranked.append(df.columns)
+        return number_rows(df, *others)
+
+    monkeypatch.setattr(sampling, "number_rows", recording)
     settings = ForestSettings(n_estimators=3, max_rows=30)
     predictions = fit_and_predict(inputs.region_examples(spark, small_dir), settings, 20)
     assert ranked == [["sample_id", "label"]] * 2

@@ -55,7 +55,7 @@ def test_live_table_equals_the_batch_result(spark, awkward_dir, tmp_path, job, n
     assert_matches_sql(deliver_in_parts(spark, awkward_dir, name, job, tmp_path), sql, awkward_dir)
 
 
-def test_an_empty_landing_folder_gives_an_empty_table_that_later_fills(spark, awkward_dir, tmp_path):
+def test_an_empty_folder_gives_an_empty_table_that_later_fills(spark, awkward_dir, tmp_path):
     landing = Path(table_path(str(tmp_path), "kmer_counts"))
     landing.mkdir()
 
