@@ -163,7 +163,9 @@ class PassageIndex:
         """
         margin = 2 * self.allowed.max()
         span = self.lengths.max() + 2 * margin
-        region = stream.take(start - margin + np.arange(span)[:, None], mode="wrap")
+        places = start - margin + np.arange(span)[:, None]
+        region = stream.take(places, mode="clip")
+        region[(places < 0) | (places >= len(stream))] = FOREIGN
         scale = np.int32(span + 1)
         columns = np.arange(scale, dtype=np.int32)[:, None]
         skipped = columns * scale

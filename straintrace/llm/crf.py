@@ -109,8 +109,9 @@ def fit_chain_model(
         return np.bincount(attribute_cells, np.tile(by_kind, attributes.shape[1]))
 
     values = np.zeros(n_labels * (len(WINDOW) * n_attributes + n_labels))
-    weights, transitions = np.split(values, [-n_labels * n_labels])
-    model = ChainModel(weights.reshape(len(WINDOW), -1, n_labels), transitions.reshape(n_labels, -1))
+    # The model's tables are views of `values`, and so follow every step.
+    weights, transitions = np.split(values.reshape(-1, n_labels), [-n_labels])
+    model = ChainModel(weights.reshape(len(WINDOW), -1, n_labels), transitions)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         chances, pairs = model.expectations(model.scores(attributes, kinds, chains), chains)

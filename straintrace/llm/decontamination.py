@@ -17,7 +17,7 @@ from straintrace.errors import InputError
 from straintrace.execution import checkpointed
 from straintrace.llm.batches import distinct_segments, expand_segments, ranges
 from straintrace.llm.cgk import FOREIGN, PAD, PassageIndex
-from straintrace.llm.columns import Kernel, as_text, in_slices, named, pack, unpack
+from straintrace.llm.columns import Kernel, as_text, in_slices, pack, unpack
 from straintrace.rules import SEED
 
 LEAKS_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
@@ -151,8 +151,9 @@ def _searched(docs: DataFrame, benchmark: DataFrame, text: str, rule: LeakRule)
     """The packed rows with their `leaks`. A task holds the index of one block at a time."""
     rows = pack(docs, leaks=F.array().cast(LEAKS_TYPE))
     for number, items in enumerate(_blocks(benchmark, rule.block_bytes)):
-        found = in_slices(as_text(F.col("row")[text]), BenchmarkIndex(items, rule).kernel, LEAKS_TYPE)
-        rows = (checkpointed(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))
+        index, searched = BenchmarkIndex(items, rule), checkpointed(rows) if number else rows
+        found = in_slices(as_text(F.col("row")[text]), index.kernel, LEAKS_TYPE)
+        rows = searched.withColumn("leaks", F.concat("leaks", found))
     return rows
 
 

@@ -5,7 +5,7 @@ import struct
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -65,7 +65,8 @@ class TokenReader:
     def __init__(self, attribute_numbers: dict[str, int]):
         self.attribute_numbers = attribute_numbers
         self.kind_numbers = {(_EDGE,) * 3: 0}
-        self.packed = lru_cache(REMEMBERED_SEGMENTS)(self._pack)
+        pack = partial(_packed_tokens, attribute_numbers, self.kind_numbers)
+        self.packed = lru_cache(REMEMBERED_SEGMENTS)(pack)
 
     def attributes(self) -> np.ndarray:
         """The attribute numbers of every kind seen so far."""
@@ -91,17 +92,6 @@ class TokenReader:
             np.bincount(line[real]),
         )
 
-    def _pack(self, segment: str) -> bytes:
-        """A segment's tokens. White space at its end is kept as a token of no length."""
-        packed, number_of, kinds = [], self.attribute_numbers.get, self.kind_numbers
-        for gap, token in _TOKEN.findall(segment):
-            if gap or token:
-                shape, size, word = token_attributes(token, not gap)
-                own = number_of(shape, _UNKNOWN), number_of(size, _UNKNOWN), number_of(word, _UNKNOWN)
-                kind = kinds.setdefault(own, len(kinds))
-                packed.append(struct.pack("4i", kind, len(gap), len(token), "\n" in gap))
-        return b"".join(packed)
-
 
 @dataclass(frozen=True)
 class SpanTagger:
@@ -159,6 +149,18 @@ class SpanTagger:
         return found
 
 
+def _packed_tokens(numbers: dict[str, int], kinds: dict[tuple, int], segment: str) -> bytes:
+    """A segment's tokens. White space at its end is kept as a token of no length."""
+    packed, number_of = [], numbers.get
+    for gap, token in _TOKEN.findall(segment):
+        if gap or token:
+            shape, size, word = token_attributes(token, not gap)
+            own = number_of(shape, _UNKNOWN), number_of(size, _UNKNOWN), number_of(word, _UNKNOWN)
+            kind = kinds.setdefault(own, len(kinds))
+            packed.append(struct.pack("4i", kind, len(gap), len(token), "\n" in gap))
+    return b"".join(packed)
+
+
 def _before_spaces(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (before > 0x20) & ((after == 0x20) | (after == 0x0A))
 

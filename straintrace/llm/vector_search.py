@@ -106,7 +106,8 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     values = named(vector)
     finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
-    return vectors.where(named(key).isNotNull() & finite & F.exists(values, lambda x: x != 0)).select(
+    has_direction = F.exists(values, lambda x: x != 0)
+    return vectors.where(named(key).isNotNull() & finite & has_direction).select(
         named(key).cast("long").alias("id"),
         values.alias("vector"),
         F.size(values).alias("dimensions"),

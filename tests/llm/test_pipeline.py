@@ -37,7 +37,7 @@ def test_each_stage_acts_on_its_planted_case(spark, table, medium_dir, tmp_path)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_stages_take_odd_rows_extra_columns_and_no_rows(spark, small_dir, odd_documents, name, stage):
+def test_odd_rows_extra_columns_and_no_rows(spark, small_dir, odd_documents, name, stage):
     docs = with_clashing_columns(odd_documents)
     result = stage(spark, docs, small_dir)
     assert result.dtypes[: len(docs.columns)] == docs.dtypes

@@ -4,7 +4,6 @@ import random
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from straintrace.llm import corpus, quality, queries
 from tests.llm.texts import prose, with_clashing_columns

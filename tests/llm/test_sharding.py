@@ -58,7 +58,8 @@ def test_odd_rows_odd_links_and_the_written_shards(spark, table, odd_documents,
 
 
 def test_query_keeps_equal_texts_together_without_python(spark, medium_dir):
-    docs = dict(corpus.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    documents = corpus.read_table(spark, medium_dir, "documents")
+    docs = dict(documents.select("doc_id", "text").collect())
     layout = queries.shard_layout(spark, medium_dir)
     rows = layout.collect()
     shard = checked_shards(rows, queries.N_SHARDS)

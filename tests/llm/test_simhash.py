@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from straintrace.llm import corpus, hamming_join, pigeonhole, queries, simhash
 from straintrace.operators.components import collapse_to_stars
@@ -71,7 +72,7 @@ def test_allocation_is_the_cheapest_of_all():
     thresholds, lowest = pigeonhole.allocate(costs)
 
     def cost(own, query):
-        return sum(costs[at, threshold, query] for at, threshold in enumerate(own) if threshold >= 0)
+        return sum(costs[at, limit, query] for at, limit in enumerate(own) if limit >= 0)
 
     valid = [own for own in itertools.product(range(-1, 5), repeat=3) if sum(own) == 2]
     for query, chosen in enumerate(map(tuple, thresholds.T)):
@@ -86,7 +87,7 @@ def test_partitions_widen_as_the_corpus_grows():
 
 def test_fingerprints_of_odd_and_very_long_texts(documents):
     texts = [*ODD_TEXTS, "a b c d", "go " * 70_000 + prose(random.Random(15), 69_000)]
-    found = documents(texts).select(simhash.fingerprint(simhash.named("text"))).collect()
+    found = documents(texts).select(simhash.fingerprint(F.col("text"))).collect()
     assert [value % 2**64 for (value,) in found] == list(map(plain_fingerprint, texts))
 
 

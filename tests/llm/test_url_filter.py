@@ -3,14 +3,13 @@
 import random
 import re
 
-import duckdb
 import pytest
 
 from straintrace.errors import InputError
 from straintrace.llm import queries, queries_sql
 from straintrace.llm.url_filter import RULE_SCHEMA, judge_urls, keep_allowed
 from tests.llm.texts import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 PAGES = "page_id long, url string"
 
@@ -67,7 +66,5 @@ def test_empty_tables_and_unknown_verdicts(table):
 
 
 def test_query_matches_its_sql(spark, medium_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW pages AS FROM '{medium_dir}/pages.parquet'")
-        expected = connection.sql(queries_sql.URL_VERDICTS).fetchall()
-    assert_same_rows(queries.url_verdicts(spark, medium_dir), expected)
+    verdicts = queries.url_verdicts(spark, medium_dir)
+    assert_matches_sql(verdicts, queries_sql.URL_VERDICTS, medium_dir)
