@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of documents."""
 
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from straintrace.llm.batches import (
     offsets_of,
     raw_bytes,
 )
-from straintrace.llm.columns import Kernel, as_text, in_slices, named
+from straintrace.llm.columns import Kernel, as_text, in_slices, named, pack, unpack
 from straintrace.llm.rank_merging import Merger
 
 # The split into pre-tokens that the published 50,000-token byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PRETOKENS = 1 << 18
+REMEMBERED_SEGMENTS = 1 << 18
 UNKNOWN_TOKEN = "\ufffd".encode()
 
 
@@ -50,18 +51,40 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids")
     return encoded.withColumn("decoded", in_slices(lists, partial(_decoder, ranks), "binary"))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two."""
+    merger = Merger(ranks)
+
+    def start() -> Kernel:
+        encode_texts, decode_lists = _encoder(merger, pattern), _decoder(ranks)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, decode_lists(ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = in_slices(as_text(named(text)), start, "token_ids array<int>, decoded binary")
+    results = {name: F.col("both")[name] for name in ("token_ids", "decoded")}
+    return unpack(pack(docs, both=both), results)
+
+
 def _encoder(merger: Merger, pattern: str) -> Kernel:
     split, ends_match = regex.compile(pattern).findall, _match_ends(pattern)
     known: dict[str, bytes] = {}
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         segments, numbers, offsets = distinct_segments(texts, lambda a, b: ends_match[a, b])
-        matches = list(map(split, segments))
-        if len(known) > REMEMBERED_PRETOKENS:
+        if len(known) > REMEMBERED_SEGMENTS:
             known.clear()
-        new = list(set(chain.from_iterable(matches)).difference(known))
-        known.update(zip(new, merger.encode(list(map(str.encode, new))), strict=True))
-        packed = [b"".join(map(known.get, own)) for own in matches]
+        new = [segment for segment in segments if segment not in known]
+        matches = list(map(split, new))
+        encoded = iter(merger.encode(list(map(str.encode, chain.from_iterable(matches)))))
+        for segment, own in zip(new, matches, strict=True):
+            known[segment] = b"".join(islice(encoded, len(own)))
+        packed = list(map(known.get, segments))
         ids, offsets = expand_segments(packed, numbers, offsets, np.int32)
         return pa.ListArray.from_arrays(offsets, ids)
 
@@ -71,13 +94,15 @@ def _encoder(merger: Merger, pattern: str) -> Kernel:
 def _match_ends(pattern: str) -> np.ndarray:
     """For two adjacent bytes, whether a match of `pattern` is sure to end between them.
 
-    Under the usual pattern that is so where white space starts. Nothing is known of others.
+    Under the usual pattern that is so where white space starts, and where punctuation follows a
+    letter. Nothing is known of other patterns.
     """
     sure = np.zeros((256, 256), bool)
     if pattern == SPLIT_PATTERN:
         spaces = regex.findall(r"\s", "".join(map(chr, range(0xD800))))
         sure[:, list(b" \t\n\r")] = True
         sure[[space.encode()[-1] for space in spaces]] = False
+        sure[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
     return sure
 
 

@@ -52,12 +52,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = corpus.byte_ranks()
-    encoded = byte_bpe.encode(_texts(spark, data_dir), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode_and_decode(_texts(spark, data_dir), corpus.byte_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(F.col("token_ids").cast("array<string>"), ",").alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -104,7 +104,7 @@ class _Symbols:
         self.before, self.after = positions - 1, positions + 1
         self.pretoken = np.cumsum(tokens == NONE, dtype=np.int32)
         self.pair_rank = np.full(len(tokens), NONE, np.int32)
-        self._enqueue(positions[:-1])
+        self._enqueue(self.rank_of(tokens[:-1], tokens[1:]), positions[:-1])
 
     def merge(self, rank: int, starts: np.ndarray) -> None:
         """Merge the pairs at `starts`, with the same outcome as taking them one by one."""
@@ -122,15 +122,17 @@ class _Symbols:
         urgent = ((to_left != NONE) & (to_left < rank)) | ((to_right != NONE) & (to_right < rank))
         if urgent.any():
             latest = np.maximum.accumulate(np.where(urgent, self.pretoken[chosen], NONE))
-            now = self.pretoken[chosen] != np.concatenate([[NONE], latest[:-1]])
-            chosen, middles, lefts, ends, apart = (
-                values[now] for values in (chosen, middles, lefts, ends, apart)
-            )
+            waits = self.pretoken[chosen] == np.concatenate([[NONE], latest[:-1]])
+            if waits.any():
+                self.merge(rank, chosen[~waits])
+                self.queue.push(np.where(self.pair_rank[starts] == rank, rank, NONE), starts)
+                return
         self.token[chosen], self.after[chosen], self.before[ends] = rank, ends, chosen
         self.token[middles] = self.pair_rank[middles] = NONE
-        self._enqueue(np.concatenate([lefts[apart], chosen]))
-        if urgent.any():
-            self._enqueue(starts[self.pair_rank[starts] == rank])
+        to_right[:-1] = np.where(apart[1:], to_right[:-1], to_left[1:])
+        self._enqueue(
+            np.concatenate([to_left[apart], to_right]), np.concatenate([lefts[apart], chosen])
+        )
 
     def _without_overlaps(self, starts: np.ndarray) -> np.ndarray:
         """Every other pair of each run of overlapping ones, as in `aaaa`."""
@@ -141,8 +143,7 @@ class _Symbols:
         run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, number))
         return starts[(number - run_start) % 2 == 0]
 
-    def _enqueue(self, starts: np.ndarray) -> None:
-        ranks = self.rank_of(self.token[starts], self.token[self.after[starts]])
+    def _enqueue(self, ranks: np.ndarray, starts: np.ndarray) -> None:
         self.pair_rank[starts] = ranks
         self.queue.push(ranks, starts)
 
