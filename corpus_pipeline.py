@@ -34,11 +34,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace `token_ids`, `n_tokens` and `round_trip`: whether the ids give the text back."""
-    ranks = corpus.byte_ranks()
-    encoded = byte_bpe.encode(pack(docs, text=F.col("text")), ranks).drop("text")
+    """Add or replace `token_ids`, `n_tokens` and `round_trip`: whether the ids decode right."""
     return unpack(
-        byte_bpe.decode(encoded, ranks),
+        byte_bpe.encode_and_decode(pack(docs, text=F.col("text")), corpus.byte_ranks()),
         {
             "token_ids": F.col("token_ids"),
             "n_tokens": F.size("token_ids").cast("long"),
