@@ -29,7 +29,9 @@ def close_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     entries = fingerprints.select("fingerprint").mapInArrow(
         partial(_entries, plan), "partition int, key long, fingerprint long, asks boolean"
     )
-    return _tiles(entries).mapInArrow(partial(_verified, distance), "high long, low long")
+    links = _tiles(entries).mapInArrow(partial(_verified, distance), "high long, low long")
+    # A retried task may choose another forest, so one is fixed before any shuffle can mix them.
+    return checkpointed(links)
 
 
 def plan_search(fingerprints: DataFrame, distance: int) -> SearchPlan:
