@@ -98,8 +98,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with equal texts kept together where they fit.
 
-    `law` names what is balanced, the rows. The layout depends on the whole corpus, so it promises
-    no shard for a larger shard count, and `grown_shard` is null.
+    `law` names what is balanced, the bytes. The layout depends on the whole corpus, so it
+    promises no shard for a larger shard count, and `grown_shard` is null.
     """
     text = as_text(F.col("text"))
     docs = checkpointed(
@@ -111,11 +111,11 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     links = sharding.links_within_groups(docs, "digest")
-    return sharding.assign_shards(docs.drop("digest"), links, N_SHARDS).select(
+    return sharding.assign_shards(docs.drop("digest"), links, N_SHARDS, size="size").select(
         "doc_id",
         "size",
         "text_crc32",
-        F.lit("rows").alias("law"),
+        F.lit("bytes").alias("law"),
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),

@@ -6,9 +6,9 @@ of their neighbours are, and quotas decide how many may.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
@@ -36,41 +36,46 @@ def links_within_groups(docs: DataFrame, group: str, key: str = "doc_id") -> Dat
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int, key: str = "doc_id", max_passes: int = 10
+    docs: DataFrame,
+    links: DataFrame,
+    n_shards: int,
+    key: str = "doc_id",
+    size: str | None = None,
+    tolerance: float = 0.0,
+    max_passes: int = 10,
 ) -> DataFrame:
-    """Add `shard` and `slot`, both gapless from 0. Shards differ in size by one row at most.
+    """Add `shard` and `slot`, both from 0, such that the shards' total `size` is even.
+
+    No shard is further from the mean than the largest row. Without a `size` column every row
+    counts 1, so that counts are at most one apart; null sizes and those below 1 count 1 too. A
+    `tolerance` lets linked rows overfill a shard by that share, which helps if nearly all are.
 
     `links` has pairs of keys `(src, dst)` that should share a shard. Their direction and repeats
     do not matter, and those to a null, unknown or the same key are ignored. A row whose key is null
     or repeated counts as unlinked, and still gets a slot of its own. A group that is larger than a
     shard fills one and overflows. Ties fall by a seeded hash of the key. Existing `shard` and
-    `slot` columns are replaced. Other columns ride along through one shuffle, unread.
+    `slot` columns are replaced. Other columns, however long, ride along unread.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise InputError(f"the number of shards must be from 1 to {MAX_SHARDS}")
-    keys = checkpointed(docs.groupBy(named(key).alias("node")).count())
-    total = keys.agg(F.sum("count")).first()[0] or 0
-    capacity = [total // n_shards + (shard < total % n_shards) for shard in range(n_shards)]
-
-    edges = _edges(links, keys.where(F.col("count") == 1).select("node"))
-    dealt = _with_places(checkpointed(edges.select("node").distinct()), [], [])
-    labels = dealt.select("node", (F.col("place") % n_shards).cast("int").alias("shard"))
-    labels, room = _propagate(edges, checkpointed(labels), capacity, max_passes)
-
-    # Unlinked rows queue up under shard -1 and then fill the room that is left, shard by shard.
-    rows = lookup_join(pack(docs, node=named(key)), labels, ["node"], "left").fillna({"shard": -1})
-    placed = _with_places(rows, ["shard"], [])
-    shard, place = F.col("shard"), F.col("place")
-    ends = F.lit(list(accumulate(room))).cast("array<long>")
-    filled = F.size(F.filter(ends, lambda end: end <= place))
-    late_slot = F.lit(capacity)[filled] - (ends[filled] - place)
-    return unpack(
-        placed,
-        {
-            "shard": F.when(shard >= 0, shard).otherwise(filled),
-            "slot": F.when(shard >= 0, place).otherwise(late_slot),
-        },
+    weight = F.greatest(named(size) if size else F.lit(1), F.lit(1)).cast("long")
+    rows = pack(docs, node=named(key), weight=weight)
+    keys = checkpointed(
+        rows.groupBy("node").agg(F.sum("weight").alias("weight"), F.max("weight").alias("heaviest"))
     )
+    total, heaviest = keys.agg(F.sum("weight"), F.max("heaviest")).first()
+    fair = _even_split(total or 0, n_shards)
+    slack = (heaviest or 0) // 2 + int(tolerance * fair[0])
+
+    unique = keys.where(F.col("weight") == F.col("heaviest")).drop("heaviest")
+    edges = _edges(links, unique)
+    linked = checkpointed(unique.join(edges.select("node").distinct(), "node", "left_semi"))
+    first_loads = _even_split(linked.agg(F.sum("weight")).first()[0] or 0, n_shards)
+    labels = _queued(linked, [], []).select("node", "weight", _filling(first_loads).alias("shard"))
+    labels = _propagate(edges, checkpointed(labels), [own + slack for own in fair], max_passes)
+
+    placed = lookup_join(rows, labels.drop("weight"), ["node"], "left")
+    return _completed(placed, _room_left(labels, fair), sum(fair) - sum(first_loads))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -79,21 +84,28 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def grant_moves(wanted: Flows, room: Sequence[int]) -> Flows:
-    """How many of the moves `wanted` between two shards fit, given each shard's spare `room`.
+def grant_moves(wanted: Flows, heaviest: Flows, room: Sequence[int]) -> Flows:
+    """How much of the weight `wanted` between two shards may move, given each shard's `room`.
 
-    Opposite moves are exchanged one for one, which takes no room. The rest share the room of their
-    target, the smallest demand first.
+    Opposite moves are exchanged first. That takes room only for what the larger flow may fall
+    short by, as its `heaviest` node cannot be split. The rest share the room of their target, the
+    smallest demand first.
     """
-    granted = {(a, b): min(count, wanted.get((b, a), 0)) for (a, b), count in wanted.items()}
-    unmet = sorted((wanted[pair] - granted[pair], pair) for pair in wanted)
-    waiting, room = Counter(target for _, target in wanted), list(room)
-    for count, (source, target) in unmet:
-        share = min(count, -(-room[target] // waiting[target]))
+    granted, room = dict.fromkeys(wanted, 0), list(room)
+    for (source, target), weight in sorted(wanted.items()):
+        back = target, source
+        if (weight, source) < (wanted.get(back, 0), target):
+            shortfall = min(heaviest[back] - 1, weight)
+            if shortfall <= room[target]:
+                room[target] -= shortfall
+                granted[source, target] = granted[back] = weight
+    waiting = Counter(target for _, target in wanted)
+    for unmet, (source, target) in sorted((wanted[pair] - granted[pair], pair) for pair in wanted):
+        share = min(unmet, -(-room[target] // waiting[target]))
         granted[source, target] += share
         room[target] -= share
         waiting[target] -= 1
-    return {pair: count for pair, count in granted.items() if count}
+    return {pair: weight for pair, weight in granted.items() if weight}
 
 
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -111,24 +123,26 @@ def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _propagate(
     edges: DataFrame, labels: DataFrame, capacity: Sequence[int], max_passes: int
-) -> tuple[DataFrame, list[int]]:
-    """The shard of each linked node once no more may move, and the room left in each shard."""
-    loads = dict(labels.groupBy("shard").count().collect())
-    room = [size - loads.get(shard, 0) for shard, size in enumerate(capacity)]
+) -> DataFrame:
+    """The shard of each linked node once no more may move."""
     stalled = False
     for number in range(max_passes):
         wishes = checkpointed(_wishes(edges, labels, follow_lower=number % 2 == 0))
-        demand = wishes.groupBy("shard", "target").count().collect()
-        granted = grant_moves({(source, target): count for source, target, count in demand}, room)
-        if stalled and not granted:
+        demand = wishes.groupBy("shard", "target").agg(F.sum("weight"), F.max("weight")).collect()
+        wanted, heaviest = ({row[:2]: row[column] for row in demand} for column in (2, 3))
+        granted = demand and grant_moves(wanted, heaviest, _room_left(labels, capacity))
+        moves = _admitted(wishes, granted) if granted else wishes.limit(0)
+        if not moves.isEmpty():
+            moved = labels.join(moves.select("node", "target"), "node", "left")
+            labels = checkpointed(
+                moved.select("node", "weight", F.coalesce("target", "shard").alias("shard"))
+            )
+            stalled = False
+        elif stalled:
             break
-        stalled = not granted
-        if granted:
-            labels = checkpointed(_moved(labels, wishes, granted))
-        for (source, target), count in granted.items():
-            room[source] += count
-            room[target] -= count
-    return labels, room
+        else:
+            stalled = True
+    return labels
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFrame:
@@ -139,7 +153,7 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFram
     """
     leads = (F.col("neighbour") < F.col("node")) == follow_lower
     votes = (
-        lookup_join(edges, labels.toDF("neighbour", "target"), ["neighbour"])
+        lookup_join(edges, labels.drop("weight").toDF("neighbour", "target"), ["neighbour"])
         .groupBy("node", "target")
         .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("led"))
     )
@@ -147,50 +161,83 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFram
     choice = F.struct("votes", F.xxhash64("node", "target", F.lit(SEED)), "target")
     return (
         votes.join(labels, "node")
-        .groupBy("node", "shard")
+        .groupBy("node", "weight", "shard")
         .agg(
             F.sum(F.when(home, F.col("votes")).otherwise(0)).alias("at_home"),
             F.max(F.when(~home & F.col("led"), choice)).alias("best"),
         )
         .withColumn("gain", F.col("best.votes") - F.col("at_home"))
         .where(F.col("gain") > 0)
-        .select("node", "shard", "best.target", "gain")
+        .select("node", "weight", "shard", "best.target", "gain")
     )
 
 
-def _moved(labels: DataFrame, wishes: DataFrame, granted: Flows) -> DataFrame:
-    """The labels after the quota of each pair of shards has gone to the largest gains."""
+def _admitted(wishes: DataFrame, granted: Flows) -> DataFrame:
+    """The wishes that fit the quota of their pair of shards, the largest gains first."""
     quotas = local_table(
-        labels.sparkSession,
-        ((*pair, count) for pair, count in granted.items()),
+        wishes.sparkSession,
+        ((*pair, weight) for pair, weight in granted.items()),
         "shard int, target int, quota long",
     )
-    moves = (
-        _with_places(wishes, ["shard", "target"], [-F.col("gain")])
-        .join(F.broadcast(quotas), ["shard", "target"])
-        .where(F.col("place") < F.col("quota"))
-    )
-    return labels.join(moves.select("node", "target"), "node", "left").select(
-        "node", F.coalesce("target", "shard").alias("shard")
+    fitting = wishes.join(F.broadcast(quotas), ["shard", "target"]).where("weight <= quota")
+    queue = _queued(fitting, ["shard", "target"], [-F.col("gain")])
+    return checkpointed(queue.where(F.col("ahead") + F.col("weight") <= F.col("quota")))
+
+
+def _completed(rows: DataFrame, room: Sequence[int], unlinked_weight: int) -> DataFrame:
+    """The caller's rows with shard and slot, once those without a shard have filled the room."""
+    ends = [end * unlinked_weight // max(sum(room), 1) for end in accumulate(room, initial=0)]
+    is_late = F.col("shard") < 0
+    filled = _filling([end - start for start, end in pairwise(ends)])
+    placed = _queued(rows.fillna({"shard": -1}), ["shard"], []).withColumns(
+        {"late": is_late, "shard": F.when(is_late, filled).otherwise(F.col("shard"))}
     )
+    # A shard's late rows are a stretch of their queue, and take the slots after its linked ones.
+    late_place = F.when(F.col("late"), F.col("place"))
+    shift = F.count_if(~F.col("late")) - F.min(late_place)
+    shifts = dict(placed.groupBy("shard").agg(shift).collect())
+    by_shard = F.lit([shifts.get(shard) or 0 for shard in range(len(room))])
+    slot = F.coalesce(late_place + by_shard[F.col("shard")], "place")
+    return unpack(placed, {"shard": F.col("shard"), "slot": slot})
+
+
+def _even_split(total: int, n_shards: int) -> list[int]:
+    return [total // n_shards + (shard < total % n_shards) for shard in range(n_shards)]
 
 
-def _with_places(nodes: DataFrame, group: Sequence[str], first_by: Sequence[Column]) -> DataFrame:
-    """Add `place`, from 0 in each group: in the order of `first_by`, and otherwise at random.
+def _room_left(labels: DataFrame, capacity: Sequence[int]) -> list[int]:
+    loads = dict(labels.groupBy("shard").sum("weight").collect())
+    return [max(own - loads.get(shard, 0), 0) for shard, own in enumerate(capacity)]
 
-    A hash of the node cuts every group into cells that are numbered apart. Only the sizes of the
-    cells meet in one task, to give each its offset.
+
+def _filling(amounts: Sequence[int]) -> Column:
+    """The shard that the middle of a queued row falls to, if each in turn takes its amount."""
+    ends = F.lit(list(accumulate(amounts[:-1]))).cast("array<long>")
+    return F.size(F.filter(ends, lambda end: end <= F.col("ahead") + F.shiftright("weight", 1)))
+
+
+def _queued(nodes: DataFrame, group: Sequence[str], first_by: Sequence[Column]) -> DataFrame:
+    """Line each group up by `first_by` and then at random; add `place` and the weight `ahead`.
+
+    A hash of the node cuts every group into cells that are summed apart. Only the totals of the
+    cells meet in one task, to give each its offsets.
     """
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
     draw = F.xxhash64("node", F.lit(SEED))
     cell = F.struct(*first_by, F.pmod(draw, 4 * task_count(nodes.sparkSession)))
     cells = nodes.withColumn("cell", cell)
-    so_far = Window.partitionBy(*group or [F.lit(0)]).orderBy("cell")
+    across = Window.partitionBy(*group or [F.lit(0)]).orderBy("cell")
+    within = Window.partitionBy(*group, "cell").orderBy(draw, "node", "weight")
     offsets = (
         cells.groupBy(*group, "cell")
-        .count()
-        .select(*group, "cell", (F.sum("count").over(so_far) - F.col("count")).alias("offset"))
+        .agg(F.count("*").alias("place"), F.sum("weight").alias("ahead"))
+        .withColumns({name: before(F.col(name), across) for name in ("place", "ahead")})
     )
-    within = F.row_number().over(Window.partitionBy(*group, "cell").orderBy(draw, "node")) - 1
     return lookup_join(cells, checkpointed(offsets), [*group, "cell"]).select(
-        *nodes.columns, (F.col("offset") + within).alias("place")
+        *nodes.columns,
+        (F.col("place") + before(F.lit(1), within)).alias("place"),
+        (F.col("ahead") + before(F.col("weight"), within)).alias("ahead"),
     )

@@ -41,8 +41,28 @@ def test_a_third_of_all_rows_in_one_group_fills_a_shard(table, any_size):
 
 
 def test_quotas_exchange_first_and_then_share_the_room():
-    wanted = {(0, 1): 9, (1, 0): 2, (2, 1): 1, (3, 1): 9, (1, 3): 0, (0, 2): 4}
-    assert grant_moves(wanted, [0, 7, 0, 5]) == {(0, 1): 5, (1, 0): 2, (2, 1): 1, (3, 1): 3}
+    wanted = {(0, 1): 9, (1, 0): 2, (2, 1): 1, (3, 1): 9, (0, 2): 4}
+    granted = grant_moves(wanted, dict.fromkeys(wanted, 1), [0, 7, 0, 5])
+    assert granted == {(0, 1): 5, (1, 0): 2, (2, 1): 1, (3, 1): 3}
+    assert (1, 0) not in grant_moves(wanted, wanted, [0, 7, 0, 5])
+
+
+def assert_even_bytes(rows, n_shards):
+    mean, largest = sum(row.size for row in rows) / n_shards, max(row.size for row in rows)
+    for shard in range(n_shards):
+        own = [row for row in rows if row.shard == shard]
+        assert abs(sum(row.size for row in own) - mean) <= largest
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+
+
+def test_bytes_are_even_beside_a_huge_group_of_long_documents(table):
+    rng = random.Random(16)
+    rows = [(at, -1, 90) if at < 600 else (at, at % 1000, rng.randint(1, 99)) for at in range(1800)]
+    docs = table(rows, "doc_id long, family long, size long")
+    assigned = assign_shards(docs, links_within_groups(docs, "family"), 5, size="size").collect()
+    assert_even_bytes(assigned, 5)
+    shard = {row.doc_id: row.shard for row in assigned}
+    assert sum(shard[at] == shard[at + 1000] for at in range(600, 800)) >= 190
 
 
 def test_odd_rows_odd_links_and_the_written_shards(spark, table, odd_documents, tmp_path):
@@ -62,7 +82,8 @@ def test_query_keeps_equal_texts_together_without_python(spark, medium_dir):
     docs = dict(documents.select("doc_id", "text").collect())
     layout = queries.shard_layout(spark, medium_dir)
     rows = layout.collect()
-    shard = checked_shards(rows, queries.N_SHARDS)
+    assert_even_bytes(rows, queries.N_SHARDS)
+    shard = {row.doc_id: row.shard for row in rows}
     for row in rows:
         data = docs[row.doc_id].encode()
         assert (row.size, row.text_crc32) == (len(data) + 8, zlib.crc32(data))
