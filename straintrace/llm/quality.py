@@ -14,8 +14,10 @@ from straintrace.execution import checkpointed
 from straintrace.llm.columns import Kernel, as_text, in_slices, named
 from straintrace.rules import SEED
 
-BLOCK_BYTES = 1024
-BLOCKS_PER_EXAMPLE = 8
+BLOCK_BYTES = 512
+BLOCKS_PER_EXAMPLE = 16
+# Short dictionary segments capture habits of wording, and not whole lines of boilerplate.
+SEGMENT_BYTES, MATCH_BYTES = 50, 8
 COMPRESSION_LEVEL = 3
 # A text of this many bytes gets half the weight of a long one in the calibration.
 HALF_EVIDENCE_BYTES = 128
@@ -54,7 +56,7 @@ def train_classifier(
 ) -> CompressionClassifier:
     """Fit on a seeded sample of at most `max_examples` labelled documents; 1 is good, 0 is bad.
 
-    Two thirds of the sample build the dictionaries, each with up to eight blocks from all over its
+    Two thirds of the sample build the dictionaries, each with up to 16 blocks from all over its
     text. The other third, which shares no text with them, calibrates the score. Null keys and
     labels are ignored, a key labelled both ways is bad, and a repeated key lends its first text in
     sort order. With one class alone scores follow its share; with no examples they are 0.5.
@@ -114,7 +116,9 @@ def _excerpts(texts: pa.Array) -> pa.Array:
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
-        trained = zstandard.train_dictionary(size, blocks, k=200, d=6, level=COMPRESSION_LEVEL)
+        trained = zstandard.train_dictionary(
+            size, blocks, k=SEGMENT_BYTES, d=MATCH_BYTES, level=COMPRESSION_LEVEL
+        )
     except zstandard.ZstdError:
         # There is too little text to choose segments from, so the text itself is the dictionary.
         return b"".join(blocks)[: 2 * size]
