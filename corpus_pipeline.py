@@ -8,9 +8,10 @@ text counts as empty but stays null, no text is cut, and no rows in give no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.execution import scratch_dir
+from straintrace.execution import scratch_dir, temporary_dir
 from straintrace.llm import byte_bpe, corpus, decontamination, pii, quality, simhash
 from straintrace.llm.columns import as_text, pack, unpack
+from straintrace.sources.store import save_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
-    docs, folder = corpus.read_table(spark, sf_dir, "documents"), scratch_dir(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """Apply the stages to `documents`.
+
+    Each result goes through Parquet in the shared folder, where only the last one stays.
+    """
+    docs = corpus.read_table(spark, sf_dir, "documents")
+    *filters, (last_name, last_stage) = STAGES
+    with temporary_dir(spark, "stages") as folder:
+        for name, stage in filters:
+            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return save_table(last_stage(spark, docs, sf_dir), scratch_dir(spark, last_name))
