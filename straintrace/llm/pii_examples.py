@@ -7,6 +7,7 @@ shapes and cue words that hold in any corpus; labelled lines of the real corpus
 import random
 import re
 import string
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from straintrace.rules import SEED
 SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 # In the templates, # is a digit and ^ a capital. <w> is a word and <W> a capitalised one. <n> is a
-# small number, <hex> a digest and <key> a mix of letters and digits. {} is where a value goes.
+# small number, <hex> a digest, <key> or <KEY> a mix of letters and digits. {} marks a value.
 _VALUES = {
     "name": ("<W> <W>", "<W> <W>", "<W> ^. <W>", "<W> <W>-<W>", "<W>"),
     "address": (
@@ -28,6 +29,7 @@ _VALUES = {
     ),
     "contact": (
         "(###) ###-####",
+        "+# (###) ###-####",
         "###-###-####",
         "###.###.####",
         "0### ### ####",
@@ -41,7 +43,7 @@ _VALUES = {
         "###-##-####",
         "^^## #### #### #### #### ##",
     ),
-    "secret": ("<hex>", "<hex>", "<key>"),
+    "secret": ("<hex>", "<key>", "<KEY>"),
     "birth_date": ("##/##/19##", "19##-##-##", "##.##.19##"),
 }
 _SETTINGS = {
@@ -58,6 +60,8 @@ _SETTINGS = {
     "contact": ("{}", "{}", "call {}", "Phone: {}", "Tel. {}"),
     "account": ("{}", "{}", "{}", "account {}", "card number {}", "SSN: {}", "IBAN {}"),
     "secret": (
+        "{}",
+        "{}",
         'token = "{}"',
         'TOKEN = "{}"',
         "token: {}",
@@ -120,30 +124,27 @@ def starter_examples(spark: SparkSession, n_lines: int = 2000, seed: int = SEED)
 
 
 def labelled_line(rng: random.Random) -> tuple[str, list[Span]]:
-    """One line: a personal or a harmless phrase amid prose, a heading, shouting or junk."""
+    """One line: personal or harmless phrases amid prose, a heading, shouting or junk."""
     case = rng.choices((str.lower, str.capitalize, str.upper), (8, 1, 1))[0]
     junk = rng.choice(_JUNK) if rng.random() < 0.2 else ""
-    before = _prose(rng, case, junk, rng.randint(0, 5), fresh=True)
-    before = before and f"{before} "
-    draw = rng.random()
+    line, spans, draw = _prose(rng, case, junk, rng.randint(0, 5), fresh=True), [], rng.random()
     if draw < 0.03:
-        spam = _filled(rng.choice(_SPAM), rng)
-        phrase, spans = " ".join([spam] * rng.randint(40, 100)), []
+        line += f" {_filled(rng.choice(_SPAM), rng)}" * rng.randint(40, 100)
     elif draw < 0.45:
-        phrase, spans = _filled(rng.choice(_HARMLESS), rng), []
+        line += f" {_filled(rng.choice(_HARMLESS), rng)}"
     else:
-        kind = rng.choice(("name", *_VALUES))
-        lead, trail = rng.choice(_SETTINGS[kind]).split("{}")
-        value = _filled(rng.choice(_VALUES[kind]), rng)
-        start = len(before) + len(lead)
-        phrase, spans = lead + value + trail, [(kind, start, start + len(value))]
+        for kind in rng.choices(("name", *_VALUES), k=1 if draw < 0.9 else 2):
+            lead, trail = rng.choice(_SETTINGS[kind]).split("{}")
+            line, value = f"{line} {lead}".lstrip(), _filled(rng.choice(_VALUES[kind]), rng)
+            spans.append((kind, len(line), len(line) + len(value)))
+            line += value + trail
         case = str.lower if case is str.capitalize else case
     stop = rng.choice(("", "", "", ",", "."))
     after = _prose(rng, case, junk, rng.randint(0, 4), fresh=stop == ".")
-    return f"{before}{phrase}{stop}{junk} {after}".rstrip(), spans
+    return f"{line}{stop}{junk} {after}".strip(), spans
 
 
-def _prose(rng: random.Random, case, junk: str, n_words: int, fresh: bool) -> str:
+def _prose(rng: random.Random, case: Callable, junk: str, n_words: int, fresh: bool) -> str:
     words = []
     for _ in range(n_words):
         word, stop = case(_word(rng, 1)), rng.choices(("", ",", "."), (7, 1, 2))[0]
@@ -160,12 +161,16 @@ def _filled(template: str, rng: random.Random) -> str:
         "<W>": lambda: _word(rng, 3).capitalize(),
         "<n>": lambda: str(rng.randrange(1, 10 ** rng.randint(1, 4))),
         "<hex>": lambda: rng.randbytes(rng.choice((16, 20, 32))).hex(),
-        "<key>": lambda: "".join(
-            rng.choices(string.ascii_letters + 3 * string.digits, k=rng.randint(10, 32))
-        ),
+        "<key>": lambda: _key(rng, string.ascii_letters),
+        "<KEY>": lambda: _key(rng, string.ascii_uppercase),
     }
     return re.sub(r"[#^]|<\w+>", lambda slot: makers[slot[0]](), template)
 
 
+def _key(rng: random.Random, letters: str) -> str:
+    return "".join(rng.choices(letters + string.digits, k=rng.randint(12, 32)))
+
+
 def _word(rng: random.Random, shortest: int) -> str:
-    return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(shortest, 10)))
+    """Random letters, but never two: such words would recur, and pass for cues."""
+    return "".join(rng.choices(string.ascii_lowercase, k=rng.choice((shortest, *range(3, 11)))))
