@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, table_path(data_dir, name)))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """`docs` in a partition per core at least, since even a small corpus is heavy to work on."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the third whose labels are kept back for evaluation."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

@@ -103,7 +103,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     text = as_text(F.col("text"))
     docs = checkpointed(
-        _texts(spark, data_dir).select(
+        read_table(spark, data_dir, "documents").select(
             "doc_id",
             (_n_bytes() + 8).alias("size"),
             F.crc32(text).alias("text_crc32"),
@@ -165,7 +165,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return corpus.spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _n_bytes() -> Column:
