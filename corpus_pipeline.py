@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result goes through Parquet in the shared folder, where only the last one stays.
     """
-    docs = corpus.read_table(spark, sf_dir, "documents")
+    docs = corpus.spread(corpus.read_table(spark, sf_dir, "documents"))
     *filters, (last_name, last_stage) = STAGES
     with temporary_dir(spark, "stages") as folder:
         for name, stage in filters:
