@@ -26,7 +26,7 @@ MIN_TREES_PER_FIT = 25
 ROWS_PER_PARTITION = 10_000
 CELLS_PER_PARTITION = 32_000_000
 # Room in each task for the statistics of the nodes that one pass splits.
-STATISTICS_MB = 64
+STATISTICS_MB = 32
 
 _FEW_PARTITIONS = 32
 # Beside its features, MLlib keeps each row's draw count and current node for every tree.

@@ -32,9 +32,12 @@ logger = logging.getLogger(__name__)
 class TrainingConfig:
     """The sizes of a training run.
 
-    `forest` judges the hold-out sizes and lends its seed, bins and bound on rows to the search. By
-    default its folds are cut from the balanced rows, so its scores flatter: a synthetic row may be
-    scored by a forest that saw its parents. `balance_within_folds` balances after the cut instead.
+    `forest` judges the hold-out sizes. The search lays its candidates over `search_forest`, whose
+    `max_rows` is low because the search takes fifty fits; the winner is refitted with that of
+    `forest`. By default the search's folds are cut from the balanced rows, so its scores flatter: a
+    synthetic row may be scored by a forest that saw its parents. `balance_within_folds` balances
+    after the cut instead.
+
     Turning `exact_neighbours` or `exact_correlations` off trades a few misses for searches that
     are not quadratic in the class size or in the vocabulary.
     """
@@ -43,6 +46,7 @@ class TrainingConfig:
     max_cumulative: float = importance.MAX_CUMULATIVE
     max_selected: int = importance.MAX_SELECTED
     forest: ForestSettings = ForestSettings()
+    search_forest: ForestSettings = ForestSettings(max_rows=500)
     holdout_pcts: Sequence[int] = HOLDOUT_PCTS
     search_grid: Mapping[str, Sequence] = field(default_factory=lambda: tuning.SEARCH_GRID)
     n_candidates: int = tuning.N_CANDIDATES
@@ -57,7 +61,7 @@ class TrainingConfig:
         """The defaults with some fields overridden, such as `{"forest": {"seed": 7}}`."""
         try:
             changes = json.loads(text)
-            for name in ("ranking_forest", "forest"):
+            for name in ("ranking_forest", "forest", "search_forest"):
                 changes[name] = replace(getattr(cls, name), **changes.get(name, {}))
             return cls(**changes)
         except (TypeError, ValueError) as error:
@@ -162,8 +166,9 @@ class TunedModel:
         logger.info("%s: selected %d k-mers", target, len(space))
 
         split, search = _tune(cohorts.examples(space, target), config)
-        logger.info("%s: refitting %s", target, search.best)
-        forest, votes = fit_with_oob(split.balanced, search.best)
+        best = replace(search.best, max_rows=config.forest.max_rows)
+        logger.info("%s: refitting %s", target, best)
+        forest, votes = fit_with_oob(split.balanced, best)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
         return cls(cohorts, target, ranking, split, search, bundle, oob_accuracy(votes))
 
@@ -220,7 +225,9 @@ class TunedModel:
 def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoice, tuning.Search]:
     balance = partial(rebalance, seed=config.forest.seed, exact_neighbours=config.exact_neighbours)
     split = tuning.choose_split(examples, config.forest, config.holdout_pcts, balance)
-    candidates = tuning.draw_candidates(config.forest, config.search_grid, config.n_candidates)
+    candidates = tuning.draw_candidates(
+        config.search_forest, config.search_grid, config.n_candidates
+    )
     if config.balance_within_folds:
         originals = split.balanced.where(F.col("sample_id") == F.col("source_id"))
         return split, tuning.random_search(originals, candidates, config.n_folds, balance)
