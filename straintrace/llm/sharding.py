@@ -110,14 +110,16 @@ def grant_moves(wanted: Flows, heaviest: Flows, room: Sequence[int]) -> Flows:
 
 def _edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every link between two of the `nodes`, once in each direction."""
-    pairs = (
+    pairs = checkpointed(
         links.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("node"), F.greatest("src", "dst").alias("neighbour"))
         .distinct()
     )
-    for end in ("node", "neighbour"):
-        pairs = lookup_join(pairs, nodes.toDF(end), [end], "left_semi")
-    pairs = checkpointed(pairs.select("node", "neighbour"))
+    ends = pairs.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+    strangers = checkpointed(ends.join(nodes, "node", "left_anti"))
+    for end in ("neighbour", "node"):
+        pairs = lookup_join(pairs, strangers.toDF(end), [end], "left_anti")
+    pairs = checkpointed(pairs)
     return pairs.union(pairs.select("neighbour", "node"))
 
 
