@@ -22,9 +22,9 @@ class Chains:
         longest_first = np.argsort(-lengths, kind="stable")
         self.alive = np.cumsum(np.bincount(lengths, minlength=2)[::-1])[::-1][1:]
         self.bounds = offsets_of(self.alive).tolist()
-        self.chain = longest_first[ranges(np.zeros_like(self.alive), self.alive)]
+        chain = longest_first[ranges(np.zeros_like(self.alive), self.alive)]
         step = np.repeat(np.arange(len(self.alive)), self.alive)
-        self.tokens = offsets_of(lengths)[self.chain] + step
+        self.tokens = offsets_of(lengths)[chain] + step
 
     def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
         """For each step after the first, the places of its tokens' predecessors and their own."""
@@ -33,14 +33,6 @@ class Chains:
             before, start, end = self.bounds[step - 1 : step + 2]
             yield slice(before, before + end - start), slice(start, end)
 
-    def around(self, kinds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each offset of the window, the kind of token found there; 0 beyond a chain's ends."""
-        gap = max(map(abs, WINDOW))
-        places = self.tokens + gap * (self.chain + 1)
-        spaced = np.zeros(places.max(initial=0) + gap + 1, np.int64)
-        spaced[places] = kinds[self.tokens]
-        return (spaced[places + offset] for offset in WINDOW)
-
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -53,18 +45,37 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, attributes: np.ndarray, kinds: np.ndarray, chains: Chains) -> np.ndarray:
-        """The score of each label at each place."""
+    def scores(self, attributes: np.ndarray, kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The score of each label for each token of chains with the given `lengths`."""
         by_kind = self.weights[:, attributes].sum(axis=2)
         total = np.zeros((len(kinds), len(self.transitions)), self.weights.dtype)
-        for table, seen in zip(by_kind, chains.around(kinds), strict=True):
+        for table, seen in zip(by_kind, _around(kinds, lengths), strict=True):
             total += table.take(seen, axis=0)
         return total
 
     def decode(self, attributes: np.ndarray, kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest label of every token, by Viterbi's algorithm; ties go to lower labels."""
+        """The likeliest label of every token.
+
+        Where label 0 leads by more than any two transitions could make up, the best path is sure to
+        pass through it. Chains are cut there, so that a very long one needs few steps.
+        """
+        scores, moves = self.scores(attributes, kinds, lengths), self.transitions
+        swing = (moves - moves[:, :1]).max(axis=0).clip(0) + (moves - moves[:1]).max(axis=1).clip(0)
+        is_open = (scores + swing).argmax(axis=1) > 0
+        follows = np.ones(len(kinds) + 1, bool)
+        follows[offsets_of(lengths)] = False
+        tokens = np.flatnonzero(is_open)
+        joined = follows[tokens] & is_open[tokens - 1]
+        scores[tokens[follows[tokens] & ~joined]] += moves[0]
+        scores[tokens[follows[tokens + 1] & ~np.roll(joined, -1)]] += moves[:, 0]
+        labels = np.zeros(len(kinds), np.int64)
+        labels[tokens] = self.viterbi(scores[tokens], np.bincount(np.cumsum(~joined)))
+        return labels
+
+    def viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The best path through each chain of `scores`; ties go to lower labels."""
         chains = Chains(lengths)
-        best = np.ascontiguousarray(self.scores(attributes, kinds, chains).T)
+        best = np.ascontiguousarray(scores[chains.tokens].T)
         for before, now in chains.links():
             best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         path = best.argmax(axis=0)
@@ -101,7 +112,7 @@ def fit_chain_model(
     chains, n_attributes = Chains(lengths), attributes.max() + 1
     truth = np.eye(n_labels)[labels[chains.tokens]]
     true_pairs = sum((truth[a].T @ truth[b] for a, b in chains.links()), np.zeros((n_labels,) * 2))
-    cells = [_cells(seen, n_labels) for seen in chains.around(kinds)]
+    cells = [_cells(seen[chains.tokens], n_labels) for seen in _around(kinds, lengths)]
     attribute_cells = _cells(attributes.T, n_labels)
 
     def per_attribute(excess: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -114,7 +125,8 @@ def fit_chain_model(
     model = ChainModel(weights.reshape(len(WINDOW), -1, n_labels), transitions)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        chances, pairs = model.expectations(model.scores(attributes, kinds, chains), chains)
+        scores = model.scores(attributes, kinds, lengths)[chains.tokens]
+        chances, pairs = model.expectations(scores, chains)
         excess = (chances - truth).ravel()
         parts = [*(per_attribute(excess, at) for at in cells), (pairs - true_pairs).ravel()]
         gradient = np.concatenate(parts) + ridge * values
@@ -125,6 +137,15 @@ def fit_chain_model(
     return ChainModel(model.weights.astype(np.float32), model.transitions.astype(np.float32))
 
 
+def _around(kinds: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """For each offset of the window, the kind of token found there; 0 beyond a chain's ends."""
+    gap = max(map(abs, WINDOW))
+    places = np.arange(len(kinds)) + np.repeat(gap * np.arange(1, len(lengths) + 1), lengths)
+    spaced = np.zeros(len(kinds) + gap * (len(lengths) + 1), np.int64)
+    spaced[places] = kinds
+    return (spaced[places + offset] for offset in WINDOW)
+
+
 def _cells(rows: np.ndarray, n_labels: int) -> np.ndarray:
     """The flat positions of the given rows in a table with a column per label."""
     return (rows[..., None] * n_labels + np.arange(n_labels)).ravel()

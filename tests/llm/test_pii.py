@@ -45,14 +45,15 @@ def test_linear_time_patterns_equal_the_plain_ones(pieces):
     assert pattern_spans("".join(pieces)) == list(plain_spans("".join(pieces)))
 
 
-def test_viterbi_and_forward_backward_equal_enumeration():
-    rng = np.random.default_rng(0)
-    model = ChainModel(rng.normal(size=(len(WINDOW), 5, 3)) / 3, rng.normal(size=(3, 3)))
+@pytest.mark.parametrize("seed", range(20))
+def test_viterbi_and_forward_backward_equal_enumeration(seed):
+    rng = np.random.default_rng(seed)
+    model = ChainModel(rng.normal(size=(len(WINDOW), 5, 3)), rng.normal(size=(3, 3)))
     attributes, lengths = rng.integers(5, size=(6, 2)), np.array([3, 0, 6, 1, 4])
     kinds, chains = rng.integers(1, 6, size=lengths.sum()), Chains(lengths)
-    by_place = model.scores(attributes, kinds, chains)
-    chances, pairs = model.expectations(by_place, chains)
-    scores, chances = by_place[np.argsort(chains.tokens)], chances[np.argsort(chains.tokens)]
+    scores = model.scores(attributes, kinds, lengths)
+    by_place, pairs = model.expectations(scores[chains.tokens], chains)
+    chances = by_place[np.argsort(chains.tokens)]
     decoded = model.decode(attributes, kinds, lengths)
     for own in filter(len, np.split(np.arange(len(kinds)), np.cumsum(lengths))):
         paths = np.array(list(itertools.product(range(3), repeat=len(own))))
@@ -91,7 +92,7 @@ def test_redaction_of_matched_learned_and_overlapping_findings(documents, tagger
 
 
 def test_findings_at_the_end_of_very_long_texts(documents, tagger):
-    fillers = [prose(random.Random(4), 40_000), "a" * 500_000, "1 " * 20_000, "9" * 500_000]
+    fillers = [prose(random.Random(4), 400_000), "a" * 500_000, "1 " * 20_000, "9" * 500_000]
     texts = [f"{filler} and x@y.zz and 0.{'0' * 5000}1.2.3" for filler in fillers]
     for row in pii.find_pii(documents(texts), tagger).collect():
         found = [row.text[span.start : span.end] for span in row.pii if not span.learned]
