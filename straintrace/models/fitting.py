@@ -1,6 +1,7 @@
 """Growing class-weighted forests with MLlib, such that the same rows give the same trees."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 from threading import BoundedSemaphore
@@ -85,6 +86,7 @@ class TrainingSet:
             .sortWithinPartitions(*kin, "sample_id")
             .select(
                 "sample_id",
+                *kin,
                 "features",
                 label_no.alias("label_no", metadata=nominal),
                 (F.col("units") * _WEIGHT_UNIT).alias("weight"),
@@ -103,6 +105,17 @@ def fit_forest(
     """
     n_fits = ceil(n_tasks / training.n_partitions)
     trees_per_fit = max(ceil(settings.n_estimators / n_fits), MIN_TREES_PER_FIT)
+    return grow_trees(training, settings, trees_per_fit, lambda _: training.rows, bootstrap=True)
+
+
+def grow_trees(
+    training: TrainingSet,
+    settings: ForestSettings,
+    trees_per_fit: int,
+    rows_of: Callable[[int], DataFrame],
+    bootstrap: bool,
+) -> Forest:
+    """Pool the trees of concurrent fits, each on the `rows_of` its first tree's number."""
 
     def fit(start: int) -> tuple[RandomForestClassificationModel, float]:
         estimator = RandomForestClassifier(
@@ -113,14 +126,15 @@ def fit_forest(
             featureSubsetStrategy=settings.max_features,
             minInstancesPerNode=settings.min_samples_leaf,
             maxBins=settings.max_bins,
+            bootstrap=bootstrap,
             seed=settings.seed + start * _SEED_STRIDE,
-            cacheNodeIds=True,
+            cacheNodeIds=trees_per_fit > 1,
             maxMemoryInMB=STATISTICS_MB,
             checkpointInterval=_CHECKPOINT_INTERVAL,
         )
         with _fit_slots:
             started = time.perf_counter()
-            return estimator.fit(training.rows), time.perf_counter() - started
+            return estimator.fit(rows_of(start)), time.perf_counter() - started
 
     starts = range(0, settings.n_estimators, trees_per_fit)
     models, seconds = zip(*map_concurrently(training.rows.sparkSession, fit, starts), strict=True)

@@ -14,7 +14,7 @@ from straintrace.execution import checkpointed, map_concurrently, run_concurrent
 from straintrace.models import tuning
 from straintrace.models.bundle import ModelBundle
 from straintrace.models.forest import ForestSettings
-from straintrace.models.out_of_bag import fit_with_oob, oob_accuracy
+from straintrace.models.out_of_bag import fit_by_source, oob_accuracy
 from straintrace.operators import importance
 from straintrace.operators.balancing import rebalance
 from straintrace.operators.diversity import balance_metrics
@@ -168,7 +168,7 @@ class TunedModel:
         split, search = _tune(cohorts.examples(space, target), config)
         best = replace(search.best, max_rows=config.forest.max_rows)
         logger.info("%s: refitting %s", target, best)
-        forest, votes = fit_with_oob(split.balanced, best)
+        forest, votes = fit_by_source(split.balanced, best)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
         return cls(cohorts, target, ranking, split, search, bundle, oob_accuracy(votes))
 

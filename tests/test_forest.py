@@ -11,7 +11,7 @@ from straintrace.errors import InputError
 from straintrace.models import tuning
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
-from straintrace.models.out_of_bag import bootstrap_draws, fit_with_oob, oob_accuracy
+from straintrace.models.out_of_bag import bootstrap_draws, fit_by_source, fit_with_oob, oob_accuracy
 from tests.support import assert_same_rows, rows
 
 EXAMPLES = "sample_id string, label string, features array<double>"
@@ -136,6 +136,18 @@ def test_out_of_bag_votes_come_only_from_trees_that_never_saw_the_row(noise):
     assert {row.oob_label is None for row in votes if row.n_trees > 0} == {False}
 
 
+def test_copies_do_not_vouch_for_their_source_and_no_two_trees_share_a_draw(noise):
+    copies = noise.withColumn("no", F.explode(F.lit([0, 1, 2, 3]))).select(
+        F.concat_ws(":", "sample_id", "no").alias("sample_id"),
+        F.col("sample_id").alias("source_id"),
+        "label",
+        "features",
+    )
+    forest, votes = fit_by_source(copies, replace(SETTINGS, n_estimators=7, max_depth=12))
+    assert accuracy(forest.predict(noise)) > 0.85 and oob_accuracy(votes) < 0.62
+    assert forest.nodes.where("node_no = 0").select("n_rows", "shares").distinct().count() == 7
+
+
 def test_scored_rows_never_feed_the_fit(noise):
     deep = replace(SETTINGS, max_depth=12)
     folds = tuning.cross_validate(noise, [deep], n_folds=3).collect()
