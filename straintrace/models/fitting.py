@@ -79,7 +79,7 @@ class TrainingSet:
         label_no = F.array_position(F.lit(list(sizes)), F.col("label")) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
         # Similar rows reach the same nodes, so keeping them together spares the processor's cache.
-        kin = [name for name in ("label", "source_id") if name in examples.columns]
+        kin = [name for name in ("label", "source_id", "partner_id") if name in examples.columns]
         n_partitions = _partitions(n_rows, width)
         rows = (
             rounded.repartition(n_partitions, "sample_id")

@@ -111,8 +111,9 @@ def rebalance(
 ) -> DataFrame:
     """`sample_id, label, features` rows balanced by `strategy`, by default the best feasible one.
 
-    Added rows get ids of their own, and `source_id` names the sample that a row stems from. If no
-    strategy is feasible, the rows stay as they are.
+    Added rows get ids of their own, and `source_id` names the sample that a row stems from. A
+    synthetic row also has a `partner_id`, the neighbour that it was moved towards. If no strategy
+    is feasible, the rows stay as they are.
     """
     if strategy is None:
         best = strategies_for(examples).where("chosen").first()
@@ -120,12 +121,14 @@ def rebalance(
     elif strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
 
-    own = examples.select("sample_id", "label", "features", F.col("sample_id").alias("source_id"))
+    own = examples.select("sample_id", "label", "features").withColumns(
+        {"source_id": F.col("sample_id"), "partner_id": F.lit(None).cast("string")}
+    )
     # Real ids are lowercased, so an upper-case prefix cannot clash with one.
     new_id = F.concat_ws(":", F.lit("DRAW"), "draw_no", "label")
     if strategy == "smote":
         added = smote(examples, "label", seed=seed, exact_neighbours=exact_neighbours)
-        return own.union(added.select(new_id, "label", "features", "base_id"))
+        return own.union(added.select(new_id, "label", "features", "base_id", "neighbour_id"))
     if strategy == "oversample":
         sample_id = F.when(F.col("is_copy"), new_id).otherwise(F.col("sample_id"))
         drawn = oversample(own, "sample_id", "label", seed)

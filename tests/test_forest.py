@@ -12,6 +12,7 @@ from straintrace.models import tuning
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
 from straintrace.models.out_of_bag import bootstrap_draws, fit_by_source, fit_with_oob, oob_accuracy
+from straintrace.operators.balancing import rebalance
 from tests.support import assert_same_rows, rows
 
 EXAMPLES = "sample_id string, label string, features array<double>"
@@ -148,6 +149,28 @@ def test_copies_do_not_vouch_for_their_source_and_no_two_trees_share_a_draw(nois
     assert forest.nodes.where("node_no = 0").select("n_rows", "shares").distinct().count() == 7
 
 
+def test_a_synthetic_row_reaches_only_the_trees_that_drew_both_its_parents(table):
+    # Made up so that each lone sample can be learned from itself or from its twin, and no other.
+    crowd = [(f"u{no}", "uk", [0.0] * 12, f"u{no}", None) for no in range(60)]
+    marks = list(enumerate(np.eye(12).tolist()))
+    lone = [(f"s{no}", "abroad", mark, f"s{no}", None) for no, mark in marks]
+    twins = [(f"DRAW:{no}", "abroad", mark, f"other{no}", f"s{no}") for no, mark in marks]
+    balanced = table(crowd + lone + twins, f"{EXAMPLES}, source_id string, partner_id string")
+    settings = replace(SETTINGS, n_estimators=6, max_depth=12, max_features="1.0")
+    votes = fit_by_source(balanced, settings)[1].where("label = 'abroad'")
+    assert {row.oob_label for row in votes.collect()} - {None} == {"uk"}
+
+
+def test_balanced_rows_name_both_parents(examples):
+    labels = {key: label for key, label, _ in made_up(300)}
+    for row in rebalance(examples, "smote").collect():
+        if row.sample_id in labels:
+            assert (row.source_id, row.partner_id) == (row.sample_id, None)
+        else:
+            assert row.source_id != row.partner_id
+            assert labels[row.source_id] == labels[row.partner_id] == row.label
+
+
 def test_scored_rows_never_feed_the_fit(noise):
     deep = replace(SETTINGS, max_depth=12)
     folds = tuning.cross_validate(noise, [deep], n_folds=3).collect()
