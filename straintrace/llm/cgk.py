@@ -19,7 +19,7 @@ PAD, FOREIGN = 0, 0x9E3779B1
 
 COORDINATES_PER_KEY = 3
 KEYS_PER_WALK = 8
-WALK_COUNTS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
+WALKS_PER_STEP, MAX_WALKS = 2, 256
 TRIALS = 1000
 CELLS_AT_ONCE = 1 << 21
 
@@ -44,6 +44,16 @@ class WalkHasher:
             rng.integers(1 << 64, size=(*shape, 1), dtype=np.uint64) | 1,
         )
 
+    @classmethod
+    def joined(cls, hashers: Sequence["WalkHasher"]) -> "WalkHasher":
+        """All walks of hashers that have the same width."""
+        return cls(
+            hashers[0].width,
+            np.concatenate([hasher.coins for hasher in hashers], axis=1),
+            np.concatenate([hasher.sampled_steps for hasher in hashers], axis=1),
+            np.concatenate([hasher.factors for hasher in hashers], axis=1),
+        )
+
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """The symbol written at each `[step, walk, window]`."""
         padded = np.pad(windows, ((0, 0), (0, 1)), constant_values=PAD).ravel()
@@ -94,23 +104,28 @@ class PassageIndex:
         target: float,
         rng: np.random.Generator,
     ) -> "PassageIndex":
-        """The index with the fewest walks that finds `target` of the worst copies it must find.
+        """An index with enough walks to find `target` of the worst copies it must find.
 
-        Those are simulated: passages with all their `allowed` edits, made at random places.
+        Those are simulated: passages with all their `allowed` edits, made at random places. Each
+        new pair of walks is tried on the copies missed so far. The misses must fall two standard
+        deviations below what the target allows, so that a lucky trial does not end the build.
         """
         tried, source = np.unique(rng.integers(len(passages), size=TRIALS), return_inverse=True)
         width = min(map(len, passages))
         gap = np.full(allowed.max() + 1, FOREIGN, np.uint32)
         copies = [np.append(_damaged(passages[at], allowed[at], rng), gap) for at in tried[source]]
-        stream, ends = np.concatenate(copies), np.cumsum([len(copy) for copy in copies])
-        for n_walks in WALK_COUNTS:
-            hasher = WalkHasher.draw(width, n_walks, rng)
-            trial = cls([passages[at] for at in tried], allowed[tried], hasher)
-            passage, start, _, _ = trial.search(stream)
-            copy = np.searchsorted(ends, start, "right")
-            if len(np.unique(copy[source[copy] == passage])) >= target * TRIALS:
-                return cls(passages, allowed, hasher)
-        raise InputError(f"{n_walks} walks miss a recall of {target}; allow fewer edits")
+        tolerated = max((1 - target) * TRIALS - 2 * np.sqrt(target * (1 - target) * TRIALS), 0)
+        missed, hashers = np.arange(TRIALS), []
+        while len(missed) > tolerated:
+            if len(hashers) * WALKS_PER_STEP >= MAX_WALKS:
+                raise InputError(f"{MAX_WALKS} walks miss a recall of {target}; allow fewer edits")
+            hashers.append(WalkHasher.draw(width, WALKS_PER_STEP, rng))
+            trial = cls([passages[at] for at in tried], allowed[tried], hashers[-1])
+            passage, start, _, _ = trial.search(np.concatenate([copies[at] for at in missed]))
+            ends = np.cumsum([len(copies[at]) for at in missed])
+            copy = missed[np.searchsorted(ends, start, "right")]
+            missed = np.setdiff1d(missed, copy[source[copy] == passage])
+        return cls(passages, allowed, WalkHasher.joined(hashers))
 
     def search(self, stream: np.ndarray) -> np.ndarray:
         """Four rows, with a column per verified match: passage, start, end and edits."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from straintrace.llm import corpus, queries
-from straintrace.llm.cgk import WalkHasher
+from straintrace.llm.cgk import FOREIGN, PassageIndex, WalkHasher
 from straintrace.llm.decontamination import LeakRule, drop_contaminated, find_leaks, folded_words
 from tests.llm.texts import prose, with_clashing_columns
 
@@ -96,6 +96,21 @@ def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
     assert np.median(shifted) < 0.1 < 0.9 < np.median(unrelated)
 
 
+@pytest.mark.parametrize("length", [5, 15, 30])
+def test_the_target_recall_holds_on_fresh_copies_with_the_most_edits(length):
+    rng, n_edits = np.random.default_rng(length), length // 5
+    passages = rng.integers(1, 1 << 32, size=(40, length), dtype=np.uint32)
+    index = PassageIndex.with_recall(list(passages), np.full(40, n_edits), 0.99, rng)
+    stream = np.full((2000, 2 * length), FOREIGN, np.uint32)
+    for number, row in enumerate(stream):
+        copy = passages[number % 40].tolist()
+        for at in sorted(rng.permutation(length)[:n_edits], reverse=True):
+            copy[at : at + 1] = ([], [FOREIGN], [FOREIGN, copy[at]])[rng.integers(3)]
+        row[: len(copy)] = copy
+    _, start, _, _ = index.search(stream.ravel())
+    assert len(set(start // (2 * length))) >= 0.99 * len(stream)
+
+
 def test_query_finds_just_the_items_in_the_sample_corpus(spark, medium_dir):
     def spaced(name):
         rows = corpus.read_table(spark, medium_dir, name).collect()
