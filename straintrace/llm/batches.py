@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+CutTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
@@ -40,9 +42,7 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def distinct_segments(
-    texts: pa.Array, is_cut: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[list[str], np.ndarray, np.ndarray]:
+def coded_segments(texts: pa.Array, is_cut: CutTest) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts wherever `is_cut(byte before, byte after)`, which must be between characters.
 
     Returns the distinct segments, the number in that list of every segment in order, and the
@@ -55,10 +55,16 @@ def distinct_segments(
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     coded = from_raw_bytes(data, cuts).dictionary_encode()
-    segments = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    segments = coded.dictionary.cast(pa.string())
     return segments, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
+def distinct_segments(texts: pa.Array, is_cut: CutTest) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """`coded_segments`, with the segments as Python strings."""
+    segments, numbers, offsets = coded_segments(texts, is_cut)
+    return segments.to_numpy(zero_copy_only=False).tolist(), numbers, offsets
+
+
 def expand_segments(
     values: list[bytes], numbers: np.ndarray, offsets: np.ndarray, dtype: np.dtype | type
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,21 @@ WALKS_PER_STEP, MAX_WALKS = 2, 256
 TRIALS = 1000
 CELLS_AT_ONCE = 1 << 21
 
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class KeyFilter:
+    """A table of the leading bits of some 64-bit hashes, which turns most other hashes away."""
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = 64 - (len(keys).bit_length() + 3)
+        self.occupied = np.zeros(1 << (64 - self.shift), bool)
+        self.occupied[keys >> self.shift] = True
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """True for each of the filter's own keys, and for one in eight of the others at most."""
+        return self.occupied[(keys >> self.shift).view(np.int64)]
+
 
 @dataclass(frozen=True)
 class WalkHasher:
@@ -91,10 +106,8 @@ class PassageIndex:
         keys, owners = map(np.concatenate, zip(*self._telling_keys(), strict=True))
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], owners[order].astype(np.int32)
-        # A table of the keys' leading bits turns most windows away without a binary search.
-        self.shift = 64 - (len(keys).bit_length() + 3)
-        self.occupied = np.zeros(1 << (64 - self.shift), bool)
-        self.occupied[keys >> self.shift] = True
+        self.known_keys = KeyFilter(keys)
+        self.known_pairs = KeyFilter(_pair_keys(self.passages[filled]))
 
     @classmethod
     def with_recall(
@@ -151,16 +164,26 @@ class PassageIndex:
             table, passage = np.nonzero(variety == variety.max(axis=0))
             yield keys[table, passage], some.start + passage
 
+    def _possible_starts(self, stream: np.ndarray) -> np.ndarray:
+        """The windows that are worth embedding, which include the first of every copy.
+
+        An edit brings at most one symbol, and two pairs of adjacent symbols, that no passage has.
+        Pairs still rule most windows out where the passages hold all common symbols.
+        """
+        width, slack = self.hasher.width, self.allowed.max()
+        symbols = offsets_of(stream == FOREIGN)
+        starts = np.flatnonzero(symbols[width:] - symbols[:-width] <= slack)
+        pairs = offsets_of(~self.known_pairs.may_hold(_pair_keys(stream)))
+        return starts[pairs[starts + width - 1] - pairs[starts] <= 2 * slack]
+
     def _collisions(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Passages and the starts of windows that share a key with them."""
         width, slack = self.hasher.width, self.allowed.max()
-        # Each foreign symbol costs an edit, so a window with too many need not be embedded.
-        foreign = offsets_of(stream == FOREIGN)
-        starts = np.flatnonzero(foreign[width:] - foreign[:-width] <= slack)
+        starts = self._possible_starts(stream)
         for some in self._in_batches(len(starts)):
             windows = stream[starts[some, None] + np.arange(width)]
             keys = self.hasher.keys(self.hasher.sample(windows))
-            table, window = np.nonzero(self.occupied[(keys >> self.shift).view(np.int64)])
+            table, window = np.nonzero(self.known_keys.may_hold(keys))
             keys = keys[table, window]
             first = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, "right") - first
@@ -199,6 +222,11 @@ class PassageIndex:
         return matches[:, edits <= self.allowed[passage]]
 
 
+def _pair_keys(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each two adjacent symbols."""
+    return (symbols[:-1].astype(np.uint64) << 32 | symbols[1:]) * _PAIR_FACTOR
+
+
 def _damaged(passage: np.ndarray, n_edits: int, rng: np.random.Generator) -> np.ndarray:
     """`passage` after so many substitutions, deletions and insertions at different places."""
     symbols = passage.tolist()

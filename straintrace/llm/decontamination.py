@@ -3,19 +3,20 @@
 import unicodedata
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.execution import checkpointed
-from straintrace.llm.batches import distinct_segments, expand_segments, ranges
+from straintrace.llm.batches import coded_segments, from_raw_bytes, offsets_of, ranges, raw_bytes
 from straintrace.llm.cgk import FOREIGN, PAD, PassageIndex
 from straintrace.llm.columns import Kernel, as_text, in_slices, pack, unpack
 from straintrace.rules import SEED
@@ -28,6 +29,8 @@ REMEMBERED_SEGMENTS = 1 << 17
 # A word is a run of letters, marks and digits, or one character of a script without spaces.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 _WORD = regex.compile(rf"[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+|[{_UNSPACED}]", regex.V1)
+_SEPARATORS = "".join(char for char in map(chr, range(0x80)) if not char.isalnum())
+_SEPARATES = np.isin(np.arange(256), list(_SEPARATORS.encode()))
 
 
 @dataclass(frozen=True)
@@ -108,20 +111,12 @@ class BenchmarkIndex:
 
     def kernel(self) -> Kernel:
         """Maps texts to their leaks."""
-        separates = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
+        symbols_in = _symbol_reader(self.codes)
         fields = [("item_id", pa.int64()), *((n, pa.int32()) for n in ("start", "end", "edits"))]
 
-        @lru_cache(REMEMBERED_SEGMENTS)
-        def symbols_of(segment: str) -> bytes:
-            codes = [self.codes.get(word, FOREIGN) for word in folded_words(segment)]
-            return array("I", codes).tobytes()
-
         def leaks(texts: pa.Array) -> pa.Array:
-            segments, numbers, offsets = distinct_segments(texts, lambda _, byte: separates[byte])
-            packed = list(map(symbols_of, segments))
             found = [[] for _ in range(len(texts))]
-            matches = self._best_matches(*expand_segments(packed, numbers, offsets, np.uint32))
-            for row, by_item in matches.items():
+            for row, by_item in self._best_matches(*symbols_in(texts)).items():
                 spans = [word.span() for word in _WORD.finditer(texts[row].as_py())]
                 for item_id, (edits, first, last) in by_item.items():
                     found[row].append((item_id, spans[first][0], spans[last - 1][1], edits))
@@ -147,6 +142,32 @@ class BenchmarkIndex:
         return best
 
 
+def _symbol_reader(codes: dict[str, int]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Maps texts to the codes of all their words, and the offsets of the texts among these.
+
+    A segment in ASCII is a separator and one word at most, so Arrow can look these up in bulk.
+    """
+    vocabulary = pa.array(list(codes), pa.string())
+    code_at = np.array([*codes.values(), FOREIGN], np.uint32)
+
+    @lru_cache(REMEMBERED_SEGMENTS)
+    def symbols_of(segment: str) -> bytes:
+        return array("I", [codes.get(word, FOREIGN) for word in folded_words(segment)]).tobytes()
+
+    def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        segments, numbers, offsets = coded_segments(texts, lambda _, byte: _SEPARATES[byte])
+        words = pc.ascii_ltrim(segments, _SEPARATORS)
+        has_word = pc.binary_length(words).to_numpy() > 0
+        places = pc.index_in(pc.ascii_lower(words), vocabulary).fill_null(len(codes)).to_numpy()
+        packed = from_raw_bytes(code_at[places[has_word]], code_at.itemsize * offsets_of(has_word))
+        other = pc.invert(pc.string_is_ascii(words))
+        spelled = pa.array(list(map(symbols_of, words.filter(other).to_pylist())), pa.binary())
+        data, ends = raw_bytes(pc.replace_with_mask(packed, other, spelled).take(numbers))
+        return data.view(np.uint32), ends[offsets] // code_at.itemsize
+
+    return read
+
+
 def _searched(docs: DataFrame, benchmark: DataFrame, text: str, rule: LeakRule) -> DataFrame:
     """The packed rows with their `leaks`. A task holds the index of one block at a time."""
     rows = pack(docs, leaks=F.array().cast(LEAKS_TYPE))
