@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
@@ -65,7 +65,17 @@ def find_leaks(
     included, count as one. Documents are not shuffled, so repeated rows and nulls in other columns
     stay; an existing `leaks` is replaced.
     """
-    return unpack(_searched(docs, benchmark, text, rule), {"leaks": F.sort_array("leaks")})
+    ranks = F.transform("leaks", lambda leak: _fields(leak, "item_id", "edits", "start", "end"))
+    ranked = _searched(docs, benchmark, text, rule).withColumn("leaks", F.sort_array(ranks))
+
+    # Items with one id may lie in several blocks, each of which reports its own best place.
+    def is_best(leak: Column, at: Column) -> Column:
+        return (at == 0) | ~leak["item_id"].eqNullSafe(F.get("leaks", at - 1)["item_id"])
+
+    best = F.transform(
+        F.filter("leaks", is_best), lambda leak: _fields(leak, "item_id", "start", "end", "edits")
+    )
+    return unpack(ranked, {"leaks": best})
 
 
 def drop_contaminated(
@@ -178,11 +188,15 @@ def _searched(docs: DataFrame, benchmark: DataFrame, text: str, rule: LeakRule)
     return rows
 
 
+def _fields(struct: Column, *names: str) -> Column:
+    return F.struct(*(struct[name].alias(name) for name in names))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
     items = benchmark.select(
         F.col("item_id").cast("long"), as_text(F.col("text")).alias("text")
     ).distinct()
     count = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
     for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id"), count) == number).collect()
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).collect()
         yield sorted(map(tuple, block), key=repr)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from straintrace.llm import corpus, queries
+from straintrace.llm import corpus, decontamination, queries
 from straintrace.llm.cgk import FOREIGN, PassageIndex, WalkHasher
 from straintrace.llm.decontamination import LeakRule, drop_contaminated, find_leaks, folded_words
 from tests.llm.texts import prose, with_clashing_columns
@@ -87,6 +87,16 @@ def test_odd_rows_clashing_columns_and_empty_tables(table, odd_documents):
     assert nothing.columns == docs.columns and not nothing.collect()
 
 
+def test_items_that_share_an_id_are_spread_over_blocks_and_count_once(table, documents):
+    rng = random.Random(4)
+    items = [prose(rng, 20) for _ in range(12)]
+    benchmark, rule = table([(None, item) for item in items], ITEMS), LeakRule(block_bytes=900)
+    assert max(map(len, decontamination._blocks(benchmark, rule.block_bytes))) < len(items)
+    text = " ".join([*(item.replace(" ", " zz ", 1) for item in items[:-1]), items[-1]])
+    leaks = find_leaks(documents([text]), benchmark, rule=rule).first().leaks
+    assert leaks == [(None, text.index(items[-1]), len(text), 0)]
+
+
 def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
     rng = np.random.default_rng(0)
     text, other = rng.integers(1, 1 << 32, size=(2, 201), dtype=np.uint32)
