@@ -24,6 +24,22 @@ from straintrace.llm.rank_merging import Merger
 # The split into pre-tokens that the published 50,000-token byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, then the numbers, that came after Unicode 16. To tiktoken they are unassigned.
+_RECENT = regex.compile(
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢"
+    "꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ff4-\U00016ff6]"
+)
+_NEVER_ASSIGNED = "￿"
+
 REMEMBERED_SEGMENTS = 1 << 18
 UNKNOWN_TOKEN = "\ufffd".encode()
 
@@ -36,7 +52,7 @@ def encode(
     Null and empty texts get no ids. Pairs of equal rank merge from the left, and a pre-token of
     any length takes nearly linear time. Rows are encoded one by one and without a shuffle, so
     repeated rows and nulls in other columns stay; an existing `token_ids` is replaced. The pattern
-    must have no capturing groups.
+    must have no capturing groups, and its character classes are those of Unicode 16.
     """
     encoder = partial(_encoder, Merger(ranks), pattern)
     return docs.withColumn("token_ids", in_slices(as_text(named(text)), encoder, "array<int>"))
@@ -72,7 +88,7 @@ def encode_and_decode(
 
 
 def _encoder(merger: Merger, pattern: str) -> Kernel:
-    split, ends_match = regex.compile(pattern).findall, _match_ends(pattern)
+    split, ends_match = partial(_pretokens, regex.compile(pattern)), _match_ends(pattern)
     known: dict[str, bytes] = {}
 
     def encode_texts(texts: pa.Array) -> pa.Array:
@@ -91,6 +107,13 @@ def _encoder(merger: Merger, pattern: str) -> Kernel:
     return encode_texts
 
 
+def _pretokens(pattern: "regex.Pattern", text: str) -> list[str]:
+    if text.isascii() or not _RECENT.search(text):
+        return pattern.findall(text)
+    matches = pattern.finditer(_RECENT.sub(_NEVER_ASSIGNED, text))
+    return [text[match.start() : match.end()] for match in matches]
+
+
 def _match_ends(pattern: str) -> np.ndarray:
     """For two adjacent bytes, whether a match of `pattern` is sure to end between them.
 

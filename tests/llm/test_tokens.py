@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
@@ -83,6 +84,20 @@ def test_both_queues_merge_in_rank_order_under_any_vocabulary(tokens, words):
         assert np.frombuffer(packed, np.int32).tolist() == ids
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_the_library_does(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched = library_encoder({bytes([byte]): byte for byte in range(256)}, pattern)(everything)
+    own = byte_bpe._pretokens(regex.compile(pattern), everything)
+    assert not set(own) ^ set(bytes(matched).decode())
+
+
+def test_a_recent_letter_joins_the_apostrophe_after_it(documents, ranks):
+    text = "a࢏'s \U000323b0'll 1\U00011de0't"
+    ids = byte_bpe.encode(documents([text]), ranks).first().token_ids
+    assert ids == library_encoder(ranks)(text)
+
+
 def test_rank_queue_gives_the_lowest_rank_with_sorted_positions():
     queue = RankQueue(70_000)
     queue.push(np.array([69_999, 256, -1, 255, 256]), np.array([0, 9, 2, 3, 4]))
