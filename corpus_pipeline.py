@@ -3,15 +3,21 @@
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the labels and the
 benchmark. All stages but the last return the columns they were given, extra ones included. A null
 text counts as empty but stays null, no text is cut, and no rows in give no rows out.
+
+As a job: `spark-submit corpus_pipeline.py CORPUS OUTPUT [--resume]`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.execution import scratch_dir, temporary_dir
+from straintrace.execution import local_table, scratch_dir, temporary_dir
 from straintrace.llm import byte_bpe, corpus, decontamination, pii, quality, simhash
 from straintrace.llm.columns import as_text, pack, unpack
-from straintrace.sources.store import save_table
+from straintrace.session import job_session
+from straintrace.sources.store import VersionedFolder, save_table
+from straintrace.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +72,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
         return save_table(last_stage(spark, docs, sf_dir), scratch_dir(spark, last_name))
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
+    """`run`, keeping each result as a new version in `output_dir`, under its stage's name.
+
+    Returns `stage, rows_in, rows_out, reused, folder`. With `resume`, a stage is skipped if its
+    current version was made from the same folder, so a job that died goes on after its last
+    finished stage. Folders are told apart by path: do not resume after changing the corpus.
+    """
+    report, source = [], sf_dir
+    for name, stage in STAGES:
+        docs = corpus.read_table(spark, source, "documents")
+        output = VersionedFolder(spark, f"{output_dir}/{name}")
+        current = output.latest()
+        reused = resume and current is not None and current.notes.get("source") == source
+        if not reused:
+            with output.publish(source=source) as folder:
+                result = stage(spark, corpus.spread(docs), sf_dir)
+                result.write.parquet(table_path(folder, "documents"))
+        source = output.current_path()
+        kept = corpus.read_table(spark, source, "documents")
+        report.append((name, docs.count(), kept.count(), reused, source))
+    columns = "stage string, rows_in long, rows_out long, reused boolean, folder string"
+    return local_table(spark, report, columns)
+
+
+def main() -> None:
+    """Publish the stages' results, and print how many documents each kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder that gets a subfolder per stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    options = parser.parse_args()
+    spark = job_session("straintrace corpus")
+    publish(spark, options.corpus, options.output, options.resume).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
