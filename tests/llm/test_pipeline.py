@@ -44,3 +44,25 @@ def test_odd_rows_extra_columns_and_no_rows(spark, small_dir, odd_documents, nam
     assert name == "tokens" or result.columns == docs.columns
     assert {row[: len(docs.columns)][5:] for row in result.collect()} == {docs.first()[5:]}
     assert not stage(spark, docs.where("doc_id < 0"), small_dir).collect()
+
+
+def test_a_job_that_died_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def without(doc_id):
+        return lambda spark, docs, sf_dir: docs.where(docs.doc_id != doc_id)
+
+    def dying(spark, docs, sf_dir):
+        raise ConnectionError
+
+    def publish(first, second, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        report = corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"), resume)
+        kept = corpus.read_table(spark, report.collect()[-1].folder, "documents")
+        return [row[:4] for row in report.collect()], {row.doc_id for row in kept.collect()}
+
+    spark.range(4, numPartitions=1).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    resumed = [("first", 4, 3, True), ("second", 3, 2, False)]
+    # The second time, the finished second stage stems from a first stage that has been replaced.
+    for dropped in (0, 1):
+        with pytest.raises(ConnectionError):
+            publish(without(dropped), dying, resume=False)
+        assert publish(dying, without(3), resume=True) == (resumed, {0, 1, 2} - {dropped})
