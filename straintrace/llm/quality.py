@@ -10,12 +10,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed
 from straintrace.llm.columns import Kernel, as_text, in_slices, named
+from straintrace.llm.labelled import labelled_sample
 from straintrace.rules import SEED
 
 BLOCK_BYTES = 512
-BLOCKS_PER_EXAMPLE = 16
 # Short dictionary segments capture habits of wording, and not whole lines of boilerplate.
 SEGMENT_BYTES, MATCH_BYTES = 50, 8
 COMPRESSION_LEVEL = 3
@@ -52,32 +51,22 @@ def train_classifier(
     text: str = "text",
     label: str = "quality",
     max_examples: int = 6000,
+    max_bytes: int = 32 << 20,
     dictionary_bytes: int = 110 << 10,
 ) -> CompressionClassifier:
-    """Fit on a seeded sample of at most `max_examples` labelled documents; 1 is good, 0 is bad.
+    """Fit on a seeded sample of labelled documents; 1 is good, 0 is bad.
 
-    Two thirds of the sample build the dictionaries, each with up to 16 blocks from all over its
-    text. The other third, which shares no text with them, calibrates the score. Null keys and
-    labels are ignored, a key labelled both ways is bad, and a repeated key lends its first text in
-    sort order. With one class alone scores follow its share; with no examples they are 0.5.
+    The sample has at most `max_examples` whole texts, of `max_bytes` in all. Two thirds of it build
+    the dictionaries. The other third, which shares no text with them, calibrates the score. Null
+    keys and labels are ignored, a key labelled both ways is bad, and a repeated key lends its first
+    text in sort order. With one class alone scores follow its share; with no examples they are 0.5.
     """
-    sample = (
-        labels.where(named(key).isNotNull() & named(label).isin(0, 1))
-        .groupBy(named(key).alias("key"))
-        .agg(F.min(named(label)).alias("label"))
-        .orderBy(F.xxhash64("key", F.lit(SEED)), "key")
-        .limit(max_examples)
-    )
-    examples = checkpointed(
-        docs.select(named(key).alias("key"), as_text(named(text)).alias("text"))
-        .join(F.broadcast(sample), "key")
-        .groupBy("key", "label")
-        .agg(F.min("text").alias("text"))
-    )
+    bounds = max_examples, max_bytes
+    examples = labelled_sample(docs, labels, key, text, label, *bounds, if_disputed=0)
     calibrates = F.pmod(F.xxhash64("text", F.lit(SEED)), 3) == 0
-    excerpts = in_slices(F.col("text"), lambda: _excerpts, "array<binary>")
-    rows = sorted(examples.where(~calibrates).select("key", "label", excerpts).collect())
-    blocks = [[bytes(b) for _, kind, own in rows if kind == good for b in own] for good in (0, 1)]
+    blocks = [], []
+    for example in sorted(examples.where(~calibrates).collect()):
+        blocks[example.label].extend(_blocks(example.text.encode()))
     # Equal sizes keep the dictionary of the commoner class from winning by size alone.
     size = min(dictionary_bytes, *(sum(map(len, own)) // 2 for own in blocks))
     model = CompressionClassifier((_dictionary(blocks[0], size), _dictionary(blocks[1], size)))
@@ -108,12 +97,6 @@ def _blocks(data: bytes) -> list[bytes]:
     return [data[len(data) * n // count : len(data) * (n + 1) // count] for n in range(count)]
 
 
-def _excerpts(texts: pa.Array) -> pa.Array:
-    cut = map(_blocks, texts.cast(pa.binary()).to_pylist())
-    spread = [own[:: max(1, -(-len(own) // BLOCKS_PER_EXAMPLE))] for own in cut]
-    return pa.array(spread, pa.list_(pa.binary()))
-
-
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
         trained = zstandard.train_dictionary(

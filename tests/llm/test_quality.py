@@ -1,12 +1,14 @@
 """The compression classifier, by held-out accuracy."""
 
+import math
 import random
 import zlib
 
 import pytest
+import zstandard
 
 from straintrace.llm import corpus, quality, queries
-from tests.llm.texts import prose, with_clashing_columns
+from tests.llm.texts import prose, with_clashing_columns, with_labels_flipped
 
 LABELS = "doc_id long, quality int"
 
@@ -45,6 +47,44 @@ def test_the_whole_of_a_long_text_counts(documents, model):
     assert [row.doc_id for row in quality.keep_good(documents(texts), model).collect()] == [1]
 
 
+def test_a_score_is_the_calibrated_difference_of_two_compressed_sizes(documents, model):
+    text = prose(random.Random(8), 400)[:1536]
+    bad, good = (
+        sum(len(compressor.compress(text[at : at + 512].encode())) for at in (0, 512, 1024))
+        for content in model.dictionaries
+        for compressor in [
+            zstandard.ZstdCompressor(
+                dict_data=zstandard.ZstdCompressionDict(content),
+                write_content_size=False,
+                write_dict_id=False,
+            )
+        ]
+    )
+    slope, shift, bias = model.weights
+    odds = 1536 / (1536 + 128) * (slope * 100 * (bad - good) / (bad + good) + shift) + bias
+    score = quality.score_quality(documents([text]), model).first().score
+    assert score == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_texts"), [(1 << 30, 12), (250_000, 4)])
+def test_dictionaries_are_built_from_whole_texts(
+    table, documents, monkeypatch, max_bytes, most_texts
+):
+    texts, given = [prose(random.Random(at), 12_000)[:60_000] for at in range(12)], []
+    monkeypatch.setattr(quality, "_dictionary", lambda blocks, _: given.extend(blocks) or b"")
+    labels = table([(at, at % 2) for at in range(12)], LABELS)
+    quality.train_classifier(documents(texts), labels, max_bytes=max_bytes)
+    seen = b"".join(given).decode()
+    used = {seen[at : at + 60_000] for at in range(0, len(seen), 60_000)}
+    assert used <= set(texts) and most_texts // 4 <= len(used) <= most_texts
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    flipped = with_labels_flipped(spark, small_dir, tmp_path, "quality", corpus.is_held_out)
+    before, after = (queries.quality_scores(spark, at).collect() for at in (small_dir, flipped))
+    assert sorted(before) == sorted(after)
+
+
 def test_the_model_ignores_layout_repeats_and_unusable_labels(table, labelled, model):
     docs, labels = labelled
     unusable = table([(None, 1), (1, None), (2, 7), (999, 0)], LABELS)

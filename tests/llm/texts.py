@@ -1,10 +1,14 @@
 """Texts and columns for the corpus tests. All of it is made up."""
 
 import random
+from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from straintrace.llm.corpus import read_table
+
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 ODD_TEXTS = (
@@ -38,3 +42,14 @@ def prose(rng: random.Random, n_words: int) -> str:
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """`df` with a column of the value "mine" under each of the clashing names."""
     return df.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+
+
+def with_labels_flipped(
+    spark: SparkSession, data_dir: str, copy: Path, label: str, which: Callable[[Column], Column]
+) -> str:
+    """A `copy` of the corpus in which the documents that `which` picks have the other label."""
+    flipped = F.when(which(F.col("doc_id")), 1 - F.col(label)).otherwise(F.col(label))
+    labels = read_table(spark, data_dir, "labels").withColumn(label, flipped)
+    labels.write.parquet(f"{copy}/labels.parquet")
+    read_table(spark, data_dir, "documents").write.parquet(f"{copy}/documents.parquet")
+    return str(copy)
