@@ -194,32 +194,40 @@ class PassageIndex:
                     yield np.divmod(np.unique(passage * len(stream) + start), len(stream))
 
     def _verify(self, stream: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The exact edit distance of each passage to its closest stretch near `start`.
+        """Those passages that have a stretch near their `start` within the allowed edits."""
+        stretches = closest_stretches(
+            stream, self.passages[passage], self.lengths[passage], start, 2 * self.allowed.max()
+        )
+        return np.stack([passage, *stretches])[:, stretches[-1] <= self.allowed[passage]]
 
-        A cell of the table is `edits * scale` plus how far before the region's end the stretch
-        begins. The minimum thus carries the beginning along, and prefers the shorter stretch.
-        """
-        margin = 2 * self.allowed.max()
-        span = self.lengths.max() + 2 * margin
-        places = start - margin + np.arange(span)[:, None]
-        region = stream.take(places, mode="clip")
-        region[(places < 0) | (places >= len(stream))] = FOREIGN
-        scale = np.int32(span + 1)
-        columns = np.arange(scale, dtype=np.int32)[:, None]
-        skipped = columns * scale
-        row = np.repeat(scale - 1 - columns, len(passage), axis=1)
-        last_row, lengths = row.copy(), self.lengths[passage]
-        for done, symbols in enumerate(self.passages[passage].T, start=1):
-            diagonal = row[:-1] + (region != symbols) * scale
-            row += scale
-            np.minimum(row[1:], diagonal, out=row[1:])
-            row = np.minimum.accumulate(row - skipped) + skipped
-            if (ended := lengths == done).any():
-                last_row[:, ended] = row[:, ended]
-        end = (last_row // scale).argmin(axis=0)
-        edits, back = np.divmod(last_row[end, np.arange(len(passage))], scale)
-        matches = np.stack([passage, start - margin + span - back, start - margin + end, edits])
-        return matches[:, edits <= self.allowed[passage]]
+
+def closest_stretches(
+    stream: np.ndarray, patterns: np.ndarray, lengths: np.ndarray, start: np.ndarray, margin: int
+) -> np.ndarray:
+    """Start, end and exact edit distance of each pattern's closest stretch around its `start`.
+
+    A cell of the table is `edits * scale` plus how far before the region's end the stretch begins.
+    The minimum thus carries the beginning along, and prefers the shorter stretch.
+    """
+    span = patterns.shape[1] + 2 * margin
+    places = start - margin + np.arange(span)[:, None]
+    region = stream.take(places, mode="clip")
+    region[(places < 0) | (places >= len(stream))] = FOREIGN
+    scale = np.int32(span + 1) if span < 1 << 14 else np.int64(span + 1)
+    columns = np.arange(scale, dtype=scale.dtype)[:, None]
+    skipped = columns * scale
+    row = np.repeat(scale - 1 - columns, len(start), axis=1)
+    last_row = row.copy()
+    for done, symbols in enumerate(patterns.T, start=1):
+        diagonal = row[:-1] + (region != symbols) * scale
+        row += scale
+        np.minimum(row[1:], diagonal, out=row[1:])
+        row = np.minimum.accumulate(row - skipped) + skipped
+        if (ended := lengths == done).any():
+            last_row[:, ended] = row[:, ended]
+    end = (last_row // scale).argmin(axis=0)
+    edits, back = np.divmod(last_row[end, np.arange(len(start))], scale)
+    return np.stack([start - margin + span - back, start - margin + end, edits])
 
 
 def _pair_keys(symbols: np.ndarray) -> np.ndarray:

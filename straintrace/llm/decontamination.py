@@ -5,7 +5,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from straintrace.errors import InputError
 from straintrace.execution import checkpointed
 from straintrace.llm.batches import coded_segments, from_raw_bytes, offsets_of, ranges, raw_bytes
-from straintrace.llm.cgk import FOREIGN, PAD, PassageIndex
+from straintrace.llm.cgk import FOREIGN, PAD, PassageIndex, closest_stretches
 from straintrace.llm.columns import Kernel, as_text, in_slices, pack, unpack
+from straintrace.operators.joins import lookup_join
 from straintrace.rules import SEED
 
 LEAKS_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
@@ -39,13 +40,17 @@ class LeakRule:
 
     A stretch of a document leaks an item if at most `max_edit_rate` times the item's words must be
     replaced, added or removed to turn one into the other. Case, punctuation and spacing do not
-    count. An item of over `passage_words` words is cut evenly, and each passage leaks on its own.
-    Hash tables are added until they find `target_recall` of copies with the most edits allowed.
-    A benchmark of over `block_bytes` is searched block by block, in one pass each.
+    count. That holds for items of any length: a part of an item is no leak, while an item such as
+    "Yes." leaks wherever its one word occurs. Raise `min_words` to ignore such short items.
+
+    Long items are looked for by passages of `passage_words`, of which one at least is as little
+    edited as the whole. Hash tables are added until they find `target_recall` of copies with the
+    most edits allowed. A benchmark of over `block_bytes` is searched in one pass per block.
     """
 
     max_edit_rate: float = 0.2
     target_recall: float = 0.99
+    min_words: int = 1
     passage_words: int = 80
     block_bytes: int = 8 << 20
 
@@ -53,6 +58,10 @@ class LeakRule:
         if not (0 <= self.max_edit_rate < 0.5 and 0 < self.target_recall <= 1):
             raise InputError("the edit rate must be in [0, 0.5) and the recall in (0, 1]")
 
+    def allowed_edits(self, n_words: int) -> int:
+        """The most edits with which so many words still leak."""
+        return int(self.max_edit_rate * n_words + 1e-9)
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", rule: LeakRule = LeakRule()
@@ -62,8 +71,8 @@ def find_leaks(
     Every leak is verified exactly, and verbatim ones are never missed. Of several places with the
     same item, that with the fewest edits is given, and then the first. Null and empty texts have
     no leaks. Items (`item_id, text`) without words match nothing, and those with the same id, null
-    included, count as one. Documents are not shuffled, so repeated rows and nulls in other columns
-    stay; an existing `leaks` is replaced.
+    included, count as one. Repeated rows and nulls in other columns stay; an existing `leaks` is
+    replaced.
     """
     ranks = F.transform("leaks", lambda leak: _fields(leak, "item_id", "edits", "start", "end"))
     ranked = _searched(docs, benchmark, text, rule).withColumn("leaks", F.sort_array(ranks))
@@ -95,29 +104,29 @@ class BenchmarkIndex:
 
     def __init__(self, items: Iterable[tuple[int | None, str]], rule: LeakRule):
         rng = np.random.default_rng(SEED)
-        worded = [(item_id, words) for item_id, text in items if (words := folded_words(text))]
+        worded = [(item_id, folded_words(text)) for item_id, text in items]
+        worded = [entry for entry in worded if len(entry[1]) >= max(rule.min_words, 1)]
         vocabulary = sorted({word for _, words in worded for word in words})
         drawn = rng.choice(1 << 32, len(vocabulary) + 2, replace=False)
         codes = drawn[(drawn != PAD) & (drawn != FOREIGN)].tolist()
-        self.codes = dict(zip(vocabulary, codes, strict=False))
+        self.rule, self.codes = rule, dict(zip(vocabulary, codes, strict=False))
+        self.item_ids = [item_id for item_id, _ in worded]
+        self.items = [np.array([*map(self.codes.get, words)], np.uint32) for _, words in worded]
         passages = [
-            (item_id, passage)
-            for item_id, words in worded
-            for passage in np.array_split(
-                np.array([self.codes[word] for word in words], np.uint32),
-                -(-len(words) // rule.passage_words),
-            )
+            ((item_no, places[0]), item[places])
+            for item_no, item in enumerate(self.items)
+            for places in np.array_split(np.arange(len(item)), -(-len(item) // rule.passage_words))
         ]
         by_width, width = defaultdict(list), 0
-        for item_id, passage in sorted(passages, key=lambda entry: len(entry[1])):
+        for origin, passage in sorted(passages, key=lambda entry: len(entry[1])):
             width = len(passage) if len(passage) > LENGTH_RATIO * width else width
-            by_width[width].append((item_id, passage))
+            by_width[width].append((origin, passage))
         self.classes = []
         for members in by_width.values():
-            item_ids, own = zip(*members, strict=True)
-            allowed = np.array([int(rule.max_edit_rate * len(passage) + 1e-9) for passage in own])
+            origins, own = zip(*members, strict=True)
+            allowed = np.array([rule.allowed_edits(len(passage)) for passage in own])
             index = PassageIndex.with_recall(own, allowed, rule.target_recall, rng)
-            self.classes.append((item_ids, index))
+            self.classes.append((origins, index))
 
     def kernel(self) -> Kernel:
         """Maps texts to their leaks."""
@@ -136,20 +145,40 @@ class BenchmarkIndex:
 
     def _best_matches(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[int, dict]:
         """Per text and item, the lowest `(edits, first word, end word)`."""
+        matches, suspected = [], set()
+        for row, (item_no, offset), edits, first, last in self._passage_matches(symbols, offsets):
+            if len(self.items[item_no]) <= self.rule.passage_words:
+                matches.append((row, item_no, (edits, first, last)))
+            else:
+                # The passages of one copy point to nearly the same start, which is verified once.
+                stride = self.rule.allowed_edits(len(self.items[item_no])) + 1
+                suspected.add((row, item_no, (first - offset) // stride * stride))
+        for row, item_no, start in suspected:
+            words, item = symbols[offsets[row] : offsets[row + 1]], self.items[item_no]
+            allowed = self.rule.allowed_edits(len(item))
+            [[first], [last], [edits]] = closest_stretches(
+                words, item[None], np.array([len(item)]), np.array([start]), 3 * allowed
+            ).tolist()
+            if edits <= allowed:
+                matches.append((row, item_no, (edits, first, last)))
+        best = defaultdict(dict)
+        for row, item_no, match in matches:
+            item_id = self.item_ids[item_no]
+            best[row][item_id] = min(match, best[row].get(item_id, match))
+        return best
+
+    def _passage_matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The text, the passage's item and place in it, the edits, and the first and end word."""
         # More foreign symbols lie between two texts than any match could bridge.
         gap = 1 + max((index.allowed.max() for _, index in self.classes), default=0)
         starts = offsets + gap * np.arange(len(offsets))
         stream = np.full(starts[-1], FOREIGN, np.uint32)
         stream[ranges(starts[:-1], np.diff(offsets))] = symbols
-        best = defaultdict(dict)
-        for item_ids, index in self.classes:
+        for origins, index in self.classes:
             passage, first, last, edits = index.search(stream)
             rows = np.searchsorted(starts, first, "right") - 1
             matches = np.stack([rows, passage, edits, first - starts[rows], last - starts[rows]])
-            for row, number, *match in matches.T.tolist():
-                item_id = item_ids[number]
-                best[row][item_id] = min(match, best[row].get(item_id, match))
-        return best
+            yield from ((row, origins[no], *match) for row, no, *match in matches.T.tolist())
 
 
 def _symbol_reader(codes: dict[str, int]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -179,13 +208,28 @@ def _symbol_reader(codes: dict[str, int]) -> Callable[[pa.Array], tuple[np.ndarr
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, text: str, rule: LeakRule) -> DataFrame:
-    """The packed rows with their `leaks`. A task holds the index of one block at a time."""
-    rows = pack(docs, leaks=F.array().cast(LEAKS_TYPE))
-    for number, items in enumerate(_blocks(benchmark, rule.block_bytes)):
-        index, searched = BenchmarkIndex(items, rule), checkpointed(rows) if number else rows
-        found = in_slices(as_text(F.col("row")[text]), index.kernel, LEAKS_TYPE)
-        rows = searched.withColumn("leaks", F.concat("leaks", found))
-    return rows
+    """The packed rows with their `leaks`. A task holds the index of one block at a time.
+
+    The first block is searched as the rows pass. For each further one the texts are read again, and
+    only what is found is stored, under a digest of its text.
+    """
+    rows, content = pack(docs), as_text(F.col("row")[text])
+    searches = (
+        in_slices(content, BenchmarkIndex(items, rule).kernel, LEAKS_TYPE)
+        for items in _blocks(benchmark, rule.block_bytes)
+    )
+    nothing, digest = F.array().cast(LEAKS_TYPE), F.unhex(F.sha2(content, 256)).alias("digest")
+    searched = rows.withColumn("leaks", next(searches, nothing))
+    further = [
+        checkpointed(rows.select(digest, F.explode(found).alias("leak")).distinct())
+        for found in searches
+    ]
+    if not further:
+        return searched
+    more = F.collect_list("leak").alias("more")
+    by_text = checkpointed(reduce(DataFrame.union, further).groupBy("digest").agg(more))
+    joined = lookup_join(searched.select("*", digest), by_text, ["digest"], "left")
+    return joined.select("row", F.concat("leaks", F.coalesce("more", nothing)).alias("leaks"))
 
 
 def _fields(struct: Column, *names: str) -> Column:

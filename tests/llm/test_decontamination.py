@@ -63,20 +63,52 @@ def test_case_punctuation_scripts_long_items_and_long_texts(table, documents):
     texts = [
         f"😀 {short.upper().replace(' ', ',  ')}!",
         f"前{unspaced.replace('最', '巨')}後",
-        " ".join(long.split()[60:140]),
+        " ".join(long.split()[30:]),
         f"{prose(rng, 150_000)} {short} and {short}",
         "the end of one text: Die große Straße führt",
         "heute bis zum Fluß starts the next",
+        " ".join(long.split()[60:140]),
     ]
     benchmark = table([(1, short), (1, short), (None, unspaced), (3, long), (4, None)], ITEMS)
     leaks = [row.leaks for row in find_leaks(documents(texts), benchmark).drop("text").collect()]
     assert [[(leak.item_id, leak.edits) for leak in own] for own in leaks] == [
-        *([(1, 0)], [(None, 1)], [(3, 0)], [(1, 0)], [], [])
+        *([(1, 0)], [(None, 1)], [(3, 30)], [(1, 0)], [], [], [])
     ]
     assert (leaks[0][0].start, leaks[0][0].end) == (2, len(texts[0]) - 1)
     assert leaks[3][0].start == texts[3].index(short)
 
 
+@pytest.mark.parametrize("n_words", [79, 81, 300])
+def test_an_item_is_judged_as_a_whole_whatever_its_length(table, documents, n_words):
+    rng = random.Random(n_words)
+    item = prose(rng, n_words)
+    copies = [edited(rng, item, rng.randint(0, n_words // 3)) for _ in range(30)]
+    copies += [" ".join(item.split()[cut:]) for cut in (n_words // 5, n_words // 5 + 1)]
+    texts = [f"{prose(rng, rng.randint(0, 50))} zz {copy} {prose(rng, 9)}" for copy in copies]
+    distances = [distance_inside(item.split(), text.split()) for text in texts]
+    rule = LeakRule(target_recall=1.0)
+    found = find_leaks(documents(texts), table([(0, item)], ITEMS), rule=rule).collect()
+    assert [[leak.edits for leak in row.leaks] for row in found] == [
+        [edits] * (edits <= n_words // 5) for edits in distances
+    ]
+
+
+def test_very_short_items_leak_unless_the_rule_ignores_them(table, documents):
+    docs, benchmark = documents(["well, yes indeed"]), table([(0, "Yes.")], ITEMS)
+    assert drop_contaminated(docs, benchmark).isEmpty()
+    assert drop_contaminated(docs, benchmark, rule=LeakRule(min_words=2)).count() == 1
+
+
+def test_further_blocks_store_leaks_and_no_text(table, documents, monkeypatch):
+    rng, stored = random.Random(5), []
+    items = [prose(rng, 20) for _ in range(6)]
+    monkeypatch.setattr(decontamination, "checkpointed", lambda df: stored.append(df) or df)
+    docs = documents([*items, *items, "clean", None])
+    kept = drop_contaminated(docs, table(enumerate(items), ITEMS), rule=LeakRule(block_bytes=300))
+    assert [row.text for row in kept.collect()] == ["clean", None]
+    assert {tuple(df.columns) for df in stored} == {("digest", "leak"), ("digest", "more")}
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(table, odd_documents):
     docs, benchmark = with_clashing_columns(odd_documents), table([(0, "two words")], ITEMS)
     clean = [row for row in docs.collect() if row.text != "Two Words"]
