@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed
 from straintrace.llm.columns import as_text
-from straintrace.operators.joins import lookup_join
-from straintrace.operators.ranking import number_rows
+from straintrace.llm.pieces import BYTES_PER_PIECE, TURNS_PER_PIECE, in_pieces
 
 PART_FIELDS = {
     "type": "string",
@@ -109,14 +107,15 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    turns_per_piece: int = 256,
+    turns_per_piece: int = TURNS_PER_PIECE,
+    bytes_per_piece: int = BYTES_PER_PIECE,
 ) -> DataFrame:
     """Format rows of `conv_id, turn, role, parts`; other columns are ignored.
 
-    A conversation becomes one row, or several if it has over `turns_per_piece` turns, so that no
-    task gathers a group of unbounded size. The columns are `conv_id`, `piece` (from 0), `n_pieces`,
-    `formatted`, `loss_spans` (`start, end` of each text of the trained role) and `attachments`
-    (`type, uri, n_tokens, start`, in the order of their placeholders).
+    A conversation becomes one row, or several if it is over `turns_per_piece` or `bytes_per_piece`,
+    so that no task gathers a group of unbounded size. The columns are `conv_id`, `piece` (from 0),
+    `n_pieces`, `formatted`, `loss_spans` (`start, end` of each text of the trained role) and
+    `attachments` (`type, uri, n_tokens, start`, in the order of their placeholders).
 
     Turns go by `turn` with nulls last, and ties by role and then content; repeated rows all stay.
     A null role or text is empty, null parts are none, and rows with a null `conv_id` form one
@@ -131,12 +130,12 @@ def format_conversations(
             F.coalesce(F.transform("parts", visitor.visit), F.array()).alias("content"),
         ).alias("turn"),
     )
-    in_order = F.sort_array(F.collect_list("turn"))
-    segments = F.flatten(F.transform(in_order, lambda turn: _turn_segments(turn, trained_role)))
+    n_bytes = F.octet_length(F.array_join("turn.content.text", ""))
+    whole, cut = in_pieces(rows, n_bytes, turns_per_piece, bytes_per_piece)
+    segments = F.flatten(F.transform("turns", lambda turn: _turn_segments(turn, trained_role)))
     located = (
-        _with_pieces(rows, turns_per_piece)
-        .groupBy("conversation", "piece", "n_pieces")
-        .agg(segments.alias("segments"))
+        (whole if cut is None else whole.union(cut))
+        .withColumn("segments", segments)
         .withColumn("segments", _with_positions(F.col("segments")))
     )
     return located.select(
@@ -174,25 +173,6 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return unescape(F.array_join(masked, ""))
 
 
-def _with_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
-    """Add `piece` and `n_pieces`. Only the turns of overlong conversations have to be ranked."""
-    overlong = checkpointed(
-        rows.groupBy("conversation").count().where(F.col("count") > turns_per_piece)
-    )
-    longest = overlong.agg(F.max("count")).first()[0]
-    whole = {"piece": F.lit(0).cast("long"), "n_pieces": F.lit(1).cast("long")}
-    if longest is None:
-        return rows.withColumns(whole)
-    to_cut = lookup_join(rows, overlong, ["conversation"])
-    cut = number_rows(to_cut, ["conversation"], ["turn"], "number", longest).select(
-        *rows.columns,
-        F.floor((F.col("number") - 1) / turns_per_piece).alias("piece"),
-        F.ceil(F.col("count") / turns_per_piece).alias("n_pieces"),
-    )
-    short = lookup_join(rows, overlong, ["conversation"], "left_anti")
-    return short.withColumns(whole).unionByName(cut)
-
-
 def _turn_segments(turn: Column, trained_role: str) -> Column:
     header = F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(ROLE_END))
     opening, closing = (F.array(segment("marker", text)) for text in (header, F.lit(TURN_END)))
@@ -203,13 +183,14 @@ def _turn_segments(turn: Column, trained_role: str) -> Column:
 
 
 def _with_positions(segments: Column) -> Column:
-    ends = F.aggregate(
-        segments,
-        F.array().cast("array<int>"),
-        lambda ends, one: F.array_append(
-            ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + F.length(one["text"])
-        ),
-    )
+    """Give each segment its `start` and `end`. The running sum doubles its reach in each step."""
+
+    def reach_back(sums: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda n, at: n + F.zeroifnull(F.get(sums, at - reach)))
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(segments)).cast("int"))
+    ends = F.aggregate(steps, F.transform(segments, lambda one: F.length(one["text"])), reach_back)
     return F.zip_with(
         segments,
         ends,

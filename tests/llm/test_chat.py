@@ -95,6 +95,23 @@ def test_no_row_gathers_more_turns_than_a_piece_holds(table):
     assert not chat.format_conversations(turns.limit(0)).collect()
 
 
+def test_a_few_large_turns_are_cut_into_pieces_too(table):
+    sizes = (400, 400, 5000, 10, 700)
+    turns = table([(1, at, "user", [text("x" * n)]) for at, n in enumerate(sizes)], TURNS)
+    pieces = chat.format_conversations(turns, bytes_per_piece=1000).orderBy("piece")
+    read = pieces.select("n_pieces", chat.read_turns(F.col("formatted"))["text"]).collect()
+    assert [[len(said) for said in row[1]] for row in read] == [[400, 400], [5000, 10], [700]]
+    assert {row.n_pieces for row in read} == {3}
+
+
+def test_a_turn_of_very_many_parts(table):
+    parts = F.array_repeat(chat.content_part("text", text=F.lit("é")), 100_000)
+    turn = table([(1, 0, "assistant", None)], TURNS).withColumn("parts", parts)
+    [row] = chat.format_conversations(turn).collect()
+    start = row.formatted.index("é")
+    assert row.loss_spans == [(at, at + 1) for at in range(start, start + 100_000)]
+
+
 def test_the_sample_conversations_read_back_without_python(spark, small_dir):
     conversations = corpus.read_table(spark, small_dir, "conversations")
     digests = queries.chat_digests(conversations)
