@@ -17,6 +17,8 @@ from straintrace.rules import SEED
 
 # Vector components in a shard or a block of queries: 16,384 vectors of 64 dimensions.
 GROUP_COMPONENTS = 1 << 20
+# Keeps recall near 0.99 even on vectors of low rank, where a tree prunes most.
+RELAXATION = 2.0
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 5,
-    relaxation: float = 5.0,
+    relaxation: float = RELAXATION,
     key: str = "vec_id",
     vector: str = "embedding",
     block_components: int = GROUP_COMPONENTS,
@@ -67,7 +69,8 @@ def nearest_neighbours(
     `relaxation` of 1 the search is exact. A larger one prunes more, and finds neighbours that are
     at most so many times as far away as the true ones; use `recall` to tune it.
 
-    Queries travel in blocks, and a task sees one block and one tree at a time.
+    A task loads a tree once and streams blocks of queries past it. A tree is copied only where
+    there are too few shards to keep the cluster busy.
     """
     if k < 1 or relaxation < 1:
         raise InputError("k and the relaxation factor must be 1 or more")
@@ -75,20 +78,28 @@ def nearest_neighbours(
     blocks = blocked.groupBy("dimensions", "block").agg(
         F.collect_list(F.struct("id", "vector")).alias("queries")
     )
-    tile, tasks = ["dimensions", "shard", "block"], task_count(queries.sparkSession)
-    trees = index.trees.withColumn("block", _each_below(n_blocks)).repartition(tasks, *tile)
-    blocks = blocks.withColumn("shard", _each_below(index.n_shards)).repartition(tasks, *tile)
-
-    def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for stored, block in zip(batch["tree"], batch["queries"], strict=True):
-                tree = VantageTree.from_bytes(stored.as_py())
-                found = TreeSearch(tree, *_as_matrix(*block.values.flatten()), k, relaxation).run()
-                yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+    tasks = task_count(queries.sparkSession)
+    lane, n_lanes = ["dimensions", "shard", "lane"], min(-(-tasks // index.n_shards), n_blocks)
+    trees = index.trees.withColumn("lane", _each_below(n_lanes))
+    blocks = blocks.withColumn("lane", F.col("block") % n_lanes)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = tree_lane = None
+        for batch in batches:
+            for own_lane, stored, block in zip(*batch.columns, strict=True):
+                if stored.is_valid:
+                    tree, tree_lane = VantageTree.from_bytes(stored.as_py()), own_lane
+                elif own_lane == tree_lane:
+                    asked = _as_matrix(*block.values.flatten())
+                    found = TreeSearch(tree, *asked, k, relaxation).run()
+                    yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
 
     found = (
-        trees.join(blocks.hint("merge"), tile)
-        .select("tree", "queries")
+        blocks.withColumn("shard", _each_below(index.n_shards))
+        .unionByName(trees, allowMissingColumns=True)
+        .repartition(tasks, *lane)
+        .sortWithinPartitions(*lane, F.asc_nulls_first("block"))
+        .select(F.struct(*lane).alias("lane"), "tree", "queries")
         .mapInArrow(search, "query_id long, vec_id long, score double")
     )
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

@@ -43,6 +43,17 @@ def test_a_larger_factor_compares_less_and_keeps_its_distance_bound():
     assert (np.sqrt(1 - found) <= 3 * np.sqrt(1 - best) + 1e-9).all()
 
 
+@pytest.mark.parametrize("n_shards", [1, 4])
+@pytest.mark.parametrize("rank", [8, 16, 24])
+def test_default_recall_on_vectors_of_low_rank(table, rank, n_shards):
+    rng = np.random.default_rng(rank)
+    vectors = rng.normal(size=(16_000, rank)) @ rng.normal(size=(rank, 64))
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    index = build_index(rows, shard_components=vectors.size // n_shards)
+    found = nearest_neighbours(index, rows.where("vec_id % 100 = 0"), block_components=3000)
+    assert recall(found, table(brute_force(vectors, range(0, 16_000, 100)), NEIGHBOURS)) >= 0.95
+
+
 def test_odd_vectors_repeated_rows_and_empty_tables(table):
     usable = [(1, [1, 0]), (1, [1, 0]), (1, [2, 9]), (2, [3e200, 4e200]), (3, [-1e-200, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
