@@ -106,6 +106,13 @@ def test_odd_rows_clashing_columns_and_empty_tables(odd_documents, tagger):
     assert not pii.redact_pii(docs.where("doc_id < 0"), tagger).collect()
 
 
+def test_a_run_of_twenty_thousand_digits_is_no_card_and_keeps_its_row(odd_documents, tagger):
+    docs = odd_documents.where("text like '111%'")
+    assert all(span.learned for span in pii.find_pii(docs, tagger).first().pii)
+    [row] = pii.redact_pii(docs, tagger, length="n_chars").collect()
+    assert row.text.endswith(" tail") and row.n_chars == len(row.text)
+
+
 def test_a_tagger_learns_the_kinds_of_its_own_table(table, documents):
     rng = random.Random(5)
     rows = [(f"bed Q{rng.randint(100, 999)} is free", [("bed", 4, 8)]) for _ in range(30)]

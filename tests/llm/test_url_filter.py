@@ -6,7 +6,7 @@ import re
 import pytest
 
 from straintrace.errors import InputError
-from straintrace.llm import queries, queries_sql
+from straintrace.llm import corpus, queries, queries_sql
 from straintrace.llm.url_filter import RULE_SCHEMA, judge_urls, keep_allowed
 from tests.llm.texts import with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows
@@ -65,6 +65,20 @@ def test_empty_tables_and_unknown_verdicts(table):
         judge_urls(pages, table([("deny", "net", "/")], RULE_SCHEMA))
 
 
+def test_query_equals_trying_every_rule_on_every_page(spark, medium_dir):
+    expected = []
+    for page in corpus.read_table(spark, medium_dir, "pages").select("page_id", "url").collect():
+        parsed = re.search(r"://([^/?#]*)([^?#]*)", page.url or "")
+        host, path = (parsed[1].encode().lower().decode(), parsed[2]) if parsed else ("", "")
+        fitting = [
+            (len(domain + start), domain + start, verdict)
+            for verdict, domain, start in queries.URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        expected.append((page.page_id, host, path, *max(fitting, default=(None, "allow"))[-2:]))
+    assert_same_rows(queries.url_verdicts(spark, medium_dir), expected)
+
+
 def test_query_matches_its_sql(spark, medium_dir):
     verdicts = queries.url_verdicts(spark, medium_dir)
     assert_matches_sql(verdicts, queries_sql.URL_VERDICTS, medium_dir)
