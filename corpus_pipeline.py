@@ -36,8 +36,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`, and update `n_chars`. Every row stays."""
-    return pii.redact_pii(docs, corpus.pii_tagger(spark), length="n_chars")
+    """Replace personal data by marks such as `[EMAIL]`, and update any `n_chars`. All rows stay."""
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return pii.redact_pii(docs, corpus.pii_tagger(spark), length=length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
