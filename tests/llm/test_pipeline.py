@@ -3,8 +3,9 @@
 import pytest
 
 import corpus_pipeline
-from straintrace.llm import corpus
+from straintrace.llm import corpus, quality
 from tests.llm.texts import DOCUMENT_SCHEMA, with_clashing_columns
+from tests.support import assert_same_rows
 
 
 def test_each_stage_acts_on_its_planted_case(spark, table, medium_dir, tmp_path):
@@ -46,6 +47,21 @@ def test_odd_rows_extra_columns_and_no_rows(spark, small_dir, odd_documents, nam
     assert not stage(spark, docs.where("doc_id < 0"), small_dir).collect()
 
 
+def test_which_null_empty_and_repeated_rows_survive(spark, table, small_dir):
+    given = corpus.read_table(spark, small_dir, "documents").where("text not rlike '[0-9@]'")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        given = stage(spark, given, small_dir)
+    good = given.orderBy("doc_id").first().text
+    rows = [(1, None), (2, ""), (3, good), (3, good), (4, good)]
+    docs = table(rows, "doc_id long, text string")
+    survivors = {"quality": rows[2:], "near_duplicates": [rows[0], rows[2]]}
+    if quality.score_quality(docs, corpus.quality_model(spark, small_dir)).first().score >= 0.5:
+        survivors["quality"] = rows
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, small_dir).select(*docs.columns)
+        assert_same_rows(result, survivors.get(name, rows))
+
+
 def test_a_job_that_died_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     def without(doc_id):
         return lambda spark, docs, sf_dir: docs.where(docs.doc_id != doc_id)
