@@ -1,6 +1,6 @@
 """A corpus folder's tables, and the settings and models that its jobs share.
 
-The tables are `documents (doc_id, text, lang, source, n_chars)`, `labels (doc_id, quality)`,
+The tables are `documents (doc_id, text, lang, source, n_chars)`, `labels (doc_id, quality, toxic)`,
 `benchmark (item_id, text)`, `pages (page_id, url)`, `conversations (conv_id, turn, role, text)`
 and `embeddings (vec_id, embedding)`, each stored as `<name>.parquet`.
 """
@@ -8,7 +8,7 @@ and `embeddings (vec_id, embedding)`, each stored as `<name>.parquet`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straintrace.llm import pii, quality, vocabularies
+from straintrace.llm import pii, quality, toxicity, vocabularies
 from straintrace.llm.pii_examples import starter_examples
 from straintrace.llm.span_tagger import SpanTagger
 from straintrace.sources import files
@@ -40,6 +40,17 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.CompressionClas
     return quality.train_classifier(read_table(spark, data_dir, "documents"), labels)
 
 
+def is_held_out_for_toxicity(doc_id: Column) -> Column:
+    """Whether a document is in the quarter whose toxicity labels are kept back for evaluation."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordClassifier:
+    """The toxicity classifier, fitted on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out_for_toxicity(F.col("doc_id")))
+    return toxicity.train_classifier(read_table(spark, data_dir, "documents"), labels)
+
+
 def pii_tagger(spark: SparkSession) -> SpanTagger:
     """The personal-data tagger, fitted on the starter table."""
     return pii.train_tagger(starter_examples(spark))
