@@ -1,7 +1,14 @@
 """Ready-made reports on a corpus folder. Large outputs are given as digests, for comparing runs."""
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from straintrace.execution import checkpointed, local_table
 from straintrace.llm import (
@@ -11,8 +18,11 @@ from straintrace.llm import (
     decontamination,
     pii,
     quality,
+    repair,
+    resampling,
     sharding,
     simhash,
+    toxicity,
     url_filter,
     vector_search,
 )
@@ -164,6 +174,76 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs = _texts(spark, data_dir)
+    gains = resampling.bucket_gains(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = resampling.draw(resampling.weigh(docs, gains).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from training."""
+    model = corpus.toxicity_model(spark, data_dir)
+    return toxicity.score_toxicity(_texts(spark, data_dir), model).select(
+        "doc_id",
+        corpus.is_held_out_for_toxicity(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame, **options: int) -> DataFrame:
+    """Per `conv_id` of `turns` or of `expected`: its faults, its repair and a digest of the result.
+
+    A conversation that is expected but has no turns has no faults and an empty repair. The pieces
+    of a long one pass through the digest one by one. `options` go to `repair_conversations`.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    text, alone = F.array_join(lines, "\n"), F.col("n_pieces") == 1
+    pieces = repair.repair_conversations(turns, **options).select(
+        "conv_id",
+        *repair.COUNTS,
+        "audit",
+        F.when(alone, F.sha2(text, 256)).alias("repaired_sha256"),
+        "piece",
+        F.when(~alone, text).alias("text"),
+    )
+    schema = pieces.drop("piece", "text").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        wholes = (_whole_repair(*group) for group in groupby(rows, itemgetter("conv_id")))
+        for some in batched(wholes, 1024):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return (
+        pieces.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "piece")
+        .mapInArrow(joined, schema)
+    )
+
+
+def _whole_repair(conv_id: int | None, pieces: Iterator[dict]) -> dict:
+    counts, audits = dict.fromkeys(repair.COUNTS, 0), []
+    digest, known_digest, separator = hashlib.sha256(), None, ""
+    for piece in (piece for piece in pieces if piece["piece"] is not None):
+        counts = {name: total + piece[name] for name, total in counts.items()}
+        audits.append(piece["audit"])
+        known_digest = piece["repaired_sha256"]
+        if piece["text"]:
+            digest.update((separator + piece["text"]).encode())
+            separator = "\n"
+    return {
+        "conv_id": conv_id,
+        **counts,
+        "audit": "".join(audits),
+        "repaired_sha256": known_digest or digest.hexdigest(),
+    }
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
