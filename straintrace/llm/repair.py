@@ -16,7 +16,7 @@ from straintrace.functions.arrays import in_parts
 from straintrace.llm import repair_graph as graph
 from straintrace.llm.columns import as_text
 from straintrace.llm.pieces import BYTES_PER_PIECE, TURNS_PER_PIECE, in_pieces
-from straintrace.llm.repair_graph import BLANK, DUPLICATE, TRUNCATED, Edge, EditCosts
+from straintrace.llm.repair_graph import BLANK, DUPLICATE, TRUNCATED, Edge, EditCosts, Layers
 
 COUNTS = ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")
 
@@ -59,13 +59,13 @@ def repair_conversations(
         F.struct(F.col("turn").cast("long").alias("turn"), *said).alias("turn"),
     )
     whole, cut = in_pieces(rows, F.octet_length("turn.text"), turns_per_piece, bytes_per_piece)
-    pieces = _from_end_to_end(whole)
+    pieces, kinds = _from_end_to_end(whole), Layers(costs)
     if cut is not None:
-        cut = _with_context(checkpointed(cut), costs, turns_per_piece)
+        cut = _with_context(checkpointed(cut), kinds, turns_per_piece)
         pieces = pieces.unionByName(cut, allowMissingColumns=True)
     columns = [f"{name} bigint" for name in ("piece", "n_pieces", *COUNTS)]
     columns += ["audit string", "turns array<struct<role: string, text: string>>"]
-    repaired = _map_pieces(pieces, partial(_repaired, costs), ", ".join(columns))
+    repaired = _map_pieces(pieces, partial(_repaired, kinds), ", ".join(columns))
     return repaired.select("conversation.conv_id", *repaired.columns[1:])
 
 
@@ -73,7 +73,7 @@ def _from_end_to_end(pieces: DataFrame) -> DataFrame:
     return pieces.withColumns({"source": F.lit(graph.OPENING), "target": F.lit(graph.CLOSED)})
 
 
-def _with_context(pieces: DataFrame, costs: EditCosts, fan_in: int) -> DataFrame:
+def _with_context(pieces: DataFrame, kinds: Layers, fan_in: int) -> DataFrame:
     """Tell each piece of a long conversation what it must know of the others, moving no text.
 
     That is the row `before` it, the places of its `firsts`, the rows that repeat no earlier one,
@@ -101,7 +101,7 @@ def _with_context(pieces: DataFrame, costs: EditCosts, fan_in: int) -> DataFrame
     )
 
     def condense(piece: dict) -> Iterator[dict]:
-        layer = graph.condensed(_layers(piece, _faults(piece), costs))
+        layer = graph.condensed(_layers(piece, _faults(piece), kinds))
         yield {"piece": piece["piece"], "layer": layer}
 
     layers = _map_pieces(outlines.join(firsts, _PIECE, "left"), condense, f"piece bigint, {_LAYER}")
@@ -159,9 +159,9 @@ def _map_pieces(
     return pieces.mapInArrow(mapped, schema)
 
 
-def _repaired(costs: EditCosts, piece: dict) -> Iterator[dict]:
+def _repaired(kinds: Layers, piece: dict) -> Iterator[dict]:
     rows, faults = piece["turns"], _faults(piece)
-    path = graph.lightest_path(_layers(piece, faults, costs), piece["source"], piece["target"])
+    path = graph.lightest_path(_layers(piece, faults, kinds), piece["source"], piece["target"])
     adjacent = [piece["before"], *rows] if piece["piece"] else rows
     numbers = {row["turn"] for row in adjacent} - {None} or {0}
     initials = pairwise(row["role"][:1] for row in adjacent)
@@ -195,11 +195,11 @@ def _faults(piece: dict) -> list[str | None]:
     return [fault(at, row["text"].rstrip(_SPACES)) for at, row in enumerate(rows)]
 
 
-def _layers(piece: dict, faults: list[str | None], costs: EditCosts) -> list[graph.Layer]:
+def _layers(piece: dict, faults: list[str | None], kinds: Layers) -> list[graph.Layer]:
     rows = zip(piece["turns"], faults, strict=True)
-    layers = [graph.row_layer(row["role"][:1], fault, costs) for row, fault in rows]
+    layers = [kinds.of_row(row["role"], fault) for row, fault in rows]
     is_last = piece["piece"] == piece["n_pieces"] - 1
-    return [*layers, graph.closing_layer(costs)] if is_last else layers
+    return [*layers, kinds.closing] if is_last else layers
 
 
 def _edited(rows: Iterator[dict], path: list[Edge]) -> Iterator[tuple[str, str]]:

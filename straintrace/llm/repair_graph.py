@@ -8,7 +8,7 @@ and compare as cost first and audit second, so that a plain minimum settles ever
 """
 
 from collections.abc import Sequence
-from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 OPENING, SYSTEM, USER, ASSISTANT, CLOSED = range(5)
@@ -18,6 +18,7 @@ BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 ROLES = {USER: "user", ASSISTANT: "assistant"}
 NEXT = {OPENING: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 
+_KNOWN_INITIALS = ("s", "u", "a")
 # Delete, Insert, Keep and Rerole in ASCII order, as octal digits.
 _TO_DIGITS, _TO_LETTERS = str.maketrans("DIKR", "1234"), str.maketrans("1234", "DIKR", "0")
 # A third insertion in a row would only lead back to where the first one did.
@@ -47,36 +48,21 @@ class Edge(NamedTuple):
 Layer = Sequence[Edge]
 
 
-@lru_cache(4096)
-def row_layer(initial: str, fault: str | None, costs: EditCosts) -> tuple[Edge, ...]:
-    """All ways to insert turns before a row whose role has this `initial`, and to deal with it."""
-    edges, penalty = [], costs.truncated * (fault == TRUNCATED)
-    for source, node, inserts in _insertions():
-        ways = [("D", node, costs.delete)]
-        if fault not in (BLANK, DUPLICATE):
-            fits = initial == ROLES[NEXT[node]][0]
-            ways.append(("K" if fits else "R", NEXT[node], penalty + costs.rerole * (not fits)))
-            if (node, initial) == (OPENING, "s"):
-                ways.append(("K", SYSTEM, penalty))
-        edges += [
-            Edge(source, target, len(inserts) * costs.insert + cost, _field(inserts + letter))
-            for letter, target, cost in ways
-        ]
-    return tuple(edges)
+class Layers:
+    """The layers of every kind of row, and the `closing` one, under some costs."""
 
+    def __init__(self, costs: EditCosts):
+        kinds = product((*_KNOWN_INITIALS, ""), (None, BLANK, DUPLICATE, TRUNCATED))
+        self._by_kind = {kind: _row_layer(*kind, costs) for kind in kinds}
+        self.closing = _closing_layer(costs)
 
-@lru_cache(64)
-def closing_layer(costs: EditCosts) -> tuple[Edge, ...]:
-    """All ways to end: with nothing said at all, or with the assistant having the last word."""
-    return tuple(
-        Edge(source, CLOSED, len(inserts) * costs.insert, _field(inserts))
-        for source, node, inserts in _insertions()
-        if node in (OPENING, ASSISTANT)
-    )
+    def of_row(self, role: str, fault: str | None) -> Layer:
+        """The layer of a row, for which only its role's initial and its fault matter."""
+        return self._by_kind[role[:1] if role.startswith(_KNOWN_INITIALS) else "", fault]
 
 
 def letters(edge: Edge) -> str:
-    """The audit letters of an edge of `row_layer` or `closing_layer`."""
+    """The audit letters of an edge of one of the `Layers`."""
     return f"{edge.field:o}".translate(_TO_LETTERS)
 
 
@@ -119,6 +105,32 @@ def _least_weights(layers: Sequence[Layer], start: int) -> dict[int, int]:
     return least
 
 
+def _row_layer(initial: str, fault: str | None, costs: EditCosts) -> tuple[Edge, ...]:
+    """All ways to insert turns before a row whose role has this `initial`, and to deal with it."""
+    edges, penalty = [], costs.truncated * (fault == TRUNCATED)
+    for source, node, inserts in _insertions():
+        ways = [("D", node, costs.delete)]
+        if fault not in (BLANK, DUPLICATE):
+            fits = initial == ROLES[NEXT[node]][0]
+            ways.append(("K" if fits else "R", NEXT[node], penalty + costs.rerole * (not fits)))
+            if (node, initial) == (OPENING, "s"):
+                ways.append(("K", SYSTEM, penalty))
+        edges += [
+            Edge(source, target, len(inserts) * costs.insert + cost, _field(inserts + letter))
+            for letter, target, cost in ways
+        ]
+    return tuple(edges)
+
+
+def _closing_layer(costs: EditCosts) -> tuple[Edge, ...]:
+    """All ways to end: with nothing said at all, or with the assistant having the last word."""
+    return tuple(
+        Edge(source, CLOSED, len(inserts) * costs.insert, _field(inserts))
+        for source, node, inserts in _insertions()
+        if node in (OPENING, ASSISTANT)
+    )
+
+
 def _insertions() -> list[tuple[int, int, str]]:
     """Each node, where inserted turns lead from it, and their letters."""
     found = []
