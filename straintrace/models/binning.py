@@ -5,55 +5,72 @@ row each, just above them. Every node of every tree then pays for these. Binning
 the resolution of `max_bins` quantiles and leaves the idle bins out.
 """
 
-from functools import partial
-from math import ceil
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.functions.arrays import map_vectors, to_matrix
+from straintrace.functions.arrays import flat_values, owner_rows, with_vectors
+from straintrace.functions.sparse import SparseRows, feature_cells, map_vectors
 
 # However rare a k-mer is, its carriers are told apart by this many levels of abundance.
 MIN_LEVELS = 3
 _GRID_PER_BIN = 4
 
 
-def binned(rows: DataFrame, width: int, total_units: int, max_bins: int) -> DataFrame:
-    """`rows` with each non-zero feature rounded to the nearest of its levels.
+@dataclass(frozen=True, eq=False)
+class Levels:
+    """The `values` that features are rounded to, by feature and then size.
 
-    Levels are quantiles, with rows weighted by their whole number of `units`. A feature gets one
-    for each `max_bins`-th of the `total_units` that its carriers hold. MLlib splits halfway between
-    levels, which is where rounding changes, so its trees apply to unrounded values as they are.
+    Each has an upper `limit`, stored as `feature + limit * 1j`. Complex numbers sort by their real
+    part first, so one binary search finds the level of a cell of any feature.
     """
-    grid = np.arange(_GRID_PER_BIN * max_bins) / (_GRID_PER_BIN * max_bins)
-    cells = map_vectors(rows.select("units", "features"), ["features"], _features).select(
-        "units", F.unwrap_udt("features").alias("vector")
-    )
-    spread = (
-        cells.select("units", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-        .repartition("indices")
-        .groupBy("indices")
-        .agg(F.sum("units"), F.expr(f"percentile(values, array{tuple(grid.tolist())}, units)"))
-        .toArrow()
-    )
-    levels = np.full((width, max_bins), np.inf)
-    for feature, units, quantiles in zip(*spread.to_pydict().values(), strict=True):
-        count = min(max(ceil(max_bins * units / total_units), MIN_LEVELS), max_bins - 1)
-        own = np.unique([quantiles[int(at / (count - 0.5) * len(grid))] for at in range(count)])
-        levels[feature, : len(own)] = own
-    return map_vectors(rows, ["features"], partial(_rounded, levels))
-
-
-def _features(rows: pa.RecordBatch) -> np.ndarray:
-    return to_matrix(rows["features"])
-
-
-def _rounded(levels: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-    matrix = _features(rows).copy()
-    row, feature = np.nonzero(matrix)
-    halfway = (levels[:, :-1] + levels[:, 1:]) / 2
-    nearest = (matrix[row, feature, None] > halfway[feature]).sum(axis=1)
-    matrix[row, feature] = levels[feature, nearest]
-    return matrix
+
+    values: np.ndarray
+    limits: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, total_units: int, max_bins: int) -> "Levels":
+        """The quantiles of the non-zero cells, with `rows` weighted by their whole `units`.
+
+        A feature gets a level for each `max_bins`-th of the `total_units` that its carriers hold.
+        """
+        n_points = _GRID_PER_BIN * max_bins
+        grid = tuple(at / n_points for at in range(n_points))
+        count = F.ceil(max_bins * F.sum("units") / total_units)
+        spread = (
+            feature_cells(rows, "units")
+            .repartition("feature")
+            .groupBy("feature")
+            .agg(
+                F.least(F.greatest(count, F.lit(MIN_LEVELS)), F.lit(max_bins - 1)).alias("count"),
+                F.expr(f"percentile(value, array{grid}, units)").alias("quantiles"),
+            )
+        )
+        picked = F.transform(
+            F.sequence(F.lit(0), F.col("count") - 1),
+            lambda at: F.get("quantiles", (at / (F.col("count") - 0.5) * n_points).cast("int")),
+        )
+        table = spread.select("feature", F.array_distinct(picked).alias("levels")).toArrow()
+        features = table["feature"].to_numpy()[owner_rows(table["levels"])]
+        levels = np.sort(features + 1j * flat_values(table["levels"]))
+        limits, above = levels.copy(), np.append(levels[1:], -1)[: len(levels)]
+        limits.imag = np.where(above.real == levels.real, (levels.imag + above.imag) / 2, np.inf)
+        return cls(levels.imag.copy(), limits)
+
+    def round(self, rows: DataFrame) -> DataFrame:
+        """`rows` with each non-zero feature at the nearest of its levels, or at 0 if it has none.
+
+        MLlib splits halfway between levels, which is where rounding changes, so its trees apply to
+        unrounded values as they are.
+        """
+        return map_vectors(with_vectors(rows), ["features"], self.rounded)
+
+    def rounded(self, rows: pa.RecordBatch) -> SparseRows:
+        """Inside a task: what `round` makes of the features of some rows."""
+        cells = SparseRows.of_vectors(rows["features"])
+        level = np.searchsorted(self.limits, cells.columns + 1j * cells.values)
+        is_own = np.append(self.limits.real, -1)[level] == cells.columns
+        return replace(cells, values=np.append(self.values, 0.0)[level] * is_own)

@@ -1,11 +1,12 @@
-"""Strongly correlated k-mers, found without shuffling a cell or building a correlation matrix.
+"""Strongly correlated k-mers, found without building a correlation matrix.
 
-A first pass proposes candidate pairs and is sure to propose every true one. A second pass measures
-the candidates over all samples. Both read the samples where they lie, and only pairs and their
-partial sums are shuffled.
+A first pass reads the samples where they lie. It proposes candidate pairs, and is sure to propose
+every true one. A second pass measures the candidates over all samples; for that, only the cells of
+the k-mers in some candidate are shuffled. No task holds more than a chunk of samples and a block of
+pairs, and no pair leaves the executors.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import combinations_with_replacement
 from math import ceil
@@ -13,12 +14,15 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, task_count
+from straintrace.functions.sparse import SparseRows
+from straintrace.operators.identical_kmers import find_identical
 from straintrace.operators.matrix import FeatureSpace, TrainingMatrix, z_scores
-from straintrace.operators.tiles import hashed_index
+from straintrace.operators.tiles import each_index, hashed_index
 
 THRESHOLD = 0.95
 BLOCK_KMERS = 1024
@@ -30,54 +34,95 @@ _MAX_READERS = 64
 _PAIR = ["kmer_a", "kmer_b"]
 _PAIRS = "kmer_a bigint, kmer_b bigint, correlation double"
 
-Reader = Callable[[pa.Table], Iterator[pa.RecordBatch]]
+Tile = tuple[range, range]
 
 
-def correlated_pairs(matrix: TrainingMatrix, threshold: float = THRESHOLD) -> DataFrame:
+def correlated_pairs(
+    matrix: TrainingMatrix, threshold: float = THRESHOLD, kmers: DataFrame | None = None
+) -> DataFrame:
     """Every `kmer_a < kmer_b` whose Pearson `correlation` exceeds `threshold` in absolute value.
 
-    A task multiplies blocks of k-mers over its own chunk of the samples, and emits only the pairs
-    that exceed the chunk's allowance. A pair's allowances add up to `threshold` however the samples
-    are divided, so a true pair must exceed at least one of them. Where there are too few chunks to
-    keep the cluster busy, several tasks read each and share out its pairs of blocks.
+    A task multiplies blocks of k-mers over one chunk of its samples at a time, and emits only the
+    pairs that exceed the chunk's allowance. A pair's allowances add up to `threshold` however the
+    samples are divided, so a true pair must exceed at least one of them. Where there are too few
+    chunks to keep the cluster busy, several tasks read each and share out its pairs of blocks.
+
+    `kmers` may narrow the search to some of the matrix's `varying_kmers`.
     """
-    space = FeatureSpace.of(matrix.varying_kmers(), "kmer_id")
+    space = FeatureSpace.of(matrix.varying_kmers() if kmers is None else kmers, "kmer_id")
     blocks = [range(len(space))[at : at + BLOCK_KMERS] for at in range(0, len(space), BLOCK_KMERS)]
-    tiles = list(combinations_with_replacement(blocks, 2))
-    spare = task_count(matrix.samples.sparkSession) // _chunks_for(matrix)
+    tiles, n_chunks = list(combinations_with_replacement(blocks, 2)), _chunks_for(matrix)
+    spare = task_count(matrix.samples.sparkSession) // n_chunks
     n_readers = max(min(spare, len(tiles), _MAX_READERS), 1)
-    search = partial(_search_tiles, space, matrix.n_samples, threshold)
-    found = _read_chunks(matrix, (partial(search, tiles[no::n_readers]) for no in range(n_readers)))
-    return found if _chunks_for(matrix) == 1 else confirm_pairs(matrix, found, threshold)
+    # Small partitions are read together, since a small chunk proposes many false pairs.
+    samples = matrix.samples.select("total_n", "kmer_ids", "counts").coalesce(n_chunks)
+    search = partial(_search_partition, space, matrix.n_samples, threshold, CELLS_PER_TASK)
+    readers = (partial(search, tiles[no::n_readers]) for no in range(n_readers))
+    found = reduce(DataFrame.union, (samples.mapInArrow(reader, _PAIRS) for reader in readers))
+    return found if n_chunks == 1 else confirm_pairs(matrix, found, threshold)
 
 
 def confirm_pairs(matrix: TrainingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:
     """The `candidates` whose correlation over all samples exceeds `threshold`.
 
-    The pairs go to the samples, about `PAIRS_PER_TASK` at a time.
+    Each block of about `PAIRS_PER_TASK` pairs meets each chunk of the samples, and the parts of a
+    pair's correlation are added up.
     """
-    space = FeatureSpace.of(matrix.varying_kmers(), "kmer_id")
     pairs = checkpointed(candidates.select(*_PAIR).distinct())
-    n_batches = max(ceil(pairs.count() / PAIRS_PER_TASK), 1)
-    batch = hashed_index(F.struct(*_PAIR), n_batches)
-    readers = (
-        partial(_measure_pairs, space, matrix.n_samples, pairs.where(batch == no).toArrow())
-        for no in range(n_batches)
+    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("kmer_id")).distinct()
+    involved = checkpointed(matrix.scaler.join(ends, "kmer_id"))
+    space = FeatureSpace.of(involved, "kmer_id")
+    n_cells = matrix.n_samples + (involved.agg(F.sum("n_present")).first()[0] or 0)
+    n_chunks = max(ceil(n_cells / CELLS_PER_TASK), 1)
+    n_blocks = max(ceil(pairs.count() / PAIRS_PER_TASK), 1)
+    blocks = pairs.select(
+        *_PAIR,
+        hashed_index(F.struct(*_PAIR), n_blocks).alias("block"),
+        each_index(n_chunks).alias("chunk"),
+    )
+    chunks = space.sparse_vectors(matrix.samples).select(
+        "features",
+        each_index(n_blocks).alias("block"),
+        hashed_index("sample_id", n_chunks).alias("chunk"),
     )
-    total = F.sum("correlation")
+    centres, n_samples, total = space.means / space.scales, matrix.n_samples, F.sum("correlation")
+
+    def measure(block: pa.Table, chunk: pa.Table) -> pa.Table:
+        places = np.searchsorted(space.kmer_ids, [block[name].to_numpy() for name in _PAIR])
+        parts = _centred_products(chunk["features"], centres, places) / max(n_samples, 1)
+        return block.select(_PAIR).append_column("correlation", pa.array(parts))
+
     return (
-        _read_chunks(matrix, readers)
+        blocks.groupBy("block", "chunk")
+        .cogroup(chunks.groupBy("block", "chunk"))
+        .applyInArrow(measure, _PAIRS)
         .groupBy(*_PAIR)
         .agg(F.least(F.greatest(total, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
         .where(F.abs("correlation") > threshold)
     )
 
 
+def redundancy_links(
+    matrix: TrainingMatrix, find_pairs: Callable[..., DataFrame] = correlated_pairs
+) -> DataFrame:
+    """Enough of the correlated `kmer_a < kmer_b` to give the same prunings and groups as all would.
+
+    Overlapping k-mers often have the same count in every sample, and n of them make n² / 2 pairs.
+    Only the first of such a class is searched. Each other is linked to its lowest partner alone,
+    which is the first of its class or else the lowest partner of that.
+    """
+    copies = find_identical(matrix)
+    if copies.isEmpty():
+        return find_pairs(matrix).select(*_PAIR)
+    distinct = matrix.varying_kmers().join(copies, "kmer_id", "left_anti")
+    pairs = checkpointed(find_pairs(matrix, kmers=distinct).select(*_PAIR))
+    partners = _lowest_partners(pairs).withColumnRenamed("kmer_id", "same_as")
+    linked = copies.join(partners, "same_as", "left")
+    return pairs.union(linked.select(F.coalesce("correlated_with", "same_as"), "kmer_id"))
+
+
 def prune_correlated(matrix: TrainingMatrix, pairs: DataFrame) -> DataFrame:
     """Each k-mer's `status`: constant, correlated with a lower id (even a dropped one), or kept."""
-    partners = pairs.groupBy(F.col("kmer_b").alias("kmer_id")).agg(
-        F.min("kmer_a").alias("correlated_with")
-    )
     status = (
         F.when(F.col("scale").isNull(), "constant")
         .when(F.col("correlated_with").isNotNull(), "correlated")
@@ -85,77 +130,87 @@ def prune_correlated(matrix: TrainingMatrix, pairs: DataFrame) -> DataFrame:
     )
     return (
         matrix.vocabulary.join(matrix.varying_kmers(), "kmer_id", "left")
-        .join(partners, "kmer_id", "left")
+        .join(_lowest_partners(pairs), "kmer_id", "left")
         .select("kmer_id", status.alias("status"), "correlated_with")
     )
 
 
-def _chunks_for(matrix: TrainingMatrix) -> int:
-    return max(ceil(matrix.n_cells / CELLS_PER_TASK), 1)
+def in_chunks(batches: Iterator[pa.RecordBatch], max_cells: int) -> Iterator[pa.Table]:
+    """The samples of a partition in tables of at most `max_cells`; a larger sample stands alone."""
+    held, room = [], max_cells
+    for batch in batches:
+        while len(batch):
+            cells = np.cumsum(pc.list_value_length(batch["kmer_ids"]))
+            n_fitting = max(int(np.searchsorted(cells, room, "right")), 0 if held else 1)
+            held.append(batch.slice(0, n_fitting))
+            room, batch = room - cells[-1], batch.slice(n_fitting)
+            if len(batch):
+                yield pa.Table.from_batches(held)
+                held, room = [], max_cells
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _read_chunks(matrix: TrainingMatrix, readers: Iterable[Reader]) -> DataFrame:
-    """What each reader makes of each chunk. Small partitions are read together, as one chunk."""
-    chunks = matrix.samples.select("total_n", "kmer_ids", "counts").coalesce(_chunks_for(matrix))
+def _chunks_for(matrix: TrainingMatrix) -> int:
+    return max(ceil(matrix.n_cells / CELLS_PER_TASK), 1)
 
-    def read(reader: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if chunk := list(batches):
-            yield from reader(pa.Table.from_batches(chunk))
 
-    results = (chunks.mapInArrow(partial(read, reader), _PAIRS) for reader in readers)
-    return reduce(DataFrame.union, results)
+def _lowest_partners(pairs: DataFrame) -> DataFrame:
+    lowest = F.min("kmer_a").alias("correlated_with")
+    return pairs.groupBy(F.col("kmer_b").alias("kmer_id")).agg(lowest)
 
 
-def _search_tiles(
+def _search_partition(
     space: FeatureSpace,
     n_samples: int,
     threshold: float,
-    tiles: Sequence[tuple[range, range]],
-    samples: pa.Table,
+    max_cells: int,
+    tiles: Sequence[Tile],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, max_cells):
+        yield from (_search_tile(space, n_samples, threshold, tile, chunk) for tile in tiles)
+
+
+def _search_tile(
+    space: FeatureSpace, n_samples: int, threshold: float, tile: Tile, samples: pa.Table
+) -> pa.RecordBatch:
     """The pairs whose part of the correlation in this chunk exceeds the chunk's allowance.
 
     Half of the allowance goes by the chunk's share of the samples and half by its share of the
     two k-mers' variance. The first keeps out pairs that are absent from the chunk, the second
     rare k-mers that happen to meet in it.
     """
-    for first, second in tiles:
-        columns = np.union1d(first, second)
-        low, high = slice(len(first)), slice(-len(second), None)
-        products, squares = np.zeros((len(first), len(second))), np.zeros(len(columns))
-        for scores in _dense_slices(samples, space, columns, width=len(columns)):
-            products += scores[:, low].T @ scores[:, high]
-            squares += np.einsum("ij,ij->j", scores, scores)
-        allowance = threshold * (len(samples) / 2 + (squares[low, None] + squares[high]) / 4)
-        strong = np.abs(products) > allowance
-        a, b = np.nonzero(np.triu(strong, 1) if first == second else strong)
-        yield pa.record_batch(
-            {
-                "kmer_a": space.kmer_ids[first.start + a],
-                "kmer_b": space.kmer_ids[second.start + b],
-                "correlation": np.clip(products[a, b] / n_samples, -1.0, 1.0),
-            }
-        )
-
-
-def _measure_pairs(
-    space: FeatureSpace, n_samples: int, pairs: pa.Table, samples: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    """This chunk's part of each pair's correlation."""
-    ends = np.searchsorted(space.kmer_ids, np.concatenate([pairs[name] for name in _PAIR]))
-    columns, column_of = np.unique(ends, return_inverse=True)
-    a, b = np.split(column_of, 2)
-    products = np.zeros(len(pairs))
-    for scores in _dense_slices(samples, space, columns, width=len(ends)):
-        products += np.einsum("ij,ij->j", scores.take(a, axis=1), scores.take(b, axis=1))
-    yield from pairs.append_column("correlation", pa.array(products / n_samples)).to_batches()
-
-
-def _dense_slices(
-    samples: pa.Table, space: FeatureSpace, columns: np.ndarray, width: int
-) -> Iterator[np.ndarray]:
-    """The samples' z-scores in `columns`, in slices with room for `width` numbers per sample."""
-    places, n_rows = pd.Index(space.kmer_ids[columns]), ceil(_DENSE_CELLS / max(width, 1))
+    first, second = tile
+    columns = np.union1d(first, second)
+    places, n_rows = pd.Index(space.kmer_ids[columns]), ceil(_DENSE_CELLS / len(columns))
+    low, high = slice(len(first)), slice(-len(second), None)
+    products, squares = np.zeros((len(first), len(second))), np.zeros(len(columns))
     for start in range(0, len(samples), n_rows):
         part = samples.slice(start, n_rows)
-        yield z_scores(part, places, space.means[columns], space.scales[columns])[0]
+        scores, _ = z_scores(part, places, space.means[columns], space.scales[columns])
+        products += scores[:, low].T @ scores[:, high]
+        squares += np.einsum("ij,ij->j", scores, scores)
+    allowance = threshold * (len(samples) / 2 + (squares[low, None] + squares[high]) / 4)
+    strong = np.abs(products) > allowance
+    a, b = np.nonzero(np.triu(strong, 1) if first == second else strong)
+    return pa.record_batch(
+        {
+            "kmer_a": space.kmer_ids[first.start + a],
+            "kmer_b": space.kmer_ids[second.start + b],
+            "correlation": np.clip(products[a, b] / n_samples, -1.0, 1.0),
+        }
+    )
+
+
+def _centred_products(
+    vectors: pa.ChunkedArray, centres: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """For each column of `pairs`, the sum over `vectors` of its two centred features' product."""
+    columns, (a, b) = np.unique(pairs, return_inverse=True)
+    products, n_rows = np.zeros(len(a)), ceil(_DENSE_CELLS / max(pairs.size, 1))
+    for start in range(0, len(vectors), n_rows):
+        part = SparseRows.of_vectors(vectors.slice(start, n_rows))
+        scores = part.dense(columns) - centres[columns]
+        products += np.einsum("ij,ij->j", scores.take(a, axis=1), scores.take(b, axis=1))
+    return products

@@ -28,14 +28,22 @@ BUCKET_KMERS = 1024
 
 
 def approx_correlated_pairs(
-    matrix: TrainingMatrix, threshold: float = THRESHOLD, miss_rate: float = 0.005, seed: int = SEED
+    matrix: TrainingMatrix,
+    threshold: float = THRESHOLD,
+    miss_rate: float = 0.005,
+    seed: int = SEED,
+    kmers: DataFrame | None = None,
 ) -> DataFrame:
-    """True pairs only. One at the `threshold` is missed at `miss_rate`, a stronger one less."""
+    """True pairs only. One at the `threshold` is missed at `miss_rate`, a stronger one less.
+
+    `kmers` may narrow the search to some of the matrix's `varying_kmers`.
+    """
+    kmers = matrix.varying_kmers() if kmers is None else kmers
     planes_per_band = max(ceil(log2(matrix.n_kmers / BUCKET_KMERS + 1)), 1) + 1
     same_side = 1 - acos(threshold) / pi
     n_bands = ceil(log(miss_rate) / log(1 - same_side**planes_per_band))
     planes = np.random.default_rng(seed).standard_normal((n_bands, SKETCH_WIDTH, planes_per_band))
-    banded = checkpointed(_sketches(matrix, planes, seed)).select(
+    banded = checkpointed(_sketches(matrix, kmers, planes, seed)).select(
         "kmer_id", "sketch", F.posexplode("buckets").alias("band", "bucket")
     )
     standard_error = (1 - threshold**2) / sqrt(SKETCH_WIDTH)
@@ -46,7 +54,7 @@ def approx_correlated_pairs(
     return confirm_pairs(matrix, candidates, threshold)
 
 
-def _sketches(matrix: TrainingMatrix, planes: np.ndarray, seed: int) -> DataFrame:
+def _sketches(matrix: TrainingMatrix, kmers: DataFrame, planes: np.ndarray, seed: int) -> DataFrame:
     """`kmer_id, sketch, buckets`: a unit vector, and its bucket in each band of `planes`."""
     placed = matrix.samples.withColumns(
         {
@@ -65,7 +73,7 @@ def _sketches(matrix: TrainingMatrix, planes: np.ndarray, seed: int) -> DataFram
         .repartition("kmer_id")
         .groupBy("kmer_id")
         .agg(F.collect_list(F.struct("slot", "total")).alias("slots"))
-        .join(matrix.varying_kmers().hint("shuffle_hash"), "kmer_id")
+        .join(kmers.hint("shuffle_hash"), "kmer_id")
         .select("kmer_id", "mean", "slots.slot", "slots.total")
         .mapInArrow(
             partial(_centre_and_hash, ones, planes),

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from straintrace.execution import checkpointed
 from straintrace.rules import SEED
@@ -15,27 +16,38 @@ PROBE_FRACTION = 0.001
 MAX_HOT_KEYS = 10_000
 
 _BYTES_PER_ENTRY = 48
+_BYTES_PER_CELL = 12
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup`; `how` is inner, left, left_semi or left_anti.
 
-    The lookup is measured first, so checkpoint one that is costly to compute. A small one is
-    broadcast and `rows` stay where they are. A large one is shuffled, with each hot key of
-    `rows` dealt over as many tasks as its size calls for.
+    The lookup is measured first, unless its `n_bytes` are known, so checkpoint one that is costly
+    to compute. A small one is broadcast and `rows` stay where they are. A large one is shuffled,
+    with each hot key of `rows` dealt over as many tasks as its size calls for.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if (size_in_bytes(lookup) if n_bytes is None else n_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def size_in_bytes(df: DataFrame) -> int:
     """The measured size of `df` as a hash table; the planner's estimate may be far off."""
+
+    def length(field: StructField) -> Column:
+        if isinstance(field.dataType, VectorUDT):
+            return _BYTES_PER_ENTRY + _BYTES_PER_CELL * F.size(F.unwrap_udt(field.name)["values"])
+        return F.octet_length(F.col(field.name).cast("string"))
+
     fixed = F.lit(_BYTES_PER_ENTRY + 8 * len(df.columns))
     lengths = (
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        F.coalesce(length(field), F.lit(0))
         for field in df.schema
         if not isinstance(field.dataType, NumericType | BooleanType)
     )

@@ -7,14 +7,16 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError, SizeLimitError
 from straintrace.execution import checkpointed, map_concurrently
-from straintrace.functions.arrays import flat_values, from_matrix, in_parts, map_vectors, owner_rows
+from straintrace.functions.arrays import flat_values, from_matrix, in_parts, owner_rows
 from straintrace.functions.numeric import double_array
+from straintrace.functions.sparse import SparseRows, map_vectors
 from straintrace.operators.counts import (
     MIN_KMER_SHARE,
     of_cohort,
@@ -50,23 +52,32 @@ class TrainingMatrix:
             raise InputError("no training sample passes the sparsity rule")
         raise InputError("the training metadata and counts share no sample")
 
-    @cached_property
+    @property
     def scaler(self) -> DataFrame:
         """`kmer_id, n_present, mean, variance, scale` of the abundances, zeros included.
 
+        `scale` is the population deviation, or 1 for a constant k-mer. Without samples there are
+        no rows.
+        """
+        return self.kmer_statistics.drop("digest")
+
+    @cached_property
+    def kmer_statistics(self) -> DataFrame:
+        """The `scaler`, and a `digest` of each k-mer's cells that does not depend on their order.
+
         The moments of the stored cells are pooled with those of the absent ones, so no zero is
-        ever built. `scale` is the population deviation, or 1 for a constant k-mer. Constancy is
-        decided by comparing values, as a computed variance keeps a trace of rounding error.
-        Without samples there are no rows.
+        ever built. Constancy is decided by comparing values, as a computed variance keeps a trace
+        of rounding error.
         """
         present = (
-            profile_cells(self.samples)
+            profile_cells(self.samples.withColumn("sample", F.xxhash64("sample_id")), "sample")
             .groupBy("kmer_id")
             .agg(
                 F.count("*").alias("n_present"),
                 F.avg("abundance").alias("level"),
                 F.var_pop("abundance").alias("spread"),
                 (F.max("abundance") - F.min("abundance")).alias("span"),
+                F.bit_xor(F.xxhash64("sample", "n")).alias("digest"),
             )
         )
         share = F.col("n_present") / max(self.n_samples, 1)
@@ -82,6 +93,7 @@ class TrainingMatrix:
                 (share * F.col("level")).alias("mean"),
                 F.when(constant, 0.0).otherwise(variance).alias("variance"),
                 F.when(constant, 1.0).otherwise(F.sqrt(variance)).alias("scale"),
+                "digest",
             )
         )
 
@@ -199,11 +211,13 @@ class FeatureSpace:
         Absent k-mers stay 0, so the vectors are sparse. The shift from `vectors` is the same for
         all samples, and changes no distance and no tree.
         """
+        return map_vectors(profiles, ["kmer_ids", "counts"], self.scaled_rows)
 
-        def scaled(part: pa.RecordBatch) -> np.ndarray:
-            return z_scores(part, pd.Index(self.kmer_ids), np.zeros(len(self)), self.scales)[0]
-
-        return map_vectors(profiles, ["kmer_ids", "counts"], scaled)
+    def scaled_rows(self, profiles: pa.RecordBatch) -> SparseRows:
+        """Inside a task: the `sparse_vectors` of some profiles."""
+        rows, columns, abundances = _known_cells(profiles, pd.Index(self.kmer_ids))
+        scaled = abundances / self.scales[columns]
+        return SparseRows.of_cells(rows, columns, scaled, (len(profiles), len(self)))
 
     def centred(self, rows: DataFrame) -> DataFrame:
         """Turn the `features` of `sparse_vectors` into those of `vectors`."""
@@ -217,11 +231,19 @@ def z_scores(
     profiles: pa.RecordBatch | pa.Table, kmers: pd.Index, means: np.ndarray, scales: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Inside a task: each profile's z-scores in `kmers`, and its number of other cells."""
+    rows, columns, abundances = _known_cells(profiles, kmers)
+    matrix = np.tile((0.0 - means) / scales, (len(profiles), 1))
+    matrix[rows, columns] = (abundances - means[columns]) / scales[columns]
+    n_cells = np.asarray(pc.list_value_length(profiles["kmer_ids"]))
+    return matrix, n_cells - np.bincount(rows, minlength=len(profiles))
+
+
+def _known_cells(
+    profiles: pa.RecordBatch | pa.Table, kmers: pd.Index
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in `kmers` and the abundance of each cell of one of these."""
     rows = owner_rows(profiles["kmer_ids"])
     columns = kmers.get_indexer(flat_values(profiles["kmer_ids"]))
     abundances = 100.0 * flat_values(profiles["counts"]) / np.asarray(profiles["total_n"])[rows]
     known = columns >= 0
-    columns = columns[known]
-    matrix = np.tile((0.0 - means) / scales, (len(profiles), 1))
-    matrix[rows[known], columns] = (abundances[known] - means[columns]) / scales[columns]
-    return matrix, np.bincount(rows[~known], minlength=len(profiles))
+    return rows[known], columns[known], abundances[known]

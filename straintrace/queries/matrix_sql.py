@@ -46,6 +46,16 @@ VARIANCE_FILTER = f"""
 WITH {UNLABELLED_MATRIX} SELECT kmer_id, variance, variance > 0.0001 AS kept FROM scaler
 """
 
+IDENTICAL_KMERS = f"""
+WITH {UNLABELLED_MATRIX},
+kmer_columns AS (
+    SELECT kmer_id, list(abundance ORDER BY sample_id) AS shares
+    FROM dense JOIN scaler USING (kmer_id) WHERE varies GROUP BY 1
+)
+SELECT kmer_id, min(kmer_id) OVER (PARTITION BY shares) AS same_as
+FROM kmer_columns QUALIFY same_as < kmer_id
+"""
+
 CORRELATED_PAIRS = f"WITH {_PAIRS} SELECT * FROM pairs"
 
 PRUNE_CORRELATED = f"""

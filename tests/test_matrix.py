@@ -1,14 +1,18 @@
 """The sparse matrix operators against dense NumPy."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
 from straintrace.operators import correlation, counts
 from straintrace.operators.components import linked_groups
 from straintrace.operators.correlation_sketch import approx_correlated_pairs
+from straintrace.operators.identical_kmers import find_identical
 from straintrace.operators.identity import align_samples, sample_labels
 from straintrace.operators.matrix import FeatureSpace, cohort_profiles, training_matrix
 from straintrace.queries import matrix as queries
@@ -104,6 +108,57 @@ def test_correlated_pairs_equal_the_full_matrix(count_rows, dense):
     assert_same_rows(correlation.correlated_pairs(training_matrix(count_rows(dense))), expected)
 
 
+def test_one_huge_partition_is_searched_in_chunks_and_no_pair_is_collected(
+    count_rows, dense, monkeypatch
+):
+    matrix = training_matrix(count_rows(dense))
+    monkeypatch.setattr(correlation, "CELLS_PER_TASK", matrix.n_cells // 12)
+    monkeypatch.setattr(correlation, "PAIRS_PER_TASK", 40)
+    kind, collected = type(matrix.samples), set()
+    with monkeypatch.context() as spying:
+        for action in (kind.collect, kind.toArrow):
+
+            def spy(df, action=action):
+                collected.update(df.columns)
+                return action(df)
+
+            spying.setattr(kind, action.__name__, spy)
+        found = correlation.correlated_pairs(replace(matrix, samples=matrix.samples.coalesce(1)))
+    assert "kmer_id" in collected and "kmer_a" not in collected
+    assert_same_rows(found, strong_pairs(dense))
+
+
+def test_chunks_are_full_but_bounded_and_read_one_by_one():
+    sizes = [[3, 3], [3, 1, 25, 4], [], [6], [1]]
+    lists = pa.list_(pa.int64())
+    batches = (pa.record_batch({"kmer_ids": pa.array([[7] * n for n in b], lists)}) for b in sizes)
+    chunks = (list(map(len, chunk["kmer_ids"])) for chunk in correlation.in_chunks(batches, 10))
+    assert [next(chunks), next(chunks)] == [[3, 3, 3, 1], [25]]
+    assert len(next(batches)) == 0 and list(chunks) == [[4, 6], [1]]
+
+
+def test_two_thousand_identical_kmers_are_pruned_without_their_pairs(count_rows, dense):
+    order = np.random.default_rng(2).permutation([*range(dense.shape[1] - 1), *[13] * 2000, 5, 38])
+    widened = np.hstack([dense[:, order], dense[:, -1:]])
+    matrix = training_matrix(count_rows(widened), min_share=0)
+    links = correlation.redundancy_links(matrix)
+    assert 2000 < links.count() < 2000 + dense.shape[1] ** 2 / 2
+    is_pair = np.triu(abs(np.corrcoef(abundances(widened)[:, :-1], rowvar=False)), 1) > 0.95
+    expected = [
+        (kmer, "correlated", int(partners.argmax())) if partners.any() else (kmer, "kept", None)
+        for kmer, partners in enumerate(is_pair.T)
+    ]
+    statuses = rows(correlation.prune_correlated(matrix, links))
+    assert statuses == [*expected, (len(order), "constant", None)]
+
+
+def test_kmers_whose_digests_collide_are_told_apart(count_rows):
+    counted = count_rows([[1, 1, 1, 0, 1, 9], [2, 2, 3, 2, 2, 1], [0, 0, 0, 1, 0, 5]])
+    matrix = training_matrix(counted)
+    vars(matrix)["kmer_statistics"] = matrix.kmer_statistics.withColumn("digest", F.lit(0))
+    assert rows(find_identical(matrix)) == [(1, 0), (4, 0)]
+
+
 def assert_most_pairs_found(found, expected):
     found = rows(found)
     pairs = {row[:2] for row in found}

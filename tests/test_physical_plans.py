@@ -76,14 +76,16 @@ def test_a_large_catalogue_is_searched_without_shuffling_positions(spark, table,
     assert not shuffled_columns(found, capsys) & {"seed", "ahead"}
 
 
-def test_the_pair_search_shuffles_only_pairs(spark, small_dir, capsys, monkeypatch):
+def test_the_pair_search_shuffles_only_pairs_and_their_cells(spark, small_dir, capsys, monkeypatch):
     monkeypatch.setattr(correlation, "CELLS_PER_TASK", 5000)
     monkeypatch.setattr(correlation, "checkpointed", lambda df: stages.append(df) or df)
     stages = []
     stages.append(correlation.correlated_pairs(training_matrix(inputs.counts(spark, small_dir))))
-    assert len(stages) == 2
-    for stage in stages:
-        assert shuffled_columns(stage, capsys) <= {"kmer_a", "kmer_b", "sum"}
+    search, involved, confirmation = stages
+    assert shuffled_columns(search, capsys) == {"kmer_a", "kmer_b"}
+    assert not shuffled_columns(confirmation, capsys) & {"kmer_ids", "counts"}
+    ends = {kmer for pair in search.collect() for kmer in pair}
+    assert {row.kmer_id for row in involved.collect()} == ends
 
 
 def test_no_vector_is_ranked_and_scoring_stays_in_the_jvm(spark, small_dir, capsys, monkeypatch):
