@@ -1,19 +1,33 @@
 """Evening out class sizes by synthetic, repeated or dropped samples."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.functions.arrays import has_vectors, map_vectors, to_matrix
+from straintrace.errors import InputError
+from straintrace.execution import checkpointed, collect_bounded, local_table, map_concurrently
+from straintrace.functions.arrays import has_vectors
 from straintrace.functions.numeric import random_bits, random_fraction
+from straintrace.functions.sparse import SparseRows, map_vectors
 from straintrace.operators.diversity import even_classes_score
-from straintrace.operators.neighbours import N_NEIGHBOURS, approx_nearest_in_class, nearest_in_class
+from straintrace.operators.joins import lookup_join, size_in_bytes
+from straintrace.operators.neighbours import N_NEIGHBOURS, approx_nearest_in_class, nearest_in_parts
 from straintrace.operators.ranking import number_rows
-from straintrace.operators.sampling import class_sizes, draw_places, oversample, undersample
+from straintrace.operators.sampling import (
+    MAX_CLASSES,
+    ClassSizes,
+    class_sizes,
+    draw_places,
+    oversample,
+    undersample,
+    with_class_numbers,
+)
 from straintrace.rules import SEED
 
 logger = logging.getLogger(__name__)
@@ -21,6 +35,8 @@ logger = logging.getLogger(__name__)
 # In order of preference.
 STRATEGIES = ("smote", "oversample", "undersample")
 
+_STRATEGIES = "strategy string, feasible boolean, n_rows bigint, score double, chosen boolean"
+
 
 def smote(
     samples: DataFrame,
@@ -36,37 +52,56 @@ def smote(
     """
     sizes = class_sizes(samples, label)
     largest = max(sizes.values(), default=0)
-    missing = {name: largest - size for name, size in sizes.items() if k < size < largest}
     if too_small := {name: size for name, size in sizes.items() if size <= k and size < largest}:
         logger.warning("classes of %s too small to grow: %s", label, too_small)
+    whole = samples.withColumn("parts", F.lit(1))
+    graph = growth_neighbours(whole, label, {0: sizes}, k, exact_neighbours)
+    vectors = samples.where(F.col(label).isin(list(_shortfalls(sizes, k))))
+    vectors = vectors.select("sample_id", "features")
+    draws = _synthetic_draws(graph, label, sizes, k, seed)
+    return _interpolated(draws, "base_id", "neighbour_id", vectors, size_in_bytes(vectors))
 
-    growing = samples.where(F.col(label).isin(list(missing))).select("sample_id", label, "features")
-    find_neighbours = nearest_in_class if exact_neighbours else approx_nearest_in_class
-    numbered = number_rows(growing.drop("features"), [label], ["sample_id"], "sample_no", largest)
-    segments = (
-        find_neighbours(growing, label, k)
-        .join(numbered.drop(label), "sample_id")
-        .select(
-            label,
-            ((F.col("sample_no") - 1) * k + F.col("neighbour_rank")).alias("place"),
-            F.col("sample_id").alias("base_id"),
-            "neighbour_id",
-        )
-    )
-    # Vectors are fetched per segment and not per draw, of which there may be far more.
-    for end in ("neighbour", "base"):
-        ends = growing.select(F.col("sample_id").alias(f"{end}_id"), F.col("features").alias(end))
-        segments = segments.join(ends.hint("merge"), f"{end}_id")
-
-    draws = (
-        draw_places(segments, label, {name: sizes[name] * k for name in missing}, missing, seed)
-        .withColumn("gap", random_fraction(random_bits(seed, "gap", label, "draw_no")))
-        .select(label, "draw_no", "base_id", "neighbour_id", "gap", "base", "neighbour")
-    )
-    if has_vectors(samples):
-        return map_vectors(draws, ["base", "neighbour"], _between)
-    between = F.zip_with("base", "neighbour", lambda a, b: a + F.col("gap") * (b - a))
-    return draws.withColumn("features", between).drop("base", "neighbour")
+
+def growth_neighbours(
+    samples: DataFrame,
+    label: str,
+    part_sizes: dict[int, ClassSizes],
+    k: int = N_NEIGHBOURS,
+    exact: bool = True,
+) -> DataFrame:
+    """`nearest_in_parts`, for just the classes that synthetic rows would grow in each part."""
+    growing, most = Counter(), Counter()
+    for part, sizes in part_sizes.items():
+        for name in _shortfalls(sizes, k):
+            growing[name] |= 1 << part
+            most[name] = max(most[name], sizes[name])
+    members = with_class_numbers(samples, label, growing=growing)
+    members = members.withColumn("parts", F.col("parts").bitwiseAND(F.col("growing")))
+    if exact or not growing:
+        return nearest_in_parts(members.where(F.col("parts") != 0), label, most, k)
+
+    def approximate(part: int) -> DataFrame:
+        found = approx_nearest_in_class(members.where(is_in_part(part)), label, k)
+        return found.withColumn("part", F.lit(part))
+
+    return reduce(DataFrame.union, map(approximate, part_sizes))
+
+
+def is_in_part(number: int) -> Column:
+    """Whether a row's `parts` have the bit of that `number`."""
+    return F.col("parts").bitwiseAND(1 << number) != 0
+
+
+def sizes_by_part(samples: DataFrame, n_parts: int) -> dict[int, ClassSizes]:
+    """The `class_sizes` of each part of `label, parts` rows."""
+    counted = samples.groupBy("label").agg(*(F.count_if(is_in_part(no)) for no in range(n_parts)))
+    classes = {name: sizes for name, *sizes in collect_bounded(counted, MAX_CLASSES, "classes")}
+    if None in classes:
+        raise InputError("some rows have no label")
+    return {
+        part: {name: classes[name][part] for name in sorted(classes) if classes[name][part]}
+        for part in range(n_parts)
+    }
 
 
 def compare_strategies(
@@ -98,9 +133,95 @@ def compare_strategies(
     )
 
 
-def strategies_for(examples: DataFrame) -> DataFrame:
-    """`compare_strategies` for the classes in the `label` column of `examples`."""
-    return compare_strategies(examples.groupBy("label").agg(F.count("*").alias("n")), [])
+@dataclass(frozen=True)
+class Balanced:
+    """Balanced rows as `recipes`, which take a few bytes each until their vectors are needed.
+
+    A recipe is `sample_id, label, source_id, partner_id, gap`. Added rows have ids of their own,
+    and `source_id` names the sample that a row stems from. A synthetic row lies `gap` of the way
+    from there to its `partner_id`. `strategies` is the comparison that chose how to balance.
+    """
+
+    recipes: DataFrame
+    sizes: ClassSizes
+    strategies: DataFrame
+    vectors: DataFrame
+    vector_bytes: int
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in all classes."""
+        return sum(self.sizes.values())
+
+    def rows(self) -> DataFrame:
+        """All rows, `built`."""
+        return self.built(self.recipes)
+
+    def built(self, recipes: DataFrame) -> DataFrame:
+        """`sample_id, label, features, source_id, partner_id` of some of the `recipes`."""
+        ends = recipes.withColumn("end_id", F.coalesce("partner_id", "source_id"))
+        rows = _interpolated(ends, "source_id", "end_id", self.vectors, self.vector_bytes)
+        return rows.select("sample_id", "label", "features", "source_id", "partner_id")
+
+
+@dataclass(frozen=True)
+class Balancer:
+    """Balances by `strategy`, by default the best feasible one. If none is, rows stay unchanged."""
+
+    strategy: str | None = None
+    seed: int = SEED
+    exact_neighbours: bool = True
+
+    def __post_init__(self):
+        if self.strategy not in (None, *STRATEGIES):
+            raise ValueError(f"unknown strategy {self.strategy!r}; choose from {STRATEGIES}")
+
+    def balance_parts(self, examples: DataFrame, n_parts: int) -> list[Balanced]:
+        """Balance each part of `sample_id, label, features, parts` rows as if it were alone.
+
+        The bits of `parts` say which parts a row is in. All parts share one neighbour search.
+        """
+        spark, sizes = examples.sparkSession, sizes_by_part(examples, n_parts)
+        counts = [(part, n) for part, own in sizes.items() for n in own.values()]
+        counts = local_table(spark, counts, "part int, n bigint").coalesce(1)
+        compared = compare_strategies(counts, ["part"]).collect()
+        best = {row.part: row.strategy for row in compared if row.chosen}
+        chosen = {part: self.strategy or best.get(part) for part in sizes}
+        synthetic = {part: own for part, own in sizes.items() if chosen[part] == "smote"}
+        graph = synthetic and checkpointed(
+            growth_neighbours(examples, "label", synthetic, exact=self.exact_neighbours)
+        )
+        vectors = examples.select("sample_id", "features")
+        vector_bytes = size_in_bytes(vectors)
+
+        def balance(part: int) -> Balanced:
+            recipes = _own_recipes(examples.where(is_in_part(part)))
+            if chosen[part] == "smote":
+                links = graph.where(F.col("part") == part)
+                recipes = recipes.union(self._synthetic_recipes(links, sizes[part]))
+            elif chosen[part]:
+                recipes = self._resampled(recipes, chosen[part])
+            strategies = (row[1:] for row in compared if row.part == part)
+            return Balanced(
+                checkpointed(recipes),
+                _sizes_after(chosen[part], sizes[part]),
+                local_table(spark, strategies, _STRATEGIES),
+                vectors,
+                vector_bytes,
+            )
+
+        return map_concurrently(spark, balance, sizes)
+
+    def _synthetic_recipes(self, graph: DataFrame, sizes: ClassSizes) -> DataFrame:
+        draws = _synthetic_draws(graph, "label", sizes, N_NEIGHBOURS, self.seed)
+        return draws.select(_new_id(), "label", "base_id", "neighbour_id", "gap")
+
+    def _resampled(self, recipes: DataFrame, strategy: str) -> DataFrame:
+        if strategy == "undersample":
+            return undersample(recipes, "sample_id", "label", self.seed).select(*recipes.columns)
+        sample_id = F.when(F.col("is_copy"), _new_id()).otherwise(F.col("sample_id"))
+        drawn = oversample(recipes, "sample_id", "label", self.seed)
+        return drawn.withColumn("sample_id", sample_id).select(*recipes.columns)
 
 
 def rebalance(
@@ -109,35 +230,69 @@ def rebalance(
     seed: int = SEED,
     exact_neighbours: bool = True,
 ) -> DataFrame:
-    """`sample_id, label, features` rows balanced by `strategy`, by default the best feasible one.
+    """All `Balanced.rows` that a `Balancer` makes of `sample_id, label, features` rows."""
+    whole = examples.withColumn("parts", F.lit(1))
+    return Balancer(strategy, seed, exact_neighbours).balance_parts(whole, 1)[0].rows()
 
-    Added rows get ids of their own, and `source_id` names the sample that a row stems from. A
-    synthetic row also has a `partner_id`, the neighbour that it was moved towards. If no strategy
-    is feasible, the rows stay as they are.
-    """
-    if strategy is None:
-        best = strategies_for(examples).where("chosen").first()
-        strategy = best and best.strategy
-    elif strategy not in STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
-
-    own = examples.select("sample_id", "label", "features").withColumns(
-        {"source_id": F.col("sample_id"), "partner_id": F.lit(None).cast("string")}
-    )
-    # Real ids are lowercased, so an upper-case prefix cannot clash with one.
-    new_id = F.concat_ws(":", F.lit("DRAW"), "draw_no", "label")
+
+def _shortfalls(sizes: ClassSizes, k: int) -> dict[str, int]:
+    """The rows that each class lacks to be the largest, if it has `k` neighbours to grow from."""
+    largest = max(sizes.values(), default=0)
+    return {name: largest - size for name, size in sizes.items() if k < size < largest}
+
+
+def _sizes_after(strategy: str | None, sizes: ClassSizes) -> ClassSizes:
     if strategy == "smote":
-        added = smote(examples, "label", seed=seed, exact_neighbours=exact_neighbours)
-        return own.union(added.select(new_id, "label", "features", "base_id", "neighbour_id"))
-    if strategy == "oversample":
-        sample_id = F.when(F.col("is_copy"), new_id).otherwise(F.col("sample_id"))
-        drawn = oversample(own, "sample_id", "label", seed)
-        return drawn.withColumn("sample_id", sample_id).select(*own.columns)
-    if strategy == "undersample":
-        return undersample(own, "sample_id", "label", seed).select(*own.columns)
-    return own
-
-
-def _between(draws: pa.RecordBatch) -> np.ndarray:
-    base, neighbour = to_matrix(draws["base"]), to_matrix(draws["neighbour"])
-    return base + draws["gap"].to_numpy()[:, None] * (neighbour - base)
+        added = _shortfalls(sizes, N_NEIGHBOURS)
+        return {name: size + added.get(name, 0) for name, size in sizes.items()}
+    level = {"oversample": max, "undersample": min}.get(strategy)
+    return dict.fromkeys(sizes, level(sizes.values(), default=0)) if level else sizes
+
+
+def _own_recipes(examples: DataFrame) -> DataFrame:
+    return examples.select(
+        "sample_id",
+        "label",
+        F.col("sample_id").alias("source_id"),
+        F.lit(None).cast("string").alias("partner_id"),
+        F.lit(0.0).alias("gap"),
+    )
+
+
+def _new_id() -> Column:
+    """Real ids are lowercased, so an upper-case prefix cannot clash with one."""
+    return F.concat_ws(":", F.lit("DRAW"), "draw_no", "label")
+
+
+def _synthetic_draws(
+    graph: DataFrame, label: str, sizes: ClassSizes, k: int, seed: int
+) -> DataFrame:
+    """`<label>, draw_no, base_id, neighbour_id, gap`, drawn from the links of a neighbour graph."""
+    missing = _shortfalls(sizes, k)
+    n_links = {name: sizes[name] * k for name in missing}
+    order, most = ["sample_id", "neighbour_rank"], max(n_links.values(), default=0)
+    links = number_rows(graph, [label], order, "place", most).select(
+        label, "place", F.col("sample_id").alias("base_id"), "neighbour_id"
+    )
+    gap = random_fraction(random_bits(seed, "gap", label, "draw_no"))
+    draws = draw_places(links, label, n_links, missing, seed)
+    return draws.select(label, "draw_no", "base_id", "neighbour_id", gap.alias("gap"))
+
+
+def _interpolated(
+    rows: DataFrame, start_id: str, end_id: str, vectors: DataFrame, vector_bytes: int
+) -> DataFrame:
+    """Add the `features` that lie a row's `gap` of the way from one of `vectors` to another."""
+    joined = rows
+    for key, end in ((start_id, "start"), (end_id, "end")):
+        joined = lookup_join(joined, vectors.toDF(key, end), [key], n_bytes=vector_bytes)
+    joined = joined.select(*rows.columns, "start", "end")
+    if has_vectors(vectors):
+        return map_vectors(joined, ["start", "end"], _between)
+    between = F.zip_with("start", "end", lambda a, b: a + F.col("gap") * (b - a))
+    return joined.select(*rows.columns, between.alias("features"))
+
+
+def _between(rows: pa.RecordBatch) -> SparseRows:
+    start, end = (SparseRows.of_vectors(rows[name]) for name in ("start", "end"))
+    return start.towards(end, rows["gap"].to_numpy())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from straintrace.functions.arrays import with_vectors
 from straintrace.operators import balancing, neighbours
 from straintrace.queries import balancing as queries
+from straintrace.queries import inputs
 from straintrace.queries.balancing_sql import CLASS_NEIGHBOURS
 from straintrace.queries.matrix_sql import ASSEMBLE_FEATURES
 from tests.support import assert_same_rows, rows, run_sql
@@ -75,6 +76,43 @@ def test_the_exact_search_skips_distant_lineages(table, monkeypatch, compared):
     assert sum(compared) < 0.2 * 1000**2
 
 
+def test_the_index_spares_most_pairs_of_the_largest_sample_class(spark, large_dir, compared):
+    home = inputs.region_examples(spark, large_dir).where("label = 'uk'")
+    samples = rows(home.withColumn("features", vector_to_array("features")))
+    assert_same_rows(neighbours.nearest_in_class(home, "label"), brute_force(samples))
+    assert len(compared) == 2 and sum(compared) < 0.5 * len(samples) ** 2
+
+
+@pytest.mark.parametrize(("cell_rows", "share"), [(2048, 0.2), (16, 0.2), (16, 1.0)])
+def test_overlapping_parts_get_the_neighbours_that_each_would_alone(
+    table, monkeypatch, cell_rows, share
+):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    luck = np.random.default_rng(5)
+    samples = [
+        (key, label, (vector * (luck.random(12) < share)).tolist())
+        for key, label, vector in cloud({"a": 150, "b": 9, "one": 1}, width=12)
+    ]
+    samples += [(f"copy{no}", *samples[0][1:]) for no in range(8)]
+    parted = [(*sample, int(luck.choice([7, 7, 6, 4, 1]))) for sample in samples]
+    sizes = Counter(label for _, label, _ in samples)
+    found = neighbours.nearest_in_parts(table(parted, f"{EXAMPLES}, parts int"), "label", sizes)
+    expected = [
+        (*link, part)
+        for part in range(3)
+        for link in brute_force([row[:3] for row in parted if row[3] >> part & 1])
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_all_parts_are_balanced_by_one_search(table, compared):
+    parted = [(*row, 7 - no % 5) for no, row in enumerate(cloud({"big": 90, "small": 20}))]
+    balanced = balancing.Balancer().balance_parts(table(parted, f"{EXAMPLES}, parts int"), 3)
+    assert compared == [20 * 20]
+    for part in balanced:
+        assert Counter(row.label for row in part.recipes.collect()) == part.sizes
+
+
 def test_the_approximate_search_grows_far_less_than_quadratically(table, compared):
     totals = []
     for size in (500, 2000):
