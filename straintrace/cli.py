@@ -12,10 +12,12 @@ from straintrace.errors import InputError, SizeLimitError
 from straintrace.execution import scratch_dir
 from straintrace.models.bundle import ModelBundle
 from straintrace.operators.counts import of_cohort
+from straintrace.operators.importance import latest_selection
 from straintrace.plans import annotation, cleaning, loading, prediction, training, wrangling
 from straintrace.plans.features import Cohorts
 from straintrace.plans.merging import CountStore, SampleStore
 from straintrace.plans.named_targets import train_named_targets
+from straintrace.plans.release import newest_winner, release_model
 from straintrace.plans.workflow import run_workflow
 from straintrace.session import job_session
 from straintrace.sources import files
@@ -64,12 +66,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
     """Train on the loaded tables, or on cleaned metadata files and their count matrices."""
     config = _config(spark, args)
     if args.data_dir:
-        metadata, counts, catalogue = (
-            read_table(spark, args.data_dir, name)
-            for name in ("sample_metadata", "kmer_counts", "kmers")
-        )
-        labelled = cleaning.Cleaning(metadata, counts).clean
-        cohorts = Cohorts(labelled, counts, args.targets, catalogue=catalogue)
+        cohorts = _loaded_cohorts(spark, args.data_dir, args.targets)
     else:
         delivery, folder = _delivery(spark, args), scratch_dir(spark, "counts")
         loading.write_counts(delivery.matrices, folder)
@@ -87,6 +84,16 @@ def train_columns(spark: SparkSession, args: Arguments) -> None:
         write_csv(summary.coalesce(1), f"{folder}/targets")
 
 
+def release(spark: SparkSession, args: Arguments) -> None:
+    """Refit the newest logged search's winner on the newest selection; save it with its scores."""
+    trials = read_table(spark, args.data_dir, "search_trials")
+    winner = newest_winner(trials, _config(spark, args).forest)
+    cohorts = _loaded_cohorts(spark, args.data_dir, [args.target])
+    selection = latest_selection(read_table(spark, args.data_dir, "kmer_scores"))
+    space, model_dir = cohorts.space(selection, "top_rank"), f"{args.model_dir}/{args.target}"
+    release_model(cohorts, space, args.target, winner, args.output_dir, model_dir)
+
+
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Predict the origin of the samples in count matrices or a count table with a saved model."""
     bundle = ModelBundle.load(spark, args.model_dir)
@@ -214,6 +221,10 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--columns", nargs="+", required=True, help="header names, exactly as written")
     sub.add_argument("--model-dir", required=True, help=models_help)
 
+    sub = command(release, loaded, configured)
+    sub.add_argument("--model-dir", required=True, help=models_help)
+    sub.add_argument("--target", type=str.lower, choices=rules.TEXT_FIELDS, default="region")
+
     sub = command(predict)
     sub.add_argument("--model-dir", required=True, help="one target's model folder")
     sub.add_argument("--counts", required=True, help="TSV matrices, or a .parquet count table")
@@ -270,6 +281,13 @@ def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
     raise InputError("give either --data-dir, or the metadata and the counts of both cohorts")
 
 
+def _loaded_cohorts(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> Cohorts:
+    metadata, counts, catalogue = (
+        read_table(spark, data_dir, name) for name in ("sample_metadata", "kmer_counts", "kmers")
+    )
+    return Cohorts(cleaning.Cleaning(metadata, counts).clean, counts, targets, catalogue=catalogue)
+
+
 def _config(spark: SparkSession, args: Arguments) -> training.TrainingConfig:
     if args.config is None:
         return training.DEFAULT_CONFIG

@@ -1,5 +1,6 @@
 """Running plans safely on a cluster: reliable checkpoints, bounded collects, concurrent actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -29,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="straintrace-")
     if context.getCheckpointDir() is None:
@@ -83,11 +84,26 @@ def task_count(spark: SparkSession) -> int:
     )
 
 
+def heap_mb_per_core(spark: SparkSession) -> float:
+    """The JVM heap that a running task has to itself, in megabytes."""
+    context = spark.sparkContext
+    if _is_single_machine(spark):
+        heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return heap_bytes / 2**20 / context.defaultParallelism
+    heap = context.getConf().get("spark.executor.memory", "1g").lower()
+    amount, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", heap).groups()
+    cores = int(context.getConf().get("spark.executor.cores", "1"))
+    return int(amount) * 1024.0 ** ("kmgt".index(unit or "m") - 1) / cores
+
+
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
@@ -98,3 +114,7 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """`map_concurrently` for actions that take no argument."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -41,7 +41,7 @@ class ModelBundle:
     def save(
         self,
         model_dir: str,
-        scores: Mapping[str, float | None] | None = None,
+        scores: Mapping[str, object] | None = None,
         reports: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Replace the bundle in `model_dir` as a whole, with any `scores` and CSV `reports`."""

@@ -1,33 +1,42 @@
 """Growing class-weighted forests with MLlib, such that the same rows give the same trees."""
 
+import hashlib
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 from math import ceil
 from threading import BoundedSemaphore
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.execution import checkpointed, map_concurrently
-from straintrace.models.binning import binned
+from straintrace.execution import checkpointed, heap_mb_per_core, map_concurrently
+from straintrace.models.binning import Levels
+from straintrace.models.blocks import TreeBlock, blocks_of
 from straintrace.models.forest import Forest, ForestSettings
+from straintrace.models.ledger import Fit, FitLedger
+from straintrace.operators.balancing import Balanced
 from straintrace.operators.sampling import (
+    ClassSizes,
     class_sizes,
     draw_by_class,
     even_quotas,
     with_class_numbers,
 )
 
-CONCURRENT_FITS = 8
+# Each running fit has a thread, and its trees so far, in the process that started it.
+MAX_CONCURRENT_FITS = 128
 TASKS_PER_FOREST = 8
 MIN_TREES_PER_FIT = 25
 ROWS_PER_PARTITION = 10_000
 CELLS_PER_PARTITION = 32_000_000
-# Room in each task for the statistics of the nodes that one pass splits.
-STATISTICS_MB = 32
+# Room in each task for the statistics of the nodes that one pass splits. It decides in which order
+# nodes draw their features, so it must not follow the cluster's memory; the number of fits does.
+STATISTICS_MB = 64
+HEAP_SHARE_FOR_STATISTICS = 0.375
 
 _FEW_PARTITIONS = 32
 # Beside its features, MLlib keeps each row's draw count and current node for every tree.
@@ -39,7 +48,7 @@ _WEIGHT_UNIT = 2.0**-16
 # Passes over the rows after which MLlib cuts the lineage of their places in the trees.
 _CHECKPOINT_INTERVAL = 50
 
-_fit_slots = BoundedSemaphore(CONCURRENT_FITS)
+_slots = cache(BoundedSemaphore)
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,7 @@ class TrainingSet:
     """The rows of a fit, drawn, weighted, binned and laid out once for any number of forests.
 
     MLlib draws its bootstrap by position, so the rows are put in an order that their ids decide.
+    Each class weighs the same in total, however many of its rows are drawn.
     """
 
     rows: DataFrame
@@ -56,33 +66,53 @@ class TrainingSet:
 
     @classmethod
     def of(cls, examples: DataFrame, settings: ForestSettings) -> "TrainingSet":
-        """Lay out at most `settings.max_rows` of the `examples`, which are read several times.
+        """At most `settings.max_rows` of the `examples`, which are read several times."""
+        sizes = class_sizes(examples, "label")
+        drawn, quotas = _drawn(examples, sizes, settings)
+        drawn = drawn if quotas == sizes else checkpointed(drawn)
+        return cls._laid_out(drawn, quotas, _levels(drawn, quotas, settings), sum(sizes.values()))
 
-        Each class weighs the same in total, however many of its rows are drawn.
-        """
+    @classmethod
+    def of_balanced(cls, balanced: Balanced, settings: ForestSettings) -> "TrainingSet":
+        """The same as `of` all balanced rows, but vectors are built only for those drawn."""
+        recipes, quotas = _drawn(balanced.recipes, balanced.sizes, settings)
+        drawn = checkpointed(balanced.built(recipes))
+        return cls._laid_out(drawn, quotas, _levels(drawn, quotas, settings), balanced.n_rows)
+
+    @classmethod
+    def of_all(cls, examples: DataFrame, settings: ForestSettings) -> "TrainingSet":
+        """All `examples`. `settings.max_rows` bounds only the sample that places the bins."""
         sizes = class_sizes(examples, "label")
-        if not sizes:
-            raise InputError("there is no sample to learn from")
-        width = len(examples.select("features").first()[0])
+        levels = _levels(*_drawn(examples, sizes, settings), settings)
+        return cls._laid_out(examples, sizes, levels, sum(sizes.values()))
+
+    @cached_property
+    def digest(self) -> str:
+        """A name for these rows in this layout.
+
+        Features count in single precision, as their last bits depend on the order of a sum.
+        """
+        vector = F.unwrap_udt("features")
+        others = self.rows.drop("features").columns
+        row = F.xxhash64(*others, vector["indices"], vector["values"].cast("array<float>"))
+        content = self.rows.agg(F.count("*"), F.max(vector["size"]), F.bit_xor(row)).first()
+        return hashlib.sha256(repr((*content, self.n_partitions)).encode()).hexdigest()[:16]
+
+    @classmethod
+    def _laid_out(
+        cls, rows: DataFrame, sizes: ClassSizes, levels: Levels, n_examples: int
+    ) -> "TrainingSet":
+        width = len(rows.select("features").first()[0])
         if not width:
             raise InputError("there is no k-mer to learn from")
-        quotas = even_quotas(sizes, settings.max_rows)
-        n_rows = sum(quotas.values())
-        units = {name: ceil(n_rows / len(quotas) / n / _WEIGHT_UNIT) for name, n in quotas.items()}
-        drawn = draw_by_class(examples, "sample_id", "label", sizes, quotas, settings.seed)
-        rounded = binned(
-            with_class_numbers(drawn, "label", units=units),
-            width,
-            sum(units[name] * n for name, n in quotas.items()),
-            settings.max_bins,
-        )
         label_no = F.array_position(F.lit(list(sizes)), F.col("label")) - 1.0
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sizes), 2)}}
         # Similar rows reach the same nodes, so keeping them together spares the processor's cache.
-        kin = [name for name in ("label", "source_id", "partner_id") if name in examples.columns]
-        n_partitions = _partitions(n_rows, width)
-        rows = (
-            rounded.repartition(n_partitions, "sample_id")
+        kin = [name for name in ("label", "source_id", "partner_id") if name in rows.columns]
+        n_partitions = _partitions(sum(sizes.values()), width)
+        laid_out = (
+            levels.round(with_class_numbers(rows, "label", units=_weight_units(sizes)))
+            .repartition(n_partitions, "sample_id")
             .sortWithinPartitions(*kin, "sample_id")
             .select(
                 "sample_id",
@@ -92,53 +122,106 @@ class TrainingSet:
                 (F.col("units") * _WEIGHT_UNIT).alias("weight"),
             )
         )
-        return cls(checkpointed(rows), list(sizes), sum(sizes.values()), n_partitions)
+        return cls(checkpointed(laid_out), list(sizes), n_examples, n_partitions)
 
 
 def fit_forest(
-    training: TrainingSet, settings: ForestSettings, n_tasks: int = TASKS_PER_FOREST
+    training: TrainingSet,
+    settings: ForestSettings,
+    n_tasks: int = TASKS_PER_FOREST,
+    ledger: FitLedger | None = None,
 ) -> Forest:
     """A random forest in which every tree has a bootstrap draw of its own.
 
     A fit runs one task per partition. Where that is fewer than `n_tasks`, the trees are shared
-    among several fits. At most `CONCURRENT_FITS` run at once, however their callers are nested.
+    among several fits.
     """
     n_fits = ceil(n_tasks / training.n_partitions)
     trees_per_fit = max(ceil(settings.n_estimators / n_fits), MIN_TREES_PER_FIT)
-    return grow_trees(training, settings, trees_per_fit, lambda _: training.rows, bootstrap=True)
+    fits = grow_blocks(training, blocks_of(settings, trees_per_fit), ledger)
+    return pooled(fits, training.labels, settings)
 
 
-def grow_trees(
+def pooled(fits: Sequence[Fit], labels: list[str], settings: ForestSettings) -> Forest:
+    """The forest of all trees of `fits`."""
+    folders = [fit.folder for fit in fits if fit.folder]
+    return Forest([fit.model for fit in fits], labels, settings, folders)
+
+
+def grow_blocks(
     training: TrainingSet,
-    settings: ForestSettings,
-    trees_per_fit: int,
-    rows_of: Callable[[int], DataFrame],
-    bootstrap: bool,
-) -> Forest:
-    """Pool the trees of concurrent fits, each on the `rows_of` its first tree's number."""
-
-    def fit(start: int) -> tuple[RandomForestClassificationModel, float]:
-        estimator = RandomForestClassifier(
-            labelCol="label_no",
-            weightCol="weight",
-            numTrees=min(trees_per_fit, settings.n_estimators - start),
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy=settings.max_features,
-            minInstancesPerNode=settings.min_samples_leaf,
-            maxBins=settings.max_bins,
-            bootstrap=bootstrap,
-            seed=settings.seed + start * _SEED_STRIDE,
-            cacheNodeIds=trees_per_fit > 1,
-            maxMemoryInMB=STATISTICS_MB,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-        )
-        with _fit_slots:
+    blocks: Sequence[TreeBlock],
+    ledger: FitLedger | None = None,
+    rows_of: Callable[[TreeBlock], DataFrame] | None = None,
+) -> list[Fit]:
+    """Fit the `blocks` side by side, apart from those that the `ledger` has already.
+
+    A block that draws no bootstrap of its own can be given one by `rows_of`. However callers are
+    nested, at most `concurrent_fits` run at once, and waiting does not count as time of a fit.
+    """
+    spark = training.rows.sparkSession
+    n_slots, digest = concurrent_fits(spark), ledger and training.digest
+
+    def grow(block: TreeBlock) -> Fit:
+        rows, estimator = rows_of(block) if rows_of else training.rows, _estimator(block)
+        with _slots(n_slots):
             started = time.perf_counter()
-            return estimator.fit(rows_of(start)), time.perf_counter() - started
+            return Fit(estimator.fit(rows), time.perf_counter() - started)
+
+    def fetch_or_grow(block: TreeBlock) -> Fit:
+        return ledger.fit(digest, block, lambda: grow(block))
+
+    return map_concurrently(spark, fetch_or_grow if ledger else grow, blocks, n_slots)
 
-    starts = range(0, settings.n_estimators, trees_per_fit)
-    models, seconds = zip(*map_concurrently(training.rows.sparkSession, fit, starts), strict=True)
-    return Forest(models, training.labels, settings, sum(seconds))
+
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many fits the cluster has cores and memory for.
+
+    That is two per core, so that one runs while the other is between two passes, unless the
+    statistics of a task on every core would crowd the heap.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks_per_core = HEAP_SHARE_FOR_STATISTICS * heap_mb_per_core(spark) / STATISTICS_MB
+    affordable = 2 * cores if tasks_per_core >= 1 else int(cores * tasks_per_core)
+    return min(max(affordable, 1), MAX_CONCURRENT_FITS)
+
+
+def _estimator(block: TreeBlock) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        labelCol="label_no",
+        weightCol="weight",
+        numTrees=block.n_trees,
+        maxDepth=block.max_depth,
+        featureSubsetStrategy=block.max_features,
+        minInstancesPerNode=block.min_samples_leaf,
+        maxBins=block.max_bins,
+        bootstrap=block.bootstrap,
+        seed=block.seed + block.first_tree * _SEED_STRIDE,
+        cacheNodeIds=block.n_trees > 1,
+        maxMemoryInMB=STATISTICS_MB,
+        checkpointInterval=_CHECKPOINT_INTERVAL,
+    )
+
+
+def _drawn(
+    rows: DataFrame, sizes: ClassSizes, settings: ForestSettings
+) -> tuple[DataFrame, ClassSizes]:
+    """At most `settings.max_rows` of the `rows`, and how many of each class those are."""
+    if not sizes:
+        raise InputError("there is no sample to learn from")
+    quotas = even_quotas(sizes, settings.max_rows)
+    return draw_by_class(rows, "sample_id", "label", sizes, quotas, settings.seed), quotas
+
+
+def _weight_units(sizes: ClassSizes) -> dict[str, int]:
+    per_class = sum(sizes.values()) / len(sizes)
+    return {name: ceil(per_class / size / _WEIGHT_UNIT) for name, size in sizes.items()}
+
+
+def _levels(rows: DataFrame, sizes: ClassSizes, settings: ForestSettings) -> Levels:
+    units = _weight_units(sizes)
+    total = sum(units[name] * size for name, size in sizes.items())
+    return Levels.of(with_class_numbers(rows, "label", units=units), total, settings.max_bins)
 
 
 def _partitions(n_rows: int, width: int) -> int:

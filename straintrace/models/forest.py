@@ -1,26 +1,26 @@
-"""A fitted forest, and the scoring of samples with it.
-
-MLlib scores in the JVM. It cannot let only some trees vote (out-of-bag scores) or stop at small
-nodes (`min_samples_split`); for those two the trees are read as a table of nodes.
-"""
+"""A fitted forest, and the scoring of samples with it."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, local_table, map_concurrently, temporary_dir
 from straintrace.functions.arrays import from_matrix, in_parts, to_matrix, with_vectors
-from straintrace.functions.numeric import ratio_or_zero, repeatable_sum
+from straintrace.functions.numeric import repeatable_sum
+from straintrace.models.trees import Trees, saved_nodes
 from straintrace.rules import SEED
 
+# The greatest depth to which MLlib grows a tree.
+DEEPEST = 30
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,12 +51,12 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """MLlib models whose trees vote together on sorted `labels`."""
+    """MLlib models whose trees vote together on sorted `labels`; `folders` has them if saved."""
 
     models: Sequence[RandomForestClassificationModel]
     labels: list[str]
     settings: ForestSettings
-    fit_seconds: float | None = None
+    folders: Sequence[str] = ()
 
     def save(self, folder: str) -> None:
         """Write the models to numbered subfolders of a new `folder`."""
@@ -67,20 +67,23 @@ class Forest:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        """`tree_no, node_no, feature, threshold, left, right, n_rows, decrease, shares`.
-
-        A tree's nodes are numbered from 0 at its root. A leaf has `left` -1, and so has a node
-        with fewer rows than `min_samples_split`.
-        """
+        """The `saved_nodes`, in which one with fewer rows than `min_samples_split` is a leaf."""
         spark = SparkSession.active()
-        firsts = accumulate((model.getNumTrees for model in self.models[:-1]), initial=0)
-        with temporary_dir(spark, "trees") as folder:
-            self.save(folder)
-            parts = (
-                _saved_nodes(spark.read.parquet(f"{folder}/{no}/data"), first, self.settings)
-                for no, first in enumerate(firsts)
-            )
-            return checkpointed(reduce(DataFrame.union, parts))
+        firsts = list(accumulate((model.getNumTrees for model in self.models[:-1]), initial=0))
+        if self.folders:
+            nodes = saved_nodes(spark, self.folders, firsts)
+        else:
+            with temporary_dir(spark, "trees") as folder:
+                self.save(folder)
+                parts = [f"{folder}/{no}" for no in range(len(self.models))]
+                nodes = checkpointed(saved_nodes(spark, parts, firsts))
+        may_split = F.col("n_rows") >= self.settings.min_samples_split
+        return nodes.withColumn("left", F.when(may_split, F.col("left")).otherwise(-1))
+
+    @cached_property
+    def trees(self) -> Trees:
+        """The `nodes` in one piece."""
+        return Trees.of(self.nodes)
 
     def importances(self) -> DataFrame:
         """Per `feature_no` (from 1) in any split, its mean share of a tree's impurity decrease."""
@@ -92,51 +95,35 @@ class Forest:
         return local_table(SparkSession.active(), shares, "feature_no int, importance double")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace `features` by the `predicted_label` with the highest mean probability.
+        """Replace `features` by the `predicted_label`, which is the `winner` of the `votes`."""
+        voted = self.votes(rows)
+        return voted.withColumn("predicted_label", self.winner(F.col("votes"))).drop("votes")
+
+    def winner(self, votes: Column) -> Column:
+        """The label with the most `votes`; the lowest of those that tie, and null without votes."""
+        most = F.array_max(votes)
+        place = F.array_position(votes, most).cast("int")
+        return F.when(most > 0, F.element_at(F.lit(self.labels), place))
 
-        Ties go to the lowest label. If the rows have `voters`, a boolean per tree, only those trees
-        count, and a row on which none may vote gets null.
+    def votes(self, rows: DataFrame) -> DataFrame:
+        """Replace `features` by `votes`, each label's probabilities added up over the trees.
+
+        If the rows have `voters`, a boolean per tree, only those trees count. MLlib scores in the
+        JVM, unless trees stop early or a model's trees do not all vote together.
         """
         tallied = with_vectors(rows).withColumn("votes", F.lit([0.0] * len(self.labels)))
-        result = tallied.drop("features", "voters")
-        if self.settings.stops_early or "voters" in rows.columns:
-            walk = partial(_votes, self._node_table, self.settings.max_depth, result.columns)
-            tallied = tallied.mapInArrow(walk, result.schema)
-        else:
-            votes = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
-            for model in self.models:
-                voted = model.transform(tallied).withColumn("votes", votes)
-                tallied = voted.select(tallied.columns)
-        most = F.array_max("votes")
-        winner = F.element_at(F.lit(self.labels), F.array_position("votes", most).cast("int"))
-        return tallied.select(
-            *result.drop("votes").columns, F.when(most > 0, winner).alias("predicted_label")
-        )
-
-    @cached_property
-    def _node_table(self) -> pa.Table:
-        """All nodes in one piece. A tree has at most twice `max_rows` of them."""
-        nodes = self.nodes.drop("n_rows", "decrease").toArrow()
-        return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-
-
-def _saved_nodes(saved: DataFrame, first_tree: int, settings: ForestSettings) -> DataFrame:
-    node, split = F.col("nodeData"), F.col("nodeData.split")
-    class_weights = node["impurityStats"]
-    weight = F.aggregate(class_weights, F.lit(0.0), lambda total, part: total + part)
-    shares = F.transform(class_weights, lambda part: ratio_or_zero(part, F.col("weight")))
-    may_split = node["rawCount"] >= settings.min_samples_split
-    return saved.withColumn("weight", weight).select(
-        (first_tree + F.col("treeID")).alias("tree_no"),
-        node["id"].alias("node_no"),
-        split["featureIndex"].alias("feature"),
-        F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
-        F.when(may_split, node["leftChild"]).otherwise(-1).alias("left"),
-        node["rightChild"].alias("right"),
-        node["rawCount"].alias("n_rows"),
-        (node["gain"] * F.col("weight")).alias("decrease"),
-        shares.alias("shares"),
-    )
+        result, has_voters = tallied.drop("features", "voters"), "voters" in rows.columns
+        is_one_by_one = len(self.models) == self.settings.n_estimators
+        if self.settings.stops_early or (has_voters and not is_one_by_one):
+            arrays = self.trees.broadcast(rows.sparkSession)
+            walk = partial(_walked_votes, arrays, self.settings, result.columns)
+            return tallied.mapInArrow(walk, result.schema)
+        added = F.zip_with("votes", vector_to_array("rawPrediction"), lambda a, b: a + b)
+        for no, model in enumerate(self.models):
+            may_vote = F.col("voters")[no] if has_voters else F.lit(True)
+            votes = F.when(may_vote, added).otherwise(F.col("votes"))
+            tallied = model.transform(tallied).withColumn("votes", votes).select(tallied.columns)
+        return tallied.select(result.columns)
 
 
 def _importances(nodes: DataFrame) -> DataFrame:
@@ -153,22 +140,12 @@ def _importances(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _votes(
-    nodes: pa.Table, depth: int, keep: list[str], batches: Iterator[pa.RecordBatch]
+def _walked_votes(
+    arrays: Broadcast, settings: ForestSettings, keep: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Walk all rows down all trees at once, a level at a time. A leaf leads to itself."""
-    node_no, feature, threshold, left, right = (
-        nodes[name].to_numpy() for name in ("node_no", "feature", "threshold", "left", "right")
-    )
-    shares, own, splits = to_matrix(nodes["shares"]), np.arange(len(nodes)), left >= 0
-    left, right = (np.where(splits, own - node_no + child, own) for child in (left, right))
+    trees, stops = Trees(**arrays.value), (settings.max_depth, settings.min_samples_split)
     for part in in_parts(batches):
-        features = to_matrix(part["features"])
-        at = np.tile(own[node_no == 0], (len(part), 1))
-        for _ in range(depth):
-            values = np.take_along_axis(features, feature[at], axis=1)
-            at = np.where(values <= threshold[at], left[at], right[at])
-        ballots = shares[at]
+        ballots = trees.ballots(part["features"], slice(None), *stops)
         if "voters" in part.column_names:
             ballots *= to_matrix(part["voters"])[:, :, None]
         votes = from_matrix(ballots.sum(axis=1))

@@ -12,7 +12,8 @@ from straintrace.execution import checkpointed
 from straintrace.models.bundle import ModelBundle
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
-from straintrace.operators.correlation import correlated_pairs, prune_correlated
+from straintrace.models.ledger import FitLedger
+from straintrace.operators.correlation import correlated_pairs, prune_correlated, redundancy_links
 from straintrace.operators.correlation_sketch import approx_correlated_pairs
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.identity import sample_labels
@@ -70,7 +71,7 @@ class Cohorts:
         """Whether each training k-mer is constant, correlated with an earlier one, or kept."""
         matrix = self.matrix.require_samples()
         find_pairs = correlated_pairs if self.exact_correlations else approx_correlated_pairs
-        return checkpointed(prune_correlated(matrix, find_pairs(matrix)))
+        return checkpointed(prune_correlated(matrix, redundancy_links(matrix, find_pairs)))
 
     @cached_property
     def pruned_space(self) -> FeatureSpace:
@@ -107,16 +108,26 @@ class Cohorts:
         vectors = space.sparse_vectors(self.matrix.samples)
         return checkpointed(vectors.select("sample_id", F.col(target).alias("label"), "features"))
 
-    def fit(self, space: FeatureSpace, target: str, settings: ForestSettings) -> ModelBundle:
+    def fit(
+        self,
+        space: FeatureSpace,
+        target: str,
+        settings: ForestSettings,
+        ledger: FitLedger | None = None,
+    ) -> ModelBundle:
         """A model of `target`, fitted on all training samples."""
         training = TrainingSet.of(self.examples(space, target), settings)
-        return ModelBundle(fit_forest(training, settings), space, self.matrix.scaler)
+        return ModelBundle(fit_forest(training, settings, ledger=ledger), space, self.matrix.scaler)
 
     def rank_kmers(
-        self, space: FeatureSpace, target: str, settings: ForestSettings = RANKING_FOREST
+        self,
+        space: FeatureSpace,
+        target: str,
+        settings: ForestSettings = RANKING_FOREST,
+        ledger: FitLedger | None = None,
     ) -> DataFrame:
         """`target_name, kmer_id, importance, top_rank, cumulative` by a forest on `space`."""
-        scores = self.fit(space, target, settings).importances()
+        scores = self.fit(space, target, settings, ledger).importances()
         named = scores.select(self.title(target), "kmer_id", "importance")
         return rank_importances(named, ["target_name"])
 

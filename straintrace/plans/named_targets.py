@@ -1,7 +1,8 @@
 """Learning any column of delivered metadata from the k-mers, each column on its own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from straintrace.sources.metadata_csv import TITLES, MetadataFiles
 from straintrace.sources.reports import folder_name
 from straintrace.sources.store import VersionedFolder
 
-_TARGET = "target"
 _SUMMARY = (
     "target_name string, n_samples bigint, n_classes bigint, n_test bigint, holdout_pct int, "
     "strategy string, n_balanced bigint, balance_score double, valid_f1 double, test_f1 double"
@@ -37,8 +37,9 @@ def train_named_targets(
 ) -> DataFrame:
     """Clean a delivery, and train a model for each of the `headers` under its lowercased name.
 
-    Samples without a value in a column take no part in its model, not even in its scaler. Returns
-    per target the sizes, the split and balancing that training chose, and the macro F1 scores.
+    Samples without a value in a column take no part in its model, not even in its scaler. Columns
+    with values for the same samples share their matrix and its pruning. Returns per target the
+    sizes, the split and balancing that training chose, and the macro F1 scores.
     """
     spark = delivery.spark
     _require_columns(delivery.metadata, headers)
@@ -48,18 +49,26 @@ def train_named_targets(
             lambda: delivery_cleaning(delivery).clean,
             lambda: write_counts(delivery.matrices, counts),
         )
+        titles = {f"target_{no}": header.lower() for no, header in enumerate(headers)}
+        columns = dict(zip(titles, headers, strict=True))
+        labelled = checkpointed(_with_targets(clean, delivery.metadata, columns))
 
-        def train(header: str) -> tuple:
-            name = header.lower()
-            loaded = read_cohorts(_labelled(clean, delivery.metadata, header), counts, [_TARGET])
-            cohorts = training.configured(replace(loaded, titles={_TARGET: name}), config)
+        def prepared(targets: Sequence[str]) -> Cohorts:
+            loaded = replace(read_cohorts(labelled, counts, targets), titles=titles)
+            cohorts = training.configured(loaded, config)
             training.prepare(cohorts)
+            return cohorts
+
+        shared = map_concurrently(spark, prepared, _by_labelled_samples(labelled, list(titles)))
+
+        def train(target: str) -> tuple:
+            [cohorts], name = (one for one in shared if target in one.targets), titles[target]
             reports, model = (f"{root}/{folder_name(name)}" for root in (output_dir, model_dir))
             with VersionedFolder(spark, reports).publish() as folder:
-                outcome = training.train_target(cohorts, _TARGET, folder, model, config)
-            return name, *_summary(cohorts, outcome)
+                outcome = training.train_target(cohorts, target, folder, model, config)
+            return name, *_summary(cohorts, target, outcome)
 
-        return local_table(spark, map_concurrently(spark, train, headers), _SUMMARY)
+        return local_table(spark, map_concurrently(spark, train, titles), _SUMMARY)
 
 
 def _require_columns(parsed: MetadataFiles, headers: Sequence[str]) -> None:
@@ -71,23 +80,35 @@ def _require_columns(parsed: MetadataFiles, headers: Sequence[str]) -> None:
             raise InputError(f"the {cohort} metadata has no column {', '.join(sorted(missing))}")
 
 
-def _labelled(clean: DataFrame, parsed: MetadataFiles, header: str) -> DataFrame:
-    """The clean rows with the cleaned value of one column as text."""
-    usual = {title: name for name, title in TITLES.items()}
-    if header in usual:
-        return clean.withColumn(_TARGET, F.col(usual[header]).cast("string"))
-    values = extra_fields(clean, parsed).where(F.col("field_name") == header)
-    return values.withColumnRenamed("field_value", _TARGET)
+def _with_targets(clean: DataFrame, parsed: MetadataFiles, headers: Mapping[str, str]) -> DataFrame:
+    """The clean rows with a column for each of `headers`, which holds its cleaned value as text."""
+    usual, labelled = {title: name for name, title in TITLES.items()}, clean
+    for target, header in headers.items():
+        if header in usual:
+            labelled = labelled.withColumn(target, F.col(usual[header]).cast("string"))
+        else:
+            values = extra_fields(clean, parsed).where(F.col("field_name") == header)
+            named = values.select("row_no", F.col("field_value").alias(target))
+            labelled = labelled.join(named, "row_no", "left")
+    return labelled
+
+
+def _by_labelled_samples(labelled: DataFrame, targets: Sequence[str]) -> list[tuple[str, ...]]:
+    """The `targets` in groups that have a value in the very same rows, and so the same matrix."""
+    pairs = list(product(targets, repeat=2))
+    counts = labelled.agg(*(F.count_if(F.isnull(a) != F.isnull(b)) for a, b in pairs)).first()
+    differ = dict(zip(pairs, counts, strict=True))
+    return sorted({tuple(b for b in targets if not differ[a, b]) for a in targets})
 
 
-def _summary(cohorts: Cohorts, outcome: training.Outcome) -> tuple:
+def _summary(cohorts: Cohorts, target: str, outcome: training.Outcome) -> tuple:
     holdout_pct = outcome.split.scores.where("chosen").first().holdout_pct
     chosen = outcome.split.strategies.where(F.col("chosen") & (F.col("holdout_pct") == holdout_pct))
     validation = model_scores(outcome.validation, []).first()
     test = model_scores(outcome.test, []).first()
     return (
         cohorts.matrix.n_samples,
-        len(class_sizes(cohorts.matrix.samples, _TARGET)),
+        len(class_sizes(cohorts.matrix.samples, target)),
         test.n,
         holdout_pct,
         *(chosen.select("strategy", "n_rows", "score").first() or (None,) * 3),

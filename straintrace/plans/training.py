@@ -1,4 +1,8 @@
-"""The training job: per target, select k-mers, balance, tune, save and evaluate a forest."""
+"""The training job: per target, select k-mers, balance, tune, save and evaluate a forest.
+
+Every fit is noted in a ledger in the target's model folder. A job that is started again, after a
+stop or with more candidates, grows only the trees that it does not find there.
+"""
 
 import json
 import logging
@@ -6,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
@@ -14,9 +18,11 @@ from straintrace.execution import checkpointed, map_concurrently, run_concurrent
 from straintrace.models import tuning
 from straintrace.models.bundle import ModelBundle
 from straintrace.models.forest import ForestSettings
-from straintrace.models.out_of_bag import fit_by_source, oob_accuracy
+from straintrace.models.ledger import FitLedger
+from straintrace.models.out_of_bag import fit_by_source, fit_with_oob, oob_accuracy
+from straintrace.models.splits import SplitChoice, choose_split
 from straintrace.operators import importance
-from straintrace.operators.balancing import rebalance
+from straintrace.operators.balancing import Balancer
 from straintrace.operators.diversity import balance_metrics
 from straintrace.operators.sampling import HOLDOUT_PCTS, N_FOLDS
 from straintrace.operators.trials import setting_effects
@@ -33,10 +39,14 @@ class TrainingConfig:
     """The sizes of a training run.
 
     `forest` judges the hold-out sizes. The search lays its candidates over `search_forest`, whose
-    `max_rows` is low because the search takes fifty fits; the winner is refitted with that of
-    `forest`. By default the search's folds are cut from the balanced rows, so its scores flatter: a
-    synthetic row may be scored by a forest that saw its parents. `balance_within_folds` balances
-    after the cut instead.
+    `max_rows` is low because the search has fifty trials; the winner is refitted with that of
+    `forest`. The reported fold scores are those of the winner's trials, unless `revalidate_winner`
+    asks for folds at the refitted size. With `share_depths`, a shallow candidate is the top of a
+    deeper one; turn it off to have each depth grown and timed on its own.
+
+    By default folds and bootstraps are drawn from the balanced rows, so their scores flatter: a row
+    may be scored by trees that saw its parents or its copies. `balance_within_folds` balances after
+    the cut instead, and `draw_by_source` draws a sample together with its copies, at one fit a tree.
 
     Turning `exact_neighbours` or `exact_correlations` off trades a few misses for searches that
     are not quadratic in the class size or in the vocabulary.
@@ -51,7 +61,10 @@ class TrainingConfig:
     search_grid: Mapping[str, Sequence] = field(default_factory=lambda: tuning.SEARCH_GRID)
     n_candidates: int = tuning.N_CANDIDATES
     n_folds: int = N_FOLDS
+    share_depths: bool = True
+    revalidate_winner: bool = False
     balance_within_folds: bool = False
+    draw_by_source: bool = False
     exact_neighbours: bool = True
     exact_correlations: bool = True
     top_n: int = importance.TOP_N
@@ -71,9 +84,11 @@ class TrainingConfig:
 DEFAULT_CONFIG = TrainingConfig()
 
 
-def select_kmers(cohorts: Cohorts, config: TrainingConfig, target: str) -> DataFrame:
+def select_kmers(
+    cohorts: Cohorts, config: TrainingConfig, target: str, ledger: FitLedger | None = None
+) -> DataFrame:
     """The ranking of the varying, uncorrelated k-mers for `target`, and which are `selected`."""
-    ranking = cohorts.rank_kmers(cohorts.pruned_space, target, config.ranking_forest)
+    ranking = cohorts.rank_kmers(cohorts.pruned_space, target, config.ranking_forest, ledger)
     selected = importance.is_selected(config.max_cumulative, config.max_selected)
     return checkpointed(ranking.withColumn("selected", selected))
 
@@ -122,15 +137,17 @@ def train_target(
     cohorts: Cohorts, target: str, folder: str, model_dir: str, config: TrainingConfig
 ) -> "Outcome":
     """Write one target's reports to `folder` and its bundle to `model_dir`."""
-    tuned = TunedModel.fit(cohorts, target, config)
+    spark = cohorts.counts.sparkSession
+    ledger = FitLedger(spark, f"{model_dir}/fits")
+    tuned = TunedModel.fit(cohorts, target, config, ledger)
     validation, test, *_ = run_concurrently(
-        cohorts.counts.sparkSession,
+        spark,
         lambda: tuned.evaluate(tuned.predict_validation(), f"{folder}/validation"),
         lambda: tuned.evaluate(cohorts.predict_test(tuned.bundle, target), f"{folder}/test"),
         lambda: tuned.report_kmers(folder, config.top_n),
-        lambda: tuned.report_tuning(folder),
+        lambda: tuned.report_tuning(folder, ledger),
         lambda: tuned.report_balance(folder),
-        lambda: tuned.save(model_dir),
+        lambda: tuned.save(model_dir, config),
     )
     return Outcome(tuned.split, validation, test)
 
@@ -139,7 +156,7 @@ def train_target(
 class Outcome:
     """The split that training chose, and the final model's predictions."""
 
-    split: tuning.SplitChoice
+    split: SplitChoice
     validation: DataFrame
     test: DataFrame
 
@@ -151,26 +168,35 @@ class TunedModel:
     cohorts: Cohorts
     target: str
     ranking: DataFrame
-    split: tuning.SplitChoice
+    split: SplitChoice
     search: tuning.Search
     bundle: ModelBundle
-    oob_accuracy: float | None
+    oob_votes: DataFrame
+    folds: DataFrame
 
     @classmethod
-    def fit(cls, cohorts: Cohorts, target: str, config: TrainingConfig) -> "TunedModel":
+    def fit(
+        cls, cohorts: Cohorts, target: str, config: TrainingConfig, ledger: FitLedger
+    ) -> "TunedModel":
         """Select k-mers, choose a split, search for settings, and refit the best."""
-        ranking = select_kmers(cohorts, config, target)
+        ranking = select_kmers(cohorts, config, target, ledger)
         space = cohorts.space(ranking.where("selected"), "top_rank")
         if not len(space):
             raise InputError(f"no k-mer is selected for {target}: one holds nearly all importance")
         logger.info("%s: selected %d k-mers", target, len(space))
 
-        split, search = _tune(cohorts.examples(space, target), config)
-        best = replace(search.best, max_rows=config.forest.max_rows)
+        balancer = Balancer(seed=config.forest.seed, exact_neighbours=config.exact_neighbours)
+        examples = cohorts.examples(space, target)
+        split = choose_split(examples, config.forest, config.holdout_pcts, balancer, ledger)
+        logger.info("%s: searching %d candidates", target, config.n_candidates)
+        search, folds = _search(split.balanced, config, balancer, ledger)
+
+        best = _at_full_size(search.best, config)
         logger.info("%s: refitting %s", target, best)
-        forest, votes = fit_by_source(split.balanced, best)
+        refit = fit_by_source if config.draw_by_source else fit_with_oob
+        forest, votes = refit(split.balanced, best, ledger)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
-        return cls(cohorts, target, ranking, split, search, bundle, oob_accuracy(votes))
+        return cls(cohorts, target, ranking, split, search, bundle, votes, folds)
 
     def predict_validation(self) -> DataFrame:
         """`sample_id, true_label, predicted_label` of the held-out training samples."""
@@ -194,13 +220,14 @@ class TunedModel:
         }
         write_reports(self.ranking.sparkSession, reports, folder)
 
-    def report_tuning(self, folder: str) -> None:
-        """Write the scores of hold-out sizes, balancing strategies, settings and final folds."""
+    def report_tuning(self, folder: str, ledger: FitLedger) -> None:
+        """Write the scores of hold-out sizes, strategies, settings and folds, and all fits."""
         reports = {
             "holdout_sizes": self.split.scores.coalesce(1),
-            "balancing": self.split.strategies.repartition(1),
+            "balancing": self.split.strategies.coalesce(1),
             "setting_effects": setting_effects(self.search.candidates).drop("run_id"),
-            "cross_validation": self.search.stability(),
+            "cross_validation": tuning.stability(self.folds),
+            "fits": ledger.uses().coalesce(1),
         }
         write_reports(self.ranking.sparkSession, reports, folder)
 
@@ -212,23 +239,52 @@ class TunedModel:
         metrics = balance_metrics(before.unionByName(after), ["stage"])
         write_balance(metrics, f"{folder}/balance", ["stage"])
 
-    def save(self, model_dir: str) -> None:
-        """Store the bundle with its scores and the results of the search."""
-        scores = {"oob_accuracy": self.oob_accuracy, **self.search.stability().first().asDict()}
+    def save(self, model_dir: str, config: TrainingConfig) -> None:
+        """Store the bundle with its scores, what each was measured on, and the search results."""
+        scores = {
+            "oob_accuracy": oob_accuracy(self.oob_votes.where(_is_real_sample())),
+            **tuning.stability(self.folds).first().asDict(),
+        }
         logger.info("%s: %s", self.target, scores)
-        self.bundle.save(model_dir, scores, {"search_results": self.search.results()})
+        summary = scores | _what_was_scored(config)
+        self.bundle.save(model_dir, summary, {"search_results": self.search.results()})
 
     def _named(self, rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select(self.cohorts.title(self.target), "*"))
 
 
-def _tune(examples: DataFrame, config: TrainingConfig) -> tuple[tuning.SplitChoice, tuning.Search]:
-    balance = partial(rebalance, seed=config.forest.seed, exact_neighbours=config.exact_neighbours)
-    split = tuning.choose_split(examples, config.forest, config.holdout_pcts, balance)
+def _search(
+    balanced: DataFrame, config: TrainingConfig, balancer: Balancer, ledger: FitLedger
+) -> tuple[tuning.Search, DataFrame]:
+    """The search, and the trials of its winner whose scores are reported."""
+    rows, how = balanced, {"n_folds": config.n_folds, "ledger": ledger}
+    if config.balance_within_folds:
+        rows, how = balanced.where(_is_real_sample()), {**how, "balancer": balancer}
     candidates = tuning.draw_candidates(
         config.search_forest, config.search_grid, config.n_candidates
     )
-    if config.balance_within_folds:
-        originals = split.balanced.where(F.col("sample_id") == F.col("source_id"))
-        return split, tuning.random_search(originals, candidates, config.n_folds, balance)
-    return split, tuning.random_search(split.balanced, candidates, config.n_folds)
+    search = tuning.random_search(rows, candidates, share_depths=config.share_depths, **how)
+    if config.revalidate_winner:
+        return search, tuning.cross_validate(rows, [_at_full_size(search.best, config)], **how)
+    return search, search.trials.where(F.col("candidate_no") == search.best_no)
+
+
+def _at_full_size(settings: ForestSettings, config: TrainingConfig) -> ForestSettings:
+    return replace(settings, max_rows=config.forest.max_rows)
+
+
+def _is_real_sample() -> Column:
+    return F.col("sample_id") == F.col("source_id")
+
+
+def _what_was_scored(config: TrainingConfig) -> dict[str, str]:
+    copies = "or its copies" if config.draw_by_source else "(its copies flatter this score)"
+    scored = "real" if config.balance_within_folds else "balanced"
+    fitted = config.forest if config.revalidate_winner else config.search_forest
+    return {
+        "oob_accuracy scored": f"each real training sample, by trees that did not draw it {copies}",
+        "mean_macro_f1 and std_macro_f1 scored": (
+            f"{config.n_folds} folds of the {scored} training rows, "
+            f"by forests fitted on at most {fitted.max_rows} rows"
+        ),
+    }

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, map_concurrently, run_concurrently
-from straintrace.models import out_of_bag, tuning
+from straintrace.models import out_of_bag, splits, tuning
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
 from straintrace.operators.trials import SETTINGS
-from straintrace.plans import named_targets, prediction, training
+from straintrace.plans import named_targets, prediction, release, training
 from straintrace.plans.training import DEFAULT_CONFIG, TrainingConfig
 from straintrace.plans.workflow import run_workflow
 from straintrace.queries import inputs
@@ -44,7 +44,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balanced region forest's scores at three hold-out sizes. The winner's parts are stored."""
-    choice = tuning.choose_split(inputs.region_examples(spark, data_dir), ForestSettings())
+    choice = splits.choose_split(inputs.region_examples(spark, data_dir), ForestSettings())
     with inputs.publishing(spark, "chosen_split") as folder:
         run_concurrently(
             spark,
@@ -76,8 +76,8 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training sample's region by the trees that never saw it, and their accuracy."""
-    _, votes = out_of_bag.fit_with_oob(inputs.region_examples(spark, data_dir), ForestSettings())
-    votes = checkpointed(votes)
+    examples = inputs.region_examples(spark, data_dir)
+    votes = checkpointed(out_of_bag.oob_votes(examples, ForestSettings()))
     accuracy = F.lit(out_of_bag.oob_accuracy(votes)).cast("double")
     return votes.select(
         "sample_id",
@@ -141,6 +141,17 @@ def predict_delivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refit_best_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a region model with the newest search's winning setting; return its fold scores."""
+    winner, (cohorts, space) = run_concurrently(
+        spark,
+        lambda: release.newest_winner(read_table(spark, data_dir, "search_trials")),
+        lambda: inputs.selected_features(spark, data_dir),
+    )
+    reports, models = (inputs.output_dir(spark, name) for name in ("release_reports", "models"))
+    return release.release_model(cohorts, space, "region", winner, reports, f"{models}/region")
+
+
 def train_named_targets(
     spark: SparkSession, data_dir: str, config: TrainingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

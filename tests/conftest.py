@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from straintrace.execution import local_table
+from straintrace.queries import inputs
 from straintrace.session import local_session
 from tests import awkward_tables, planted_signal
 
@@ -57,6 +58,13 @@ def planted(tmp_path_factory):
     return planted_signal.write(tmp_path_factory.mktemp("planted"))
 
 
+@pytest.fixture
+def outputs(tmp_path, monkeypatch):
+    """The folder in which queries put each of their outputs, under its plain name."""
+    monkeypatch.setattr(inputs, "output_dir", lambda spark, name: str(tmp_path / name))
+    return tmp_path
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request, monkeypatch):
     """Runs a test twice: as it is, and with limits so low that a few rows count as large data."""

@@ -96,6 +96,12 @@ def read_report(folder: Path | str, header: bool = True, sep: str = ",") -> list
     return records
 
 
+def read_summary(model_folder: Path) -> dict[str, str]:
+    """The lines of a saved model's summary, by their names."""
+    lines = (model_folder / "summary.txt").read_text().splitlines()
+    return dict(line.split(": ", 1) for line in lines)
+
+
 @contextmanager
 def stop_before_commit(folder: str = "") -> Iterator[None]:
     """Expect the block to be stopped just as it would finish an output whose path has `folder`."""

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.models import tuning
+from straintrace.models import out_of_bag, splits, tuning
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
 from straintrace.models.out_of_bag import bootstrap_draws, fit_by_source, fit_with_oob, oob_accuracy
-from straintrace.operators.balancing import rebalance
+from straintrace.operators.balancing import Balanced, Balancer, rebalance
+from straintrace.operators.sampling import stratified_split
 from tests.support import assert_same_rows, rows
 
 EXAMPLES = "sample_id string, label string, features array<double>"
@@ -137,6 +138,23 @@ def test_out_of_bag_votes_come_only_from_trees_that_never_saw_the_row(noise):
     assert {row.oob_label is None for row in votes if row.n_trees > 0} == {False}
 
 
+def test_beyond_the_bound_every_tree_still_draws_from_all_rows(table, noise, monkeypatch):
+    fitted, grow_blocks = [], out_of_bag.grow_blocks
+
+    def recording(training, blocks, ledger, rows_of):
+        fitted.extend([row.sample_id for row in rows_of(block).collect()] for block in blocks)
+        return grow_blocks(training, blocks, ledger, rows_of)
+
+    monkeypatch.setattr(out_of_bag, "grow_blocks", recording)
+    bounded = replace(SETTINGS, max_rows=100)
+    votes = out_of_bag.oob_votes(table(made_up(600), EXAMPLES), bounded)
+    n_trees = dict(rows(votes.select("sample_id", "n_trees")))
+    assert n_trees == {key: sum(key not in own for own in fitted) for key, *_ in made_up(600)}
+    assert 0.34 < np.mean(list(n_trees.values())) / bounded.n_estimators < 0.40
+    assert all(520 < len(own) < 680 for own in fitted) and oob_accuracy(votes) > 0.9
+    assert oob_accuracy(out_of_bag.oob_votes(noise, replace(bounded, max_depth=8))) < 0.62
+
+
 def test_copies_do_not_vouch_for_their_source_and_no_two_trees_share_a_draw(noise):
     copies = noise.withColumn("no", F.explode(F.lit([0, 1, 2, 3]))).select(
         F.concat_ws(":", "sample_id", "no").alias("sample_id"),
@@ -182,7 +200,7 @@ def test_scored_rows_never_feed_the_fit(noise):
 
 
 def test_held_out_rows_never_feed_balancing(examples):
-    choice = tuning.choose_split(examples, SETTINGS, [30, 20])
+    choice = splits.choose_split(examples, SETTINGS, [30, 20])
     scores = choice.scores.collect()
     [chosen] = [row for row in scores if row.chosen]
     assert chosen == max(scores, key=lambda row: row.weighted_f1)
@@ -192,13 +210,34 @@ def test_held_out_rows_never_feed_balancing(examples):
     assert (len(sources), len(held_out), choice.balanced.count()) == chosen[1:4]
 
 
+def test_splits_balanced_together_have_the_rows_of_splits_balanced_alone(examples):
+    for split in splits.balanced_splits(examples, [30, 25, 20], Balancer()):
+        alone = stratified_split(examples, "sample_id", "label", [split.holdout_pct])
+        assert rows(split.balanced.rows()) == rows(rebalance(alone.where("NOT held_out")))
+        assert rows(split.validation) == rows(alone.where("held_out").select(*examples.columns))
+
+
+def test_vectors_are_built_only_for_fitted_rows_and_for_the_winner(examples, monkeypatch):
+    n_built, built, bounded = [], Balanced.built, replace(SETTINGS, max_rows=90)
+    monkeypatch.setattr(
+        Balanced, "built", lambda self, some: n_built.append(some.count()) or built(self, some)
+    )
+    choice = splits.choose_split(examples, bounded)
+    assert n_built == [90, 90, 90, choice.balanced.count()]
+    [split] = splits.balanced_splits(examples, [20], Balancer())
+    from_recipes = TrainingSet.of_balanced(split.balanced, bounded)
+    assert from_recipes.digest == TrainingSet.of(split.balanced.rows(), bounded).digest
+
+
 def test_search_prefers_the_first_of_the_settings_that_can_learn(examples):
     stump = replace(SETTINGS, max_depth=1, n_estimators=1)
     search = tuning.random_search(examples, [stump, SETTINGS, SETTINGS], n_folds=2)
     assert rows(search.candidates.select("candidate_no", "score_rank")) == [(0, 3), (1, 1), (2, 1)]
     assert (search.best_no, search.best) == (1, SETTINGS)
     trials = search.trials.collect()
-    assert len({row[name] for row in trials for name in ("fit_seconds", "score_seconds")}) == 12
+    assert len({row.score_seconds for row in trials}) == 6
+    fit_times = [row.fit_seconds for row in trials]
+    assert len(set(fit_times)) == 4 and fit_times[2:4] == fit_times[4:]
 
 
 def test_candidates_are_different_and_repeatable():
