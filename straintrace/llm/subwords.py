@@ -1,4 +1,4 @@
-"""Texts as bags of hashed subwords: each word, and its character n-grams (Bojanowski et al., 2017)."""
+"""Bags of hashed subwords: words and their character n-grams (Bojanowski et al., 2017)."""
 
 from dataclasses import dataclass
 

@@ -37,8 +37,8 @@ class Training:
     """The sizes of the model, and how it is fitted.
 
     The fit sees a seeded sample of whole texts: at most `max_examples`, of `max_bytes` in all.
-    After each `step`, every subword vector shrinks by the share `sparsity` of it, so that only those
-    stay on which many examples agree. Without that, examples are learned by their rare words.
+    After each `step`, every subword vector shrinks by the share `sparsity` of it, so that only
+    those stay on which many examples agree. Otherwise examples are learned by their rare words.
     """
 
     n_buckets: int = 1 << 18
