@@ -26,7 +26,7 @@ _USES = (
 
 @dataclass(frozen=True)
 class Fit:
-    """An MLlib model, the `seconds` that it took to grow, and the `folder` it is saved in, if any."""
+    """An MLlib model, the `seconds` it took to grow, and the `folder` it is saved in, if any."""
 
     model: RandomForestClassificationModel
     seconds: float

@@ -5,7 +5,7 @@ what that rules out: votes by some trees only, and trees that stop early.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -53,7 +53,7 @@ def saved_nodes(spark: SparkSession, folders: Sequence[str], firsts: Sequence[in
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Nodes as arrays, for use in tasks. A leaf leads to itself, and `feature` indexes `columns`."""
+    """Nodes as arrays, for use in tasks. A leaf leads to itself; `feature` indexes `columns`."""
 
     roots: np.ndarray
     columns: np.ndarray
@@ -81,6 +81,20 @@ class Trees:
         """The arguments of `Trees`, which an executor can unpack without having this package."""
         return spark.sparkContext.broadcast(vars(self))
 
+    def up_to_depth(self, max_depth: int) -> "Trees":
+        """The trees as if grown to `max_depth`, where MLlib joins two leaves that answer alike."""
+        left, right, answer = self.left.copy(), self.right.copy(), self.shares.argmax(axis=1)
+        levels = [self.roots]
+        for _ in range(max_depth):
+            splits = levels[-1][left[levels[-1]] != levels[-1]]
+            levels.append(np.concatenate([left[splits], right[splits]]))
+        for nodes in reversed(levels):
+            a, b = left[nodes], right[nodes]
+            alike = (left[a] == a) & (left[b] == b) & (answer[a] == answer[b])
+            leaves = nodes if nodes is levels[-1] else nodes[alike]
+            left[leaves] = right[leaves] = leaves
+        return replace(self, left=left, right=right)
+
     def ballots(
         self, vectors: pa.Array, trees: np.ndarray | slice, max_depth: int, min_samples_split: int
     ) -> np.ndarray:

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.execution import local_table, map_concurrently, run_concurrently, temporary_dir
+from straintrace.execution import (
+    checkpointed,
+    local_table,
+    map_concurrently,
+    run_concurrently,
+    temporary_dir,
+)
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.evaluation import model_scores
 from straintrace.operators.sampling import class_sizes

@@ -41,12 +41,12 @@ class TrainingConfig:
     `forest` judges the hold-out sizes. The search lays its candidates over `search_forest`, whose
     `max_rows` is low because the search has fifty trials; the winner is refitted with that of
     `forest`. The reported fold scores are those of the winner's trials, unless `revalidate_winner`
-    asks for folds at the refitted size. With `share_depths`, a shallow candidate is the top of a
-    deeper one; turn it off to have each depth grown and timed on its own.
+    asks for folds at the refitted size. `share_depths` and `share_folds` are the search's
+    `Sharing`; turn them off to have each depth and each fold grow trees of its own.
 
     By default folds and bootstraps are drawn from the balanced rows, so their scores flatter: a row
     may be scored by trees that saw its parents or its copies. `balance_within_folds` balances after
-    the cut instead, and `draw_by_source` draws a sample together with its copies, at one fit a tree.
+    the cut instead. `draw_by_source` draws a sample with its copies, which takes a fit per tree.
 
     Turning `exact_neighbours` or `exact_correlations` off trades a few misses for searches that
     are not quadratic in the class size or in the vocabulary.
@@ -62,6 +62,7 @@ class TrainingConfig:
     n_candidates: int = tuning.N_CANDIDATES
     n_folds: int = N_FOLDS
     share_depths: bool = True
+    share_folds: bool = True
     revalidate_winner: bool = False
     balance_within_folds: bool = False
     draw_by_source: bool = False
@@ -263,7 +264,8 @@ def _search(
     candidates = tuning.draw_candidates(
         config.search_forest, config.search_grid, config.n_candidates
     )
-    search = tuning.random_search(rows, candidates, share_depths=config.share_depths, **how)
+    sharing = tuning.Sharing(config.share_depths, config.share_folds)
+    search = tuning.random_search(rows, candidates, sharing=sharing, **how)
     if config.revalidate_winner:
         return search, tuning.cross_validate(rows, [_at_full_size(search.best, config)], **how)
     return search, search.trials.where(F.col("candidate_no") == search.best_no)
@@ -285,6 +287,6 @@ def _what_was_scored(config: TrainingConfig) -> dict[str, str]:
         "oob_accuracy scored": f"each real training sample, by trees that did not draw it {copies}",
         "mean_macro_f1 and std_macro_f1 scored": (
             f"{config.n_folds} folds of the {scored} training rows, "
-            f"by forests fitted on at most {fitted.max_rows} rows"
+            f"by trees fitted on at most {fitted.max_rows} rows"
         ),
     }

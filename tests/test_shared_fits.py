@@ -1,5 +1,6 @@
 """Sharing blocks of trees between candidates, and the ledger of finished fits."""
 
+from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -8,12 +9,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from straintrace.models import tuning
-from straintrace.models.blocks import families_of
-from straintrace.models.fitting import TrainingSet, concurrent_fits, fit_forest
+from straintrace.models.blocks import blocks_of, families_of
+from straintrace.models.fitting import TrainingSet, concurrent_fits, fit_forest, grow_blocks, pooled
+from straintrace.models.folds import Folds, shortest_span
 from straintrace.models.forest import ForestSettings
 from straintrace.models.ledger import FitLedger
 from straintrace.operators.sampling import stratified_folds
-from tests.support import macro_f1, rows, stop_before_commit
+from tests.support import macro_f1, stop_before_commit
 from tests.test_forest import EXAMPLES, made_up
 
 DEEP = ForestSettings(n_estimators=8, max_depth=6, max_features="0.5")
@@ -71,7 +73,8 @@ def test_sharing_issues_no_fit_twice_and_changes_no_score(examples, issued):
     assert len(set(alone)) == 10 and len(issued) == 2 * 8
     for share_depths, n_blocks in ((False, 5), (True, 3)):
         issued.clear()
-        trials = tuning.cross_validate(examples, CANDIDATES, 2, share_depths=share_depths)
+        sharing = tuning.Sharing(depths=share_depths, folds=True)
+        trials = tuning.cross_validate(examples, CANDIDATES, 2, sharing=sharing)
         assert scores(trials) == alone
         assert len(set(issued)) == len(issued) == 2 * n_blocks
 
@@ -85,6 +88,30 @@ def test_a_trial_scores_as_a_forest_fitted_by_hand_does(examples):
         assert trial.macro_f1 == pytest.approx(macro_f1(answers.collect()))
 
 
+def test_the_span_is_short_only_where_no_class_loses_a_row_by_it():
+    spans = {200: 1, 201: 2, 400: 2, 600: 3, 601: 4, 5000: 4}
+    assert {n_rows: shortest_span({"a": 500, "b": 500}, 5, n_rows) for n_rows in spans} == spans
+    assert shortest_span({"a": 5000, "b": 50}, 5, 200) == 4
+
+
+def test_folds_that_share_trees_learn_from_all_other_folds_and_never_from_their_own(examples):
+    bounded = replace(DEEP, n_estimators=12, max_rows=60)
+    folds = Folds.of(examples, bounded, 5, share=True)
+    fold_of = dict(folds.rows.select("sample_id", "fold_no").collect())
+    fitted = [training.rows.select("sample_id", "label").collect() for training in folds.trainings]
+    assert all({*Counter(label for _, label in own).values()} == {20} for own in fitted)
+    for fold_no in range(5):
+        seen = {fold_of[key] for source in folds.sources(fold_no) for key, _ in fitted[source]}
+        assert seen == set(range(5)) - {fold_no} and len(folds.sources(fold_no)) == 3
+
+    [block] = blocks_of(bounded, 100)
+    fits = [grow_blocks(folds.trainings[at], [folds.share_of(block, at)])[0] for at in (4, 0, 1)]
+    assert sum(fit.model.getNumTrees for fit in fits) == bounded.n_estimators
+    answers = pooled(fits, folds.trainings[4].labels, bounded).predict(folds.scored(4)).collect()
+    trials = tuning.cross_validate(examples, [bounded], sharing=tuning.Sharing(folds=True))
+    assert trials.collect()[4].macro_f1 == pytest.approx(macro_f1(answers))
+
+
 def test_a_candidate_is_timed_by_its_own_blocks(spark, examples, issued, tmp_path):
     ledger = FitLedger(spark, str(tmp_path))
     trials = tuning.cross_validate(examples, CANDIDATES[:2], 2, ledger=ledger).collect()
