@@ -72,6 +72,29 @@ def test_tagger_is_right_on_lines_it_has_not_seen(tagger):
     assert sum(got == wanted for got, wanted in zip(found, spans, strict=True)) >= 970
 
 
+def test_tagger_on_lines_that_no_template_made(tagger):
+    written = {
+        "The results were reviewed by Dr. Helen Okafor last spring.": ["Helen Okafor"],
+        "Please forward the parcel to 48 Maple Avenue before Friday.": ["48 Maple Avenue"],
+        "Hello, my name is Tomas Reyes and I teach chemistry.": ["Tomas Reyes"],
+        "If nobody answers, call 415-555-0132 after six.": ["415-555-0132"],
+        "Mrs. Lindqvist opened the meeting.": ["Lindqvist"],
+        "The form lists 078-05-1120 as the number.": ["078-05-1120"],
+        "The patient was born on 14/03/1979 in a small town.": ["14/03/1979"],
+        "Author: Alice Johnson": ["Alice Johnson"],
+        "The train to Leeds leaves at 10:45 from platform 3.": [],
+        "Revenue grew by 12 percent between 2019 and 2021.": [],
+        "See Chapter 4 of the Installation Guide for details.": [],
+        "Mix 250 g of flour with 2 eggs.": [],
+        "The Pacific Ocean covers a third of the planet.": [],
+        "Dear Customer, your order has shipped.": [],
+    }
+    tagged = zip(written, tagger.tag(pa.array(list(written)), tagger.reader()), strict=True)
+    wrong = {line for line, spans in tagged if [line[a:b] for _, a, b in spans] != written[line]}
+    # Names go by cue words alone, so an unknown cue hides one and a known cue can suggest one.
+    assert wrong <= {"Author: Alice Johnson", "Dear Customer, your order has shipped."}
+
+
 def test_redaction_of_matched_learned_and_overlapping_findings(documents, tagger):
     expected = {
         "😀 write to a.b@mail.example.org or 10.0.0.256": "😀 write to [EMAIL] or 10.0.0.256",

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from straintrace.llm import corpus, queries
 from straintrace.llm.sharding import assign_shards, grant_moves, links_within_groups, write_shards
@@ -31,6 +32,15 @@ def test_communities_gather_when_every_document_is_linked(table):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
 
 
+def test_the_cut_is_within_one_link_of_the_least_of_all_even_splits(table):
+    links = [*combinations((0, 3, 4, 9), 2), *combinations((1, 2, 7), 2), (5, 8), (6, 10)]
+    halves = map(set, combinations(range(12), 6))
+    least = min(sum((a in half) != (b in half) for a, b in links) for half in halves)
+    docs = table([(at,) for at in range(12)], "doc_id long")
+    shard = checked_shards(assign_shards(docs, table(links, LINKS), 2).collect(), 2)
+    assert sum(shard[a] != shard[b] for a, b in links) <= least + 1
+
+
 def test_a_third_of_all_rows_in_one_group_fills_a_shard(table, any_size):
     rows = [(at, -1 if at < 100 else at // 2 if at < 160 else None) for at in range(301)]
     docs = table(rows, "doc_id long, family long")
