@@ -67,8 +67,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     )
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    # The partition number lets even identical rows go to different tasks.
     dealt = rows.join(F.broadcast(hot_keys), keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*hashable), salts)
+        "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     )
     copied = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

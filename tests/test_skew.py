@@ -24,6 +24,18 @@ def test_lookup_join_equals_a_plain_join(table, how):
     assert rows(joins.lookup_join(facts, lookup, ["key"], how)) == expected
 
 
+@only_large
+@pytest.mark.usefixtures("any_size")
+def test_identical_rows_of_a_hot_key_are_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    facts = session.range(400, numPartitions=16).select(F.expr("id div 1000").alias("id"))
+    joined = joins.lookup_join(facts, session.range(3), ["id"])
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 >= 2 * max(per_task)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_running_sums_equal_a_sequential_pass(table):
     luck = random.Random(0)
