@@ -91,6 +91,11 @@ def approx_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.approx_nearest_in_class(minority, "region")
 
 
+def isolated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each training sample lies from its own region, which flags doubtful origins."""
+    return neighbours.isolation(_vectors(spark, data_dir), "region")
+
+
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic samples that grow each region of six or more samples to the largest."""
     cohorts, space = inputs.selected_features(spark, data_dir)

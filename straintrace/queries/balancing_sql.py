@@ -82,3 +82,15 @@ SELECT sample_id,
        region, neighbour_id, distance
 FROM distances QUALIFY neighbour_rank <= 5
 """
+
+ISOLATED_SAMPLES = f"""
+WITH {VECTORS},
+own AS (
+    SELECT a.sample_id, region,
+           list_avg(min(list_distance(a.features, b.features), 5)) AS mean_distance
+    FROM vectors a JOIN vectors b USING (cohort, region)
+    WHERE cohort = 'train' AND a.sample_id <> b.sample_id GROUP BY 1, 2
+)
+SELECT *, mean_distance / nullif(avg(mean_distance) OVER (PARTITION BY region), 0) AS isolation
+FROM own
+"""
