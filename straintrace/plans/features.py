@@ -78,9 +78,13 @@ class Cohorts:
         """The k-mers that are neither constant nor redundant."""
         return self.space(self.kmer_status.where(F.col("status") == "kept"), "kmer_id")
 
+    def name_of(self, target: str) -> str:
+        """What reports and messages call a target."""
+        return self.titles.get(target, target)
+
     def title(self, target: str) -> Column:
         """The `target_name` column of a target's reports."""
-        return F.lit(self.titles.get(target, target)).alias("target_name")
+        return F.lit(self.name_of(target)).alias("target_name")
 
     def with_sequences(self, kmers: DataFrame) -> DataFrame:
         """`kmers` with their `kmer` text, if there is a catalogue."""

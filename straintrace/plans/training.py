@@ -180,20 +180,20 @@ class TunedModel:
         cls, cohorts: Cohorts, target: str, config: TrainingConfig, ledger: FitLedger
     ) -> "TunedModel":
         """Select k-mers, choose a split, search for settings, and refit the best."""
-        ranking = select_kmers(cohorts, config, target, ledger)
+        name, ranking = cohorts.name_of(target), select_kmers(cohorts, config, target, ledger)
         space = cohorts.space(ranking.where("selected"), "top_rank")
         if not len(space):
-            raise InputError(f"no k-mer is selected for {target}: one holds nearly all importance")
-        logger.info("%s: selected %d k-mers", target, len(space))
+            raise InputError(f"no k-mer is selected for {name}: one holds nearly all importance")
+        logger.info("%s: selected %d k-mers", name, len(space))
 
         balancer = Balancer(seed=config.forest.seed, exact_neighbours=config.exact_neighbours)
         examples = cohorts.examples(space, target)
         split = choose_split(examples, config.forest, config.holdout_pcts, balancer, ledger)
-        logger.info("%s: searching %d candidates", target, config.n_candidates)
+        logger.info("%s: searching %d candidates", name, config.n_candidates)
         search, folds = _search(split.balanced, config, balancer, ledger)
 
         best = _at_full_size(search.best, config)
-        logger.info("%s: refitting %s", target, best)
+        logger.info("%s: refitting %s", name, best)
         refit = fit_by_source if config.draw_by_source else fit_with_oob
         forest, votes = refit(split.balanced, best, ledger)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
@@ -246,7 +246,7 @@ class TunedModel:
             "oob_accuracy": oob_accuracy(self.oob_votes.where(_is_real_sample())),
             **tuning.stability(self.folds).first().asDict(),
         }
-        logger.info("%s: %s", self.target, scores)
+        logger.info("%s: %s", self.cohorts.name_of(self.target), scores)
         summary = scores | _what_was_scored(config)
         self.bundle.save(model_dir, summary, {"search_results": self.search.results()})
 
