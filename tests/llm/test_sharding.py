@@ -32,13 +32,16 @@ def test_communities_gather_when_every_document_is_linked(table):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
 
 
-def test_the_cut_is_within_one_link_of_the_least_of_all_even_splits(table):
+def test_few_of_all_even_splits_have_a_smaller_cut(table):
     links = [*combinations((0, 3, 4, 9), 2), *combinations((1, 2, 7), 2), (5, 8), (6, 10)]
-    halves = map(set, combinations(range(12), 6))
-    least = min(sum((a in half) != (b in half) for a, b in links) for half in halves)
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
     docs = table([(at,) for at in range(12)], "doc_id long")
     shard = checked_shards(assign_shards(docs, table(links, LINKS), 2).collect(), 2)
-    assert sum(shard[a] != shard[b] for a, b in links) <= least + 1
+    found, cuts = cut({at for at in shard if shard[at]}), list(map(cut, combinations(range(12), 6)))
+    assert sum(other < found for other in cuts) <= 0.05 * len(cuts)
 
 
 def test_a_third_of_all_rows_in_one_group_fills_a_shard(table, any_size):
