@@ -46,7 +46,9 @@ class TrainingConfig:
 
     By default folds and bootstraps are drawn from the balanced rows, so their scores flatter: a row
     may be scored by trees that saw its parents or its copies. `balance_within_folds` balances after
-    the cut instead. `draw_by_source` draws a sample with its copies, which takes a fit per tree.
+    the cut instead. A winner of at most `max_trees_by_source` trees draws each sample together with
+    its copies. That takes a fit per tree, but a few trees would otherwise come out too alike; raise
+    it to have an unflattered out-of-bag score of a large forest too.
 
     Turning `exact_neighbours` or `exact_correlations` off trades a few misses for searches that
     are not quadratic in the class size or in the vocabulary.
@@ -65,7 +67,7 @@ class TrainingConfig:
     share_folds: bool = True
     revalidate_winner: bool = False
     balance_within_folds: bool = False
-    draw_by_source: bool = False
+    max_trees_by_source: int = 25
     exact_neighbours: bool = True
     exact_correlations: bool = True
     top_n: int = importance.TOP_N
@@ -81,6 +83,10 @@ class TrainingConfig:
         except (TypeError, ValueError) as error:
             raise InputError(f"unusable training configuration: {error}") from error
 
+    def draws_by_source(self, winner: ForestSettings) -> bool:
+        """Whether the refitted trees draw real samples, and not balanced rows."""
+        return winner.n_estimators <= self.max_trees_by_source
+
 
 DEFAULT_CONFIG = TrainingConfig()
 
@@ -194,7 +200,7 @@ class TunedModel:
 
         best = _at_full_size(search.best, config)
         logger.info("%s: refitting %s", name, best)
-        refit = fit_by_source if config.draw_by_source else fit_with_oob
+        refit = fit_by_source if config.draws_by_source(best) else fit_with_oob
         forest, votes = refit(split.balanced, best, ledger)
         bundle = ModelBundle(forest, space, cohorts.with_sequences(cohorts.matrix.scaler))
         return cls(cohorts, target, ranking, split, search, bundle, votes, folds)
@@ -247,7 +253,7 @@ class TunedModel:
             **tuning.stability(self.folds).first().asDict(),
         }
         logger.info("%s: %s", self.cohorts.name_of(self.target), scores)
-        summary = scores | _what_was_scored(config)
+        summary = scores | _what_was_scored(config, self.bundle.forest.settings)
         self.bundle.save(model_dir, summary, {"search_results": self.search.results()})
 
     def _named(self, rows: DataFrame) -> DataFrame:
@@ -279,8 +285,8 @@ def _is_real_sample() -> Column:
     return F.col("sample_id") == F.col("source_id")
 
 
-def _what_was_scored(config: TrainingConfig) -> dict[str, str]:
-    copies = "or its copies" if config.draw_by_source else "(its copies flatter this score)"
+def _what_was_scored(config: TrainingConfig, winner: ForestSettings) -> dict[str, str]:
+    copies = "or its copies" if config.draws_by_source(winner) else "(its copies flatter this)"
     scored = "real" if config.balance_within_folds else "balanced"
     fitted = config.forest if config.revalidate_winner else config.search_forest
     return {
