@@ -9,6 +9,7 @@ import hashlib
 import json
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass, replace
+from threading import Lock
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,24 @@ class FitLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._uses: list[tuple] = []
+        self._locks: dict[str, Lock] = {}
 
     def fit(self, rows_digest: str, block: TreeBlock, grow: Callable[[], Fit]) -> Fit:
         """The stored fit of `block` on these rows; if there is none, `grow` it and store it."""
         key = {"rows_digest": rows_digest, **asdict(block), "spark": self.spark.version}
         name = hashlib.sha256(json.dumps(key, sort_keys=True).encode()).hexdigest()[:32]
         entry = VersionedFolder(self.spark, f"{self.root}/{name}")
-        if stored := entry.latest():
-            folder = f"{stored.path}/model"
-            fit = Fit(RandomForestClassificationModel.load(folder), stored.notes["seconds"], folder)
-        else:
-            fit = grow()
-            with entry.publish(**key, seconds=fit.seconds) as path:
-                fit = replace(fit, folder=f"{path}/model")
-                fit.model.save(fit.folder)
+        # Two splits of very few samples may have the same rows, and ask for them at the same time.
+        with self._locks.setdefault(name, Lock()):
+            if stored := entry.latest():
+                folder = f"{stored.path}/model"
+                model = RandomForestClassificationModel.load(folder)
+                fit = Fit(model, stored.notes["seconds"], folder)
+            else:
+                fit = grow()
+                with entry.publish(**key, seconds=fit.seconds) as path:
+                    fit = replace(fit, folder=f"{path}/model")
+                    fit.model.save(fit.folder)
         self._uses.append((rows_digest, *astuple(block), fit.seconds, stored is not None))
         return fit
 

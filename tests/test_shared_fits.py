@@ -143,6 +143,12 @@ def test_a_search_grows_only_what_its_ledger_lacks(spark, examples, issued, tmp_
     assert n_fits(mirrored, CANDIDATES[1:2]) == 2
 
 
+def test_a_fit_asked_for_several_times_at_once_is_made_once(spark, examples, issued, tmp_path):
+    ledger, [block] = FitLedger(spark, str(tmp_path)), blocks_of(DEEP, 100)
+    fits = grow_blocks(TrainingSet.of(examples, DEEP), [block] * 3, ledger)
+    assert len(issued) == len({fit.folder for fit in fits}) == 1
+
+
 @pytest.mark.parametrize(
     ("total_cores", "heap", "cores", "expected"),
     [(40, "8g", "4", 80), (4000, "16G", "8", 128), (64, "1024m", "8", 48)],
