@@ -76,7 +76,7 @@ class TrainingSet:
     def of_balanced(cls, balanced: Balanced, settings: ForestSettings) -> "TrainingSet":
         """The same as `of` all balanced rows, but vectors are built only for those drawn."""
         recipes, quotas = _drawn(balanced.recipes, balanced.sizes, settings)
-        drawn = checkpointed(balanced.built(recipes))
+        drawn = checkpointed(balanced.few_built(recipes))
         return cls._laid_out(drawn, quotas, _levels(drawn, quotas, settings), balanced.n_rows)
 
     @classmethod

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from straintrace.functions.arrays import has_vectors
 from straintrace.functions.numeric import random_bits, random_fraction
 from straintrace.functions.sparse import SparseRows, map_vectors
 from straintrace.operators.diversity import even_classes_score
-from straintrace.operators.joins import lookup_join, size_in_bytes
+from straintrace.operators.joins import lookup_join, may_broadcast, size_in_bytes
 from straintrace.operators.neighbours import N_NEIGHBOURS, approx_nearest_in_class, nearest_in_parts
 from straintrace.operators.ranking import number_rows
 from straintrace.operators.sampling import (
@@ -35,7 +35,7 @@ logger = logging.getLogger(__name__)
 # In order of preference.
 STRATEGIES = ("smote", "oversample", "undersample")
 
-_STRATEGIES = "strategy string, feasible boolean, n_rows bigint, score double, chosen boolean"
+_COMPARISON = "strategy string, feasible boolean, n_rows bigint, score double, chosen boolean"
 
 
 def smote(
@@ -163,6 +163,15 @@ class Balanced:
         rows = _interpolated(ends, "source_id", "end_id", self.vectors, self.vector_bytes)
         return rows.select("sample_id", "label", "features", "source_id", "partner_id")
 
+    def few_built(self, recipes: DataFrame) -> DataFrame:
+        """`built` for a bounded draw, whose parents are picked out so that no others are moved."""
+        if may_broadcast(self.vector_bytes):
+            return self.built(recipes)
+        recipes = checkpointed(recipes)
+        parents = recipes.select(F.explode(F.array("source_id", "partner_id")).alias("sample_id"))
+        needed = checkpointed(lookup_join(self.vectors, parents, ["sample_id"], "left_semi"))
+        return replace(self, vectors=needed, vector_bytes=size_in_bytes(needed)).built(recipes)
+
 
 @dataclass(frozen=True)
 class Balancer:
@@ -205,7 +214,7 @@ class Balancer:
             return Balanced(
                 checkpointed(recipes),
                 _sizes_after(chosen[part], sizes[part]),
-                local_table(spark, strategies, _STRATEGIES),
+                local_table(spark, strategies, _COMPARISON),
                 vectors,
                 vector_bytes,
             )

@@ -32,11 +32,16 @@ def lookup_join(
     to compute. A small one is broadcast and `rows` stay where they are. A large one is shuffled,
     with each hot key of `rows` dealt over as many tasks as its size calls for.
     """
-    if (size_in_bytes(lookup) if n_bytes is None else n_bytes) <= BROADCAST_BYTES:
+    if may_broadcast(size_in_bytes(lookup) if n_bytes is None else n_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
+def may_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this `size_in_bytes` is small enough to go to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """The measured size of `df` as a hash table; the planner's estimate may be far off."""
 

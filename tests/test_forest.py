@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from straintrace.errors import InputError
 from straintrace.models import out_of_bag, splits, tuning
 from straintrace.models.fitting import TrainingSet, fit_forest
-from straintrace.models.forest import ForestSettings
+from straintrace.models.forest import Forest, ForestSettings
 from straintrace.models.out_of_bag import bootstrap_draws, fit_by_source, fit_with_oob, oob_accuracy
 from straintrace.operators.balancing import Balanced, Balancer, rebalance
 from straintrace.operators.sampling import stratified_split
@@ -146,6 +146,7 @@ def test_beyond_the_bound_every_tree_still_draws_from_all_rows(table, noise, mon
         return grow_blocks(training, blocks, ledger, rows_of)
 
     monkeypatch.setattr(out_of_bag, "grow_blocks", recording)
+    monkeypatch.delattr(Forest, "trees")
     bounded = replace(SETTINGS, max_rows=100)
     votes = out_of_bag.oob_votes(table(made_up(600), EXAMPLES), bounded)
     n_trees = dict(rows(votes.select("sample_id", "n_trees")))
@@ -225,8 +226,9 @@ def test_vectors_are_built_only_for_fitted_rows_and_for_the_winner(examples, mon
     choice = splits.choose_split(examples, bounded)
     assert n_built == [90, 90, 90, choice.balanced.count()]
     [split] = splits.balanced_splits(examples, [20], Balancer())
-    from_recipes = TrainingSet.of_balanced(split.balanced, bounded)
-    assert from_recipes.digest == TrainingSet.of(split.balanced.rows(), bounded).digest
+    in_full = TrainingSet.of(split.balanced.rows(), bounded)
+    for balanced in (split.balanced, replace(split.balanced, vector_bytes=1 << 40)):
+        assert TrainingSet.of_balanced(balanced, bounded).digest == in_full.digest
 
 
 def test_search_prefers_the_first_of_the_settings_that_can_learn(examples):
