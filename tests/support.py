@@ -5,6 +5,7 @@ import importlib.util
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -69,6 +70,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[Callable, Future]]:
+    """For a module's fixture: `work` on the `query` of each selected test, a few at a time.
+
+    One query alone mostly waits for small jobs, and leaves the cores idle.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    given = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    with ThreadPoolExecutor(3) as pool:
+        yield {own["query"]: pool.submit(work, own["query"]) for own in given if "query" in own}
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_scanned(df: DataFrame) -> int:
     """How many rows the file scans of `df` hand on when it is collected."""
 
