@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.execution import checkpointed, task_count
+from straintrace.execution import checkpointed, map_concurrently, task_count
 from straintrace.functions.sparse import SparseRows
 from straintrace.operators.identical_kmers import find_identical
 from straintrace.operators.matrix import FeatureSpace, TrainingMatrix, z_scores
@@ -52,14 +52,17 @@ def correlated_pairs(
     space = FeatureSpace.of(matrix.varying_kmers() if kmers is None else kmers, "kmer_id")
     blocks = [range(len(space))[at : at + BLOCK_KMERS] for at in range(0, len(space), BLOCK_KMERS)]
     tiles, n_chunks = list(combinations_with_replacement(blocks, 2)), _chunks_for(matrix)
-    spare = task_count(matrix.samples.sparkSession) // n_chunks
-    n_readers = max(min(spare, len(tiles), _MAX_READERS), 1)
+    spark = matrix.samples.sparkSession
+    n_readers = max(min(task_count(spark) // n_chunks, len(tiles), _MAX_READERS), 1)
     # Small partitions are read together, since a small chunk proposes many false pairs.
     samples = matrix.samples.select("total_n", "kmer_ids", "counts").coalesce(n_chunks)
     search = partial(_search_partition, space, matrix.n_samples, threshold, CELLS_PER_TASK)
     readers = (partial(search, tiles[no::n_readers]) for no in range(n_readers))
-    found = reduce(DataFrame.union, (samples.mapInArrow(reader, _PAIRS) for reader in readers))
-    return found if n_chunks == 1 else confirm_pairs(matrix, found, threshold)
+    found = [samples.mapInArrow(reader, _PAIRS) for reader in readers]
+    if n_chunks > 1:
+        return confirm_pairs(matrix, reduce(DataFrame.union, found), threshold)
+    # Spark would run a union of single partitions as one task, so each reader gets its own job.
+    return reduce(DataFrame.union, map_concurrently(spark, checkpointed, found, n_readers))
 
 
 def confirm_pairs(matrix: TrainingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:

@@ -6,9 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
+from straintrace.execution import task_count
 from straintrace.operators import correlation, counts
 from straintrace.operators.components import linked_groups
 from straintrace.operators.correlation_sketch import approx_correlated_pairs
@@ -199,3 +201,18 @@ def test_groups_follow_long_shuffled_chains(table):
         table(links, "kmer_a bigint, kmer_b bigint").repartition(8),
     )
     assert rows(found) == rows((kmer, min(group), len(group)) for group in groups for kmer in group)
+
+
+def test_the_readers_of_a_single_chunk_run_as_tasks_of_their_own(
+    spark, count_rows, dense, monkeypatch
+):
+    def task_of_reader(*arguments):
+        list(arguments[-1])
+        task = TaskContext.get().taskAttemptId()
+        yield pa.record_batch({"kmer_a": [task], "kmer_b": [task], "correlation": [1.0]})
+
+    monkeypatch.setattr(correlation, "BLOCK_KMERS", 4)
+    monkeypatch.setattr(correlation, "CELLS_PER_TASK", dense.size)
+    monkeypatch.setattr(correlation, "_search_partition", task_of_reader)
+    tasks = correlation.correlated_pairs(training_matrix(count_rows(dense)))
+    assert tasks.distinct().count() == task_count(spark)
