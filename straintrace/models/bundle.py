@@ -4,11 +4,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from straintrace.execution import map_concurrently, run_concurrently
 from straintrace.models.forest import Forest, ForestSettings
+from straintrace.models.mllib import ForestModel
 from straintrace.operators.matrix import FeatureSpace
 from straintrace.sources import files
 from straintrace.sources.reports import write_reports
@@ -71,6 +71,6 @@ class ModelBundle:
         model = json.loads(files.read_text(spark, f"{folder}/model.json"))
         kmers, scaler = (spark.read.parquet(f"{folder}/{name}") for name in ("kmers", "scaler"))
         parts = [f"{folder}/forest/{no}" for no in range(model["n_models"])]
-        models = map_concurrently(spark, RandomForestClassificationModel.load, parts)
+        models = map_concurrently(spark, ForestModel.load, parts)
         forest = Forest(models, model["labels"], ForestSettings(**model["settings"]))
         return cls(forest, FeatureSpace.of(kmers, "feature_no"), scaler)

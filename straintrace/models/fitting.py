@@ -8,7 +8,6 @@ from functools import cache, cached_property
 from math import ceil
 from threading import BoundedSemaphore
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from straintrace.models.binning import Levels
 from straintrace.models.blocks import TreeBlock, blocks_of
 from straintrace.models.forest import Forest, ForestSettings
 from straintrace.models.ledger import Fit, FitLedger
+from straintrace.models.mllib import ForestLearner
 from straintrace.operators.balancing import Balanced
 from straintrace.operators.sampling import (
     ClassSizes,
@@ -186,8 +186,8 @@ def concurrent_fits(spark: SparkSession) -> int:
     return min(max(affordable, 1), MAX_CONCURRENT_FITS)
 
 
-def _estimator(block: TreeBlock) -> RandomForestClassifier:
-    return RandomForestClassifier(
+def _estimator(block: TreeBlock) -> ForestLearner:
+    return ForestLearner(
         labelCol="label_no",
         weightCol="weight",
         numTrees=block.n_trees,

@@ -7,7 +7,6 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from straintrace.execution import checkpointed, local_table, map_concurrently, temporary_dir
 from straintrace.functions.arrays import from_matrix, in_parts, to_matrix, with_vectors
 from straintrace.functions.numeric import repeatable_sum
+from straintrace.models.mllib import ForestModel
 from straintrace.models.trees import Trees, saved_nodes
 from straintrace.rules import SEED
 
@@ -53,7 +53,7 @@ class ForestSettings:
 class Forest:
     """MLlib models whose trees vote together on sorted `labels`; `folders` has them if saved."""
 
-    models: Sequence[RandomForestClassificationModel]
+    models: Sequence[ForestModel]
     labels: list[str]
     settings: ForestSettings
     folders: Sequence[str] = ()

@@ -11,11 +11,11 @@ from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass, replace
 from threading import Lock
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from straintrace.execution import local_table
 from straintrace.models.blocks import TreeBlock
+from straintrace.models.mllib import ForestModel
 from straintrace.sources.store import VersionedFolder
 
 _USES = (
@@ -29,7 +29,7 @@ _USES = (
 class Fit:
     """An MLlib model, the `seconds` it took to grow, and the `folder` it is saved in, if any."""
 
-    model: RandomForestClassificationModel
+    model: ForestModel
     seconds: float
     folder: str | None = None
 
@@ -51,8 +51,7 @@ class FitLedger:
         with self._locks.setdefault(name, Lock()):
             if stored := entry.latest():
                 folder = f"{stored.path}/model"
-                model = RandomForestClassificationModel.load(folder)
-                fit = Fit(model, stored.notes["seconds"], folder)
+                fit = Fit(ForestModel.load(folder), stored.notes["seconds"], folder)
             else:
                 fit = grow()
                 with entry.publish(**key, seconds=fit.seconds) as path:
