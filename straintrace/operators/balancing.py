@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straintrace.errors import InputError
-from straintrace.execution import checkpointed, collect_bounded, local_table, map_concurrently
+from straintrace.execution import (
+    checkpointed,
+    collect_bounded,
+    local_table,
+    map_concurrently,
+    task_count,
+)
 from straintrace.functions.arrays import has_vectors
 from straintrace.functions.numeric import random_bits, random_fraction
 from straintrace.functions.sparse import SparseRows, map_vectors
@@ -59,6 +65,8 @@ def smote(
     vectors = samples.where(F.col(label).isin(list(_shortfalls(sizes, k))))
     vectors = vectors.select("sample_id", "features")
     draws = _synthetic_draws(graph, label, sizes, k, seed)
+    # A draw is a few bytes and its vector thousands, so Spark would give them too few tasks.
+    draws = draws.repartition(task_count(samples.sparkSession), label, "draw_no")
     return _interpolated(draws, "base_id", "neighbour_id", vectors, size_in_bytes(vectors))
 
 
