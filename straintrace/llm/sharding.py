@@ -63,17 +63,22 @@ def assign_shards(
     keys = checkpointed(
         rows.groupBy("node").agg(F.sum("weight").alias("weight"), F.max("weight").alias("heaviest"))
     )
-    total, heaviest = keys.agg(F.sum("weight"), F.max("heaviest")).first()
+    is_repeated = F.col("weight") > F.col("heaviest")
+    total, heaviest, any_repeated = keys.agg(
+        F.sum("weight"), F.max("heaviest"), F.bool_or(is_repeated)
+    ).first()
     fair = _even_split(total or 0, n_shards)
     slack = (heaviest or 0) // 2 + int(tolerance * fair[0])
 
-    unique = keys.where(F.col("weight") == F.col("heaviest")).drop("heaviest")
+    unique = keys.where(~is_repeated).drop("heaviest")
     edges = _edges(links, unique)
     linked = checkpointed(unique.join(edges.select("node").distinct(), "node", "left_semi"))
     first_loads = _even_split(linked.agg(F.sum("weight")).first()[0] or 0, n_shards)
     labels = _queued(linked, [], []).select("node", "weight", _filling(first_loads).alias("shard"))
     labels = _propagate(edges, checkpointed(labels), [own + slack for own in fair], max_passes)
 
+    if any_repeated:
+        rows = _with_copy_numbers(rows, keys.where(is_repeated))
     placed = lookup_join(rows, labels.drop("weight"), ["node"], "left")
     return _completed(placed, _room_left(labels, fair), sum(fair) - sum(first_loads))
 
@@ -186,6 +191,20 @@ def _admitted(wishes: DataFrame, granted: Flows) -> DataFrame:
     return checkpointed(queue.where(F.col("ahead") + F.col("weight") <= F.col("quota")))
 
 
+def _with_copy_numbers(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add `copy`, which tells apart the rows of the `repeated` nodes and is null for all others.
+
+    The numbered rows are stored, so that each has the same number whenever it is read.
+    """
+    keyed, repeated = (df.withColumn("key", F.struct("node")) for df in (rows, repeated))
+    copies, singles = (
+        lookup_join(keyed, repeated.select("key"), ["key"], how).drop("key")
+        for how in ("left_semi", "left_anti")
+    )
+    numbered = checkpointed(copies.withColumn("copy", F.monotonically_increasing_id()))
+    return numbered.unionByName(singles, allowMissingColumns=True)
+
+
 def _completed(rows: DataFrame, room: Sequence[int], unlinked_weight: int) -> DataFrame:
     """The caller's rows with shard and slot, once those without a shard have filled the room."""
     ends = [end * unlinked_weight // max(sum(room), 1) for end in accumulate(room, initial=0)]
@@ -221,14 +240,14 @@ def _filling(amounts: Sequence[int]) -> Column:
 def _queued(nodes: DataFrame, group: Sequence[str], first_by: Sequence[Column]) -> DataFrame:
     """Line each group up by `first_by` and then at random; add `place` and the weight `ahead`.
 
-    A hash of the node cuts every group into cells that are summed apart. Only the totals of the
-    cells meet in one task, to give each its offsets.
+    A hash of the node, and of its `copy` if it has one, cuts every group into cells that are summed
+    apart. Only the totals of the cells meet in one task, to give each its offsets.
     """
 
     def before(amount: Column, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
-    draw = F.xxhash64("node", F.lit(SEED))
+    draw = F.xxhash64("node", F.lit(SEED), *{"copy"}.intersection(nodes.columns))
     cell = F.struct(*first_by, F.pmod(draw, 4 * task_count(nodes.sparkSession)))
     cells = nodes.withColumn("cell", cell)
     across = Window.partitionBy(*group or [F.lit(0)]).orderBy("cell")

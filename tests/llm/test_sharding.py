@@ -5,7 +5,9 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from straintrace.llm import corpus, queries
+import pytest
+
+from straintrace.llm import corpus, queries, sharding
 from straintrace.llm.sharding import assign_shards, grant_moves, links_within_groups, write_shards
 from tests.llm.texts import with_clashing_columns
 from tests.support import assert_same_rows
@@ -53,6 +55,22 @@ def test_a_third_of_all_rows_in_one_group_fills_a_shard(table, any_size):
     assert sum(shard[at] == shard[at + 1] for at in range(100, 160, 2)) >= 29
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_identical_rows_of_one_key_are_dealt_over_many_windows(table, monkeypatch, hot_key):
+    queues, join = [], sharding.lookup_join
+
+    def noting_queues(rows, lookup, keys, *how):
+        queues.extend([rows] if "cell" in keys else [])
+        return join(rows, lookup, keys, *how)
+
+    monkeypatch.setattr(sharding, "lookup_join", noting_queues)
+    docs = table([(hot_key,)] * 300 + [(at,) for at in range(100, 700)], "doc_id long")
+    assigned = assign_shards(docs, table([(100, 101)], LINKS), 4).collect()
+    shard = checked_shards(assigned, 4)
+    assert len(assigned) == 900 and shard[100] == shard[101]
+    assert max(Counter(row.cell for row in queues[-1].collect()).values()) < 60
+
+
 def test_quotas_exchange_first_and_then_share_the_room():
     wanted = {(0, 1): 9, (1, 0): 2, (2, 1): 1, (3, 1): 9, (0, 2): 4}
     granted = grant_moves(wanted, dict.fromkeys(wanted, 1), [0, 7, 0, 5])
