@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straintrace.functions.arrays import flat_values, owner_rows, with_vectors
+from straintrace.functions.arrays import with_vectors
 from straintrace.functions.sparse import SparseRows, feature_cells, map_vectors
 
 # However rare a k-mer is, its carriers are told apart by this many levels of abundance.
 MIN_LEVELS = 3
+# A task sorts the cells of this many features at a time, at most one per feature and fitted row.
+FEATURES_PER_BLOCK = 64
 _GRID_PER_BIN = 4
 
 
@@ -37,25 +39,18 @@ class Levels:
 
         A feature gets a level for each `max_bins`-th of the `total_units` that its carriers hold.
         """
-        n_points = _GRID_PER_BIN * max_bins
-        grid = tuple(at / n_points for at in range(n_points))
-        count = F.ceil(max_bins * F.sum("units") / total_units)
-        spread = (
+
+        def levels_of(cells: pa.Table) -> pa.Table:
+            return _weighted_quantiles(cells, total_units, max_bins)
+
+        table = (
             feature_cells(rows, "units")
-            .repartition("feature")
-            .groupBy("feature")
-            .agg(
-                F.least(F.greatest(count, F.lit(MIN_LEVELS)), F.lit(max_bins - 1)).alias("count"),
-                F.expr(f"percentile(value, array{grid}, units)").alias("quantiles"),
-            )
+            .withColumn("block", F.expr(f"feature div {FEATURES_PER_BLOCK}"))
+            .groupBy("block")
+            .applyInArrow(levels_of, "feature int, level double")
+            .toArrow()
         )
-        picked = F.transform(
-            F.sequence(F.lit(0), F.col("count") - 1),
-            lambda at: F.get("quantiles", (at / (F.col("count") - 0.5) * n_points).cast("int")),
-        )
-        table = spread.select("feature", F.array_distinct(picked).alias("levels")).toArrow()
-        features = table["feature"].to_numpy()[owner_rows(table["levels"])]
-        levels = np.sort(features + 1j * flat_values(table["levels"]))
+        levels = np.unique(table["feature"].to_numpy() + 1j * table["level"].to_numpy())
         limits, above = levels.copy(), np.append(levels[1:], -1)[: len(levels)]
         limits.imag = np.where(above.real == levels.real, (levels.imag + above.imag) / 2, np.inf)
         return cls(levels.imag.copy(), limits)
@@ -74,3 +69,23 @@ class Levels:
         level = np.searchsorted(self.limits, cells.columns + 1j * cells.values)
         is_own = np.append(self.limits.real, -1)[level] == cells.columns
         return replace(cells, values=np.append(self.values, 0.0)[level] * is_own)
+
+
+def _weighted_quantiles(cells: pa.Table, total_units: int, max_bins: int) -> pa.Table:
+    """`feature, level`: what SQL's `percentile` gives with each cell repeated `units` times.
+
+    That function takes the same shares for all features, and so would compute the whole grid.
+    """
+    cells = cells.sort_by([("feature", "ascending"), ("value", "ascending")])
+    feature, value, units = (cells[name].to_numpy() for name in ("feature", "value", "units"))
+    features, firsts = np.unique(feature, return_index=True)
+    held, passed = np.add.reduceat(units, firsts), np.cumsum(units)
+    n_levels = np.ceil(max_bins * held / total_units).clip(MIN_LEVELS, max_bins - 1)
+    owner, level_no = np.nonzero(np.arange(max_bins) < n_levels[:, None])
+    n_points = _GRID_PER_BIN * max_bins
+    shares = np.floor(level_no / (n_levels[owner] - 0.5) * n_points) / n_points
+    place, before = (held[owner] - 1) * shares, (passed - units)[firsts[owner]]
+    below, above = np.floor(place), np.ceil(place)
+    low, high = (value[np.searchsorted(passed, before + at, "right")] for at in (below, above))
+    levels = np.where(low == high, low, (above - place) * low + (place - below) * high)
+    return pa.table({"feature": features[owner], "level": levels})
