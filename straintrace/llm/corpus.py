@@ -24,9 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """`docs` in a partition per core at least, since even a small corpus is heavy to work on."""
+    """`docs` in a partition per core at least, since even a small corpus is heavy to work on.
+
+    Spark cuts a few files into one range of bytes per core, but a row group goes to one range as a
+    whole. Such partitions may be empty, so only those of enough files are relied on.
+    """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+    n_partitions = docs.rdd.getNumPartitions()
+    if n_partitions > cores or min(n_partitions, len(docs.inputFiles())) == cores:
+        return docs
+    return docs.repartition(cores)
 
 
 def is_held_out(doc_id: Column) -> Column:
