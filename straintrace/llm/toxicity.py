@@ -4,14 +4,17 @@ A word stands for itself and for its character n-grams. A misspelling that train
 shares many of its vectors with the word that was meant.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from straintrace.errors import InputError
 from straintrace.llm.batches import runs
 from straintrace.llm.columns import as_text, in_slices, named
 from straintrace.llm.labelled import labelled_sample
@@ -28,6 +31,7 @@ _SOFTMAX_STEP = 0.1
 # A subword rarer than this share of a text takes steps as if it were that common.
 _RARE_SHARE = 1e-5
 _TINY = 1e-12
+_PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
 
 Batch = tuple[SubwordBags, np.ndarray]
 
@@ -158,6 +162,45 @@ def drop_toxic(
     return docs.where(model.score(named(text)) < threshold)
 
 
+def find_toxic_passages(
+    docs: DataFrame,
+    model: SubwordClassifier,
+    text: str = "text",
+    threshold: float = THRESHOLD,
+    stride: int = 50,
+) -> DataFrame:
+    """Add or replace `passages`: the `start, end, score` of each toxic stretch, in code points.
+
+    This finds what a long text's own score averages away. A window of twice `stride` words starts
+    at every `stride`-th word, so any `stride` words in a row lie in one. Windows that reach
+    `threshold` and overlap become one passage, with their highest score. A text that is null or
+    blank has none. Repeated rows and nulls in other columns stay, and no document is shuffled.
+    """
+    if stride < 1:
+        raise InputError("the stride must be one word or more")
+    half_window = re.compile(rf"\S+(?:\s++\S+){{0,{stride - 1}}}")
+
+    def windows_of(whole: str) -> list[tuple[int, int]]:
+        halves = [found.span() for found in half_window.finditer(whole)]
+        return [(first[0], second[1]) for first, second in pairwise(halves)] or halves
+
+    def find(texts: pa.Array) -> pa.Array:
+        wholes, passages = texts.to_pylist(), [[] for _ in texts]
+        windows = [(row, *span) for row, whole in enumerate(wholes) for span in windows_of(whole)]
+        cut = pa.array([wholes[row][start:end] for row, start, end in windows], pa.string())
+        scores = model.chances(cut).to_pylist() if windows else []
+        for (row, start, end), score in zip(windows, scores, strict=True):
+            if score >= threshold:
+                if passages[row] and start < passages[row][-1][1]:
+                    start, _, earlier = passages[row].pop()
+                    score = max(score, earlier)
+                passages[row].append((start, end, score))
+        return pa.array(passages, _PASSAGES)
+
+    returns = "array<struct<start: int, end: int, score: double>>"
+    return docs.withColumn("passages", in_slices(as_text(named(text)), lambda: find, returns))
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     return list(runs(pc.binary_length(texts).to_numpy(), BAG_BYTES))
 

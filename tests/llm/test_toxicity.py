@@ -107,6 +107,30 @@ def test_the_whole_of_a_long_text_counts(documents, model):
     assert toxicity.drop_toxic(documents(texts), model).select("doc_id").collect() == [(1,)]
 
 
+def test_a_short_toxic_passage_is_found_in_a_long_text_that_scores_clean(documents, model):
+    rng = random.Random(15)
+    before, insults, after = f"😀 {prose(rng, 5020)} ", laced(rng, 120, INSULTS), prose(rng, 5000)
+    docs = documents([f"{before}{insults} {after}", before + after, INSULTS[0]])
+    assert [row.doc_id for row in toxicity.drop_toxic(docs, model).collect()] == [0, 1]
+    tainted, clean, short = toxicity.find_toxic_passages(docs, model).collect()
+    [(start, end, score)] = tainted.passages
+    assert start <= len(before) < end and len(tainted.text[start:end].split()) <= 300
+    words = tainted.text.split()
+    windows = [" ".join(words[at : at + 100]) for at in range(0, len(words), 50)]
+    assert score == pytest.approx(max(model.chances(pa.array(windows)).to_pylist()))
+    assert not clean.passages and [one[:2] for one in short.passages] == [(0, len(short.text))]
+
+
+def test_passages_of_odd_rows_clashing_columns_and_empty_tables(odd_documents, model):
+    docs = with_clashing_columns(odd_documents).withColumnRenamed("size", "passages")
+    for some in (docs, docs.where("text is null"), docs.where("doc_id < 0")):
+        found = toxicity.find_toxic_passages(some, model, threshold=0).collect()
+        assert len(found) == some.count()
+        for row in found:
+            visible = (row.text or "").strip()
+            assert [row.text[a:b] for a, b, _ in row.passages] == [visible] * bool(visible)
+
+
 def test_the_model_ignores_layout_repeats_and_unusable_labels(table, labelled, model):
     docs, labels = labelled
     unusable = table([(None, 1), (1, None), (2, 7), (999, 0), (0, 0)], LABELS)
