@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from straintrace import rules
 from straintrace.execution import checkpointed
 from straintrace.functions import text
-from straintrace.operators.joins import lookup_join
+from straintrace.operators.joins import lookup_join, size_in_bytes
 from straintrace.operators.profiling import value_counts
 from straintrace.operators.ranking import first_per_group
 
@@ -89,13 +89,13 @@ def merge_rare_classes(
         .where(F.col("n") / F.col("total") >= min_share)
     )
     scope = ["cohort"] if fit_on is None else []
-    merged = df
+    merged, n_bytes = df, size_in_bytes(common)
     for name in columns:
         classes = common.where(F.col("field_name") == name).select(
             *scope, F.col("field_value").alias(name), F.col("field_value").alias("_common")
         )
         merged = (
-            lookup_join(merged, classes, [*scope, name], "left")
+            lookup_join(merged, classes, [*scope, name], "left", n_bytes)
             .withColumn(name + suffix, F.coalesce("_common", F.lit(f"other_{name.lower()}")))
             .drop("_common")
         )

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from straintrace.execution import checkpointed
-from straintrace.operators.joins import lookup_join
+from straintrace.operators.joins import lookup_join, size_in_bytes
 
 BLOCK_ROWS = 2048
 
@@ -43,10 +43,11 @@ def compare_in_tiles(
         return rows.groupBy(*group).agg(n_blocks.alias(f"_n_{side}"))
 
     blocks = checkpointed(count_blocks(left, "left").join(count_blocks(right, "right"), [*group]))
+    n_bytes = size_in_bytes(blocks)
 
     def by_tile(rows: DataFrame, own: str, other: str) -> GroupedData:
         tiled = (
-            lookup_join(rows, blocks, group)
+            lookup_join(rows, blocks, group, n_bytes=n_bytes)
             .withColumn(f"_{own}", hashed_index(key, F.col(f"_n_{own}")))
             .withColumn(f"_{other}", each_index(F.col(f"_n_{other}")))
         )

@@ -8,6 +8,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark cuts no file finer than this. A stored count takes about two bytes, so the default of
+    # 4 MB leaves two million rows to one task while other cores idle.
+    "spark.sql.files.openCostInBytes": "512k",
     # Lets Spark drop this run's own checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training repeats a few hundred plans, which the default of 100 would compile over and over.
