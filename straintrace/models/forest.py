@@ -96,8 +96,13 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by the `predicted_label`, which is the `winner` of the `votes`."""
-        voted = self.votes(rows)
-        return voted.withColumn("predicted_label", self.winner(F.col("votes"))).drop("votes")
+        return self.decided(self.votes(rows)).drop("vote_share")
+
+    def decided(self, voted: DataFrame, answer: str = "predicted_label") -> DataFrame:
+        """Replace `votes` by their `winner`, as `answer`, and by the winner's `vote_share`."""
+        votes = F.col("votes")
+        share = F.try_divide(F.array_max(votes), F.aggregate(votes, F.lit(0.0), lambda a, b: a + b))
+        return voted.withColumns({answer: self.winner(votes), "vote_share": share}).drop("votes")
 
     def winner(self, votes: Column) -> Column:
         """The label with the most `votes`; the lowest of those that tie, and null without votes."""

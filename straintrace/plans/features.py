@@ -18,6 +18,7 @@ from straintrace.operators.correlation_sketch import approx_correlated_pairs
 from straintrace.operators.counts import of_cohort
 from straintrace.operators.identity import sample_labels
 from straintrace.operators.importance import attach_sequences, rank_importances
+from straintrace.operators.joins import lookup_join
 from straintrace.operators.matrix import (
     FeatureSpace,
     TrainingMatrix,
@@ -112,6 +113,14 @@ class Cohorts:
         vectors = space.sparse_vectors(self.matrix.samples)
         return checkpointed(vectors.select("sample_id", F.col(target).alias("label"), "features"))
 
+    def dated_examples(self, space: FeatureSpace, target: str) -> DataFrame:
+        """The `examples` with the `sample_year` of the rows that gave them their labels."""
+        years = of_cohort(sample_labels(self.metadata, ["sample_year"]), TRAIN)
+        years = checkpointed(years.select("sample_id", "sample_year"))
+        vectors = space.sparse_vectors(lookup_join(self.matrix.samples, years, ["sample_id"]))
+        label = F.col(target).alias("label")
+        return checkpointed(vectors.select("sample_id", label, "features", "sample_year"))
+
     def fit(
         self,
         space: FeatureSpace,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, map_concurrently, run_concurrently
-from straintrace.models import out_of_bag, splits, tuning
+from straintrace.models import confidence, forward, out_of_bag, splits, tuning
 from straintrace.models.forest import ForestSettings
 from straintrace.operators.importance import attach_sequences
 from straintrace.operators.trials import SETTINGS
@@ -88,6 +88,22 @@ def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test sample's predicted region, and its chance of being right by out-of-bag votes."""
+    cohorts, space = inputs.selected_features(spark, data_dir)
+    forest, votes = out_of_bag.fit_with_oob(cohorts.examples(space, "region"), ForestSettings())
+    later = space.sparse_vectors(cohorts.test_profiles)
+    later = later.select("sample_id", F.col("region").alias("true_label"), "features")
+    return confidence.predict_with_chances(forest, confidence.calibrate(votes), later)
+
+
+def validate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each training year's regions are predicted from the years before it."""
+    cohorts, space = inputs.selected_features(spark, data_dir)
+    examples = cohorts.dated_examples(space, "region")
+    return forward.validate_forward(examples, "sample_year", ForestSettings())
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold macro F1 per target, with its mean and deviation: how stable the model is."""
     cohorts, space = inputs.selected_features(spark, data_dir)
