@@ -5,12 +5,13 @@ and running the merge again completes it.
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straintrace.execution import checkpointed, local_table, run_concurrently
-from straintrace.operators.counts import sum_cells
+from straintrace.operators.counts import profile_cells, sample_profiles
 from straintrace.operators.identity import SAMPLE_KEY
 from straintrace.operators.joins import lookup_join
 from straintrace.operators.ranking import first_per_group
@@ -63,7 +64,7 @@ class CountStore:
     def initialize(self, counts: DataFrame) -> None:
         """Start from loaded counts, unless the table exists already."""
         if self.folder.latest() is None:
-            cells = sum_cells(counts.where(F.col("n") > 0))
+            cells = _cells_by_sample(counts.where(F.col("n") > 0))
             self._commit(
                 full=True,
                 cells=cells.withColumn("delivered_n", F.lit(0).cast("long")),
@@ -87,7 +88,7 @@ class CountStore:
         cells, unknown = matrices.identified_cells(catalogue), F.col("kmer_id").isNull()
         self._commit(
             full=False,
-            cells=sum_cells(cells.where(~unknown)).withColumn("delivered_n", F.col("n")),
+            cells=_cells_by_sample(cells.where(~unknown)).withColumn("delivered_n", F.col("n")),
             merged_files=merged.unionByName(new_files),
             unknown_kmers=cells.where(unknown).drop("kmer_id"),
             rejected_lines=matrices.rejected(),
@@ -100,13 +101,8 @@ class CountStore:
 
     def read(self) -> DataFrame:
         """The current cells."""
-        parts = []
-        for version in self.folder.history():
-            parts.append(f"{version.path}/cells")
-            if version.notes["full"]:
-                break
         return (
-            self.spark.read.parquet(*parts)
+            self._stored_rows()
             .groupBy(*SAMPLE_KEY, "kmer_id")
             .agg(F.sum("n").alias("n"), F.sum("delivered_n").alias("delivered_n"))
         )
@@ -116,17 +112,42 @@ class CountStore:
         return self.spark.read.parquet(f"{self.folder.current_path()}/{name}")
 
     def sample_totals(self) -> DataFrame:
-        """Per stored sample its cells, their sum and the delivered part of that."""
-        return (
-            self.read()
-            .groupBy(*SAMPLE_KEY)
-            .agg(
+        """Per stored sample its cells, their sum and the delivered part of that.
+
+        A version holds each cell once, so only samples in several versions need their cells merged.
+        """
+        rows, key = self._stored_rows(), F.xxhash64(*SAMPLE_KEY).alias("key")
+        totals = checkpointed(
+            rows.groupBy(*SAMPLE_KEY).agg(
                 F.count("*").alias("n_kmers"),
                 F.sum("n").alias("total_n"),
                 F.sum("delivered_n").alias("delivered_n"),
+                (F.min("version") < F.max("version")).alias("in_several"),
             )
         )
+        several = totals.where("in_several").select(key)
+        merged = sample_profiles(lookup_join(rows.select("*", key), several, ["key"], "left_semi"))
+        return (
+            totals.unionByName(merged.select(*SAMPLE_KEY, "n_kmers"), allowMissingColumns=True)
+            .groupBy(*SAMPLE_KEY)
+            .agg(*(F.min(name).alias(name) for name in ("n_kmers", "total_n", "delivered_n")))
+        )
+
+    def _stored_rows(self) -> DataFrame:
+        """The cells of each `version` since the last full one, not yet added up."""
+        parts = []
+        for version in self.folder.history():
+            cells = self.spark.read.parquet(f"{version.path}/cells")
+            parts.append(cells.withColumn("version", F.lit(version.number)))
+            if version.notes["full"]:
+                break
+        return reduce(DataFrame.unionByName, parts)
 
     def _commit(self, full: bool, **tables: DataFrame) -> None:
         with self.folder.publish(full=full) as path:
             write_tables(self.spark, tables, path)
+
+
+def _cells_by_sample(counts: DataFrame) -> DataFrame:
+    """The positive cells, sample after sample, so that a file spells out each id only once."""
+    return profile_cells(sample_profiles(counts), *SAMPLE_KEY).drop("abundance")

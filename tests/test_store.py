@@ -11,6 +11,7 @@ from straintrace.sources.metadata_csv import parse_metadata
 from straintrace.sources.store import StoredTable, VersionedFolder
 from straintrace.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, rows, rows_scanned, stop_before_commit
+from tests.test_physical_plans import shuffled_columns
 
 
 def test_a_stopped_writer_leaves_the_earlier_version_current(spark, tmp_path):
@@ -99,3 +100,14 @@ def test_no_matrix_is_added_twice(spark, awkward_dir, tmp_path):
     store.merge(lines, catalogue)
     store.merge(lines, catalogue)
     assert_matches_sql(store.sample_totals(), deliveries_sql.MERGE_COUNT_DELIVERIES, awkward_dir)
+
+
+def test_sample_totals_shuffle_no_single_cell(spark, table, tmp_path, capsys):
+    store = CountStore(spark, str(tmp_path))
+    loaded = [("SRR1", "test", 0, 7, 2), (" srr1", "test", 1, 7, 1), ("SRR2", "test", 0, 7, 4)]
+    store.initialize(table([*loaded, ("SRR3", "test", 0, 7, 0)], SCHEMAS["kmer_counts"]))
+    lines = [("m", "test", no, text) for no, text in enumerate(["\tSRR1", "AC\t5", "GT\t1"], 1)]
+    catalogue = table([(7, "AC"), (8, "GT")], SCHEMAS["kmers"])
+    store.merge(table(lines, SCHEMAS["matrix_lines"]), catalogue)
+    assert "kmer_id" not in shuffled_columns(store.sample_totals(), capsys)
+    assert rows(store.sample_totals()) == [("test", "srr1", 2, 9, 6), ("test", "srr2", 1, 4, 0)]
