@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from straintrace.functions.arrays import with_vectors
 from straintrace.models import splits, tuning
 from straintrace.models.forest import ForestSettings
+from straintrace.models.out_of_bag import fit_with_oob
 from straintrace.models.sparse_forest import _drawn_features
-from straintrace.operators import balancing
+from straintrace.operators import balancing, joins
 from straintrace.operators.balancing import Balanced, Balancer
 from tests.support import rows
 from tests.test_forest import EXAMPLES, made_up
@@ -57,3 +59,22 @@ def test_the_recipes_of_a_much_drawn_sample_are_dealt_over_many_bundles(table, m
 def test_features_drawn_a_few_nodes_at_a_time_are_those_with_the_lowest_lots():
     lowest = np.random.default_rng([1, 2]).random((50, 900)).argsort()[:, :30]
     assert np.array_equal(np.sort(_drawn_features([1, 2], 50, 30, 900)), np.sort(lowest))
+
+
+def test_recipes_get_the_out_of_bag_votes_of_their_vectors(balanced):
+    votes, stored = (fit_with_oob(own, SETTINGS)[1] for own in (balanced, balanced.rows()))
+    assert rows(votes.fillna("")) == rows(stored.fillna("")) and votes.count() == balanced.n_rows
+
+
+def test_parents_too_many_to_broadcast_are_fetched_once_per_pair(balanced, monkeypatch):
+    small = replace(balanced, vectors=with_vectors(balanced.vectors))
+    expected, n_joined = {row.sample_id: row for row in small.rows().collect()}, []
+
+    def counting(some, *others, **options):
+        n_joined.append(some.count())
+        return joins.lookup_join(some, *others, **options)
+
+    monkeypatch.setattr(balancing, "lookup_join", counting)
+    built = replace(small, vector_bytes=1 << 40).rows().collect()
+    assert len(built) == len(expected) and {row.sample_id: row for row in built} == expected
+    assert max(n_joined) == len({(row.source_id, row.partner_id) for row in built}) < len(built)
