@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from straintrace.models import fitting
 from straintrace.models.fitting import TrainingSet, fit_forest
 from straintrace.models.forest import ForestSettings
-from straintrace.models.mllib import ForestLearner
+from straintrace.models.mllib import ForestLearner, ForestModel
 from straintrace.models.out_of_bag import bootstrap_draws
-from straintrace.models.sparse_forest import features_per_split
+from straintrace.models.sparse_forest import SparseForest, features_per_split
 from tests.support import rows
 from tests.test_forest import EXAMPLES, accuracy, made_up
 
@@ -72,6 +72,16 @@ def test_the_trees_learn_and_depend_on_neither_layout_nor_blocks(table, monkeypa
     assert len(again.models) == 2 and rows(again.nodes) == rows(forest.nodes)
 
 
+def test_new_trees_vote_without_being_saved_and_just_like_loaded_ones(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "MIN_TREES_PER_FIT", 3)
+    examples, settings = table(made_up(300), EXAMPLES), replace(SETTINGS, n_estimators=6)
+    forest = fit_forest(TrainingSet.of(examples, settings), settings)
+    forest.save(str(tmp_path))
+    loaded = replace(forest, models=[ForestModel.load(f"{tmp_path}/{no}") for no in range(2)])
+    monkeypatch.setattr(SparseForest, "save", None)
+    assert rows(forest.votes(examples)) == rows(loaded.votes(examples))
+
+
 def test_one_sample_without_any_kmer_makes_a_forest(table):
     lone, settings = table([("s", "uk", [0.0])], EXAMPLES), replace(SETTINGS, n_estimators=8)
     forest = fit_forest(TrainingSet.of(lone, settings), settings)
